@@ -60,4 +60,5 @@ def detect_image_type(content: Column, signatures: Mapping[str, str] = IMAGE_SIG
 def detected_kind(content: Column) -> Column:
     """One of ``DETECTED_KINDS``, for reports; never null."""
     extension = detect_image_type(content)
-    return F.when(content.isNull(), "unreadable").when(extension == "", "unknown").otherwise(extension)
+    kind = F.when(content.isNull(), "unreadable").when(extension == "", "unknown")
+    return kind.otherwise(extension)

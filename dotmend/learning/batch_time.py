@@ -34,7 +34,8 @@ def timed_calls(reports: DataFrame) -> DataFrame:
 
 def train(calls: DataFrame) -> PipelineModel | None:
     """Fit the model to timed calls; None if there are none."""
-    examples = materialize(_with_features(calls).select(*_FEATURES, F.log("elapsed_ms").alias("label")))
+    label = F.log("elapsed_ms").alias("label")
+    examples = materialize(_with_features(calls).select(*_FEATURES, label))
     n_calls = examples.count()
     if not n_calls:
         return None
@@ -54,6 +55,22 @@ def predict(batches: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.select(*batches.columns, F.exp("prediction").alias("predicted_ms"))
 
 
+def forecast(jobs: DataFrame, model: PipelineModel | None, batch_size: int) -> DataFrame:
+    """Add ``n_batches`` and ``forecast_seconds`` to jobs with an ``owner_id`` and ``n_pending``.
+
+    A job's batches are all full but the last, so two predictions are enough for any job.
+    """
+    pending, size = F.col("n_pending"), F.lit(batch_size).cast("long")
+    full = F.struct(size.alias("batch_files"), F.floor(pending / size).alias("n"))
+    last = F.struct((pending % size).alias("batch_files"), F.lit(1).cast("long").alias("n"))
+    batches = jobs.select("*", F.col("owner_id").alias("worker_id"), F.inline(F.array(full, last)))
+    timed = predict(batches.where(F.col("batch_files") > 0), model)
+    return timed.groupBy(jobs.columns).agg(
+        F.sum("n").alias("n_batches"),
+        (F.sum(F.col("n") * F.col("predicted_ms")) / 1000).alias("forecast_seconds"),
+    )
+
+
 def _with_features(calls: DataFrame) -> DataFrame:
     size = F.log(F.col("batch_files") / _MIDDLE_SIZE)
     return calls.withColumns(

@@ -34,7 +34,8 @@ MIN_LIFT = 20
 def _masks() -> list[int]:
     """For each pattern, the signed 64-bit number that has ones in the bytes it keeps."""
     places = range(HEADER_BYTES)
-    kept = [c for blanks in range(MAX_BLANKS + 1) for c in combinations(places, HEADER_BYTES - blanks)]
+    sizes = range(HEADER_BYTES - MAX_BLANKS, HEADER_BYTES + 1)
+    kept = [keep for size in sizes for keep in combinations(places, size)]
     kept += [places[:n] for n in PREFIX_BYTES]
     return [int.from_bytes([0xFF * (p in keep) for p in places], signed=True) for keep in kept]
 
@@ -55,7 +56,8 @@ def assign_clusters(files: DataFrame, store: DataFrame, min_files: int = 5) -> D
         .where(F.col("support") >= F.greatest(F.lit(min_files), MIN_LIFT * by_chance))
     )
     matches = lookup(patterns, common, ["mask", "bits"], "inner")
-    choices = latest(matches.withColumn("area", F.col("support") * kept_bits), ["head"], ["area", "mask"])
+    scored = matches.withColumn("explained", F.col("support") * kept_bits)
+    choices = latest(scored, ["head"], ["explained", "mask"])
     centres = latest(matches.select("mask", "bits", "n", "head"), ["mask", "bits"], ["n", "head"])
     centres = centres.select("mask", "bits", F.hex("head").alias("cluster"))
     clusters = lookup(choices, centres, ["mask", "bits"], "inner").select("head", "cluster")
@@ -84,7 +86,8 @@ def describe_clusters(assigned: DataFrame, examples: int = 3, seed: int = 0) ->
     votes = assigned.groupBy("cluster", "label").agg(
         F.count("*").alias("n"), F.count_if("dotless").alias("dotless")
     )
-    summary = majority(votes, ["cluster"], F.sum("n").alias("n_files"), F.sum("dotless").alias("n_dotless"))
+    sizes = F.sum("n").alias("n_files"), F.sum("dotless").alias("n_dotless")
+    summary = majority(votes, ["cluster"], *sizes)
     stored = assigned.select("cluster", "location", F.hex("head").alias("header")).distinct()
     order = [lot(seed, "location"), "location"]
     picked = top_per_group(stored, ["cluster"], order, examples, "example_no")

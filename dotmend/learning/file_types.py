@@ -44,16 +44,23 @@ def train(examples: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n"))
     )
     whole, supported = F.length("prefix") == 2 * STEM_BYTES, F.col("n_examples") >= MIN_SUPPORT
-    by_prefix = materialize(majority(votes, ["prefix"]).where(whole | supported | (F.col("prefix") == "")))
+    usable = whole | supported | (F.col("prefix") == "")
+    by_prefix = materialize(majority(votes, ["prefix"]).where(usable))
 
-    mixed = by_prefix.where(whole & supported & (F.col("n_agree") < MIXED_BELOW * F.col("n_examples")))
+    divided = F.col("n_agree") < MIXED_BELOW * F.col("n_examples")
+    mixed = by_prefix.where(whole & supported & divided)
     mixed = mixed.select(F.col("prefix").alias("stem"), F.col("label").alias("usual"))
     by_byte = _telling_bytes(lookup(examples, mixed, ["stem"], "inner"))
-    rules = by_prefix.unionByName(by_byte.withColumnRenamed("stem", "prefix"), allowMissingColumns=True)
+    by_byte = by_byte.withColumnRenamed("stem", "prefix")
+    rules = by_prefix.unionByName(by_byte, allowMissingColumns=True)
     # Laplace's rule of succession keeps a rule with few examples from sounding certain.
     confidence = (F.col("n_agree") + 1) / (F.col("n_examples") + 2)
     return rules.select(
-        "prefix", "position", "value", F.col("label").alias("predicted"), confidence.alias("confidence")
+        "prefix",
+        "position",
+        "value",
+        F.col("label").alias("predicted"),
+        confidence.alias("confidence"),
     )
 
 
@@ -93,8 +100,10 @@ def predict(rows: DataFrame, rules: DataFrame) -> DataFrame:
     stems = stems.join(special.select("stem", "position").distinct(), "stem", "left")
 
     judged = lookup(stemmed, stems, ["stem"]).withColumn("value", _byte_at_position())
-    judged = lookup(judged, special.select("stem", "value", verdict.alias("by_byte")), ["stem", "value"])
-    return judged.withColumn("verdict", F.coalesce("by_byte", "by_stem")).select(*rows.columns, "verdict.*")
+    by_byte = special.select("stem", "value", verdict.alias("by_byte"))
+    judged = lookup(judged, by_byte, ["stem", "value"])
+    judged = judged.withColumn("verdict", F.coalesce("by_byte", "by_stem"))
+    return judged.select(*rows.columns, "verdict.*")
 
 
 def accuracy_by_label(predictions: DataFrame) -> DataFrame:

@@ -4,14 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.learning.examples import labelled_files, majority
-from dotmend.operators.joins import matching
+from dotmend.operators.joins import lookup, matching
 from dotmend.sources.scratch import materialize
 
 SHORTEST_BYTES = 2
 
-# A repair tests its signatures one after another, so it takes only a short list.
-MAX_SIGNATURES = 1000
-
 
 def discover(
     files: DataFrame, store: DataFrame, min_examples: int = 20, min_percent: int = 95
@@ -48,9 +45,16 @@ def _each_prefix(digits: Column) -> Column:
     return F.explode(F.transform(lengths, lambda length: F.left(digits, length)))
 
 
-def as_signatures(discovered: DataFrame) -> dict[str, str]:
-    """Discovered signatures in the form that ``RepairOptions`` takes."""
-    rows = discovered.select("signature", "extension").take(MAX_SIGNATURES + 1)
-    if len(rows) > MAX_SIGNATURES:
-        raise ValueError(f"over {MAX_SIGNATURES} signatures; discover them with more min_examples")
-    return dict(rows)
+def fill_unknown_types(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Replace each empty ``extension`` by that of the discovered signature that ``head`` has.
+
+    The list can be of any length, since it is joined on the prefixes of the distinct heads. No
+    discovered signature extends another, so a head matches at most one.
+    """
+    unknown = F.col("extension") == ""
+    heads = rows.where(unknown & (F.octet_length("head") >= SHORTEST_BYTES)).select("head")
+    prefixes = heads.distinct().withColumn("signature", _each_prefix(F.hex("head")))
+    meanings = signatures.select("signature", F.col("extension").alias("learned"))
+    learned = lookup(prefixes, meanings, ["signature"], "inner").drop("signature")
+    filled = lookup(rows, learned, ["head"])
+    return filled.withColumn("extension", F.coalesce("learned", "extension")).drop("learned")

@@ -29,10 +29,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     A side that is small enough is still broadcast.
     """
-    hashed = F.xxhash64(*on)
-    joined = rows.withColumn(_HASH, hashed).join(table.withColumn(_HASH, hashed), [_HASH, *on], how)
+    hashed = f"xxhash64({', '.join(on)}) AS {_HASH}"
+    joined = rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), [_HASH, *on], how)
     added = [] if how in ("left_semi", "left_anti") else [c for c in table.columns if c not in on]
-    return joined.select(*(f"`{name}`" for name in [*rows.columns, *added]))
+    return joined.selectExpr(*(f"`{name}`" for name in [*rows.columns, *added]))
 
 
 def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

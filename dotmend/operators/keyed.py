@@ -11,10 +11,10 @@ from dotmend.functions.rows import is_not_true
 REMOVED = "_removed"
 
 
-def update_where(table: DataFrame, assignments: Mapping[str, object], condition: Column) -> DataFrame:
+def update_where(table: DataFrame, values: Mapping[str, object], condition: Column) -> DataFrame:
     """Set columns where the condition is true. All expressions see the row as it was before."""
     return table.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
     )
 
 

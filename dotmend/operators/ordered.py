@@ -24,7 +24,7 @@ _SALT, _SLICE = "_salt", "_slice"
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int, place: str
 ) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in the column ``place``.
+    """The first few rows of each group, numbered from 1 in the column ``place``.
 
     A tournament: each group is dealt over all tasks, each hand keeps its best ``n``, and the
     winners meet in as many stages as it takes to keep every task within ``MERGE_ROWS``.
@@ -100,7 +100,8 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> "OrderedGroups":
         """Slice rows whose keys are not null and whose order within a group has no ties."""
-        sliced = rows.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id())
+        ranges = rows.repartitionByRange(*keys, *order_by)
+        sliced = ranges.withColumn(_SLICE, F.spark_partition_id())
         # The bounds come from a sample, so they hold for two passes only if the slices are stored.
         return cls(materialize(sliced), keys, order_by)
 

@@ -8,76 +8,98 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dotmend.functions.names import append_extension, longer_than
-from dotmend.functions.rows import is_dotless, is_image, is_not_true
+from dotmend.functions.names import (
+    after_last_dot,
+    append_extension,
+    has_dot,
+    longer_than,
+    short_spelling,
+    strip_extension,
+)
+from dotmend.functions.rows import is_dotless, is_image
 from dotmend.functions.signatures import HEADER_BYTES, detect_image_type, leading_bytes
 from dotmend.operators.joins import lookup
-from dotmend.operators.keyed import REMOVED
+from dotmend.operators.keyed import REMOVED, delete_where
 from dotmend.operators.selection import find_candidates
 from dotmend.options import DEFAULTS, RepairOptions
 from dotmend.schema import FILE, QUARANTINE, Failure
 from dotmend.sources.disk import read_headers
 from dotmend.sources.scratch import materialize
 
+# Extensions of page images. Other text after a dot is part of the name, as in "v1.2 scan".
+PAGE_EXTENSIONS = ("bmp", "gif", "jpg", "pdf", "png", "tif")
 
-def stored_heads(store: DataFrame, n: int = HEADER_BYTES) -> DataFrame:
-    """``location`` and ``head`` of every readable stored file, cut short ahead of any shuffle."""
-    readable = store.where(F.col("content").isNotNull())
-    return readable.select("location", leading_bytes(F.col("content"), n).alias("head"))
 
+@dataclass(frozen=True)
+class Repair:
+    """A catalog together with what was decided for some of its files.
 
-def attach_heads(
-    rows: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
-) -> DataFrame:
-    """Add ``head``, the leading bytes at each row's location; null if they can't be read."""
-    if options.locate:
-        return read_headers(rows, options.locate(F.col("location")))
-    if store is None:
-        raise ValueError("give either a file_store table or the locate option")
-    return lookup(rows, stored_heads(store), ["location"])
+    Attributes:
+        files: The catalog before the repair.
+        among: A condition on catalog rows that every examined file meets. The other rows, which
+            are most, go around the join that applies the names, and around its shuffle.
+        outcomes: One stored row per examined file, as ``examine`` gives them.
+    """
 
+    files: DataFrame
+    among: Column
+    outcomes: DataFrame
 
-def examine(rows: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS) -> DataFrame:
-    """Decide the outcome for each row with a ``filename`` and a ``location``.
+    @property
+    def affected(self) -> DataFrame:
+        """The catalog rows that met ``among``, as they are after the repair."""
+        return apply_renames(self.files.where(self.among), plan_renames(self.outcomes))
 
-    Adds ``head``, ``extension``, and either a ``new_filename`` or an ``error``, never both. A
-    file that fails does not affect any other.
-    """
-    extension = F.col("extension")
-    proposed = append_extension(F.col("filename"), extension, options.on_unknown)
-    error = F.when(extension.isNull(), Failure.UNREADABLE).when(
-        longer_than(proposed, options.max_name_length), Failure.NAME_TOO_LONG
-    )
-    if options.on_unknown == "keep":
-        error = error.when(extension == "", Failure.UNKNOWN_TYPE)
-    return _decide(attach_heads(rows, store, options), proposed, error, options)
+    @property
+    def catalog(self) -> DataFrame:
+        """The whole catalog after the repair."""
+        return self.affected.unionByName(delete_where(self.files, self.among))
 
 
-def has_bare_dot() -> Column:
-    """The catalog row is an image whose only dot ends its name: a repair did not know its type."""
-    name = F.col("filename")
-    return is_image() & name.endswith(".") & (F.instr(name, ".") == F.length(name))
+def repair_catalog(
+    files: DataFrame, hits: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
+) -> Repair:
+    """Repair all searched files in one pass.
 
+    This equals running batches of any size until none is left, because each new name has a dot
+    and so is never a candidate again. The outcomes are stored once, so the catalog and the
+    quarantine agree even if a file appears or vanishes during the run.
+    """
+    return Repair(files, is_dotless(), materialize(examine_candidates(files, hits, store, options)))
 
-def examine_bare_dots(files: DataFrame, store: DataFrame | None, options: RepairOptions) -> DataFrame:
-    """Like ``examine``, for the images left with a bare dot: the extension follows that dot."""
-    extension = F.col("extension")
-    proposed = F.concat("filename", extension)
+
+def repair_bare_dots(files: DataFrame, store: DataFrame | None, options: RepairOptions) -> Repair:
+    """Complete the images whose only dot ends their name: a repair did not know their type."""
+    name, extension = F.col("filename"), F.col("extension")
+    bare_dot = is_image() & name.endswith(".") & (F.instr(name, ".") == F.length(name))
+    proposed = F.concat(name, extension)
     error = (
         F.when(extension.isNull(), Failure.UNREADABLE)
         .when(extension == "", Failure.UNKNOWN_TYPE)
         .when(longer_than(proposed, options.max_name_length), Failure.NAME_TOO_LONG)
     )
-    rows = files.where(has_bare_dot()).select(*FILE, "filename", "location")
-    return _decide(attach_heads(rows, store, options), proposed, error, options)
+    rows = attach_types(files.where(bare_dot).select(*FILE, name, "location"), store, options)
+    return Repair(files, bare_dot, materialize(_with_outcome(rows, proposed, error)))
 
 
-def _decide(rows: DataFrame, proposed: Column, error: Column, options: RepairOptions) -> DataFrame:
-    return (
-        rows.withColumn("extension", detect_image_type(F.col("head"), options.signatures))
-        .withColumn("error", error)
-        .withColumn("new_filename", F.when(F.col("error").isNull(), proposed))
-    )
+def repair_misnamed(
+    files: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
+) -> Repair:
+    """Correct the images whose name has a dot but does not end as their bytes demand.
+
+    A wrong page extension or a bare dot is replaced; any other ending stays and is followed by the
+    right extension. Files that can't be read or are of unknown type are left out.
+    """
+    name, extension, claimed = F.col("filename"), F.col("extension"), F.col("claimed")
+    dotted = is_image() & has_dot(name)
+    rows = files.where(dotted).select(*FILE, name, "location")
+    rows = attach_types(rows, store, options).withColumn("claimed", after_last_dot(name))
+    rows = rows.where((extension != "") & (extension != short_spelling(claimed)))
+
+    replaced = short_spelling(claimed).isin("", *PAGE_EXTENSIONS)
+    proposed = append_extension(F.when(replaced, strip_extension(name)).otherwise(name), extension)
+    error = F.when(longer_than(proposed, options.max_name_length), Failure.NAME_TOO_LONG)
+    return Repair(files, dotted, materialize(_with_outcome(rows, proposed, error).drop("claimed")))
 
 
 def examine_candidates(
@@ -88,6 +110,56 @@ def examine_candidates(
     return examine(candidates.select(*FILE, "document_id", "filename", "location"), store, options)
 
 
+def examine(
+    rows: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
+) -> DataFrame:
+    """Decide the outcome for each row with a ``filename`` and a ``location``.
+
+    Adds ``head``, ``extension``, and either a ``new_filename`` or an ``error``, never both. A
+    file that fails does not affect any other.
+    """
+    return propose_names(attach_types(rows, store, options), options)
+
+
+def attach_types(
+    rows: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
+) -> DataFrame:
+    """Add ``head``, the first bytes at each row's location, and the ``extension`` they call for.
+
+    Both are null if the file can't be read.
+    """
+    if options.locate:
+        rows = read_headers(rows, options.locate(F.col("location")))
+    elif store is not None:
+        rows = lookup(rows, stored_heads(store), ["location"])
+    else:
+        raise ValueError("give either a file_store table or the locate option")
+    return rows.withColumn("extension", detect_image_type(F.col("head"), options.signatures))
+
+
+def stored_heads(store: DataFrame, n: int = HEADER_BYTES) -> DataFrame:
+    """``location`` and ``head`` of every readable stored file, cut short ahead of any shuffle."""
+    readable = store.where(F.col("content").isNotNull())
+    return readable.select("location", leading_bytes(F.col("content"), n).alias("head"))
+
+
+def propose_names(rows: DataFrame, options: RepairOptions = DEFAULTS) -> DataFrame:
+    """Add ``new_filename`` or ``error`` to rows with a ``filename`` and an ``extension``."""
+    extension = F.col("extension")
+    proposed = append_extension(F.col("filename"), extension, options.on_unknown)
+    error = F.when(extension.isNull(), Failure.UNREADABLE).when(
+        longer_than(proposed, options.max_name_length), Failure.NAME_TOO_LONG
+    )
+    if options.on_unknown == "keep":
+        error = error.when(extension == "", Failure.UNKNOWN_TYPE)
+    return _with_outcome(rows, proposed, error)
+
+
+def _with_outcome(rows: DataFrame, proposed: Column, error: Column) -> DataFrame:
+    judged = rows.withColumn("error", error)
+    return judged.withColumn("new_filename", F.when(F.col("error").isNull(), proposed))
+
+
 def plan_renames(outcomes: DataFrame) -> DataFrame:
     """The old and new name of every examined file that did not fail."""
     renamed = outcomes.where(F.col("error").isNull())
@@ -104,37 +176,10 @@ def quarantine_changes(outcomes: DataFrame) -> DataFrame:
     return outcomes.select(*QUARANTINE.columns, F.col("error").isNull().alias(REMOVED))
 
 
-def apply_renames(files: DataFrame, renames: DataFrame, among: Column | None = None) -> DataFrame:
+def apply_renames(files: DataFrame, renames: DataFrame) -> DataFrame:
     """Give files their ``new_filename``; ``renames`` has at most one row per file.
 
-    No other column changes, and a rename for a file that has left the catalog adds no row. If all
-    renamed files are known to meet the condition ``among``, the rest of the catalog, which is
-    most of it, goes around the join and its shuffle.
-    """
-    if among is not None:
-        passed = files.where(is_not_true(among))
-        return apply_renames(files.where(among), renames).unionByName(passed)
-    names = renames.select(*FILE, F.col("new_filename").alias("_new_filename"))
-    renamed = files.join(names, FILE, "left")
-    return renamed.withColumn("filename", F.coalesce("_new_filename", "filename")).drop("_new_filename")
-
-
-@dataclass(frozen=True)
-class Repair:
-    """A repaired catalog, and the outcome for each file that was examined to make it."""
-
-    catalog: DataFrame
-    outcomes: DataFrame
-
-
-def repair_catalog(
-    files: DataFrame, hits: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
-) -> Repair:
-    """Repair all searched files in one pass.
-
-    This equals running batches of any size until none is left, because each new name has a dot
-    and so is never a candidate again. The outcomes are stored once, so the catalog and the
-    quarantine agree even if a file appears or vanishes during the run.
+    No other column changes, and a rename for a file that has left the catalog adds no row.
     """
-    outcomes = materialize(examine_candidates(files, hits, store, options))
-    return Repair(apply_renames(files, plan_renames(outcomes), among=is_dotless()), outcomes)
+    joined = files.join(renames.select(*FILE, F.col("new_filename").alias("_name")), FILE, "left")
+    return joined.withColumn("filename", F.coalesce("_name", "filename")).drop("_name")

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.names import has_dot, strip_extension
-from dotmend.functions.rows import has_status, is_dotless, is_not_true
+from dotmend.functions.rows import has_status, is_dotless
 from dotmend.operators.joins import flag_matching, lookup
 from dotmend.operators.keyed import latest, update_where
-from dotmend.operators.ordered import OrderedGroups, sum_after, sum_before, top_per_group
+from dotmend.operators.ordered import OrderedGroups, sum_after, sum_before
 from dotmend.operators.renames import apply_renames, examine
 from dotmend.operators.selection import eligible_files, filter_status
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
@@ -24,6 +24,12 @@ from dotmend.schema import DOCUMENT, FILE, HIT, ITEM, JOB, SEARCH, WORKLIST, Fil
 from dotmend.sources.scratch import materialize
 
 
+def split_by_jobs(worklist: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items of these jobs, and all other items."""
+    keys = jobs.select(*JOB)
+    return lookup(worklist, keys, JOB, "left_semi"), lookup(worklist, keys, JOB, "left_anti")
+
+
 def files_of_jobs(files: DataFrame, hits: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each file once for every job whose search hit its document, with that ``job_id``."""
     wanted = lookup(hits.select(*HIT).distinct(), jobs.select(*JOB, "search_id"), SEARCH, "inner")
@@ -42,7 +48,11 @@ def anti_join_staged(items: DataFrame, worklist: DataFrame) -> DataFrame:
 
 
 def unstaged_items(
-    worklist: DataFrame, files: DataFrame, hits: DataFrame, jobs: DataFrame, images_only: bool = True
+    worklist: DataFrame,
+    files: DataFrame,
+    hits: DataFrame,
+    jobs: DataFrame,
+    images_only: bool = True,
 ) -> DataFrame:
     """Pending items for the candidates of each job that the worklist lacks."""
     eligible = eligible_files(files, images_only)
@@ -51,7 +61,11 @@ def unstaged_items(
 
 
 def populate_worklist(
-    worklist: DataFrame, files: DataFrame, hits: DataFrame, jobs: DataFrame, images_only: bool = True
+    worklist: DataFrame,
+    files: DataFrame,
+    hits: DataFrame,
+    jobs: DataFrame,
+    images_only: bool = True,
 ) -> DataFrame:
     """The worklist with every job's candidates staged. A second call adds nothing."""
     return worklist.unionByName(unstaged_items(worklist, files, hits, jobs, images_only))
@@ -62,10 +76,23 @@ def pending_items(worklist: DataFrame) -> DataFrame:
     return filter_status(worklist, include=[FileStatus.PENDING])
 
 
+def number_batches(items: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
+    """Add ``batch_no``, counted from 1: each job's items are taken ``n`` at a time by file id."""
+    batch_no = _batch_number(n).alias("batch_no")
+    ranked = OrderedGroups.of(items, JOB, ["file_id"]).scan(earlier=sum_before(F.lit(1)))
+    return ranked.rows.select(*items.columns, batch_no)
+
+
+def _batch_number(n: int) -> Column:
+    if n < 1:
+        raise ValueError(f"the batch size must be positive, not {n}")
+    return (F.expr(f"earlier div {n:d}") + 1).cast("int")
+
+
 def next_batch(worklist: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
     """The keys of each job's ``n`` pending items with the lowest file ids."""
-    keys = pending_items(worklist).select(*ITEM)
-    return top_per_group(keys, JOB, ["file_id"], n, "place").drop("place")
+    numbered = number_batches(pending_items(worklist).select(*ITEM), n)
+    return numbered.where(F.col("batch_no") == 1).select(*ITEM)
 
 
 def fetch_batch(worklist: DataFrame, keys: DataFrame) -> DataFrame:
@@ -133,7 +160,9 @@ def repair_batch(
     )
 
 
-def batch_log(outcomes: DataFrame, hits: DataFrame, jobs: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
+def batch_log(
+    outcomes: DataFrame, hits: DataFrame, jobs: DataFrame, n: int = BATCH_SIZE
+) -> DataFrame:
     """What each worker call achieves if every job is run to its end, ``n`` files at a time.
 
     Calls take files in the order of their ids, so a file's rank decides its call and nothing has
@@ -146,7 +175,7 @@ def batch_log(outcomes: DataFrame, hits: DataFrame, jobs: DataFrame, n: int = BA
     ranked = OrderedGroups.of(wanted, SEARCH, ["file_id"]).scan(
         earlier=sum_before(one), later=sum_after(one)
     )
-    calls = ranked.rows.groupBy(*SEARCH, batch_number("earlier", n).alias("round_no")).agg(
+    calls = ranked.rows.groupBy(*SEARCH, _batch_number(n).alias("round_no")).agg(
         F.count_if(~failed).alias("n_renamed"),
         F.count_if(failed).alias("n_failed"),
         F.min("later").alias("n_pending"),
@@ -167,15 +196,11 @@ def batch_log(outcomes: DataFrame, hits: DataFrame, jobs: DataFrame, n: int = BA
     return lookup(jobs.select(*JOB, "search_id"), calls, SEARCH).select(*JOB, F.inline(entries))
 
 
-def batch_number(earlier: str, n: int) -> Column:
-    """The batch of ``n``, counted from 1, for a file with that many files ahead of it."""
-    if n < 1:
-        raise ValueError(f"the batch size must be positive, not {n}")
-    return (F.expr(f"{earlier} div {n:d}") + 1).cast("int")
-
-
 def reexamine_quarantined(
-    worklist: DataFrame, files: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
+    worklist: DataFrame,
+    files: DataFrame,
+    store: DataFrame | None,
+    options: RepairOptions = DEFAULTS,
 ) -> DataFrame:
     """Try each quarantined item again under the catalog's present name and location.
 
@@ -185,14 +210,35 @@ def reexamine_quarantined(
     items = filter_status(worklist, include=[FileStatus.QUARANTINED])
     items = items.select(*ITEM, F.col("error").alias("old_error"))
     present = files.select(*FILE, "filename", "location", F.lit(True).alias("exists"))
-    current = materialize(lookup(items, present, FILE))
+    # Without a location, a file that needs no repair is not opened.
+    present = present.withColumn("location", F.when(is_dotless(), F.col("location")))
+    tried = examine(lookup(items, present, FILE), store, options)
+
+    error = F.when(is_dotless(), F.col("error")).alias("error")
+    outcome = (
+        F.when(is_dotless(), F.coalesce("error", F.lit("renamed")))
+        .when(F.col("exists"), "not_needed")
+        .otherwise("deleted")
+    )
+    return tried.select(*ITEM, "old_error", outcome.alias("outcome"), "new_filename", error)
+
 
-    tried = examine(current.where(is_dotless()), store, options)
-    tried = tried.withColumn("outcome", F.coalesce("error", F.lit("renamed")))
-    skipped = current.where(is_not_true(is_dotless()))
-    skipped = skipped.withColumn("outcome", F.when(F.col("exists"), "not_needed").otherwise("deleted"))
-    outcomes = tried.unionByName(skipped, allowMissingColumns=True)
-    return outcomes.select(*ITEM, "old_error", "outcome", "new_filename", "error")
+def compare_with_catalog(items: DataFrame, files: DataFrame) -> DataFrame:
+    """Add a ``finding`` to items whose file was ``deleted``, ``renamed`` or ``moved`` since.
+
+    Also adds ``staged_name``, the name before any repair, and the present ``catalog_name``.
+    """
+    name = F.col("filename")
+    staged_name = F.when(has_status(FileStatus.READY), strip_extension(name)).otherwise(name)
+    present = files.select(*FILE, F.struct(name, "location").alias("present"))
+    catalog_name = F.col("present.filename")
+    finding = (
+        F.when(F.col("present").isNull(), "deleted")
+        .when(~catalog_name.eqNullSafe(staged_name), "renamed")
+        .when(~F.col("present.location").eqNullSafe(F.col("location")), "moved")
+    )
+    added = {"finding": finding, "staged_name": staged_name, "catalog_name": catalog_name}
+    return lookup(items, present, FILE).withColumns(added).drop("present")
 
 
 def undo_renames(files: DataFrame, worklist: DataFrame) -> DataFrame:
@@ -204,4 +250,5 @@ def undo_renames(files: DataFrame, worklist: DataFrame) -> DataFrame:
     recorded = filter_status(worklist, include=[FileStatus.READY, FileStatus.APPLIED])
     recorded = recorded.where(has_dot(F.col("filename")))
     flagged = flag_matching(files, recorded, [*FILE, "filename"], "restored")
-    return update_where(flagged, {"filename": strip_extension(F.col("filename"))}, F.col("restored"))
+    original = strip_extension(F.col("filename"))
+    return update_where(flagged, {"filename": original}, F.col("restored"))

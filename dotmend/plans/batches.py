@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.rows import has_status, is_dotless, is_open
 from dotmend.operators import worklist as items
-from dotmend.operators.joins import flag_matching, matching, not_matching
+from dotmend.operators.joins import flag_matching, lookup
 from dotmend.operators.keyed import delete_where
 from dotmend.operators.queue import purge_completed, settle_jobs
-from dotmend.operators.renames import apply_renames, repair_catalog
+from dotmend.operators.renames import Repair, apply_renames, examine, repair_catalog
 from dotmend.operators.selection import filter_status, hits_of_jobs, open_jobs
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
-from dotmend.plans.common import read_store, read_worklist
+from dotmend.plans.common import old_and_new_names, publish_repair, read_store, read_worklist
 from dotmend.schema import (
     CATALOG,
     FILE,
@@ -74,8 +74,8 @@ def record_batch_results(
 def commit_ready_renames(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write all ready names to the catalog, purge their items, and return the catalog.
 
-    A ready name replaces even one that was edited since staging; ``stale_worklist_rows`` shows
-    those beforehand.
+    A ready name replaces even one that was edited since staging; ``commit_unchanged_renames``
+    spares those.
     """
     tables = Target(spark, source, target)
     worklist = tables.read(WORKLIST)
@@ -89,6 +89,41 @@ def commit_ready_renames(spark: SparkSession, source: str, target: str | None =
     return tables.read(CATALOG)
 
 
+def commit_unchanged_renames(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Commit only the ready names whose file is still as it was staged, so that no edit is lost.
+
+    The other ready items go back to their staged name and into quarantine, from where
+    ``retry_quarantined`` tries them as they now are. Returns each ready item with its outcome:
+    ``applied``, ``superseded`` by a higher job id, ``deleted``, ``renamed`` or ``moved``.
+    """
+    tables = Target(spark, source, target)
+    files, worklist = tables.read(CATALOG), read_worklist(tables)
+    ready = filter_status(worklist, include=[FileStatus.READY])
+    ready = materialize(items.compare_with_catalog(ready, files))
+    stale = F.col("finding").isNotNull()
+    names = items.ready_names(ready.where(~stale))
+    refused = ready.where(stale).withColumns(
+        {
+            "filename": F.col("staged_name"),
+            "status": F.lit(FileStatus.QUARANTINED),
+            "error": F.col("finding"),
+        }
+    )
+    remaining = filter_status(worklist, exclude=[FileStatus.READY, FileStatus.APPLIED])
+    tables.publish(
+        {
+            CATALOG: apply_renames(files, names),
+            WORKLIST: remaining.unionByName(refused.select(WORKLIST.columns)),
+        }
+    )
+
+    judged = ready.join(names.select(*ITEM, F.lit("applied").alias("won")), ITEM, "left")
+    outcome = F.coalesce("finding", "won", F.lit("superseded")).alias("outcome")
+    return judged.select(*ITEM, "filename", outcome)
+
+
 def purge_worklist(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Remove applied items and repeated copies, and return the worklist."""
     tables = Target(spark, source, target)
@@ -111,14 +146,14 @@ def run_repair_step(
     tables = Target(spark, source, target)
     files, queue, worklist = tables.read(CATALOG), tables.read(QUEUE), read_worklist(tables)
     jobs = open_jobs(queue)
-    held = matching(worklist, jobs, JOB)
+    held, others = items.split_by_jobs(worklist, jobs)
     staged = items.populate_worklist(held, files, tables.read(HITS), jobs, options.images_only)
     staged = materialize(staged)
     step = items.repair_batch(files, staged, read_store(tables, options), batch_size, options)
     tables.publish(
         {
             CATALOG: step.catalog,
-            WORKLIST: _purged(step.worklist).unionByName(not_matching(worklist, jobs, JOB)),
+            WORKLIST: _purged(step.worklist).unionByName(others),
             QUEUE: purge_completed(settle_jobs(queue, staged, among=is_open())),
         }
     )
@@ -150,11 +185,12 @@ def pilot_repair(
 
     left = F.greatest(F.count("*") - batch_size, F.lit(0)).alias("n_left")
     backlog = items.pending_items(worklist).groupBy(*JOB).agg(left)
-    return flag_matching(results, files, FILE, "exists").join(backlog, JOB).select(
+    checked = lookup(results, files.select(*FILE, F.lit(True).alias("exists")), FILE)
+    return checked.join(backlog, JOB).select(
         *ITEM,
         F.when(ready, F.col("filename")).alias("new_filename"),
         "error",
-        (ready & F.col("exists")).alias("applied"),
+        (ready & F.col("exists").isNotNull()).alias("applied"),
         "n_left",
     )
 
@@ -183,10 +219,11 @@ def drain_job_queue(
     earlier = flag_matching(read_worklist(tables), jobs, JOB, "drained")
     earlier = flag_matching(earlier, repair.outcomes, FILE, "examined")
     superseded = F.col("drained") & (F.col("examined") | has_status(FileStatus.APPLIED))
+    kept = delete_where(earlier, superseded).select(WORKLIST.columns)
     tables.publish(
         {
             CATALOG: repair.catalog,
-            WORKLIST: delete_where(earlier, superseded).select(WORKLIST.columns).unionByName(failed),
+            WORKLIST: kept.unionByName(failed),
             QUEUE: purge_completed(delete_where(queue, is_open())),
         }
     )
@@ -203,7 +240,7 @@ def resume_interrupted_jobs(
     """
     tables = Target(spark, source, target)
     worklist, jobs = read_worklist(tables), open_jobs(tables.read(QUEUE))
-    held = matching(worklist, jobs, JOB)
+    held, others = items.split_by_jobs(worklist, jobs)
     unnamed = has_status(FileStatus.PENDING, FileStatus.TAKEN)
     results = items.settle_items(held.where(unnamed), read_store(tables, options), options)
     held = materialize(delete_where(held, unnamed).unionByName(results))
@@ -213,7 +250,7 @@ def resume_interrupted_jobs(
     tables.publish(
         {
             CATALOG: apply_renames(tables.read(CATALOG), names),
-            WORKLIST: remaining.unionByName(not_matching(worklist, jobs, JOB)),
+            WORKLIST: remaining.unionByName(others),
         },
         merge={RESUMED: names.select(*FILE, F.col("job_id").alias("applied_job_id"))},
     )
@@ -237,14 +274,33 @@ def retry_quarantined(
     reasons = retried.select(*ITEM, "error").dropna()
     failed_again = worklist.where(quarantined).drop("error").join(reasons, ITEM)
     tables.publish(
-        {
-            CATALOG: apply_renames(files, names, among=is_dotless()),
-            WORKLIST: delete_where(worklist, quarantined).unionByName(failed_again),
-        }
+        {WORKLIST: delete_where(worklist, quarantined).unionByName(failed_again)},
+        replace_where={CATALOG: (is_dotless(), apply_renames(files.where(is_dotless()), names))},
     )
     return retried.drop("error")
 
 
+def repair_stranded_files(
+    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+) -> DataFrame:
+    """Repair the files that closed or purged jobs left unfinished, and clear away those items.
+
+    A file is skipped if it no longer lacks an extension or an open job holds it too. The others
+    are examined under the catalog's present name and location. Returns their outcomes.
+    """
+    tables = Target(spark, source, target)
+    files, unfinished = tables.read(CATALOG), has_status(*FileStatus.UNFINISHED)
+    attended, others = items.split_by_jobs(read_worklist(tables), open_jobs(tables.read(QUEUE)))
+    stranded = others.where(unfinished).select(*FILE).distinct()
+    stranded = stranded.join(attended.where(unfinished).select(*FILE).distinct(), FILE, "left_anti")
+    due = files.where(is_dotless()).select(*FILE, "filename", "location").join(stranded, FILE)
+
+    outcomes = materialize(examine(due, read_store(tables, options), options))
+    cleared = attended.unionByName(delete_where(others, unfinished))
+    publish_repair(tables, Repair(files, is_dotless(), outcomes), {WORKLIST: cleared})
+    return old_and_new_names(outcomes)
+
+
 def rollback_renames(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Undo the renames that the worklist still records, sparing names that were edited since.
 

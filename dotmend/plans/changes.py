@@ -61,7 +61,8 @@ def filename_history(spark: SparkSession, source: str, target: str | None = None
 
 def diff_catalog_snapshots(spark: SparkSession, source: str, other: str) -> DataFrame:
     """Compare the catalogs of two folders, such as a repair's source and its target."""
-    return diff_snapshots(Warehouse(spark, source).read(CATALOG), Warehouse(spark, other).read(CATALOG))
+    old, new = (Warehouse(spark, folder).read(CATALOG) for folder in (source, other))
+    return diff_snapshots(old, new)
 
 
 def incremental_repair(

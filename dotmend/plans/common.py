@@ -19,10 +19,13 @@ def read_worklist(tables: Warehouse) -> DataFrame:
     return tables.read_or_empty(WORKLIST).distinct()
 
 
-def publish_repair(target: Target, repair: Repair, also: Frames | None = None, **marks: object) -> None:
+def publish_repair(
+    target: Target, repair: Repair, also: Frames | None = None, **marks: object
+) -> None:
     """Publish a repaired catalog together with its quarantine and any other tables."""
     target.publish(
-        {CATALOG: repair.catalog, **(also or {})},
+        also,
+        replace_where={CATALOG: (repair.among, repair.affected)},
         merge={QUARANTINE: quarantine_changes(repair.outcomes)},
         marks=marks,
     )

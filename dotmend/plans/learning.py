@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.chance import drawn
 from dotmend.functions.clock import utc_time
+from dotmend.functions.rows import is_dotless
 from dotmend.learning import batch_time, clusters, file_types, signatures
 from dotmend.learning.examples import labelled_files
-from dotmend.schema import CATALOG, FILE, REPORTS, STORE, Table
+from dotmend.operators.renames import Repair, attach_types, propose_names
+from dotmend.operators.selection import find_candidates, open_jobs
+from dotmend.operators.worklist import pending_items
+from dotmend.options import BATCH_SIZE, RepairOptions
+from dotmend.plans.common import old_and_new_names, publish_repair
+from dotmend.schema import CATALOG, FILE, HITS, ITEM, JOB, QUEUE, REPORTS, STORE, WORKLIST, Table
 from dotmend.sources.scratch import materialize
 from dotmend.sources.warehouse import Target
 
@@ -22,6 +28,8 @@ UNKNOWN_FILES = Table("unknown_files")
 
 HELD_OUT_PORTION = 0.2
 
+KEEP_UNKNOWN = RepairOptions(on_unknown="keep")
+
 # Calls before this UTC time train the model of batch times, unless another time is given.
 TRAINING_END = datetime(2025, 6, 1)
 
@@ -36,8 +44,36 @@ def discover_signatures(
     return tables.read(SIGNATURES)
 
 
+def repair_with_learned_signatures(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = KEEP_UNKNOWN,
+) -> DataFrame:
+    """Repair all searched images, using discovered signatures where the given ones don't match.
+
+    A published list of signatures is used as it is; otherwise one is discovered first. Files that
+    remain unknown are quarantined by default. Returns each candidate's outcome.
+    """
+    tables = Target(spark, source, target)
+    files, store = tables.read(CATALOG), tables.read(STORE)
+    if not tables.has(SIGNATURES):
+        tables.publish({SIGNATURES: signatures.discover(files, store)})
+
+    candidates = find_candidates(files, tables.read(HITS), options.images_only)
+    typed = attach_types(candidates.select(*FILE, "filename", "location"), store, options)
+    typed = signatures.fill_unknown_types(materialize(typed), tables.read(SIGNATURES))
+    outcomes = materialize(propose_names(typed, options))
+    publish_repair(tables, Repair(files, is_dotless(), outcomes))
+    return old_and_new_names(outcomes)
+
+
 def classify_file_types(
-    spark: SparkSession, source: str, target: str | None = None, seed: int = 0, retrain: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    seed: int = 0,
+    retrain: bool = False,
 ) -> DataFrame:
     """Learn file types from the bytes of named files, and suggest one for every readable file.
 
@@ -65,7 +101,8 @@ def cluster_unknown_files(
     The cluster of every such file is published as ``unknown_files``.
     """
     tables = Target(spark, source, target)
-    tables.publish({UNKNOWN_FILES: clusters.assign_clusters(tables.read(CATALOG), tables.read(STORE))})
+    assigned = clusters.assign_clusters(tables.read(CATALOG), tables.read(STORE))
+    tables.publish({UNKNOWN_FILES: assigned})
     return clusters.describe_clusters(tables.read(UNKNOWN_FILES), draws, seed)
 
 
@@ -84,7 +121,29 @@ def predict_batch_time(
     calls = batch_time.timed_calls(tables.read(REPORTS))
     model = _batch_time_model(tables, calls, training_end, retrain)
     later = calls.where(F.col("reported_at") >= utc_time(training_end))
-    return batch_time.predict(later, model).select("report_id", "batch_files", "elapsed_ms", "predicted_ms")
+    predictions = batch_time.predict(later, model)
+    return predictions.select("report_id", "batch_files", "elapsed_ms", "predicted_ms")
+
+
+def forecast_job_runtime(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    training_end: datetime = datetime.max,
+    retrain: bool = False,
+) -> DataFrame:
+    """Forecast how long its worker will need for the pending files of each open job that has any.
+
+    Uses the model of ``predict_batch_time``, by default learned from all calls so far.
+    """
+    tables = Target(spark, source, target)
+    calls = batch_time.timed_calls(tables.read(REPORTS))
+    model = _batch_time_model(tables, calls, training_end, retrain)
+    pending = pending_items(tables.read(WORKLIST)).select(*ITEM).distinct()
+    backlog = pending.groupBy(*JOB).agg(F.count("*").alias("n_pending"))
+    jobs = open_jobs(tables.read(QUEUE)).select(*JOB, "owner_id").join(backlog, JOB)
+    return batch_time.forecast(jobs, model, batch_size)
 
 
 def _batch_time_model(
@@ -95,7 +154,8 @@ def _batch_time_model(
         return PipelineModel.load(tables.folder.child(saved["folder"]))
     model = batch_time.train(calls.where(F.col("reported_at") < utc_time(training_end)))
     if model:
-        saved = {"folder": f"batch_time_model/{uuid.uuid4().hex}", "training_end": training_end.isoformat()}
-        model.save(tables.folder.child(saved["folder"]))
+        folder = f"batch_time_model/{uuid.uuid4().hex}"
+        saved = {"folder": folder, "training_end": training_end.isoformat()}
+        model.save(tables.folder.child(folder))
         tables.publish(marks={"batch_time_model": saved})
     return model

@@ -84,7 +84,8 @@ def submit_and_repair(
     files, hits, store = tables.read(CATALOG), tables.read(HITS), read_store(tables, options)
     if not tables.marks.get("accepted_jobs_unfinished"):
         queue = purge_completed(tables.read_or_empty(QUEUE))
-        accepted = absent_rows(queue, requested_jobs(tables.read(REQUESTS), now), JOB, REQUEST_ORDER)
+        requested = requested_jobs(tables.read(REQUESTS), now)
+        accepted = absent_rows(queue, requested, JOB, REQUEST_ORDER)
         tables.publish(
             {QUEUE: queue.unionByName(accepted), ACCEPTED: accepted},
             marks={"accepted_jobs_unfinished": True},
@@ -106,7 +107,7 @@ def apply_status_reports(spark: SparkSession, source: str, target: str | None =
 
 
 def close_finished_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Complete the claimed jobs with nothing pending, purge all completed ones, return the queue."""
+    """Complete claimed jobs with nothing pending, purge all completed ones; return the queue."""
     tables = Target(spark, source, target)
     claimed = is_open() & F.col("owner_id").isNotNull()
     settled = settle_jobs(tables.read(QUEUE), tables.read(WORKLIST), among=claimed)

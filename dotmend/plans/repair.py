@@ -46,8 +46,9 @@ def quarantine_errors(
     tables = Target(spark, source, target)
     outcomes = _examine_all(tables, options)
     if tables.has(QUARANTINE):
-        outcomes = materialize(outcomes)
-    tables.publish(merge={QUARANTINE: renames.quarantine_changes(outcomes)})
+        tables.publish(merge={QUARANTINE: renames.quarantine_changes(materialize(outcomes))})
+    else:
+        tables.publish({QUARANTINE: renames.quarantine_errors(outcomes)})
     return tables.read(QUARANTINE)
 
 
@@ -92,7 +93,8 @@ def repair_from_disk(
         raise ValueError("reading real files needs the locate option")
     tables = Target(spark, source, target)
     outcomes = _repair(tables, tables.read(HITS), options)
-    return outcomes.select(*FILE, header_hex(F.col("head")).alias("header"), "new_filename", "error")
+    header = header_hex(F.col("head")).alias("header")
+    return outcomes.select(*FILE, header, "new_filename", "error")
 
 
 def repair_from_saved_searches(
@@ -104,7 +106,8 @@ def repair_from_saved_searches(
     """
     tables = Target(spark, source, target)
     searches = matching(tables.read(SAVED_SEARCHES), open_jobs(tables.read(QUEUE)), SEARCH)
-    return old_and_new_names(_repair(tables, saved_search(tables.read(DOCUMENTS), searches), options))
+    hits = saved_search(tables.read(DOCUMENTS), searches)
+    return old_and_new_names(_repair(tables, hits, options))
 
 
 def repair_active_workspaces(
@@ -143,18 +146,32 @@ def repair_active_workspaces(
 
 
 def repair_trailing_dots(
-    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = WIDE_OPTIONS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = WIDE_OPTIONS,
 ) -> DataFrame:
     """Finish the images that earlier repairs left with a bare dot, using more signatures.
 
     Returns the outcome for each. One that is still unknown keeps its dot and is quarantined.
     """
     tables = Target(spark, source, target)
-    files = tables.read(CATALOG)
-    outcomes = materialize(renames.examine_bare_dots(files, read_store(tables, options), options))
-    catalog = renames.apply_renames(files, renames.plan_renames(outcomes), renames.has_bare_dot())
-    publish_repair(tables, renames.Repair(catalog, outcomes))
-    return old_and_new_names(outcomes)
+    repair = renames.repair_bare_dots(tables.read(CATALOG), read_store(tables, options), options)
+    publish_repair(tables, repair)
+    return old_and_new_names(repair.outcomes)
+
+
+def repair_wrong_extensions(
+    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+) -> DataFrame:
+    """Correct the images that other repairs skip because of a dot: wrong or merely dotted names.
+
+    Returns the outcome for each image whose bytes contradict the end of its name.
+    """
+    tables = Target(spark, source, target)
+    repair = renames.repair_misnamed(tables.read(CATALOG), read_store(tables, options), options)
+    publish_repair(tables, repair)
+    return old_and_new_names(repair.outcomes)
 
 
 def _examine_all(tables: Warehouse, options: RepairOptions) -> DataFrame:
@@ -163,6 +180,7 @@ def _examine_all(tables: Warehouse, options: RepairOptions) -> DataFrame:
 
 
 def _repair(tables: Target, hits: DataFrame, options: RepairOptions) -> DataFrame:
-    repair = renames.repair_catalog(tables.read(CATALOG), hits, read_store(tables, options), options)
+    files, store = tables.read(CATALOG), read_store(tables, options)
+    repair = renames.repair_catalog(files, hits, store, options)
     publish_repair(tables, repair)
     return repair.outcomes

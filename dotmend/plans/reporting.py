@@ -183,7 +183,8 @@ def estimate_type_mix(
 ) -> DataFrame:
     """Forecast a repair's outcome by reading only a random part of the extensionless images."""
     tables = Warehouse(spark, source)
-    return estimates.type_mix(tables.read(CATALOG), read_store(tables, options), chance, seed, options)
+    files, store = tables.read(CATALOG), read_store(tables, options)
+    return estimates.type_mix(files, store, chance, seed, options)
 
 
 def sample_renames_for_review(

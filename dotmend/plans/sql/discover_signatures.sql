@@ -1,21 +1 @@
-WITH prefixes AS (
-    SELECT nullif(claimed, '') AS label, dotless,
-        left(hex(content), 2 * unnest(range(2, least(octet_length(content), 8) + 1))) AS signature
-    FROM files JOIN file_store USING (location)
-    WHERE content IS NOT NULL
-),
-totals AS (
-    SELECT signature, count(label) AS n_examples, count(*) FILTER (dotless) AS n_dotless
-    FROM prefixes GROUP BY ALL
-),
-qualifying AS (
-    SELECT signature, label AS extension, n_examples, count(*) AS n_agree, n_dotless
-    FROM prefixes JOIN totals USING (signature)
-    WHERE label IS NOT NULL AND n_examples >= 20
-    GROUP BY signature, label, n_examples, n_dotless
-    HAVING 100 * count(*) >= 95 * n_examples
-)
-SELECT * FROM qualifying q
-WHERE NOT EXISTS (
-    SELECT 1 FROM qualifying s
-    WHERE s.signature <> q.signature AND starts_with(q.signature, s.signature))
+SELECT * FROM discovered_signatures

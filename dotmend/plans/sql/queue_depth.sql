@@ -1,5 +1,6 @@
 SELECT CASE grouping(workspace_id, owner_id, status)
-            WHEN 3 THEN 'workspace' WHEN 5 THEN 'owner' WHEN 6 THEN 'status' ELSE 'all' END AS level,
+            WHEN 3 THEN 'workspace' WHEN 5 THEN 'owner' WHEN 6 THEN 'status'
+            ELSE 'all' END AS level,
     coalesce(workspace_id, owner_id, status) AS group_id,
     count(*) AS n_jobs,
     count(*) FILTER (status NOT IN (4, 5)) AS n_open,

@@ -1,7 +1,7 @@
 WITH judged AS (
     SELECT workspace_id, file_id, filename, hex(content) AS bytes,
         CASE WHEN bytes LIKE 'FFD8FF%' THEN 'jpg'
-             WHEN bytes LIKE '49492A%' OR bytes LIKE '49492B00%' OR bytes LIKE '4D4D002A%' THEN 'tif'
+             WHEN regexp_matches(bytes, '^(49492A|49492B00|4D4D002A)') THEN 'tif'
              WHEN bytes LIKE '89504E47%' THEN 'png'
              WHEN bytes LIKE '25504446%' THEN 'pdf' END AS extension,
         CASE WHEN bytes IS NULL THEN 'unreadable'

@@ -6,7 +6,7 @@ WITH counted AS (
     GROUP BY ALL
 )
 SELECT workspace_id, signature,
-    (row_number() OVER (PARTITION BY workspace_id ORDER BY n_files DESC, signature))::INTEGER AS place,
+    row_number() OVER (PARTITION BY workspace_id ORDER BY n_files DESC, signature)::INT AS place,
     n_files, example_file_id
 FROM counted
 QUALIFY place <= 10

@@ -67,7 +67,10 @@ def shared_locations(files: DataFrame) -> DataFrame:
     facets = (
         matching(rows, shared, ["location"])
         .groupingSets(
-            [["location", *WORKSPACE], ["location", "extension"]], "location", *WORKSPACE, "extension"
+            [["location", *WORKSPACE], ["location", "extension"]],
+            "location",
+            *WORKSPACE,
+            "extension",
         )
         .agg(F.count("*").alias("n"), F.count_if("dotless").alias("dotless"))
     )
@@ -139,7 +142,8 @@ def dotless_runs(files: DataFrame, min_length: int = 10) -> DataFrame:
     images = files.where(is_image()).select(
         *FILE, "document_id", "added_on", is_not_true(is_dotless()).alias("ends_run")
     )
-    numbered = OrderedGroups.of(images, WORKSPACE, ["file_id"]).scan(run=sum_before(F.col("ends_run")))
+    ordered = OrderedGroups.of(images, WORKSPACE, ["file_id"])
+    numbered = ordered.scan(run=sum_before(F.col("ends_run")))
     return (
         numbered.rows.where(~F.col("ends_run"))
         .groupBy(*WORKSPACE, "run")

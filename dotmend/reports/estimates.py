@@ -8,7 +8,7 @@ from dotmend.functions.rows import is_dotless_image
 from dotmend.functions.signatures import DETECTED_KINDS, detected_kind
 from dotmend.operators.joins import lookup
 from dotmend.operators.ordered import top_per_group
-from dotmend.operators.renames import attach_heads
+from dotmend.operators.renames import attach_types
 from dotmend.operators.selection import filter_status
 from dotmend.options import DEFAULTS, RepairOptions
 from dotmend.schema import DOCUMENT, FILE, ITEM, WORKSPACE, FileStatus
@@ -78,28 +78,29 @@ def type_mix(
     Only the sampled files are read. There is a row for every type, even if the sample is empty.
     """
     images = files.where(is_dotless_image()).select(*FILE, "location")
-    sample = attach_heads(images.where(drawn(chance, seed, *FILE)), store, options)
+    sample = attach_types(images.where(drawn(chance, seed, *FILE)), store, options)
     found = sample.groupBy(detected_kind(F.col("head")).alias("kind")).count()
     everything = images.groupBy().count().withColumn("kind", F.lit("n_dotless"))
 
     def total(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind)
 
+    fraction = F.try_divide("n", "n_sampled").alias("fraction")
     return (
         found.unionByName(everything)
         .agg(total("n_dotless"), *map(total, DETECTED_KINDS))
         .withColumn("n_sampled", sum(map(F.col, DETECTED_KINDS)))
         .unpivot(["n_dotless", "n_sampled"], list(DETECTED_KINDS), "detected", "n")
-        .select("detected", "n_dotless", "n_sampled", F.try_divide("n", "n_sampled").alias("fraction"))
+        .select("detected", "n_dotless", "n_sampled", fraction)
     )
 
 
 def ready_name_sample(worklist: DataFrame, draws: int = 20, seed: int = 0) -> DataFrame:
     """Up to ``draws`` random ready items for each workspace and ending, with the group's size."""
     name, group = F.col("filename"), [*WORKSPACE, "ending"]
-    ending = F.when(name.endswith(".jpg"), "jpg").when(name.endswith(".tif"), "tif").otherwise("other")
+    known = F.when(name.endswith(".jpg"), "jpg").when(name.endswith(".tif"), "tif")
     ready = filter_status(worklist, include=[FileStatus.READY]).select(*ITEM, name).distinct()
-    ready = ready.withColumn("ending", ending)
+    ready = ready.withColumn("ending", known.otherwise("other"))
     sizes = ready.groupBy(*group).agg(F.count("*").alias("n_ready"))
     sample = top_per_group(ready, group, [lot(seed, *ITEM), "job_id", "file_id"], draws, "draw_no")
     return sample.join(sizes, group).select(*group, "draw_no", "n_ready", "job_id", "file_id", name)

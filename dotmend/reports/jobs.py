@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dotmend.functions.names import strip_extension
 from dotmend.functions.rows import has_status, is_dotless, is_open
 from dotmend.operators.joins import flag_matching, lookup
-from dotmend.operators.ordered import OrderedGroups, sum_before
 from dotmend.operators.selection import filter_status
-from dotmend.operators.worklist import batch_number, pending_items
+from dotmend.operators.worklist import compare_with_catalog, number_batches, pending_items
 from dotmend.options import BATCH_SIZE
 from dotmend.schema import DOCUMENT, FILE, HIT, ITEM, JOB, SEARCH, FileStatus, JobStatus
 
@@ -29,7 +27,8 @@ def count_rows(rows: DataFrame, by: Sequence[str] = (), **conditions: Column) ->
 
 def queue_depth(queue: DataFrame) -> DataFrame:
     """All, open and waiting jobs: overall, and by workspace, owner and status."""
-    counts = {"n_jobs": F.lit(True), "n_open": is_open(), "n_waiting": has_status(JobStatus.SUBMITTED)}
+    waiting = has_status(JobStatus.SUBMITTED)
+    counts = {"n_jobs": F.lit(True), "n_open": is_open(), "n_waiting": waiting}
     groups = [
         F.struct(F.lit(level).alias("level"), F.col(column).cast("long").alias("group_id"))
         for level, column in QUEUE_LEVELS.items()
@@ -41,7 +40,7 @@ def queue_depth(queue: DataFrame) -> DataFrame:
 
 
 def job_completion(queue: DataFrame, worklist: DataFrame) -> DataFrame:
-    """Each queued job's pending, in-flight and failed files; without pending ones it is complete."""
+    """Each queued job's pending, in-flight and failed files. It is complete if none is pending."""
     counts = count_rows(
         worklist.select(*ITEM, "status").distinct(),
         JOB,
@@ -56,8 +55,8 @@ def job_completion(queue: DataFrame, worklist: DataFrame) -> DataFrame:
 def planned_batches(worklist: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
     """The id range and size of each batch in which a job's pending files would be taken."""
     pending = pending_items(worklist).select(*ITEM, "location").distinct()
-    ranked = OrderedGroups.of(pending, JOB, ["file_id"]).scan(earlier=sum_before(F.lit(1)))
-    return ranked.rows.groupBy(*JOB, batch_number("earlier", n).alias("batch_no")).agg(
+    numbered = number_batches(pending, n)
+    return numbered.groupBy(*JOB, "batch_no").agg(
         F.min("file_id").alias("first_file_id"),
         F.max("file_id").alias("last_file_id"),
         F.count("*").alias("n_files"),
@@ -67,26 +66,9 @@ def planned_batches(worklist: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
 
 def stale_items(worklist: DataFrame, files: DataFrame) -> DataFrame:
     """Unfinished items whose file was ``deleted``, ``renamed`` or ``moved`` since it was staged."""
-    name = F.col("filename")
-    staged_name = F.when(has_status(FileStatus.READY), strip_extension(name)).otherwise(name)
-    items = filter_status(worklist, include=FileStatus.UNFINISHED)
-    items = items.select(*ITEM, staged_name.alias("staged_name"), "location").distinct()
-    present = files.select(
-        *FILE,
-        name.alias("catalog_name"),
-        F.col("location").alias("catalog_location"),
-        F.lit(True).alias("exists"),
-    )
-    finding = (
-        F.when(F.col("exists").isNull(), "deleted")
-        .when(~F.col("catalog_name").eqNullSafe(F.col("staged_name")), "renamed")
-        .when(~F.col("catalog_location").eqNullSafe(F.col("location")), "moved")
-    )
-    return (
-        lookup(items, present, FILE)
-        .select(*ITEM, finding.alias("finding"), "staged_name", "catalog_name")
-        .where(F.col("finding").isNotNull())
-    )
+    items = filter_status(worklist, include=FileStatus.UNFINISHED).drop("error").distinct()
+    stale = compare_with_catalog(items, files).where(F.col("finding").isNotNull())
+    return stale.select(*ITEM, "finding", "staged_name", "catalog_name")
 
 
 def stranded_items(worklist: DataFrame, queue: DataFrame, files: DataFrame) -> DataFrame:
@@ -94,13 +76,16 @@ def stranded_items(worklist: DataFrame, queue: DataFrame, files: DataFrame) -> D
 
     Also tells whether the file still lacks an extension and whether an open job will get to it.
     """
-    state = F.when(is_open(), "open").when(has_status(JobStatus.COMPLETE), "complete").otherwise("error")
-    items = filter_status(worklist, include=FileStatus.UNFINISHED).select(*ITEM, "status").distinct()
+    closed_as = F.when(has_status(JobStatus.COMPLETE), "complete").otherwise("error")
+    state = F.when(is_open(), "open").otherwise(closed_as)
+    unfinished = filter_status(worklist, include=FileStatus.UNFINISHED)
+    items = unfinished.select(*ITEM, "status").distinct()
     items = lookup(items, queue.select(*JOB, state.alias("job_state")), JOB)
     items = items.fillna({"job_state": "purged"})
 
     attended = F.col("job_state") == "open"
-    stranded = flag_matching(items.where(~attended), items.where(attended), FILE, "staged_elsewhere")
+    held = items.where(attended)
+    stranded = flag_matching(items.where(~attended), held, FILE, "staged_elsewhere")
     dotless = files.where(is_dotless()).select(*FILE, F.lit(True).alias("needs_repair"))
     stranded = lookup(stranded, dotless, FILE).fillna({"needs_repair": False})
     return stranded.select(*ITEM, "status", "job_state", "needs_repair", "staged_elsewhere")

@@ -46,6 +46,7 @@ def job_runs(reports: DataFrame, requests: DataFrame) -> DataFrame:
         F.count_if("failed").alias("n_errors"),
     )
     submitted_at = F.when(F.col("requested_at") <= F.col("first_report_at"), F.col("requested_at"))
+    turnaround = seconds_between(submitted_at, F.col("completed_at"))
     return runs.where(F.col("n_calls") > 0).select(
         *JOB,
         "run_no",
@@ -54,7 +55,7 @@ def job_runs(reports: DataFrame, requests: DataFrame) -> DataFrame:
         "completed_at",
         "n_calls",
         "n_errors",
-        seconds_between(submitted_at, F.col("completed_at")).cast("double").alias("turnaround_seconds"),
+        turnaround.cast("double").alias("turnaround_seconds"),
     )
 
 
@@ -109,6 +110,7 @@ def job_progress(reports: DataFrame) -> DataFrame:
     """Each job's calls, files and latest state over all its runs. Also works on a stream."""
     order = F.struct(*REPORT_ORDER)
     calls = reports.where(names_a_job()).withColumn("failed", F.col("error_text").isNotNull())
+    repaired = F.when(~F.col("failed"), F.col("batch_files"))
     return (
         calls.drop("error_text", "elapsed_ms")
         .dropDuplicates(["report_id"])
@@ -116,7 +118,7 @@ def job_progress(reports: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if("failed").alias("n_errors"),
-            F.coalesce(F.sum(F.when(~F.col("failed"), F.col("batch_files"))), F.lit(0)).alias("n_files"),
+            F.coalesce(F.sum(repaired), F.lit(0)).alias("n_files"),
             F.max_by("status", F.when(F.col("status").isNotNull(), order)).alias("last_status"),
             F.max_by("worker_id", order).alias("last_worker_id"),
             F.max("reported_at").alias("last_report_at"),

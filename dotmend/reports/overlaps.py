@@ -55,13 +55,14 @@ def _shared_by_searches(wanted: DataFrame) -> DataFrame:
     not meet again in every document. Sets are told apart by a 128-bit fingerprint.
     """
     search, other = F.col("search_id"), F.col("other_search_id")
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), search)).alias(half) for half in ("high", "low")]
+    halves = ["high", "low"]
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), search)).alias(half) for half in halves]
     merged = (
         wanted.groupBy(*DOCUMENT, "n_files")
         .agg(F.count("*").alias("n_searches"), *fingerprint)
-        .groupBy(*WORKSPACE, "n_searches", "high", "low")
+        .groupBy(*WORKSPACE, "n_searches", *halves)
         .agg(F.min("document_id").alias("document_id"), F.sum("n_files").alias("n_files"))
-        .drop("high", "low")
+        .drop(*halves)
     )
     members = lookup(wanted.select(*HIT), merged, DOCUMENT, "inner")
     partners = members.select(*DOCUMENT, "n_searches", search.alias("other_search_id"))
@@ -102,7 +103,8 @@ def concurrent_calls(reports: DataFrame) -> DataFrame:
     pairs = pairs.where((earlier < later) & (later["start"] < earlier["end"]))
 
     in_order = earlier["report_id"] < later["report_id"]
-    first, second = F.when(in_order, earlier).otherwise(later), F.when(in_order, later).otherwise(earlier)
+    first = F.when(in_order, earlier).otherwise(later)
+    second = F.when(in_order, later).otherwise(earlier)
     return pairs.select(
         first["report_id"].alias("report_id"),
         second["report_id"].alias("other_report_id"),
@@ -121,7 +123,12 @@ def _contested_calls(reports: DataFrame) -> DataFrame:
     calls = (
         reports.where(names_a_job() & (F.col("elapsed_ms") > 0))
         .select(
-            *JOB, "report_id", "worker_id", (end - length).alias("start"), end.alias("end"), grid.alias("grid")
+            *JOB,
+            "report_id",
+            "worker_id",
+            (end - length).alias("start"),
+            end.alias("end"),
+            grid.alias("grid"),
         )
         .distinct()
     )

@@ -44,7 +44,8 @@ def outcomes_by_job(jobs: DataFrame, hits: DataFrame, outcomes: DataFrame) -> Da
 
     Files are added up by document and documents by search, so no file is ever paired with a job.
     """
-    by_document = outcomes.groupBy(*DOCUMENT).agg(*_ending_counts(), F.count("error").alias("n_failed"))
+    failures = F.count("error").alias("n_failed")
+    by_document = outcomes.groupBy(*DOCUMENT).agg(*_ending_counts(), failures)
     totals = [F.sum(count).alias(count) for count in [*ENDINGS, "n_failed"]]
     by_search = (
         lookup(hits.select(*HIT).distinct(), by_document, DOCUMENT)
@@ -103,13 +104,14 @@ def document_readiness(documents: DataFrame, files: DataFrame, store: DataFrame)
         *DOCUMENT, "location", is_dotless().alias("dotless"), has_room.alias("has_room")
     )
     known = sniff(store).select("location", extension).where(extension != "")
+    fixable = F.col("dotless") & F.col("has_room") & extension.isNotNull()
     counts = (
         lookup(images, known, ["location"])
         .groupBy(*DOCUMENT)
         .agg(
             F.count("*").alias("n_images"),
             F.count_if("dotless").alias("n_dotless"),
-            F.count_if(F.col("dotless") & F.col("has_room") & extension.isNotNull()).alias("n_fixable"),
+            F.count_if(fixable).alias("n_fixable"),
             (F.bool_or(extension == "jpg") & F.bool_or(extension == "tif")).alias("mixed_types"),
         )
     )

@@ -19,7 +19,9 @@ def sniff(store: DataFrame) -> DataFrame:
     """Every stored file's header and extension: empty if unknown, null if it can't be read."""
     content = F.col("content")
     return store.select(
-        "location", header_hex(content).alias("header"), detect_image_type(content).alias("extension")
+        "location",
+        header_hex(content).alias("header"),
+        detect_image_type(content).alias("extension"),
     )
 
 
@@ -79,7 +81,9 @@ def extension_mismatches(files: DataFrame, store: DataFrame) -> DataFrame:
         (detected == "") & claimed.isin(*IMAGE_SIGNATURES.values()), "unconfirmed"
     )
     return (
-        lookup(named.withColumn("claimed", short_spelling(after_last_dot(name))), types, ["location"], "inner")
+        lookup(named, types, ["location"], "inner")
+        .withColumn("claimed", after_last_dot(name))
+        .withColumn("claimed", short_spelling(claimed))
         .select(*FILE, name, claimed, detected, finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )

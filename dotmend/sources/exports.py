@@ -1,7 +1,7 @@
 """Catalog exports as CSV with a header or as JSON lines, with every value kept as it is.
 
-In CSV, an empty field is null and ``""`` is the empty string; a quote inside a field is doubled,
-and a backslash is an ordinary character.
+In CSV, an empty field is null and ``""`` is the empty string. A quote inside a field is doubled,
+a backslash is an ordinary character, and a record ends in a line feed alone.
 """
 
 import uuid
@@ -19,6 +19,8 @@ _UNPARSED = "_unparsed"
 _CSV = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from names with a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",

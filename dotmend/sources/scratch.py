@@ -49,7 +49,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize`` for the length of a block, so that a long stream leaves nothing behind."""
+    """Like ``materialize`` for the length of a block, so a long stream leaves nothing behind."""
     shared, name = Folder(spark, shared_folder(spark)), _unused_name("step")
     try:
         frame.write.parquet(shared.child(name))

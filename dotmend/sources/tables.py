@@ -82,10 +82,17 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
-def write_table(frame: DataFrame, path: str, table: Table) -> None:
-    """Write a table to a folder that does not exist yet."""
+def write_table(
+    frame: DataFrame, path: str, table: Table, in_place: DataFrame | None = None
+) -> None:
+    """Write a table to a folder that does not exist yet.
+
+    ``in_place`` are further rows that come straight from folders by workspace and so need no
+    shuffle to go back into such folders.
+    """
     if table.by_workspace:
         # Rebalancing splits a large workspace over many tasks and spares small ones tiny files.
-        frame.hint("rebalance", *WORKSPACE).write.partitionBy(*WORKSPACE).parquet(path)
-    else:
-        frame.write.parquet(path)
+        frame = frame.hint("rebalance", *WORKSPACE)
+    if in_place is not None:
+        frame = frame.unionByName(in_place)
+    frame.write.parquet(path, partitionBy=WORKSPACE if table.by_workspace else None)

@@ -18,11 +18,11 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dotmend.operators.keyed import REMOVED, latest, upsert
+from dotmend.operators.keyed import REMOVED, delete_where, latest, upsert
 from dotmend.operators.selection import scope_workspace
 from dotmend.schema import Table
 from dotmend.sources.paths import Folder
@@ -65,6 +65,7 @@ class Warehouse:
         self.marks: dict = state.get("marks", {})
         self._tables = {name: _Stored(**entry) for name, entry in state.get("tables", {}).items()}
         self._source = Warehouse(spark, state["source"]) if state else None
+        self._scans: dict[str, DataFrame] = {}
 
     def holds(self, table: Table) -> bool:
         """Whether the table has been published to this very folder."""
@@ -82,8 +83,11 @@ class Warehouse:
             return conform(self._read_stored(self._tables[table.name], workspaces), table)
         if self._source:
             return self._source.read(table, workspaces)
-        rows = scan_table(self.spark, self.folder.child(f"{table.name}.parquet"), table)
-        return scope_workspace(rows, workspaces)
+        # Files are listed once, so all reads agree even while the platform is adding more.
+        if table.name not in self._scans:
+            path = self.folder.child(f"{table.name}.parquet")
+            self._scans[table.name] = scan_table(self.spark, path, table)
+        return scope_workspace(self._scans[table.name], workspaces)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's rows, or none if it does not exist yet."""
@@ -96,6 +100,13 @@ class Warehouse:
         path = self.folder.child(f"{table.name}.parquet")
         return stream_table(self.spark, path, table, files_per_step)
 
+    def _lies_by_workspace(self, table: Table) -> bool:
+        if self.holds(table):
+            return table.by_workspace and not self._tables[table.name].upserts
+        if self._source:
+            return self._source._lies_by_workspace(table)
+        return self.folder.last_name(f"{table.name}.parquet/{_WORKSPACE_FOLDER}*") is not None
+
     def _folders(self) -> list[Folder]:
         return [self.folder, *(self._source._folders() if self._source else [])]
 
@@ -113,8 +124,8 @@ class Warehouse:
         if stored.upserts:
             versioned = T.StructType(schema.fields[:]).add(REMOVED, "boolean").add(_VERSION, "long")
             paths = [self.folder.child(part) for part in stored.upserts]
-            changes = latest(self.spark.read.schema(versioned).parquet(*paths), stored.key, [_VERSION])
-            rows = upsert(rows, changes.drop(_VERSION), stored.key)
+            changes = self.spark.read.schema(versioned).parquet(*paths)
+            rows = upsert(rows, latest(changes, stored.key, [_VERSION]).drop(_VERSION), stored.key)
         return scope_workspace(rows, workspaces)
 
 
@@ -143,6 +154,7 @@ class Target(Warehouse):
         *,
         append: Frames | None = None,
         merge: Frames | None = None,
+        replace_where: Mapping[Table, tuple[Column, DataFrame]] | None = None,
         replace_workspaces: Frames | None = None,
         marks: Mapping[str, object] | None = None,
     ) -> None:
@@ -152,6 +164,7 @@ class Target(Warehouse):
             replace: All rows that a table is to have.
             append: Rows to add to a table.
             merge: Rows to insert or update by the table's key, as in ``upsert``.
+            replace_where: A condition, and the rows to take the place of those that meet it.
             replace_workspaces: All rows of some workspaces; the others' folders stay as they are.
             marks: Small facts to keep with the version, such as how far a stream has come.
 
@@ -162,6 +175,7 @@ class Target(Warehouse):
             (self._replace, replace),
             (self._append, append),
             (self._merge, merge),
+            (self._replace_where, replace_where),
             (self._replace_workspaces, replace_workspaces),
         ]
         inherit = inheritable_thread_target(self.spark)
@@ -181,9 +195,9 @@ class Target(Warehouse):
         self.folder.create_text(f"{_VERSIONS}/{state['version']:012d}.json", json.dumps(state))
         self.version, self.marks, self._tables = state["version"], state["marks"], tables
 
-    def _replace(self, table: Table, rows: DataFrame) -> _Stored:
+    def _replace(self, table: Table, rows: DataFrame, in_place: DataFrame | None = None) -> _Stored:
         rows, part = conform(rows, table), self._new_part(table)
-        write_table(rows, self.folder.child(part), table)
+        write_table(rows, self.folder.child(part), table, in_place)
         held = None
         if table.by_workspace:
             names = self.folder.names(f"{part}/{_WORKSPACE_FOLDER}*")
@@ -205,6 +219,13 @@ class Target(Warehouse):
         stamped.write.parquet(self.folder.child(part))
         return _Stored(old.schema, old.key, old.parts, [*old.upserts, part])
 
+    def _replace_where(self, table: Table, change: tuple[Column, DataFrame]) -> _Stored:
+        condition, rows = change
+        rest = delete_where(self.read(table), condition)
+        if self._lies_by_workspace(table):
+            return self._replace(table, rows, in_place=rest)
+        return self._replace(table, rows.unionByName(rest))
+
     def _replace_workspaces(self, table: Table, rows: DataFrame) -> _Stored:
         old = self._tables.get(table.name)
         if old is None or old.upserts:
@@ -212,7 +233,8 @@ class Target(Warehouse):
         new = self._replace(table, rows).parts
         replaced = set().union(*new.values())
         kept = {part: sorted(set(held) - replaced) for part, held in old.parts.items()}
-        return _Stored(old.schema, old.key, {part: held for part, held in kept.items() if held} | new)
+        parts = {part: held for part, held in kept.items() if held}
+        return _Stored(old.schema, old.key, parts | new)
 
     def _extensible(self, table: Table) -> _Stored | None:
         old = self._tables.get(table.name)

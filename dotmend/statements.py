@@ -7,21 +7,24 @@ and the tests compare the jobs with them.
 
 from importlib.resources import files
 
-_FOLDERS = [files("dotmend") / package / "sql" for package in ("plans", "streaming")]
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("plans", "streaming")
+    for file in (files("dotmend") / package / "sql").iterdir()
+}
+_SHARED_TERMS = _FILES.pop("shared_terms")
+
+
+def stated_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return sorted(_FILES)
 
 
 def result_sql(job: str) -> str:
     """The SQL that states a job's result over the platform's tables."""
-    return with_shared_terms(_read(job))
+    return with_shared_terms(_FILES[job].read_text(encoding="utf-8"))
 
 
 def with_shared_terms(statement: str) -> str:
     """Make a statement that uses the shared terms stand on its own."""
-    return f"{_read('shared_terms')}\nSELECT * FROM (\n{statement}\n)"
-
-
-def _read(name: str) -> str:
-    for folder in _FOLDERS:
-        if (file := folder / f"{name}.sql").is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"there is no SQL statement named {name!r}")
+    return f"{_SHARED_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"

@@ -15,7 +15,9 @@ from dotmend.schema import CATALOG, CHANGES, DOCUMENT, FILE, HITS, LONG, QUEUE,
 from dotmend.sources.warehouse import Target
 from dotmend.streaming.steps import CATCH_UP, Counted, Pace, Step, counted, publish_steps
 
-_OUTCOME = columns(workspace_id=LONG, file_id=LONG, old_filename=TEXT, new_filename=TEXT, error=TEXT)
+_OUTCOME = columns(
+    workspace_id=LONG, file_id=LONG, old_filename=TEXT, new_filename=TEXT, error=TEXT
+)
 
 ARRIVAL_OUTCOMES = Table("arrival_outcomes", _OUTCOME)
 PAIRED_OUTCOMES = Table("paired_outcomes", _OUTCOME)
@@ -102,7 +104,7 @@ def stream_repair_late_hits(
     options: RepairOptions = DEFAULTS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Repair a file once both it and a search hit have arrived, in either order; return outcomes."""
+    """Repair a file once both it and a hit have arrived, in either order; return all outcomes."""
     tables = Target(spark, source, target)
     start_repair_late_hits(tables, options, pace).awaitTermination()
     return tables.reopened().read_or_empty(PAIRED_OUTCOMES).drop("old_filename")

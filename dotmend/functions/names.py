@@ -25,7 +25,9 @@ def longer_than(text: Column, units: int) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII, lower gives the same as translate and is several times faster.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def after_last_dot(name: Column) -> Column:

@@ -1,8 +1,8 @@
 """How long a worker call takes.
 
-A call's time is a curve in its number of files, multiplied by a factor for the workspace's storage
-and one for the worker. In logarithms that is a linear model, on which the occasional very slow
-call has little hold. A ridge penalty draws the factors of rarely seen ids toward 1.
+The time per file is a curve in the size of the batch, multiplied by a factor for the workspace's
+storage and one for the worker. In logarithms that is a linear model, on which the occasional very
+slow call has little hold. Where calls are few, a ridge penalty draws it toward one flat rate.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -34,7 +34,7 @@ def timed_calls(reports: DataFrame) -> DataFrame:
 
 def train(calls: DataFrame) -> PipelineModel | None:
     """Fit the model to timed calls; None if there are none."""
-    label = F.log("elapsed_ms").alias("label")
+    label = F.log(F.col("elapsed_ms") / F.col("batch_files")).alias("label")
     examples = materialize(_with_features(calls).select(*_FEATURES, label))
     n_calls = examples.count()
     if not n_calls:
@@ -52,7 +52,8 @@ def predict(batches: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return batches.withColumn("predicted_ms", F.lit(None).cast("double"))
     scored = model.transform(_with_features(batches))
-    return scored.select(*batches.columns, F.exp("prediction").alias("predicted_ms"))
+    predicted = F.exp("prediction") * F.col("batch_files")
+    return scored.select(*batches.columns, predicted.alias("predicted_ms"))
 
 
 def forecast(jobs: DataFrame, model: PipelineModel | None, batch_size: int) -> DataFrame:

@@ -97,7 +97,7 @@ def predict(rows: DataFrame, rules: DataFrame) -> DataFrame:
     stemmed = rows.withColumn("stem", _stem())
     prefixes = stemmed.select("stem").distinct().withColumn("prefix", _each_prefix())
     stems = latest(lookup(prefixes, general, ["prefix"], "inner"), ["stem"], ["prefix"])
-    stems = stems.join(special.select("stem", "position").distinct(), "stem", "left")
+    stems = materialize(stems.join(special.select("stem", "position").distinct(), "stem", "left"))
 
     judged = lookup(stemmed, stems, ["stem"]).withColumn("value", _byte_at_position())
     by_byte = special.select("stem", "value", verdict.alias("by_byte"))

@@ -1,7 +1,11 @@
-"""Joins for keys of which one may hold a large share of the rows.
+"""Joins for hot keys and for sides of very unequal size.
 
-A placeholder location, a huge document, a broad search or a long job are all such keys. Joins on
-a file's or a worklist item's own key are even by nature and use ``DataFrame.join`` directly.
+A placeholder location, a huge document, a broad search or a long job may each hold a large share
+of a table's rows. Joins on a file's or a worklist item's own key are even by nature.
+
+A repair may concern a thousand files or a third of the catalog, and Spark cannot tell which
+before it has shuffled both sides. Beside a large table, the other side is therefore measured, and
+is broadcast if it is within a fixed bound.
 """
 
 from collections.abc import Sequence
@@ -9,8 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that ``narrow`` broadcasts, at eight bytes each.
-MAX_BROADCAST_KEYS = 2_000_000
+from dotmend.sources.scratch import materialize
+
+# A table that is estimated to be smaller than this is cheaper to shuffle than to plan around.
+LARGE_TABLE_BYTES = 64 << 20
+
+# The most memory that a broadcast may take, and about what a row needs besides its values.
+MAX_BROADCAST_BYTES = 128 << 20
+_ROW_OVERHEAD_BYTES = 56
 
 # About how many left rows of a key ``tiled_join`` puts into one tile.
 TILE_ROWS = 256
@@ -51,17 +61,40 @@ def flag_matching(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: st
     return lookup(rows, keys, on).withColumn(flag, F.col(flag).isNotNull())
 
 
-def narrow(table: DataFrame, rows: DataFrame, n_rows: int, on: Sequence[str]) -> DataFrame:
-    """Drop most of what a few rows cannot match from a large table, before it is shuffled.
+def probe(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` that spares a large table its shuffle if the rows turn out to be few."""
+    if _is_large(table):
+        rows = materialize(rows)
+        table = narrow(table, rows, on)
+    return lookup(rows, table, on)
 
-    ``n_rows`` is a counted upper bound on the rows. Only hashes of their keys are broadcast, and
-    only up to ``MAX_BROADCAST_KEYS``; beyond that the table is returned as it is.
+
+def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most of what a few stored rows cannot match from a large table, while scanning it.
+
+    Only hashes of the keys are broadcast. If even those are too many, the table stays as it is.
     """
-    if n_rows > MAX_BROADCAST_KEYS:
-        return table
     hashed = F.xxhash64(*on)
-    wanted = F.broadcast(rows.select(hashed.alias(_HASH)))
-    return table.join(wanted, hashed == F.col(_HASH), "left_semi")
+    wanted = rows.select(hashed.alias(_HASH))
+    if _is_large(table) and _fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), hashed == F.col(_HASH), "left_semi")
+    return table
+
+
+def broadcast_if_small(rows: DataFrame, beside: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they are measured to fit and the table beside them is large."""
+    return F.broadcast(rows) if _is_large(beside) and _fits_broadcast(rows) else rows
+
+
+def _is_large(table: DataFrame) -> bool:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > LARGE_TABLE_BYTES
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str) -> DataFrame:

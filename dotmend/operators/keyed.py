@@ -39,9 +39,10 @@ def _one_per_key(
     keys: Sequence[str],
     order_by: Sequence[str],
 ) -> DataFrame:
-    # Unlike a window, an aggregate reduces a hot key to one row per task before the shuffle.
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order_by)).alias("_row"))
+    # Unlike a window, an aggregate reduces a hot key to one row per task before the shuffle.
+    # It sorts by the keys, which is quicker with the most varied one, the last, in front.
+    picked = rows.groupBy(*reversed(keys)).agg(pick(values, F.struct(*order_by)).alias("_row"))
     return picked.select(*keys, "_row.*").select(rows.columns)
 
 

@@ -18,7 +18,7 @@ from dotmend.functions.names import (
 )
 from dotmend.functions.rows import is_dotless, is_image
 from dotmend.functions.signatures import HEADER_BYTES, detect_image_type, leading_bytes
-from dotmend.operators.joins import lookup
+from dotmend.operators.joins import broadcast_if_small, probe
 from dotmend.operators.keyed import REMOVED, delete_where
 from dotmend.operators.selection import find_candidates
 from dotmend.options import DEFAULTS, RepairOptions
@@ -45,15 +45,11 @@ class Repair:
     among: Column
     outcomes: DataFrame
 
-    @property
-    def affected(self) -> DataFrame:
-        """The catalog rows that met ``among``, as they are after the repair."""
-        return apply_renames(self.files.where(self.among), plan_renames(self.outcomes))
-
     @property
     def catalog(self) -> DataFrame:
         """The whole catalog after the repair."""
-        return self.affected.unionByName(delete_where(self.files, self.among))
+        affected = apply_renames(self.files.where(self.among), plan_renames(self.outcomes))
+        return affected.unionByName(delete_where(self.files, self.among))
 
 
 def repair_catalog(
@@ -131,7 +127,7 @@ def attach_types(
     if options.locate:
         rows = read_headers(rows, options.locate(F.col("location")))
     elif store is not None:
-        rows = lookup(rows, stored_heads(store), ["location"])
+        rows = probe(rows, stored_heads(store), ["location"])
     else:
         raise ValueError("give either a file_store table or the locate option")
     return rows.withColumn("extension", detect_image_type(F.col("head"), options.signatures))
@@ -181,5 +177,6 @@ def apply_renames(files: DataFrame, renames: DataFrame) -> DataFrame:
 
     No other column changes, and a rename for a file that has left the catalog adds no row.
     """
-    joined = files.join(renames.select(*FILE, F.col("new_filename").alias("_name")), FILE, "left")
+    names = renames.select(*FILE, F.col("new_filename").alias("_name"))
+    joined = files.join(broadcast_if_small(names, beside=files), FILE, "left")
     return joined.withColumn("filename", F.coalesce("_name", "filename")).drop("_name")

@@ -9,6 +9,14 @@ from dotmend.functions.rows import has_status, is_dotless, is_image
 from dotmend.operators.joins import matching
 from dotmend.schema import DOCUMENT, SEARCH, JobStatus
 
+MAX_LISTED_WORKSPACES = 10_000
+
+
+def list_workspaces(rows: DataFrame) -> list[int] | None:
+    """The workspaces that occur in some rows, or None if they are too many to pick one by one."""
+    listed = rows.select("workspace_id").distinct().take(MAX_LISTED_WORKSPACES + 1)
+    return [row.workspace_id for row in listed] if len(listed) <= MAX_LISTED_WORKSPACES else None
+
 
 def scope_workspace(rows: DataFrame, workspace_ids: Collection[int] | None) -> DataFrame:
     """Keep the rows of some workspaces, or of all for None. Prunes a table kept by workspace."""

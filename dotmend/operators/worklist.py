@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.names import has_dot, strip_extension
 from dotmend.functions.rows import has_status, is_dotless
-from dotmend.operators.joins import flag_matching, lookup
+from dotmend.operators.joins import flag_matching, lookup, matching, narrow, probe
 from dotmend.operators.keyed import latest, update_where
 from dotmend.operators.ordered import OrderedGroups, sum_after, sum_before
-from dotmend.operators.renames import apply_renames, examine
+from dotmend.operators.renames import examine
 from dotmend.operators.selection import eligible_files, filter_status
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
 from dotmend.schema import DOCUMENT, FILE, HIT, ITEM, JOB, SEARCH, WORKLIST, FileStatus, JobStatus
@@ -131,20 +131,19 @@ def ready_names(worklist: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Step:
-    """The catalog and the worklist after one batch per job; applied items are not yet purged."""
+class BatchResult:
+    """The names for ``apply_renames``, and the worklist with their items applied but not purged."""
 
-    catalog: DataFrame
+    renames: DataFrame
     worklist: DataFrame
 
 
 def repair_batch(
-    files: DataFrame,
     worklist: DataFrame,
     store: DataFrame | None,
     n: int = BATCH_SIZE,
     options: RepairOptions = DEFAULTS,
-) -> Step:
+) -> BatchResult:
     """Repair at most ``n`` pending files of each job.
 
     A job that takes a batch applies all its ready names, including those that an earlier worker
@@ -154,8 +153,8 @@ def repair_batch(
     recorded = record_results(worklist, results)
     recorded = materialize(flag_matching(recorded, pending_items(worklist), JOB, "_took_batch"))
     applied = F.col("_took_batch") & has_status(FileStatus.READY)
-    return Step(
-        apply_renames(files, ready_names(recorded.where(applied))),
+    return BatchResult(
+        ready_names(recorded.where(applied)),
         update_where(recorded, {"status": FileStatus.APPLIED}, applied).drop("_took_batch"),
     )
 
@@ -212,7 +211,7 @@ def reexamine_quarantined(
     present = files.select(*FILE, "filename", "location", F.lit(True).alias("exists"))
     # Without a location, a file that needs no repair is not opened.
     present = present.withColumn("location", F.when(is_dotless(), F.col("location")))
-    tried = examine(lookup(items, present, FILE), store, options)
+    tried = examine(probe(items, present, FILE), store, options)
 
     error = F.when(is_dotless(), F.col("error")).alias("error")
     outcome = (
@@ -238,17 +237,17 @@ def compare_with_catalog(items: DataFrame, files: DataFrame) -> DataFrame:
         .when(~F.col("present.location").eqNullSafe(F.col("location")), "moved")
     )
     added = {"finding": finding, "staged_name": staged_name, "catalog_name": catalog_name}
-    return lookup(items, present, FILE).withColumns(added).drop("present")
+    return probe(items, present, FILE).withColumns(added).drop("present")
 
 
-def undo_renames(files: DataFrame, worklist: DataFrame) -> DataFrame:
-    """Strip the extensions that the worklist shows to be a repair's; adds the flag ``restored``.
+def reverse_renames(files: DataFrame, worklist: DataFrame) -> DataFrame:
+    """The ``new_filename`` that undoes a repair, for each file whose name the worklist records.
 
-    A name that was edited since no longer matches and stays. Ready items count as well as applied
-    ones, because a worker may have stopped just after writing the catalog.
+    A name that was edited since no longer matches and is left out. Ready items count as well as
+    applied ones, because a worker may have stopped just after writing the catalog.
     """
+    name, named = F.col("filename"), [*FILE, "filename"]
     recorded = filter_status(worklist, include=[FileStatus.READY, FileStatus.APPLIED])
-    recorded = recorded.where(has_dot(F.col("filename")))
-    flagged = flag_matching(files, recorded, [*FILE, "filename"], "restored")
-    original = strip_extension(F.col("filename"))
-    return update_where(flagged, {"filename": original}, F.col("restored"))
+    dotted = narrow(files.where(has_dot(name)).select(*named), recorded, named)
+    original = strip_extension(name).alias("new_filename")
+    return matching(dotted, recorded, named).select(*FILE, original)

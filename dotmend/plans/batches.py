@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.rows import has_status, is_dotless, is_open
 from dotmend.operators import worklist as items
-from dotmend.operators.joins import flag_matching, lookup
+from dotmend.operators.joins import broadcast_if_small, flag_matching, probe
 from dotmend.operators.keyed import delete_where
 from dotmend.operators.queue import purge_completed, settle_jobs
-from dotmend.operators.renames import Repair, apply_renames, examine, repair_catalog
+from dotmend.operators.renames import Repair, examine, plan_renames, repair_catalog
 from dotmend.operators.selection import filter_status, hits_of_jobs, open_jobs
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
-from dotmend.plans.common import old_and_new_names, publish_repair, read_store, read_worklist
+from dotmend.plans.common import (
+    old_and_new_names,
+    publish_repair,
+    read_store,
+    read_worklist,
+    renaming,
+)
 from dotmend.schema import (
     CATALOG,
     FILE,
@@ -30,6 +36,8 @@ from dotmend.sources.warehouse import Target
 
 PILOT_SIZE = 10
 
+DRAIN_LOG = Table("drain_log")
+
 # Which job named each file when interrupted jobs were resumed; it outlives the purge.
 RESUMED = Table(
     "resumed_renames", columns(workspace_id=LONG, file_id=LONG, applied_job_id=LONG), key=FILE
@@ -81,10 +89,8 @@ def commit_ready_renames(spark: SparkSession, source: str, target: str | None =
     worklist = tables.read(WORKLIST)
     done = has_status(FileStatus.READY, FileStatus.APPLIED)
     tables.publish(
-        {
-            CATALOG: apply_renames(tables.read(CATALOG), items.ready_names(worklist)),
-            WORKLIST: delete_where(worklist, done).distinct(),
-        }
+        {WORKLIST: delete_where(worklist, done).distinct()},
+        rewrite={CATALOG: renaming(tables, items.ready_names(worklist))},
     )
     return tables.read(CATALOG)
 
@@ -113,10 +119,8 @@ def commit_unchanged_renames(
     )
     remaining = filter_status(worklist, exclude=[FileStatus.READY, FileStatus.APPLIED])
     tables.publish(
-        {
-            CATALOG: apply_renames(files, names),
-            WORKLIST: remaining.unionByName(refused.select(WORKLIST.columns)),
-        }
+        {WORKLIST: remaining.unionByName(refused.select(WORKLIST.columns))},
+        rewrite={CATALOG: renaming(tables, names)},
     )
 
     judged = ready.join(names.select(*ITEM, F.lit("applied").alias("won")), ITEM, "left")
@@ -149,13 +153,13 @@ def run_repair_step(
     held, others = items.split_by_jobs(worklist, jobs)
     staged = items.populate_worklist(held, files, tables.read(HITS), jobs, options.images_only)
     staged = materialize(staged)
-    step = items.repair_batch(files, staged, read_store(tables, options), batch_size, options)
+    step = items.repair_batch(staged, read_store(tables, options), batch_size, options)
     tables.publish(
         {
-            CATALOG: step.catalog,
             WORKLIST: _purged(step.worklist).unionByName(others),
             QUEUE: purge_completed(settle_jobs(queue, staged, among=is_open())),
-        }
+        },
+        rewrite={CATALOG: renaming(tables, step.renames)},
     )
     return step.worklist
 
@@ -177,15 +181,13 @@ def pilot_repair(
     results = materialize(items.settle_items(batch, read_store(tables, options), options))
     ready = has_status(FileStatus.READY)
     tables.publish(
-        {
-            CATALOG: apply_renames(files, items.ready_names(results)),
-            WORKLIST: items.anti_join_staged(worklist, results).unionByName(results.where(~ready)),
-        }
+        {WORKLIST: items.anti_join_staged(worklist, results).unionByName(results.where(~ready))},
+        rewrite={CATALOG: renaming(tables, items.ready_names(results))},
     )
 
     left = F.greatest(F.count("*") - batch_size, F.lit(0)).alias("n_left")
     backlog = items.pending_items(worklist).groupBy(*JOB).agg(left)
-    checked = lookup(results, files.select(*FILE, F.lit(True).alias("exists")), FILE)
+    checked = probe(results, files.select(*FILE, F.lit(True).alias("exists")), FILE)
     return checked.join(backlog, JOB).select(
         *ITEM,
         F.when(ready, F.col("filename")).alias("new_filename"),
@@ -222,12 +224,13 @@ def drain_job_queue(
     kept = delete_where(earlier, superseded).select(WORKLIST.columns)
     tables.publish(
         {
-            CATALOG: repair.catalog,
             WORKLIST: kept.unionByName(failed),
             QUEUE: purge_completed(delete_where(queue, is_open())),
-        }
+            DRAIN_LOG: log,
+        },
+        rewrite={CATALOG: renaming(tables, plan_renames(repair.outcomes), repair.among)},
     )
-    return log
+    return tables.read(DRAIN_LOG)
 
 
 def resume_interrupted_jobs(
@@ -248,13 +251,11 @@ def resume_interrupted_jobs(
     names = items.ready_names(held)
     remaining = filter_status(held, exclude=[FileStatus.READY, FileStatus.APPLIED])
     tables.publish(
-        {
-            CATALOG: apply_renames(tables.read(CATALOG), names),
-            WORKLIST: remaining.unionByName(others),
-        },
+        {WORKLIST: remaining.unionByName(others)},
+        rewrite={CATALOG: renaming(tables, names)},
         merge={RESUMED: names.select(*FILE, F.col("job_id").alias("applied_job_id"))},
     )
-    return tables.read(CATALOG).select(*FILE, "filename").join(tables.read(RESUMED), FILE, "left")
+    return _published_names(tables, tables.read(RESUMED))
 
 
 def retry_quarantined(
@@ -275,7 +276,7 @@ def retry_quarantined(
     failed_again = worklist.where(quarantined).drop("error").join(reasons, ITEM)
     tables.publish(
         {WORKLIST: delete_where(worklist, quarantined).unionByName(failed_again)},
-        replace_where={CATALOG: (is_dotless(), apply_renames(files.where(is_dotless()), names))},
+        rewrite={CATALOG: renaming(tables, names, among=is_dotless())},
     )
     return retried.drop("error")
 
@@ -293,7 +294,8 @@ def repair_stranded_files(
     attended, others = items.split_by_jobs(read_worklist(tables), open_jobs(tables.read(QUEUE)))
     stranded = others.where(unfinished).select(*FILE).distinct()
     stranded = stranded.join(attended.where(unfinished).select(*FILE).distinct(), FILE, "left_anti")
-    due = files.where(is_dotless()).select(*FILE, "filename", "location").join(stranded, FILE)
+    dotless = files.where(is_dotless()).select(*FILE, "filename", "location")
+    due = dotless.join(broadcast_if_small(stranded, beside=dotless), FILE)
 
     outcomes = materialize(examine(due, read_store(tables, options), options))
     cleared = attended.unionByName(delete_where(others, unfinished))
@@ -307,9 +309,16 @@ def rollback_renames(spark: SparkSession, source: str, target: str | None = None
     Returns every file's name and whether it was restored.
     """
     tables = Target(spark, source, target)
-    files = items.undo_renames(tables.read(CATALOG), tables.read(WORKLIST))
-    tables.publish({CATALOG: files.drop("restored")})
-    return files.select(*FILE, "filename", "restored")
+    names = materialize(items.reverse_renames(tables.read(CATALOG), tables.read(WORKLIST)))
+    tables.publish(rewrite={CATALOG: renaming(tables, names)})
+    restored = names.select(*FILE, F.lit(True).alias("restored"))
+    return _published_names(tables, restored).fillna({"restored": False})
+
+
+def _published_names(tables: Target, notes: DataFrame) -> DataFrame:
+    """Every file's present name, with the columns that ``notes`` has for some files."""
+    names = tables.read(CATALOG).select(*FILE, "filename")
+    return names.join(broadcast_if_small(notes, beside=names), FILE, "left")
 
 
 def _purged(worklist: DataFrame) -> DataFrame:

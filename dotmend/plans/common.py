@@ -1,12 +1,13 @@
 """Reading and publishing steps that several jobs share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dotmend.operators.renames import Repair, quarantine_changes
+from dotmend.operators.renames import Repair, apply_renames, plan_renames, quarantine_changes
+from dotmend.operators.selection import list_workspaces
 from dotmend.options import RepairOptions
 from dotmend.schema import CATALOG, FILE, QUARANTINE, STORE, WORKLIST
-from dotmend.sources.warehouse import Frames, Target, Warehouse
+from dotmend.sources.warehouse import Frames, Rewrite, Target, Warehouse
 
 
 def read_store(tables: Warehouse, options: RepairOptions) -> DataFrame | None:
@@ -19,13 +20,24 @@ def read_worklist(tables: Warehouse) -> DataFrame:
     return tables.read_or_empty(WORKLIST).distinct()
 
 
+def renaming(target: Target, renames: DataFrame, among: Column | None = None) -> Rewrite:
+    """The change to a target's catalog that gives files their ``new_filename``.
+
+    Once the target has a catalog, only workspaces with a rename are written anew. ``among`` is a
+    condition that all renamed files are known to meet; other rows then skip the join.
+    """
+    workspaces = list_workspaces(renames) if target.holds(CATALOG) else None
+    where = F.lit(True) if among is None else among
+    return Rewrite(lambda files: apply_renames(files, renames), where, workspaces)
+
+
 def publish_repair(
     target: Target, repair: Repair, also: Frames | None = None, **marks: object
 ) -> None:
     """Publish a repaired catalog together with its quarantine and any other tables."""
     target.publish(
         also,
-        replace_where={CATALOG: (repair.among, repair.affected)},
+        rewrite={CATALOG: renaming(target, plan_renames(repair.outcomes), repair.among)},
         merge={QUARANTINE: quarantine_changes(repair.outcomes)},
         marks=marks,
     )

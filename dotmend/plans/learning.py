@@ -88,7 +88,7 @@ def classify_file_types(
         rules = file_types.train(rows.where(~F.col("held_out") & F.col("label").isNotNull()))
         tables.publish({TYPE_RULES: rules}, marks={"file_type_seed": seed})
 
-    predictions = materialize(file_types.predict(rows, tables.read(TYPE_RULES)).drop("head"))
+    predictions = file_types.predict(rows, tables.read(TYPE_RULES)).drop("head")
     tables.publish({TYPE_ACCURACY: file_types.accuracy_by_label(predictions.where("held_out"))})
     return predictions
 

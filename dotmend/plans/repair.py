@@ -10,7 +10,7 @@ from dotmend.functions.signatures import WIDE_SIGNATURES, header_hex
 from dotmend.operators import renames
 from dotmend.operators.joins import matching
 from dotmend.operators.search import saved_search
-from dotmend.operators.selection import hits_of_jobs, open_jobs
+from dotmend.operators.selection import hits_of_jobs, list_workspaces, open_jobs
 from dotmend.options import DEFAULTS, RepairOptions
 from dotmend.plans.common import old_and_new_names, publish_repair, read_store
 from dotmend.schema import (
@@ -24,13 +24,11 @@ from dotmend.schema import (
     SEARCH,
     WORKSPACE,
     WORKSPACES,
+    Table,
 )
 from dotmend.sources.scratch import materialize
 from dotmend.sources.warehouse import Target, Warehouse
 
-# Up to this many chosen workspaces are picked by their folders; more are picked by a join.
-MAX_LISTED_WORKSPACES = 10_000
-
 WIDE_OPTIONS = RepairOptions(signatures=WIDE_SIGNATURES)
 
 
@@ -125,24 +123,19 @@ def repair_active_workspaces(
     tables = Target(spark, source, target)
     if not tables.holds(CATALOG):
         tables.publish({CATALOG: tables.read(CATALOG)})
-    active = None
+    unlisted = None
     if workspace_ids is None:
-        active = tables.read(WORKSPACES).where("is_active").select(*WORKSPACE)
-        listed = active.take(MAX_LISTED_WORKSPACES + 1)
-        if len(listed) <= MAX_LISTED_WORKSPACES:
-            workspace_ids = [row.workspace_id for row in listed]
-
-    def chosen_files() -> DataFrame:
-        files = tables.read(CATALOG, workspace_ids)
-        return matching(files, active, WORKSPACE) if workspace_ids is None else files
-
-    hits = tables.read(HITS, workspace_ids)
-    repair = renames.repair_catalog(chosen_files(), hits, read_store(tables, options), options)
-    tables.publish(
-        replace_workspaces={CATALOG: repair.catalog},
-        merge={QUARANTINE: renames.quarantine_changes(repair.outcomes)},
-    )
-    return chosen_files()
+        active = tables.read(WORKSPACES).where("is_active")
+        workspace_ids = list_workspaces(active)
+        unlisted = active if workspace_ids is None else None
+
+    def chosen(table: Table) -> DataFrame:
+        rows = tables.read(table, workspace_ids)
+        return rows if unlisted is None else matching(rows, unlisted, WORKSPACE)
+
+    store = read_store(tables, options)
+    publish_repair(tables, renames.repair_catalog(chosen(CATALOG), chosen(HITS), store, options))
+    return chosen(CATALOG)
 
 
 def repair_trailing_dots(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dotmend.functions.chance import drawn, lot
 from dotmend.functions.rows import is_dotless_image
 from dotmend.functions.signatures import DETECTED_KINDS, detected_kind
-from dotmend.operators.joins import lookup
 from dotmend.operators.ordered import top_per_group
 from dotmend.operators.renames import attach_types
 from dotmend.operators.selection import filter_status

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import has_status, is_dotless, is_open
-from dotmend.operators.joins import flag_matching, lookup
+from dotmend.operators.joins import flag_matching, lookup, probe
 from dotmend.operators.selection import filter_status
 from dotmend.operators.worklist import compare_with_catalog, number_batches, pending_items
 from dotmend.options import BATCH_SIZE
@@ -87,7 +87,7 @@ def stranded_items(worklist: DataFrame, queue: DataFrame, files: DataFrame) -> D
     held = items.where(attended)
     stranded = flag_matching(items.where(~attended), held, FILE, "staged_elsewhere")
     dotless = files.where(is_dotless()).select(*FILE, F.lit(True).alias("needs_repair"))
-    stranded = lookup(stranded, dotless, FILE).fillna({"needs_repair": False})
+    stranded = probe(stranded, dotless, FILE).fillna({"needs_repair": False})
     return stranded.select(*ITEM, "status", "job_state", "needs_repair", "staged_elsewhere")
 
 

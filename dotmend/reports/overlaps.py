@@ -97,8 +97,12 @@ def concurrent_calls(reports: DataFrame) -> DataFrame:
     probes = probes.select(*JOB, "grid", cell(start).alias("cell"), call.alias("later"))
 
     earlier, later = F.col("earlier"), F.col("later")
-    aimed = lookup(probes, filed.select(*slot, "holder").distinct(), slot, "inner")
-    aimed = aimed.where(F.col("holder") != later["worker_id"])
+    holders = filed.groupBy(*slot, "holder").agg(
+        F.min(earlier["start"]).alias("since"), F.max(earlier["end"]).alias("until")
+    )
+    while_held = later["start"].between(F.col("since"), F.col("until") - 1)
+    aimed = lookup(probes, holders, slot, "inner")
+    aimed = aimed.where((F.col("holder") != later["worker_id"]) & while_held)
     pairs = lookup(aimed, filed, [*slot, "holder"], "inner")
     pairs = pairs.where((earlier < later) & (later["start"] < earlier["end"]))
 

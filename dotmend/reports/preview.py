@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.names import ascii_lower, has_dot, longer_than
 from dotmend.functions.rows import is_dotless, is_dotless_image, is_image
-from dotmend.operators.joins import lookup
+from dotmend.operators.joins import lookup, matching, narrow
 from dotmend.reports.storage import sniff
 from dotmend.schema import DOCUMENT, FILE, HIT, JOB, MAX_NAME_UNITS, SEARCH, WORKSPACE, Failure
 from dotmend.sources.scratch import materialize
@@ -68,9 +68,10 @@ def name_collisions(files: DataFrame, outcomes: DataFrame) -> DataFrame:
     # A new name has a dot, so of the files that keep their names only the dotted ones matter.
     dotted = files.where(has_dot(F.col("filename")) & F.col("document_id").isNotNull())
     dotted = dotted.select(*FILE, "document_id", ascii_lower(F.col("filename")).alias("name"))
-    named = renamed.unionByName(dotted, allowMissingColumns=True)
-
     same_name = [*DOCUMENT, "name"]
+    rivals = materialize(matching(narrow(dotted, renamed, same_name), renamed, same_name))
+    named = renamed.unionByName(rivals, allowMissingColumns=True)
+
     clashes = (
         named.groupBy(*same_name)
         .agg(
@@ -80,7 +81,7 @@ def name_collisions(files: DataFrame, outcomes: DataFrame) -> DataFrame:
         )
         .where((F.col("n_others") > 0) & (F.col("n_renamed") > 0))
     )
-    clashing = materialize(lookup(named, clashes, same_name, "inner"))
+    clashing = lookup(named, clashes, same_name, "inner")
     # The lowest other id is the clash's first, except for that first file itself.
     seconds = (
         clashing.where(file_id != first)

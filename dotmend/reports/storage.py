@@ -14,6 +14,9 @@ from dotmend.schema import FILE, WORKSPACE
 # How many leading bytes stand for an unrecognised format.
 SIGNATURE_BYTES = 4
 
+# Paths share long prefixes, so they sort far quicker behind their hash.
+_LOCATION = ["location_hash", "location"]
+
 
 def sniff(store: DataFrame) -> DataFrame:
     """Every stored file's header and extension: empty if unknown, null if it can't be read."""
@@ -28,8 +31,8 @@ def sniff(store: DataFrame) -> DataFrame:
 def reconcile(files: DataFrame, store: DataFrame) -> DataFrame:
     """Locations that are ``missing``, ``orphan``, ``locked`` or have a ``size_differs``."""
     listed = (
-        files.where(F.col("location").isNotNull())
-        .groupBy("location")
+        _hashed(files.where(F.col("location").isNotNull()))
+        .groupBy(*_LOCATION)
         .agg(
             F.count("*").alias("n_rows"),
             F.min("size_bytes").alias("least_bytes"),
@@ -43,7 +46,7 @@ def reconcile(files: DataFrame, store: DataFrame) -> DataFrame:
         .when(F.col("locked"), "locked")
         .when((F.col("least_bytes") != size) | (F.col("most_bytes") != size), "size_differs")
     )
-    compared = listed.join(_with_locked(store), "location", "full").select(
+    compared = listed.join(_with_locked(store), _LOCATION, "full").select(
         "location",
         finding.alias("finding"),
         F.coalesce("n_rows", F.lit(0)).alias("n_references"),
@@ -55,7 +58,8 @@ def reconcile(files: DataFrame, store: DataFrame) -> DataFrame:
 def failures_by_share(files: DataFrame, store: DataFrame) -> DataFrame:
     """For each share, how many catalog rows point to a missing or a locked file."""
     # Counting first shrinks a location that many rows share to one row, at no extra shuffle.
-    located = files.groupBy("location").count().join(_with_locked(store), "location", "left")
+    counts = _hashed(files).groupBy(*_LOCATION).count()
+    located = counts.join(_with_locked(store), _LOCATION, "left")
     n, locked = F.col("count"), F.col("locked")
     return (
         located.groupBy(F.coalesce(share_of(F.col("location")), F.lit("other")).alias("share"))
@@ -69,7 +73,12 @@ def failures_by_share(files: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def _with_locked(store: DataFrame) -> DataFrame:
-    return store.select("location", "size_bytes", F.col("content").isNull().alias("locked"))
+    locked = F.col("content").isNull().alias("locked")
+    return _hashed(store).select(*_LOCATION, "size_bytes", locked)
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("location_hash", F.xxhash64("location"))
 
 
 def extension_mismatches(files: DataFrame, store: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Listing a few hundred workspace folders directly is quicker than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A stream plans the same few jobs for every step; their compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

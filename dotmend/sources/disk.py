@@ -5,6 +5,7 @@ and skips empty files and those whose names start with ``_`` or ``.``.
 """
 
 import os
+import re
 import stat
 from concurrent.futures import ThreadPoolExecutor
 
@@ -59,7 +60,7 @@ def _header_reader(n: int, reads_in_flight: int):
             return None
 
     def read(path):
-        if "://" in path and not path.startswith("/"):
+        if re.match(r"\w+://", path):
             return read_remote(path)
         try:
             return read_mounted(path.removeprefix("file:"))

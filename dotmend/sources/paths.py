@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._path(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is in fact that of a single file."""
+        return self._fs.isFile(self._new_path(self.uri))
+
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two folders are the same or one lies inside the other."""
         mine, theirs = self._real_uri() + "/", other._real_uri() + "/"

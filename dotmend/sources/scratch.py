@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from dotmend.sources.paths import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -33,29 +36,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).child(_unused_name(purpose))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, and return it as read from a table in the shared folder.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     table lets later plans prune columns, push filters down and see its true size. It is removed
-    when the application ends.
+    at the end of the enclosing ``scratch_scope``, or else of the application.
+
+    Args:
+        spark: The session to read the table in, if not the frame's own.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     shared, name = Folder(spark, shared_folder(spark)), _unused_name("stage")
     frame.write.parquet(shared.child(name))
-    shared.remove_at_exit(name)
+    if scope := _scope.get():
+        scope.callback(shared.remove, name)
+    else:
+        shared.remove_at_exit(name)
     return spark.read.schema(frame.schema).parquet(shared.child(name))
 
 
 @contextmanager
-def scratch_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize`` for the length of a block, so a long stream leaves nothing behind."""
-    shared, name = Folder(spark, shared_folder(spark)), _unused_name("step")
-    try:
-        frame.write.parquet(shared.child(name))
-        yield spark.read.schema(frame.schema).parquet(shared.child(name))
-    finally:
-        shared.remove(name)
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, for applications that run long."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
 
 
 def _unused_name(purpose: str) -> str:

@@ -46,13 +46,13 @@ def _fits(found: T.DataType | None, declared: T.DataType) -> bool:
     return found == declared
 
 
-def scan_table(spark: SparkSession, path: str, table: Table, format: str = "parquet") -> DataFrame:
-    """Read a table from Parquet or ORC files.
+def scan_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a table from a Parquet file or folder.
 
     The files' own schema is checked rather than overridden, because Spark would fill a missing
     column with nulls, and a repair would then find nothing to do without saying why.
     """
-    return conform(spark.read.format(format).load(path), table)
+    return conform(spark.read.parquet(path), table)
 
 
 def stream_table(
@@ -71,9 +71,11 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_step:
         reader = reader.option("maxFilesPerTrigger", files_per_step)
-    # A file stream accepts a single file only if it is named by a glob.
-    parent, name = Folder(spark, path).uri.rsplit("/", 1)
-    return reader.parquet(f"{parent}/{{{name}}}")
+    if (place := Folder(spark, path)).is_file():
+        # A file stream accepts a single file only if it is named by a glob.
+        parent, name = place.uri.rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
+    return reader.parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

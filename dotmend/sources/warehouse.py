@@ -12,7 +12,7 @@ previous version; nothing is ever overwritten or removed.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -39,6 +39,21 @@ _WORKSPACE_FOLDER = "workspace_id="
 Frames = Mapping[Table, DataFrame]
 
 
+@dataclass(frozen=True)
+class Rewrite:
+    """A change to some rows of a table that is kept by workspace.
+
+    Attributes:
+        apply: Gives rows as they are to be. It must leave each in its workspace.
+        where: The rows to pass through ``apply``; the others are copied as they are.
+        workspaces: If ``apply`` changes rows only in these, the other folders are not touched.
+    """
+
+    apply: Callable[[DataFrame], DataFrame]
+    where: Column
+    workspaces: Collection[int] | None = None
+
+
 @dataclass(frozen=True)
 class _Stored:
     """Where one version of a table lies, relative to the target.
@@ -154,8 +169,7 @@ class Target(Warehouse):
         *,
         append: Frames | None = None,
         merge: Frames | None = None,
-        replace_where: Mapping[Table, tuple[Column, DataFrame]] | None = None,
-        replace_workspaces: Frames | None = None,
+        rewrite: Mapping[Table, Rewrite] | None = None,
         marks: Mapping[str, object] | None = None,
     ) -> None:
         """Change several tables at once, or none of them if the run stops on the way.
@@ -164,8 +178,7 @@ class Target(Warehouse):
             replace: All rows that a table is to have.
             append: Rows to add to a table.
             merge: Rows to insert or update by the table's key, as in ``upsert``.
-            replace_where: A condition, and the rows to take the place of those that meet it.
-            replace_workspaces: All rows of some workspaces; the others' folders stay as they are.
+            rewrite: A change to some of a table's rows.
             marks: Small facts to keep with the version, such as how far a stream has come.
 
         Raises:
@@ -175,8 +188,7 @@ class Target(Warehouse):
             (self._replace, replace),
             (self._append, append),
             (self._merge, merge),
-            (self._replace_where, replace_where),
-            (self._replace_workspaces, replace_workspaces),
+            (self._rewrite, rewrite),
         ]
         inherit = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
@@ -219,22 +231,21 @@ class Target(Warehouse):
         stamped.write.parquet(self.folder.child(part))
         return _Stored(old.schema, old.key, old.parts, [*old.upserts, part])
 
-    def _replace_where(self, table: Table, change: tuple[Column, DataFrame]) -> _Stored:
-        condition, rows = change
-        rest = delete_where(self.read(table), condition)
-        if self._lies_by_workspace(table):
-            return self._replace(table, rows, in_place=rest)
-        return self._replace(table, rows.unionByName(rest))
-
-    def _replace_workspaces(self, table: Table, rows: DataFrame) -> _Stored:
+    def _rewrite(self, table: Table, change: Rewrite) -> _Stored:
         old = self._tables.get(table.name)
-        if old is None or old.upserts:
-            old = self._replace(table, self.read(table))
-        new = self._replace(table, rows).parts
-        replaced = set().union(*new.values())
-        kept = {part: sorted(set(held) - replaced) for part, held in old.parts.items()}
-        parts = {part: held for part, held in kept.items() if held}
-        return _Stored(old.schema, old.key, parts | new)
+        # Workspaces can keep their folders only if this target has them, and without upserts.
+        workspaces = change.workspaces if old and not old.upserts else None
+        before = self.read(table, workspaces)
+        rows, rest = change.apply(before.where(change.where)), delete_where(before, change.where)
+        if self._lies_by_workspace(table):
+            new = self._replace(table, rows, in_place=rest)
+        else:
+            new = self._replace(table, rows.unionByName(rest))
+        if workspaces is None:
+            return new
+        kept = {part: sorted(set(held).difference(workspaces)) for part, held in old.parts.items()}
+        parts = {part: held for part, held in (kept | new.parts).items() if held}
+        return _Stored(new.schema, new.key, parts)
 
     def _extensible(self, table: Table) -> _Stored | None:
         old = self._tables.get(table.name)

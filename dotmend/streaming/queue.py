@@ -23,7 +23,7 @@ def start_submit_jobs(target: Target, pace: Pace = WHOLE_BACKLOG) -> StreamingQu
     """
 
     def handle(step: Step) -> None:
-        queued = step.narrow(step.tables.read_or_empty(QUEUE), JOB)
+        queued = step.related(QUEUE, JOB)
         requested = requested_jobs(step.rows, now=F.col("requested_at"))
         step.publish(append={QUEUE: absent_rows(queued, requested, JOB, ["request_id"])})
 

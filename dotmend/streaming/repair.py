@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dotmend.operators.changes import as_catalog_rows, winning_changes
-from dotmend.operators.joins import matching, not_matching
+from dotmend.operators.joins import matching, narrow, not_matching
 from dotmend.operators.keyed import REMOVED
 from dotmend.operators.renames import apply_renames, examine, plan_renames
 from dotmend.operators.selection import eligible_files, hits_of_jobs, open_jobs, semi_join_scope
 from dotmend.options import DEFAULTS, RepairOptions
 from dotmend.plans.common import old_and_new_names, read_store
 from dotmend.schema import CATALOG, CHANGES, DOCUMENT, FILE, HITS, LONG, QUEUE, TEXT, Table, columns
+from dotmend.sources.scratch import materialize
 from dotmend.sources.warehouse import Target
-from dotmend.streaming.steps import CATCH_UP, Counted, Pace, Step, counted, publish_steps
+from dotmend.streaming.steps import CATCH_UP, Pace, Step, publish_steps
 
 _OUTCOME = columns(
     workspace_id=LONG, file_id=LONG, old_filename=TEXT, new_filename=TEXT, error=TEXT
@@ -41,9 +42,10 @@ def start_repair(
     """
 
     def handle(step: Step) -> None:
-        hits = step.narrow(step.tables.read(HITS), DOCUMENT)
+        hits = narrow(step.tables.read(HITS), step.rows, DOCUMENT)
         hits = hits_of_jobs(hits, open_jobs(step.tables.read(QUEUE)))
-        outcomes = examine(semi_join_scope(step.rows, hits), _store(step, step, options), options)
+        candidates = semi_join_scope(step.rows, hits)
+        outcomes = examine(candidates, read_store(step.tables, options), options)
         step.publish(append={ARRIVAL_OUTCOMES: old_and_new_names(outcomes)})
 
     return publish_steps("repair", _arriving_files(target, options, pace), target, handle, pace)
@@ -77,22 +79,22 @@ def start_repair_late_hits(
     def handle(step: Step) -> None:
         is_file = F.col("file_id").isNotNull()
         files, hit_now = step.rows.where(is_file), step.rows.where(~is_file).select(*DOCUMENT)
-        hit_before = step.narrow(step.tables.read_or_empty(HIT_DOCUMENTS), DOCUMENT)
+        hit_before = step.related(HIT_DOCUMENTS, DOCUMENT)
         hit = hit_before.unionByName(hit_now)
-        waiting = step.narrow(step.tables.read_or_empty(WAITING_FILES), DOCUMENT)
+        waiting = step.related(WAITING_FILES, DOCUMENT)
         released = matching(waiting, hit_now, DOCUMENT)
         waiting_changes = not_matching(files, hit, DOCUMENT).unionByName(
             released.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
         )
-        with counted(target.spark, matching(files, hit, DOCUMENT).unionByName(released)) as due:
-            outcomes = examine(due.rows, _store(step, due, options), options)
-            step.publish(
-                append={
-                    PAIRED_OUTCOMES: old_and_new_names(outcomes),
-                    HIT_DOCUMENTS: hit_now.distinct().join(hit_before, DOCUMENT, "left_anti"),
-                },
-                merge={WAITING_FILES: waiting_changes},
-            )
+        due = matching(files, hit, DOCUMENT).unionByName(released)
+        outcomes = examine(due, read_store(step.tables, options), options)
+        step.publish(
+            append={
+                PAIRED_OUTCOMES: old_and_new_names(outcomes),
+                HIT_DOCUMENTS: hit_now.distinct().join(hit_before, DOCUMENT, "left_anti"),
+            },
+            merge={WAITING_FILES: waiting_changes},
+        )
 
     return publish_steps("repair_late_hits", arrivals, target, handle, pace)
 
@@ -122,7 +124,7 @@ def start_catalog_upsert(
     def handle(step: Step) -> None:
         changed = eligible_files(step.rows.where(~F.col(REMOVED)), options.images_only)
         changed = changed.select(*FILE, "filename", "location")
-        outcomes = examine(changed, _store(step, step, options), options)
+        outcomes = materialize(examine(changed, read_store(step.tables, options), options))
         step.publish(merge={CATALOG: apply_renames(step.rows, plan_renames(outcomes))})
 
     winners = as_catalog_rows(winning_changes(target.stream(CHANGES, pace.files_per_step)))
@@ -145,8 +147,3 @@ def stream_catalog_upsert(
 def _arriving_files(target: Target, options: RepairOptions, pace: Pace) -> DataFrame:
     files = eligible_files(target.stream(CATALOG, pace.files_per_step), options.images_only)
     return files.where(F.col("document_id").isNotNull()).select(WAITING_FILES.columns)
-
-
-def _store(step: Step, files: Counted, options: RepairOptions) -> DataFrame | None:
-    store = read_store(step.tables, options)
-    return None if store is None else files.narrow(store, ["location"])

@@ -1,16 +1,20 @@
 """Publishing the steps of a stream to a target exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dotmend.operators.joins import narrow
-from dotmend.sources.scratch import scratch_table
+from dotmend.schema import Table
+from dotmend.sources.scratch import materialize, scratch_scope
 from dotmend.sources.warehouse import Frames, Target
 
+# How often a step starts over because another job published to the same target meanwhile.
+RETRIES = 3
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,37 +34,23 @@ CATCH_UP = Pace()
 
 
 @dataclass(frozen=True)
-class Counted:
-    """Rows that are stored for the length of a step, and their number."""
-
-    rows: DataFrame
-    count: int
-
-    def narrow(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The part of a large table that these rows might match; the rest is not shuffled."""
-        return narrow(table, self.rows, self.count, on)
-
-
-@dataclass(frozen=True)
-class Step(Counted):
+class Step:
     """The rows of one step of a stream, and the tables as the last publication left them."""
 
+    rows: DataFrame
     tables: Target
     stream: str
     number: int
 
+    def related(self, table: Table, on: Sequence[str]) -> DataFrame:
+        """At least those rows of a table that match the step's, and if it is large, few others."""
+        return narrow(self.tables.read_or_empty(table), self.rows, on)
+
     def publish(self, **changes: Frames) -> None:
         """Publish the step's changes, as for ``Target.publish``, together with its number."""
         self.tables.publish(**changes, marks={self.stream: self.number})
 
 
-@contextmanager
-def counted(spark: SparkSession, rows: DataFrame) -> Iterator[Counted]:
-    """Compute rows once and count them, for the length of a block."""
-    with scratch_table(spark, rows) as stored:
-        yield Counted(stored, stored.count())
-
-
 def publish_steps(
     name: str,
     stream: DataFrame,
@@ -75,16 +65,23 @@ def publish_steps(
     recognised and nothing is published twice.
     """
 
+    def publish_once(rows: DataFrame, number: int) -> None:
+        tables = target.reopened()
+        published = tables.marks.get(name, -1)
+        if number < published:
+            raise RuntimeError(f"the checkpoint of {name} is older than its published tables")
+        if number > published:
+            handle(Step(rows, tables, name, number))
+
     def run_step(batch: DataFrame, number: int) -> None:
-        # Even a repeated step is computed, since that is what advances the stream's state. It is
-        # read back in the caller's session, as a stateful stream's own cannot split skewed joins.
-        with counted(target.spark, batch) as arrived:
-            tables = target.reopened()
-            published = tables.marks.get(name, -1)
-            if number < published:
-                raise RuntimeError(f"the checkpoint of {name} is older than its published tables")
-            if number > published:
-                handle(Step(arrived.rows, arrived.count, tables, name, number))
+        with scratch_scope():
+            # Even a repeated step is computed, since that advances the stream's state. It is read
+            # back in the caller's session, as a stateful stream's own cannot split skewed joins.
+            rows = materialize(batch, target.spark)
+            for _ in range(RETRIES):
+                with suppress(FileExistsError):
+                    return publish_once(rows, number)
+            publish_once(rows, number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (

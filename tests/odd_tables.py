@@ -17,7 +17,8 @@ DOTLESS_NAMES = [
 ]
 DOTTED_NAMES = [
     *["a.jpg", "A.JPG", "a.JPEG", "a.tif", "b.tiff", "a.png", "a.jpg ", "a.tif.bak", "a.É"],
-    *["a.", ".", "a..", ".hidden", "v1.2 scan", "a.\n", "a.jpg\n", "x" * 197 + ".", "x" * 201 + "."],
+    *["a.", ".", "a..", ".hidden", "v1.2 scan", "a.\n", "a.jpg\n"],
+    *["x" * n + "." for n in (197, 201)],
 ]
 NAMES = [None, *DOTLESS_NAMES, *DOTLESS_NAMES[:3] * 4, *DOTTED_NAMES]
 
@@ -89,10 +90,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             ending = ".jpg" if item["status"] == 3 and "." not in staged["filename"] else ""
             item.update(filename=staged["filename"] + ending, location=staged["location"] or "")
 
+    tenants = [(1, "one", True), (2, None, False), (-3, "", None), (7, "no files", True)]
     return {
         "workspaces": [
             {"workspace_id": key, "workspace_name": name, "is_active": active}
-            for key, name, active in [(1, "one", True), (2, None, False), (-3, "", None), (7, "bare", True)]
+            for key, name, active in tenants
         ],
         "file_catalog": catalog,
         "file_store": [

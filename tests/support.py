@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -28,6 +28,16 @@ PNG = bytes.fromhex("89504E470D0A1A0A")
 # Every source has these stored files; the location "gone" has none.
 CONTENTS = {"jpeg": JPEG, "exif": EXIF, "tiff": TIFF, "png": PNG, "empty": b"", "locked": None}
 
+# Makes Spark treat a few kilobytes as it would treat gigabytes.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.maxMetadataStringLength": "1000",
+}
+
 _TABLES = {table.name: table for table in PLATFORM_TABLES}
 
 
@@ -140,21 +150,22 @@ def assert_same_table(got: pa.Table, expected: pa.Table) -> None:
 
 
 @contextmanager
-def side_by_side(run: Callable[..., DataFrame], cases: Iterable) -> Iterator[dict[object, Future]]:
-    """Compute a result for each case, several at a time: small jobs mostly wait for planning."""
+def side_by_side(
+    context: pytest.FixtureRequest, run: Callable[[str], DataFrame]
+) -> Iterator[dict[str, Future]]:
+    """Start ``run`` for each ``name`` that the module's selected tests are parametrized with.
+
+    Several run at a time, since small jobs spend most of theirs in planning, on one thread.
+    """
+    tests = [test for test in context.session.items if test.module is context.module]
+    names = dict.fromkeys(t.callspec.params["name"] for t in tests if "name" in t.fixturenames)
     pool = ThreadPoolExecutor(4)
     try:
-        yield {case: pool.submit(lambda c: run(c).toArrow(), case) for case in cases}
+        yield {name: pool.submit(lambda n: run(n).toArrow(), name) for name in names}
     finally:
         pool.shutdown(cancel_futures=True)
 
 
-def chosen_cases(request: pytest.FixtureRequest) -> list:
-    """The ``case`` parameter of each test of the requesting module that is going to run."""
-    tests = [test for test in request.session.items if test.module is request.module]
-    return [test.callspec.params["case"] for test in tests if "case" in test.fixturenames]
-
-
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changed}

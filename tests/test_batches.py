@@ -124,7 +124,8 @@ def test_stranded_files_are_repaired_unless_an_open_job_has_them(spark, source,
 
 def test_a_rollback_publishes_the_restored_names(spark, source, target):
     files = [file(1, "a.jpg", size_bytes=7), file(2, "edited.jpg")]
-    write_source(source, file_catalog=files, job_worklist=[item(1, "a.jpg", 4), item(2, "b.jpg", 4)])
+    applied = [item(1, "a.jpg", 4), item(2, "b.jpg", 4)]
+    write_source(source, file_catalog=files, job_worklist=applied)
     batches.rollback_renames(spark, source, target)
     restored = published(spark, target, CATALOG, "filename", "size_bytes")
     assert restored == [("a", 7), ("edited.jpg", None)]

@@ -22,14 +22,16 @@ def test_a_repair_takes_its_options_from_flags(spark, source, target, tmp_path,
     files = [file(1, "a", r"\\h\s\one", file_type=0), file(2, "b", r"\\h\s\two")]
     write_source(source, file_catalog=files, search_hits=[hit()], job_queue=[job()])
     flags = ["--all-types", "--on-unknown", "keep", "--signature", "89504E47=png"]
-    cli.main(["repair_catalog", source, "--target", target, "--mount", rf"\\h\s={tmp_path}", *flags])
+    flags += ["--mount", rf"\\h\s={tmp_path}"]
+    cli.main(["repair_catalog", source, "--target", target, *flags])
     assert published(spark, target, CATALOG, "filename") == ["a.png", "b"]
     assert "a.png" in capsys.readouterr().out
 
 
 def test_a_result_can_be_saved_whole(spark, source, target):
     write_source(source, case_documents=[{"workspace_id": 1, "document_id": n} for n in range(50)])
-    cli.main(["search_by_predicates", source, "--condition", "high=document_id >= 9", "--save", target])
+    flags = ["--condition", "high=document_id >= 9", "--save", target]
+    cli.main(["search_by_predicates", source, *flags])
     assert values(spark.read.parquet(target), "document_id") == list(range(9, 50))
 
 

@@ -3,26 +3,29 @@
 import pytest
 
 from dotmend.jobs import JOBS
+from dotmend.operators import joins
 from dotmend.statements import result_sql, stated_jobs
-from tests.support import assert_same_table, chosen_cases, run_sql, side_by_side
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings, side_by_side
 
-CASES = [(data, name) for data in ("sample", "odd", "empty") for name in stated_jobs()]
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data(request) -> str:
+    return request.param
 
-@pytest.fixture(scope="module")
-def results(spark, sources, request):
-    def run(case):
-        data, name = case
-        return JOBS[name](spark, sources[data])
-
-    with side_by_side(run, chosen_cases(request)) as running:
-        yield running
 
-
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_job_matches_its_sql(case, sources, results):
-    data, name = case
-    got = results[case].result()
+@pytest.fixture(scope="module")
+def results(spark, sources, data, request):
+    """The odd tables are run with the plans that large tables get, the others as they come."""
+    large = data == "odd"
+    with settings(spark, AS_IF_LARGE if large else {}), pytest.MonkeyPatch.context() as patch:
+        if large:
+            patch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+        with side_by_side(request, lambda name: JOBS[name](spark, sources[data])) as running:
+            yield running
+
+
+@pytest.mark.parametrize("name", stated_jobs())
+def test_job_matches_its_sql(name, data, sources, results):
+    got = results[name].result()
     assert_same_table(got, run_sql(sources[data], result_sql(name)))
-    if data == "odd":
-        assert got.num_rows > 0
+    assert got.num_rows > 0 or data == "empty"

@@ -33,7 +33,8 @@ def test_file_types_on_held_out_files(spark, any_source, target):
     assert [row[:3] for row in results] == [row[:3] for row in facts]
 
     sides, verdicts, votes, held = {}, {}, defaultdict(Counter), []
-    for (*_, label, location, content), (*_, held_out, predicted, confidence) in zip(facts, results):
+    for (*_, label, location, content), result in zip(facts, results):
+        held_out, predicted, confidence = result[3:]
         assert sides.setdefault(location, held_out) == held_out
         assert verdicts.setdefault(content, predicted) == predicted
         assert 0 <= confidence <= 1
@@ -125,11 +126,12 @@ def test_the_saved_model_predicts_calls_and_forecasts_jobs(spark, source, target
 
     earlier = [call(n, 0, 1 + n % 2, 1 + n % 7) for n in range(200)]
     later = [call(200, 9, 2, 5, elapsed_ms=10**9), call(201, 9, 99, 2**31 - 1, workspace_id=None)]
+    pending = {1: 12, 2: 5, 3: 1}
     write_source(
         source,
         worker_reports=[*earlier, *later, *later],
         job_queue=[job(1, 2, owner_id=2), job(2, 2, owner_id=1), job(3, 5), job(4)],
-        job_worklist=[item(n, "a", job_id=j) for j, size in [(1, 12), (2, 5), (3, 1)] for n in range(size)],
+        job_worklist=[item(n, "a", job_id=key) for key in pending for n in range(pending[key])],
     )
     result = learning.predict_batch_time(spark, source, target, training_end=at(5))
     [(_, usual), (_, unseen)] = values(result, "report_id", "predicted_ms")

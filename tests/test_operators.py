@@ -52,10 +52,17 @@ def test_matching_ignores_repeats_and_null_keys(table):
     assert values(flagged) == [(1, 0, True), (2, 4, True), (3, None, False)]
 
 
-def test_narrow_broadcasts_only_within_its_bound(spark):
-    large, few = spark.range(100), spark.range(3)
-    assert values(joins.narrow(large, few, 3, ["id"]), "id") == [0, 1, 2]
-    assert joins.narrow(large, few, joins.MAX_BROADCAST_KEYS + 1, ["id"]) is large
+def test_broadcasts_are_made_only_beside_large_tables_and_within_the_bound(spark, monkeypatch):
+    table, few, many = spark.range(100), spark.range(3), spark.range(50)
+    wide = few.withColumn("text", F.lit("x" * 1000))
+    assert joins.narrow(table, few, ["id"]) is table
+
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert values(joins.narrow(table, wide, ["id"]), "id") == [0, 1, 2]
+    assert joins.narrow(table, many, ["id"]) is table
+    assert joins.broadcast_if_small(few, beside=table) is not few
+    assert joins.broadcast_if_small(wide, beside=table) is wide
 
 
 def test_a_tiled_join_gives_each_pair_once(spark, monkeypatch):
@@ -97,7 +104,8 @@ def test_attachments_are_followed_down_long_chains_and_around_cycles(spark):
 def test_snapshot_differences(spark):
     old = [file(1, "a"), file(2, "a"), file(3, "a.b"), file(4, "a"), file(5, None), file(6, None)]
     new = [file(2, "a."), file(3, "a.b.c"), file(4, "a.jpg", None), file(5, None), file(6, "")]
-    differences = diff_snapshots(frame(spark, CATALOG, old), frame(spark, CATALOG, [*new, file(7, None)]))
+    new.append(file(7, None))
+    differences = diff_snapshots(frame(spark, CATALOG, old), frame(spark, CATALOG, new))
     assert values(differences, "file_id", "difference") == [
         (1, "removed"),
         (2, "extension_added"),

@@ -6,21 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from dotmend import RepairOptions
+from dotmend.operators import joins
 from dotmend.operators.joins import lookup, matching
 from dotmend.operators.renames import examine
 from dotmend.plans import repair
 from dotmend.schema import CATALOG
 from dotmend.sources import warehouse
-from tests.support import executed_plan, file, hit, settings, write_source
-
-# Makes Spark treat a few kilobytes as it would treat gigabytes.
-AS_IF_LARGE = {
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.maxMetadataStringLength": "1000",
-}
+from tests.support import (
+    AS_IF_LARGE,
+    deliver,
+    executed_plan,
+    file,
+    hit,
+    job,
+    settings,
+    write_source,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -54,6 +55,13 @@ def test_filters_and_columns_reach_the_scans_and_no_python_runs(spark, data_dir)
     assert not re.search("size_bytes|added_on|fetched_at|Python", plan)
 
 
+def test_a_few_candidates_filter_a_large_store_ahead_of_its_shuffle(spark, source, monkeypatch):
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    write_source(source, file_catalog=[file(1, "a")], search_hits=[hit()])
+    plan = executed_plan(repair.plan_renames(spark, source))
+    assert re.search(r"BroadcastHashJoin \[xxhash64\(location.*LeftSemi", plan)
+
+
 def test_real_files_are_opened_once_and_only_after_all_filters(spark, source):
     write_source(source, file_catalog=[file(1, "a")], search_hits=[hit()])
     plan = executed_plan(repair.plan_renames(spark, source, RepairOptions(locate=F.lower)))
@@ -62,8 +70,10 @@ def test_real_files_are_opened_once_and_only_after_all_filters(spark, source):
 
 
 def test_a_catalog_kept_by_workspace_is_not_shuffled_whole(spark, source, target, monkeypatch):
-    write_source(source, file_catalog=[file(1, "a"), file(2, "b.jpg"), file(3, None)])
+    files = [file(1, "a"), file(2, "b.jpg"), file(1, "c", workspace_id=2)]
+    write_source(source, file_catalog=files, job_queue=[job()])
     repair.repair_catalog(spark, source, target)
+    deliver(source, search_hits=[hit()])
     write_table, shuffled = warehouse.write_table, {}
 
     def count_and_write(rows, path, table, in_place):

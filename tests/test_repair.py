@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dotmend import RepairOptions
 from dotmend.functions.locations import mounted_at
+from dotmend.operators import selection
 from dotmend.plans import repair
 from dotmend.plans.changes import diff_catalog_snapshots
 from dotmend.schema import CATALOG, QUARANTINE
@@ -127,7 +128,7 @@ def test_other_tenants_folders_are_neither_read_nor_replaced(spark, source, targ
 
 
 def test_very_many_active_workspaces_are_chosen_by_a_join(spark, source, target, monkeypatch):
-    monkeypatch.setattr(repair, "MAX_LISTED_WORKSPACES", 0)
+    monkeypatch.setattr(selection, "MAX_LISTED_WORKSPACES", 0)
     repaired = repair.repair_active_workspaces(spark, source, target)
     assert set(values(repaired, "workspace_id")) == {1}
     assert published(spark, target, CATALOG, "file_id", "filename") == NAMES_FOR_ALL_HITS

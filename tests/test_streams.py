@@ -1,10 +1,12 @@
 """Streams over several steps, with stops, restarts and late or repeated rows."""
 
+from pathlib import Path
+
 import pytest
 
 from dotmend.jobs import JOBS
 from dotmend.plans.queue import close_finished_jobs
-from dotmend.schema import QUEUE
+from dotmend.schema import CATALOG, QUEUE
 from dotmend.sources.warehouse import Target
 from dotmend.statements import result_sql
 from dotmend.streaming import monitors, repair
@@ -13,9 +15,11 @@ from dotmend.streaming.steps import Pace
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_table,
+    at,
     change,
     deliver,
     file,
+    frame,
     hit,
     job,
     published,
@@ -100,6 +104,18 @@ def test_a_running_stream_accepts_a_purged_key_again(spark, source, target):
         stream.stop()
 
 
+def test_a_catalog_in_workspace_folders_can_be_streamed(spark, source):
+    files = frame(spark, CATALOG, [file(1, "a", workspace_id=n, added_on=at(0)) for n in (4, 5)])
+    files.write.parquet(f"{source}/file_catalog.parquet", partitionBy="workspace_id")
+    counts = monitors.stream_daily_arrivals(spark, source)
+    assert values(counts, "workspace_id", "n_dotless") == [(4, 1), (5, 1)]
+
+
+def test_a_stream_can_start_before_its_first_file(spark, source):
+    Path(source, "worker_reports.parquet").mkdir(parents=True)
+    assert monitors.stream_job_progress(spark, source).isEmpty()
+
+
 def test_a_lost_checkpoint_is_reported_instead_of_skipping_rows(spark, source, target):
     Target(spark, write_source(source), target).publish(marks={monitors.DAILY_ARRIVALS.name: 3})
     with pytest.raises(Exception, match="older than its published tables"):

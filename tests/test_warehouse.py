@@ -97,7 +97,8 @@ def test_missing_and_mistyped_columns_stop_a_read(spark, source):
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert scratch.materialize(spark.range(1)).inputFiles()[0].startswith(shared.as_uri())
-    with scratch.scratch_table(spark, spark.range(1)) as rows:
+    with scratch.scratch_scope():
+        rows = scratch.materialize(spark.range(1))
         stored = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert stored.is_relative_to(shared) and stored.exists()
     assert not stored.parent.exists()

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from dotmend.sources.scratch import materialize
 
 # A table that is estimated to be smaller than this is cheaper to shuffle than to plan around.
-LARGE_TABLE_BYTES = 64 << 20
+LARGE_TABLE_BYTES = 512 << 20
+
+# ``probe`` measures its rows if the table is estimated to be this many times as large.
+MIN_SIZE_RATIO = 10
 
 # The most memory that a broadcast may take, and about what a row needs besides its values.
 MAX_BROADCAST_BYTES = 128 << 20
@@ -47,56 +50,76 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the table, however often."""
-    return lookup(rows, table.select(*on).distinct(), on, "left_semi")
+    return lookup(rows, _keys_of(table, on, beside=rows), on, "left_semi")
 
 
 def not_matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is null or absent from the table."""
-    return lookup(rows, table.select(*on).distinct(), on, "left_anti")
+    return lookup(rows, _keys_of(table, on, beside=rows), on, "left_anti")
 
 
 def flag_matching(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a column, never null, that tells whether the row's key occurs in the table."""
-    keys = table.select(*on).distinct().withColumn(flag, F.lit(True))
+    keys = _keys_of(table, on, beside=rows).withColumn(flag, F.lit(True))
     return lookup(rows, keys, on).withColumn(flag, F.col(flag).isNotNull())
 
 
+def _keys_of(table: DataFrame, on: Sequence[str], beside: DataFrame) -> DataFrame:
+    keys = table.select(*on)
+    # Measured with their repeats, which gives an upper bound without a shuffle.
+    return F.broadcast(keys.distinct()) if _worth_broadcasting(keys, beside) else keys.distinct()
+
+
+def pick(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like ``matching``, but what a few keys pick from many rows is stored.
+
+    Spark would go on estimating the result at the size of all rows; ``probe`` sees its true size.
+    """
+    keys = table.select(*on)
+    if _worth_broadcasting(keys, beside=rows):
+        return materialize(lookup(rows, F.broadcast(keys), on, "left_semi"))
+    return lookup(rows, keys.distinct(), on, "left_semi")
+
+
 def probe(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left ``lookup`` that spares a large table its shuffle if the rows turn out to be few."""
-    if _is_large(table):
-        rows = materialize(rows)
+    size = _estimated_bytes(table)
+    # Measuring computes the rows once more, which is worth it only if they are far smaller.
+    if size > LARGE_TABLE_BYTES and _estimated_bytes(rows) * MIN_SIZE_RATIO < size:
         table = narrow(table, rows, on)
     return lookup(rows, table, on)
 
 
 def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop most of what a few stored rows cannot match from a large table, while scanning it.
+    """Drop most of what a few rows cannot match from a large table, while scanning it.
 
     Only hashes of the keys are broadcast. If even those are too many, the table stays as it is.
     """
     hashed = F.xxhash64(*on)
     wanted = rows.select(hashed.alias(_HASH))
-    if _is_large(table) and _fits_broadcast(wanted):
+    if _worth_broadcasting(wanted, beside=table):
         return table.join(F.broadcast(wanted), hashed == F.col(_HASH), "left_semi")
     return table
 
 
 def broadcast_if_small(rows: DataFrame, beside: DataFrame) -> DataFrame:
     """Mark rows for broadcast if they are measured to fit and the table beside them is large."""
-    return F.broadcast(rows) if _is_large(beside) and _fits_broadcast(rows) else rows
-
-
-def _is_large(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > LARGE_TABLE_BYTES
+    return F.broadcast(rows) if _worth_broadcasting(rows, beside) else rows
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def _worth_broadcasting(rows: DataFrame, beside: DataFrame) -> bool:
+    if _estimated_bytes(beside) <= LARGE_TABLE_BYTES:
+        return False
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
     size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     return (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str) -> DataFrame:
     """Inner join for keys with many rows on both sides, where every pair is wanted.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import is_not_true
+from dotmend.operators.joins import broadcast_if_small
 
 # In the rows given to ``upsert``, an optional flag on those that remove their key.
 REMOVED = "_removed"
@@ -66,7 +67,8 @@ def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Columns that only the table has become null in inserted and replaced rows.
     """
-    kept = table.join(rows.select(*keys), list(keys), "left_anti")
+    replaced = broadcast_if_small(rows.select(*keys), beside=table)
+    kept = table.join(replaced, list(keys), "left_anti")
     if REMOVED in rows.columns:
         rows = delete_where(rows, F.col(REMOVED)).drop(REMOVED)
     return kept.unionByName(rows, allowMissingColumns=True)

@@ -102,8 +102,9 @@ def examine_candidates(
     files: DataFrame, hits: DataFrame, store: DataFrame | None, options: RepairOptions = DEFAULTS
 ) -> DataFrame:
     """The outcome for every searched file that lacks an extension; no other file is read."""
-    candidates = find_candidates(files, hits, options.images_only)
-    return examine(candidates.select(*FILE, "document_id", "filename", "location"), store, options)
+    needed = files.select(*FILE, "document_id", "file_type", "filename", "location")
+    candidates = find_candidates(needed, hits, options.images_only)
+    return examine(candidates.drop("file_type"), store, options)
 
 
 def examine(

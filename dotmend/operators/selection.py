@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import has_status, is_dotless, is_image
-from dotmend.operators.joins import matching
+from dotmend.operators.joins import matching, pick
 from dotmend.schema import DOCUMENT, SEARCH, JobStatus
 
 MAX_LISTED_WORKSPACES = 10_000
@@ -63,7 +63,7 @@ def hits_of_jobs(hits: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def semi_join_scope(files: DataFrame, hits: DataFrame) -> DataFrame:
     """Keep the files of documents that were hit. A repeated hit does not repeat a file."""
-    return matching(files, hits, DOCUMENT)
+    return pick(files, hits, DOCUMENT)
 
 
 def find_candidates(files: DataFrame, hits: DataFrame, images_only: bool = True) -> DataFrame:

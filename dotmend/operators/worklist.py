@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.names import has_dot, strip_extension
 from dotmend.functions.rows import has_status, is_dotless
-from dotmend.operators.joins import flag_matching, lookup, matching, narrow, probe
+from dotmend.operators.joins import flag_matching, lookup, matching, pick, probe
 from dotmend.operators.keyed import latest, update_where
 from dotmend.operators.ordered import OrderedGroups, sum_after, sum_before
 from dotmend.operators.renames import examine
@@ -97,7 +97,7 @@ def next_batch(worklist: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
 
 def fetch_batch(worklist: DataFrame, keys: DataFrame) -> DataFrame:
     """The full items for a batch's keys."""
-    return worklist.join(keys, ITEM, "left_semi")
+    return pick(worklist, keys, ITEM)
 
 
 def mark_batch(worklist: DataFrame, keys: DataFrame) -> DataFrame:
@@ -248,6 +248,6 @@ def reverse_renames(files: DataFrame, worklist: DataFrame) -> DataFrame:
     """
     name, named = F.col("filename"), [*FILE, "filename"]
     recorded = filter_status(worklist, include=[FileStatus.READY, FileStatus.APPLIED])
-    dotted = narrow(files.where(has_dot(name)).select(*named), recorded, named)
+    dotted = files.where(has_dot(name)).select(*named)
     original = strip_extension(name).alias("new_filename")
     return matching(dotted, recorded, named).select(*FILE, original)

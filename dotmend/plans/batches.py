@@ -51,7 +51,7 @@ def populate_worklist(
     tables = Target(spark, source, target)
     files, hits, jobs = tables.read(CATALOG), tables.read(HITS), open_jobs(tables.read(QUEUE))
     if not tables.holds(WORKLIST):
-        tables.publish({WORKLIST: read_worklist(tables)})
+        tables.publish({WORKLIST: read_worklist(tables, required=False)})
     new = items.unstaged_items(tables.read(WORKLIST), files, hits, jobs, options.images_only)
     tables.publish(append={WORKLIST: new})
     return tables.read(WORKLIST)
@@ -148,9 +148,9 @@ def run_repair_step(
     as they were just before the purge. Call it again with the same target for the next step.
     """
     tables = Target(spark, source, target)
-    files, queue, worklist = tables.read(CATALOG), tables.read(QUEUE), read_worklist(tables)
+    files, queue = tables.read(CATALOG), tables.read(QUEUE)
     jobs = open_jobs(queue)
-    held, others = items.split_by_jobs(worklist, jobs)
+    held, others = items.split_by_jobs(read_worklist(tables, required=False), jobs)
     staged = items.populate_worklist(held, files, tables.read(HITS), jobs, options.images_only)
     staged = materialize(staged)
     step = items.repair_batch(staged, read_store(tables, options), batch_size, options)
@@ -218,7 +218,7 @@ def drain_job_queue(
 
     failed = items.files_of_jobs(repair.outcomes.where(F.col("error").isNotNull()), hits, jobs)
     failed = failed.withColumn("status", F.lit(FileStatus.QUARANTINED)).select(WORKLIST.columns)
-    earlier = flag_matching(read_worklist(tables), jobs, JOB, "drained")
+    earlier = flag_matching(read_worklist(tables, required=False), jobs, JOB, "drained")
     earlier = flag_matching(earlier, repair.outcomes, FILE, "examined")
     superseded = F.col("drained") & (F.col("examined") | has_status(FileStatus.APPLIED))
     kept = delete_where(earlier, superseded).select(WORKLIST.columns)

@@ -15,9 +15,9 @@ def read_store(tables: Warehouse, options: RepairOptions) -> DataFrame | None:
     return None if options.locate else tables.read(STORE)
 
 
-def read_worklist(tables: Warehouse) -> DataFrame:
-    """The worklist without the copies that stopped workers left; empty if there is none yet."""
-    return tables.read_or_empty(WORKLIST).distinct()
+def read_worklist(tables: Warehouse, required: bool = True) -> DataFrame:
+    """The worklist without the copies that stopped workers left."""
+    return (tables.read(WORKLIST) if required else tables.read_or_empty(WORKLIST)).distinct()
 
 
 def renaming(target: Target, renames: DataFrame, among: Column | None = None) -> Rewrite:

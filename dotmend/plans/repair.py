@@ -123,15 +123,16 @@ def repair_active_workspaces(
     tables = Target(spark, source, target)
     if not tables.holds(CATALOG):
         tables.publish({CATALOG: tables.read(CATALOG)})
-    unlisted = None
+    active = None
     if workspace_ids is None:
         active = tables.read(WORKSPACES).where("is_active")
         workspace_ids = list_workspaces(active)
-        unlisted = active if workspace_ids is None else None
 
     def chosen(table: Table) -> DataFrame:
-        rows = tables.read(table, workspace_ids)
-        return rows if unlisted is None else matching(rows, unlisted, WORKSPACE)
+        if workspace_ids is None:
+            # There are too many to list.
+            return matching(tables.read(table), active, WORKSPACE)
+        return tables.read(table, workspace_ids)
 
     store = read_store(tables, options)
     publish_repair(tables, renames.repair_catalog(chosen(CATALOG), chosen(HITS), store, options))

@@ -9,6 +9,7 @@ from dotmend.operators.joins import lookup, matching
 from dotmend.operators.ordered import OrderedGroups, sum_before
 from dotmend.operators.selection import hits_of_jobs, open_jobs
 from dotmend.schema import DOCUMENT, FILE, MAX_LOCATION_UNITS, MAX_NAME_UNITS, WORKSPACE
+from dotmend.sources.scratch import materialize
 
 
 def broken_rules(files: DataFrame, documents: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def extension_census(files: DataFrame) -> DataFrame:
 def shared_locations(files: DataFrame) -> DataFrame:
     """Locations that several rows point to, with the extension that most of them carry."""
     located = files.where(F.col("location") != "")
-    shared = located.groupBy("location").count().where(F.col("count") > 1)
+    shared = materialize(located.groupBy("location").count().where(F.col("count") > 1))
     rows = located.select(
         "location",
         *WORKSPACE,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.names import ascii_lower, has_dot, longer_than
 from dotmend.functions.rows import is_dotless, is_dotless_image, is_image
-from dotmend.operators.joins import lookup, matching, narrow
+from dotmend.operators.joins import lookup, matching
 from dotmend.reports.storage import sniff
 from dotmend.schema import DOCUMENT, FILE, HIT, JOB, MAX_NAME_UNITS, SEARCH, WORKSPACE, Failure
 from dotmend.sources.scratch import materialize
@@ -69,7 +69,7 @@ def name_collisions(files: DataFrame, outcomes: DataFrame) -> DataFrame:
     dotted = files.where(has_dot(F.col("filename")) & F.col("document_id").isNotNull())
     dotted = dotted.select(*FILE, "document_id", ascii_lower(F.col("filename")).alias("name"))
     same_name = [*DOCUMENT, "name"]
-    rivals = materialize(matching(narrow(dotted, renamed, same_name), renamed, same_name))
+    rivals = materialize(matching(dotted, renamed, same_name))
     named = renamed.unionByName(rivals, allowMissingColumns=True)
 
     clashes = (

@@ -15,16 +15,14 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dotmend.operators.keyed import REMOVED, delete_where, latest, upsert
 from dotmend.operators.selection import scope_workspace
-from dotmend.schema import Table
+from dotmend.schema import TEXT, Table, columns
 from dotmend.sources.paths import Folder
 from dotmend.sources.scratch import new_folder
 from dotmend.sources.tables import conform, empty_table, scan_table, stream_table, write_table
@@ -33,9 +31,11 @@ from dotmend.sources.tables import conform, empty_table, scan_table, stream_tabl
 MAX_FOLDERS = 32
 
 _VERSIONS = "_versions"
-_VERSION = "_version"
 _WORKSPACE_FOLDER = "workspace_id="
 
+# Each write has a folder named like a partition, so one scan reads many, and later ones sort last.
+_PART = "publication"
+
 Frames = Mapping[Table, DataFrame]
 
 
@@ -56,7 +56,7 @@ class Rewrite:
 
 @dataclass(frozen=True)
 class _Stored:
-    """Where one version of a table lies, relative to the target.
+    """Where one version of a table lies, relative to the table's folder.
 
     ``parts`` maps each folder to the workspaces that are still read from it, or to None for a
     table that is not kept by workspace. ``upserts`` are folders of rows that replace others.
@@ -67,6 +67,17 @@ class _Stored:
     parts: dict[str, list[int] | None]
     upserts: list[str] = field(default_factory=list)
 
+    def folders(self, workspaces: Collection[int] | None) -> list[str]:
+        """The folders of ``parts`` to read for some workspaces, or for all."""
+        found = []
+        for part, held in self.parts.items():
+            if held is None:
+                found.append(part)
+            else:
+                wanted = held if workspaces is None else set(workspaces).intersection(held)
+                found += [f"{part}/{_WORKSPACE_FOLDER}{workspace}" for workspace in wanted]
+        return found
+
 
 class Warehouse:
     """The tables of a source or target, as of the moment at which it was opened."""
@@ -95,7 +106,7 @@ class Warehouse:
     def read(self, table: Table, workspaces: Collection[int] | None = None) -> DataFrame:
         """The table's rows. If workspaces are given, the folders of all others stay unread."""
         if self.holds(table):
-            return conform(self._read_stored(self._tables[table.name], workspaces), table)
+            return conform(self._read_stored(table.name, workspaces), table)
         if self._source:
             return self._source.read(table, workspaces)
         # Files are listed once, so all reads agree even while the platform is adding more.
@@ -125,22 +136,21 @@ class Warehouse:
     def _folders(self) -> list[Folder]:
         return [self.folder, *(self._source._folders() if self._source else [])]
 
-    def _read_stored(self, stored: _Stored, workspaces: Collection[int] | None) -> DataFrame:
+    def _read_stored(self, name: str, workspaces: Collection[int] | None) -> DataFrame:
+        stored, base = self._tables[name], self.folder.child(name)
         schema = T.StructType.fromJson(stored.schema)
-        frames = []
-        for part, held in stored.parts.items():
-            paths = [base := self.folder.child(part)]
-            if held is not None:
-                wanted = held if workspaces is None else set(held).intersection(workspaces)
-                paths = [f"{base}/{_WORKSPACE_FOLDER}{workspace}" for workspace in wanted]
-            if paths:
-                frames.append(self.spark.read.load(paths, "parquet", schema, basePath=base))
-        rows = reduce(DataFrame.unionByName, frames) if frames else empty_table(self.spark, schema)
+
+        def scan(folders: list[str], **more: T.DataType) -> DataFrame:
+            whole = T.StructType([*schema, *columns(**more, **{_PART: TEXT})])
+            if not folders:
+                return empty_table(self.spark, whole)
+            paths = [f"{base}/{folder}" for folder in folders]
+            return self.spark.read.load(paths, "parquet", whole, basePath=base)
+
+        rows = scan(stored.folders(workspaces)).drop(_PART)
         if stored.upserts:
-            versioned = T.StructType(schema.fields[:]).add(REMOVED, "boolean").add(_VERSION, "long")
-            paths = [self.folder.child(part) for part in stored.upserts]
-            changes = self.spark.read.schema(versioned).parquet(*paths)
-            rows = upsert(rows, latest(changes, stored.key, [_VERSION]).drop(_VERSION), stored.key)
+            changes = scan(stored.upserts, **{REMOVED: T.BooleanType()})
+            rows = upsert(rows, latest(changes, stored.key, [_PART]).drop(_PART), stored.key)
         return scope_workspace(rows, workspaces)
 
 
@@ -204,15 +214,15 @@ class Target(Warehouse):
             "marks": self.marks | dict(marks or {}),
             "tables": {name: asdict(stored) for name, stored in tables.items()},
         }
-        self.folder.create_text(f"{_VERSIONS}/{state['version']:012d}.json", json.dumps(state))
+        self.folder.create_text(f"{_VERSIONS}/{state['version']:09d}.json", json.dumps(state))
         self.version, self.marks, self._tables = state["version"], state["marks"], tables
 
     def _replace(self, table: Table, rows: DataFrame, in_place: DataFrame | None = None) -> _Stored:
-        rows, part = conform(rows, table), self._new_part(table)
-        write_table(rows, self.folder.child(part), table, in_place)
+        rows, part = conform(rows, table), self._new_part()
+        write_table(rows, self.folder.child(f"{table.name}/{part}"), table, in_place)
         held = None
         if table.by_workspace:
-            names = self.folder.names(f"{part}/{_WORKSPACE_FOLDER}*")
+            names = self.folder.names(f"{table.name}/{part}/{_WORKSPACE_FOLDER}*")
             held = [int(name.removeprefix(_WORKSPACE_FOLDER)) for name in names]
         return _Stored(rows.schema.jsonValue(), list(table.key), {part: held})
 
@@ -226,9 +236,8 @@ class Target(Warehouse):
         old = self._extensible(table)
         if old is None:
             return self._replace(table, upsert(self.read_or_empty(table), rows, table.key))
-        part = self._new_part(table)
-        stamped = rows.withColumn(_VERSION, F.lit(self.version + 1).cast("long"))
-        stamped.write.parquet(self.folder.child(part))
+        part = self._new_part()
+        rows.write.parquet(self.folder.child(f"{table.name}/{part}"))
         return _Stored(old.schema, old.key, old.parts, [*old.upserts, part])
 
     def _rewrite(self, table: Table, change: Rewrite) -> _Stored:
@@ -251,5 +260,5 @@ class Target(Warehouse):
         old = self._tables.get(table.name)
         return old if old and len(old.parts) + len(old.upserts) < MAX_FOLDERS else None
 
-    def _new_part(self, table: Table) -> str:
-        return f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+    def _new_part(self) -> str:
+        return f"{_PART}={self.version + 1:09d}-{uuid.uuid4().hex[:12]}"

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dotmend.operators.keyed import absent_rows
 from dotmend.operators.queue import purge_completed, requested_jobs
-from dotmend.schema import JOB, QUEUE, REQUESTS
+from dotmend.schema import JOB, LONG, QUEUE, REQUESTS, Table, columns
 from dotmend.sources.warehouse import Target
 from dotmend.streaming.steps import Pace, Step, publish_steps
 
@@ -14,6 +14,10 @@ from dotmend.streaming.steps import Pace, Step, publish_steps
 # wait in one step keeps their order even for a copied log, whose file times mean nothing.
 WHOLE_BACKLOG = Pace(files_per_step=None)
 
+SEEN_REQUESTS = Table("seen_requests", columns(request_id=LONG))
+
+_REQUEST = ["request_id"]
+
 
 def start_submit_jobs(target: Target, pace: Pace = WHOLE_BACKLOG) -> StreamingQuery:
     """Append a job to the queue for the first arriving request of each key that is not queued.
@@ -23,11 +27,13 @@ def start_submit_jobs(target: Target, pace: Pace = WHOLE_BACKLOG) -> StreamingQu
     """
 
     def handle(step: Step) -> None:
-        queued = step.related(QUEUE, JOB)
-        requested = requested_jobs(step.rows, now=F.col("requested_at"))
-        step.publish(append={QUEUE: absent_rows(queued, requested, JOB, ["request_id"])})
+        seen = step.related(SEEN_REQUESTS, _REQUEST)
+        new = step.rows.distinct().join(seen, _REQUEST, "left_anti")
+        requested = requested_jobs(new, now=F.col("requested_at"))
+        accepted = absent_rows(step.related(QUEUE, JOB), requested, JOB, order_by=_REQUEST)
+        step.publish(append={QUEUE: accepted, SEEN_REQUESTS: new.select(*_REQUEST)})
 
-    requests = target.stream(REQUESTS, pace.files_per_step).dropDuplicates(["request_id"])
+    requests = target.stream(REQUESTS, pace.files_per_step)
     return publish_steps("submit_jobs", requests, target, handle, pace)
 
 

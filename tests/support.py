@@ -27,6 +27,7 @@ PNG = bytes.fromhex("89504E470D0A1A0A")
 
 # Every source has these stored files; the location "gone" has none.
 CONTENTS = {"jpeg": JPEG, "exif": EXIF, "tiff": TIFF, "png": PNG, "empty": b"", "locked": None}
+STORED = [{"location": location, "content": content} for location, content in CONTENTS.items()]
 
 # Makes Spark treat a few kilobytes as it would treat gigabytes.
 AS_IF_LARGE = {
@@ -84,8 +85,7 @@ def change(change_id, seconds, file_id, filename=None, kind="update", **other) -
 
 def write_source(folder: str, **tables: list[dict]) -> str:
     """Write all of the platform's tables; those not given are empty, but for the stored files."""
-    stored = [{"location": location, "content": content} for location, content in CONTENTS.items()]
-    deliver(folder, **dict.fromkeys(_TABLES, []) | {"file_store": stored} | tables)
+    deliver(folder, **dict.fromkeys(_TABLES, []) | {"file_store": STORED} | tables)
     return folder
 
 

@@ -20,6 +20,7 @@ def results(spark, sources, data, request):
     with settings(spark, AS_IF_LARGE if large else {}), pytest.MonkeyPatch.context() as patch:
         if large:
             patch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+            patch.setattr(joins, "MIN_SIZE_RATIO", 0)
         with side_by_side(request, lambda name: JOBS[name](spark, sources[data])) as running:
             yield running
 

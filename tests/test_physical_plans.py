@@ -57,7 +57,8 @@ def test_filters_and_columns_reach_the_scans_and_no_python_runs(spark, data_dir)
 
 def test_a_few_candidates_filter_a_large_store_ahead_of_its_shuffle(spark, source, monkeypatch):
     monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
-    write_source(source, file_catalog=[file(1, "a")], search_hits=[hit()])
+    store = [{"location": str(n), "content": b""} for n in range(20_000)]
+    write_source(source, file_catalog=[file(1, "a", "7")], file_store=store, search_hits=[hit()])
     plan = executed_plan(repair.plan_renames(spark, source))
     assert re.search(r"BroadcastHashJoin \[xxhash64\(location.*LeftSemi", plan)
 

@@ -2,22 +2,26 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dotmend import RepairOptions
 from dotmend.functions.locations import mounted_at
-from dotmend.operators import selection
+from dotmend.operators import renames, selection
 from dotmend.plans import repair
 from dotmend.plans.changes import diff_catalog_snapshots
-from dotmend.schema import CATALOG, QUARANTINE
+from dotmend.schema import CATALOG, HITS, QUARANTINE, STORE
 from dotmend.sources.disk import read_headers
 from dotmend.sources.warehouse import Target, Warehouse
 from tests.support import (
     CONTENTS,
     JPEG,
+    STORED,
     TIFF,
     deliver,
     file,
+    frame,
     hit,
     job,
     published,
@@ -80,6 +84,42 @@ def test_a_stopped_repair_publishes_nothing_and_a_second_one_changes_nothing(spa
     assert set(values(differences, "difference")) == {"extension_added"}
 
 
+def plain_repair(row: dict, hit_documents: set, options: RepairOptions) -> str | None:
+    """The rules of a repair for one row, without Spark."""
+    name, content = row["filename"], CONTENTS.get(row["location"])
+    wanted = row["file_type"] in (1, 3) or not options.images_only
+    searched = (row["workspace_id"], row["document_id"]) in hit_documents
+    if name is None or "." in name or content is None or not (wanted and searched):
+        return name
+    unknown = "." if options.on_unknown == "dot" else ""
+    new_name = name + {JPEG: ".jpg", TIFF: ".tif"}.get(content, unknown)
+    return new_name if len(new_name.encode("utf-16-le")) <= 2 * options.max_name_length else name
+
+
+IDS = st.integers(1, 2)
+ROWS = st.builds(
+    file,
+    st.just(0),
+    st.none() | st.text(f"aa.'{PAGE}", max_size=4),
+    st.sampled_from([*CONTENTS, "gone", None]),
+    workspace_id=IDS,
+    document_id=IDS | st.none(),
+    file_type=st.sampled_from([1, 3, 0, None]),
+)
+OPTIONS = st.builds(RepairOptions, st.booleans(), st.sampled_from(["dot", "keep"]), st.just(7))
+
+
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(ROWS, min_size=40, max_size=40), st.lists(st.tuples(IDS, IDS)), OPTIONS)
+def test_a_repair_changes_exactly_the_names_that_the_rules_say(spark, rows, documents, options):
+    rows = [row | {"file_id": n} for n, row in enumerate(rows)]
+    hits = [hit(document, workspace_id=workspace) for workspace, document in documents]
+    tables = frame(spark, CATALOG, rows), frame(spark, HITS, hits), frame(spark, STORE, STORED)
+    expected = [row | {"filename": plain_repair(row, set(documents), options)} for row in rows]
+    repaired = renames.repair_catalog(*tables, options).catalog
+    assert values(repaired) == values(frame(spark, CATALOG, expected))
+
+
 def test_a_file_leaves_the_quarantine_once_it_can_be_read(spark, source, target):
     assert values(repair.quarantine_errors(spark, source, target), "file_id", "error") == FAILURES
     deliver(source, file_store=[{"location": "gone", "content": TIFF}])

@@ -8,6 +8,8 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from dotmend.functions.locations import mounted_at
 from dotmend.jobs import JOBS
 from dotmend.options import RepairOptions
@@ -74,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments = _arguments(job, given)
         result = job(build_session(), given["source"], **arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog} {given['job']}: {error}\n")
     if "save" in given:
         result.write.parquet(given["save"])

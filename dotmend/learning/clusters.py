@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from dotmend.functions.chance import lot
 from dotmend.functions.signatures import HEADER_BYTES, detect_image_type, header_hex
 from dotmend.learning.examples import labelled_files, majority
-from dotmend.operators.joins import lookup
+from dotmend.operators.joins import broadcast_if_small, broadcast_or_shuffle, lookup
 from dotmend.operators.keyed import latest
 from dotmend.operators.ordered import top_per_group
+from dotmend.session import shuffle_partitions
 from dotmend.sources.scratch import materialize
 
 # The cluster of the files that resemble no others.
@@ -55,13 +56,18 @@ def assign_clusters(files: DataFrame, store: DataFrame, min_files: int = 5) -> D
         .agg(F.sum("n").alias("support"))
         .where(F.col("support") >= F.greatest(F.lit(min_files), MIN_LIFT * by_chance))
     )
-    matches = lookup(patterns, common, ["mask", "bits"], "inner")
+    matches = lookup(patterns, broadcast_or_shuffle(common), ["mask", "bits"], "inner")
     scored = matches.withColumn("explained", F.col("support") * kept_bits)
     choices = latest(scored, ["head"], ["explained", "mask"])
     centres = latest(matches.select("mask", "bits", "n", "head"), ["mask", "bits"], ["n", "head"])
-    centres = centres.select("mask", "bits", F.hex("head").alias("cluster"))
-    clusters = lookup(choices, centres, ["mask", "bits"], "inner").select("head", "cluster")
-    return lookup(rows, clusters, ["head"]).fillna({"cluster": NOISE})
+    centres = centres.select("mask", "bits", F.col("head").alias("centre"))
+    nearest = lookup(choices, centres, ["mask", "bits"], "inner")
+    nearest = materialize(nearest.select("head", "centre"))
+    # A centre may itself belong elsewhere, and takes its few followers along.
+    onward = nearest.select(F.col("head").alias("centre"), F.hex("centre").alias("cluster"))
+    clusters = lookup(nearest, onward, ["centre"], "inner").drop("centre")
+    assigned = lookup(rows, broadcast_if_small(clusters, beside=rows), ["head"])
+    return assigned.fillna({"cluster": NOISE})
 
 
 def _under_each_pattern(heads: DataFrame) -> DataFrame:
@@ -72,7 +78,8 @@ def _under_each_pattern(heads: DataFrame) -> DataFrame:
     present = F.rpad(F.repeat(F.lit("FF"), F.octet_length("head")), 2 * HEADER_BYTES, "0")
     masks = F.transform(F.lit(_masks()), lambda mask: mask.bitwiseAND(F.col("present")))
     return (
-        heads.withColumns({"header": number(header_hex(F.col("head"))), "present": number(present)})
+        heads.repartition(shuffle_partitions(heads.sparkSession), "head")
+        .withColumns({"header": number(header_hex(F.col("head"))), "present": number(present)})
         .select("head", "n", "header", F.explode(F.array_distinct(masks)).alias("mask"))
         .select("head", "n", "mask", F.col("header").bitwiseAND(F.col("mask")).alias("bits"))
     )

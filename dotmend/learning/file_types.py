@@ -99,11 +99,11 @@ def predict(rows: DataFrame, rules: DataFrame) -> DataFrame:
     stems = latest(lookup(prefixes, general, ["prefix"], "inner"), ["stem"], ["prefix"])
     stems = materialize(stems.join(special.select("stem", "position").distinct(), "stem", "left"))
 
-    judged = lookup(stemmed, stems, ["stem"]).withColumn("value", _byte_at_position())
+    decided = lookup(stemmed, stems, ["stem"]).withColumn("value", _byte_at_position())
     by_byte = special.select("stem", "value", verdict.alias("by_byte"))
-    judged = lookup(judged, by_byte, ["stem", "value"])
-    judged = judged.withColumn("verdict", F.coalesce("by_byte", "by_stem"))
-    return judged.select(*rows.columns, "verdict.*")
+    decided = lookup(decided, by_byte, ["stem", "value"])
+    decided = decided.withColumn("verdict", F.coalesce("by_byte", "by_stem"))
+    return decided.select(*rows.columns, "verdict.*")
 
 
 def accuracy_by_label(predictions: DataFrame) -> DataFrame:

@@ -107,9 +107,16 @@ def broadcast_if_small(rows: DataFrame, beside: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _worth_broadcasting(rows, beside) else rows
 
 
+def broadcast_or_shuffle(rows: DataFrame) -> DataFrame:
+    """Fix how rows join an exploded frame, which Spark underestimates and might broadcast."""
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
+
+
 def _worth_broadcasting(rows: DataFrame, beside: DataFrame) -> bool:
-    if _estimated_bytes(beside) <= LARGE_TABLE_BYTES:
-        return False
+    return _estimated_bytes(beside) > LARGE_TABLE_BYTES and _fits_broadcast(rows)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
     size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
@@ -130,4 +137,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str)
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
     copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return lookup(dealt.drop(size), copied.drop(size), [*on, "_tile"], "inner").drop("_tile")
+    # A broadcast join would leave the tiles of a key in whichever task they came from.
+    shuffled = copied.drop(size).hint("merge")
+    return lookup(dealt.drop(size), shuffled, [*on, "_tile"], "inner").drop("_tile")

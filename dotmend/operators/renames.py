@@ -153,8 +153,8 @@ def propose_names(rows: DataFrame, options: RepairOptions = DEFAULTS) -> DataFra
 
 
 def _with_outcome(rows: DataFrame, proposed: Column, error: Column) -> DataFrame:
-    judged = rows.withColumn("error", error)
-    return judged.withColumn("new_filename", F.when(F.col("error").isNull(), proposed))
+    decided = rows.withColumn("error", error)
+    return decided.withColumn("new_filename", F.when(F.col("error").isNull(), proposed))
 
 
 def plan_renames(outcomes: DataFrame) -> DataFrame:

@@ -123,9 +123,9 @@ def commit_unchanged_renames(
         rewrite={CATALOG: renaming(tables, names)},
     )
 
-    judged = ready.join(names.select(*ITEM, F.lit("applied").alias("won")), ITEM, "left")
+    decided = ready.join(names.select(*ITEM, F.lit("applied").alias("won")), ITEM, "left")
     outcome = F.coalesce("finding", "won", F.lit("superseded")).alias("outcome")
-    return judged.select(*ITEM, "filename", outcome)
+    return decided.select(*ITEM, "filename", outcome)
 
 
 def purge_worklist(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT *,
         CASE WHEN detected = '' THEN filename ELSE filename || '.' || detected END AS proposed,
         CASE WHEN detected IS NULL THEN 'unreadable'
@@ -9,4 +9,4 @@ WITH judged AS (
 )
 SELECT workspace_id, file_id, CASE WHEN error IS NULL THEN proposed ELSE filename END AS filename,
     error
-FROM judged
+FROM decided

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT workspace_id, file_id, filename, hex(content) AS bytes,
         CASE WHEN bytes LIKE 'FFD8FF%' THEN 'jpg'
              WHEN regexp_matches(bytes, '^(49492A|49492B00|4D4D002A)') THEN 'tif'
@@ -14,4 +14,4 @@ WITH judged AS (
 )
 SELECT workspace_id, file_id, filename AS old_filename,
     CASE WHEN error IS NULL THEN filename || extension END AS new_filename, error
-FROM judged
+FROM decided

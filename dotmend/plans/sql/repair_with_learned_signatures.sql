@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT workspace_id, file_id, filename,
         coalesce(nullif(detected, ''), d.extension) AS ending,
         coalesce(filename || '.' || ending, filename) AS proposed,
@@ -12,4 +12,4 @@ WITH judged AS (
 )
 SELECT workspace_id, file_id, filename AS old_filename,
     CASE WHEN error IS NULL THEN proposed END AS new_filename, error
-FROM judged
+FROM decided

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT workspace_id, file_id, filename,
         CASE WHEN claimed IN ('', 'bmp', 'gif', 'jpg', 'pdf', 'png', 'tif')
              THEN regexp_replace(filename, '\.[^.]*$', '')
@@ -10,4 +10,4 @@ WITH judged AS (
 SELECT workspace_id, file_id, filename AS old_filename,
     CASE WHEN fits THEN proposed END AS new_filename,
     CASE WHEN NOT fits THEN 'name_too_long' END AS error
-FROM judged
+FROM decided

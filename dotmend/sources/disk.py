@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.signatures import HEADER_BYTES
+from dotmend.session import shuffle_partitions
 
 # Opening a file on a share is mostly waiting, so each task keeps several reads under way.
 READS_IN_FLIGHT = 8
@@ -28,10 +29,10 @@ def read_headers(
     ``path`` is a mounted path or a URI that Arrow supports. Files are opened read-only.
 
     The time goes into opening files, not into the few bytes of the rows, so rows are spread
-    evenly over all tasks rather than grouped by path. A path that many rows share is opened once
-    per batch of rows.
+    evenly over a fixed number of tasks, which Spark would otherwise merge for being small. A path
+    that many rows share is opened once per batch of rows.
     """
-    spread = rows.repartition(F.xxhash64(*rows.columns))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
     return spread.withColumn("head", _header_reader(n, reads_in_flight)(path))
 
 

@@ -1,7 +1,7 @@
 """Catalog exports as CSV with a header or as JSON lines, with every value kept as it is.
 
 In CSV, an empty field is null and ``""`` is the empty string. A quote inside a field is doubled,
-a backslash is an ordinary character, and a record ends in a line feed alone.
+and a backslash is an ordinary character. An export has either Unix or Windows line ends.
 """
 
 import uuid
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dotmend.schema import CATALOG, FILE, TEXT
+from dotmend.schema import CATALOG, TEXT, TIME, columns
 
 EXPORT_FORMATS = ("csv", "json")
 
@@ -42,17 +42,30 @@ def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
     one task: export large catalogs as many files.
     """
     options = _options(format) | {"columnNameOfCorruptRecord": _UNPARSED}
+    time_field = "added_on"
     if format == "csv":
         # Spark reads both an empty field and this text as null. By default the text is empty,
         # which would turn empty names into nulls, so it is made one that no field can hold.
         options |= {"nullValue": uuid.uuid4().hex, "multiLine": "true", "enforceSchema": "false"}
-    schema = T.StructType([*CATALOG.schema, T.StructField(_UNPARSED, TEXT)])
+        # A parser that is told of Windows line ends also rewrites those inside names. The carriage
+        # return is therefore left at the end of the last field, and of that field's heading.
+        heading = spark.read.text(path, lineSep="\n").first()
+        if heading and heading.value.endswith(f"{time_field}\r"):
+            time_field += "\r"
+    schema = T.StructType([*CATALOG.schema[:-1], *columns(**{time_field: TEXT, _UNPARSED: TEXT})])
     parsed = spark.read.load(path, format, schema, **options)
 
-    keyless = F.col(FILE[0]).isNull() | F.col(FILE[1]).isNull()
-    reject = F.when(F.col(_UNPARSED).isNotNull(), "malformed").when(keyless, "no_key")
-    record = F.coalesce(_UNPARSED, F.when(keyless, F.to_json(F.struct(*CATALOG.columns))))
-    return parsed.select(*CATALOG.columns, reject.alias("reject"), record.alias("record"))
+    text = F.nullif(F.btrim(F.col(time_field), F.lit("\r")), F.lit(""))
+    time = text.try_cast(TIME)
+    malformed = F.col(_UNPARSED).isNotNull() | (text.isNotNull() & time.isNull())
+    keyless = F.col("workspace_id").isNull() | F.col("file_id").isNull()
+    fields = F.to_json(F.struct(*CATALOG.columns[:-1], text.alias("added_on")))
+    return parsed.select(
+        *CATALOG.columns[:-1],
+        time.alias("added_on"),
+        F.when(malformed, "malformed").when(keyless, "no_key").alias("reject"),
+        F.when(malformed | keyless, F.coalesce(_UNPARSED, fields)).alias("record"),
+    )
 
 
 def _options(format: str) -> dict[str, str]:

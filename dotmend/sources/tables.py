@@ -68,7 +68,8 @@ def stream_table(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         schema = table.schema
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a new file whose date is a week older than that of the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_step:
         reader = reader.option("maxFilesPerTrigger", files_per_step)
     if (place := Folder(spark, path)).is_file():

@@ -34,7 +34,7 @@ _VERSIONS = "_versions"
 _WORKSPACE_FOLDER = "workspace_id="
 
 # Each write has a folder named like a partition, so one scan reads many, and later ones sort last.
-_PART = "publication"
+_PART = "dotmend_version"
 
 Frames = Mapping[Table, DataFrame]
 

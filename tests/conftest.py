@@ -2,11 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from dotmend import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_source
 
+# Each example is a Spark job over many generated rows, so examples are few, large and slow.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large],
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

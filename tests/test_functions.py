@@ -1,7 +1,7 @@
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -61,7 +61,6 @@ def test_wrong_options_are_refused(wrong):
         RepairOptions(**wrong)
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text("..aZ É\n．\U0001f4c4", max_size=9), min_size=60, max_size=60))
 def test_name_expressions_agree_with_python(spark, texts):
     def expected(text):

@@ -63,11 +63,12 @@ def test_a_few_candidates_filter_a_large_store_ahead_of_its_shuffle(spark, sourc
     assert re.search(r"BroadcastHashJoin \[xxhash64\(location.*LeftSemi", plan)
 
 
-def test_real_files_are_opened_once_and_only_after_all_filters(spark, source):
+def test_real_files_are_opened_once_by_many_tasks_after_all_filters(spark, source):
     write_source(source, file_catalog=[file(1, "a")], search_hits=[hit()])
     plan = executed_plan(repair.plan_renames(spark, source, RepairOptions(locate=F.lower)))
     above, below = plan.split("ArrowEvalPython")
     assert "LeftSemi" in below and "Join" not in above
+    assert "REPARTITION_BY_NUM" in below
 
 
 def test_a_catalog_kept_by_workspace_is_not_shuffled_whole(spark, source, target, monkeypatch):

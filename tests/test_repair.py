@@ -2,7 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -109,7 +109,6 @@ ROWS = st.builds(
 OPTIONS = st.builds(RepairOptions, st.booleans(), st.sampled_from(["dot", "keep"]), st.just(7))
 
 
-@settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(ROWS, min_size=40, max_size=40), st.lists(st.tuples(IDS, IDS)), OPTIONS)
 def test_a_repair_changes_exactly_the_names_that_the_rules_say(spark, rows, documents, options):
     rows = [row | {"file_id": n} for n, row in enumerate(rows)]

@@ -111,6 +111,14 @@ def test_a_catalog_in_workspace_folders_can_be_streamed(spark, source):
     assert values(counts, "workspace_id", "n_dotless") == [(4, 1), (5, 1)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, source, target):
+    write_source(source, file_catalog=[file(1, "a", added_on=at(0))])
+    Path(source, "file_catalog.parquet", "0.parquet").touch()
+    monitors.stream_daily_arrivals(spark, source, target)
+    deliver(source, file_catalog=[file(2, "b", added_on=at(0))])
+    assert values(monitors.stream_daily_arrivals(spark, source, target), "n_files") == [2]
+
+
 def test_a_stream_can_start_before_its_first_file(spark, source):
     Path(source, "worker_reports.parquet").mkdir(parents=True)
     assert monitors.stream_job_progress(spark, source).isEmpty()

@@ -74,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(parser.parse_args(argv))
     job = JOBS[given["job"]]
     try:
-        arguments = _arguments(job, given)
+        arguments = job_arguments(job, given)
         result = job(build_session(), given["source"], **arguments)
     except (ValueError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog} {given['job']}: {error}\n")
@@ -108,7 +108,7 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _arguments(job: Callable, given: dict) -> dict:
+def job_arguments(job: Callable, given: dict) -> dict:
     """The job's keyword arguments; whatever no flag sets keeps the job's own default."""
     arguments = {}
     for parameter in _parameters(job):

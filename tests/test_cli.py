@@ -3,6 +3,8 @@ import pytest
 from dotmend import cli
 from dotmend.jobs import JOBS
 from dotmend.schema import CATALOG
+from dotmend.sources.database import Database
+from dotmend.streaming.steps import Pace
 from tests.support import PNG, file, hit, job, published, values, write_source
 
 
@@ -16,6 +18,21 @@ def test_help_lists_every_job():
     assert all(name in text for name in JOBS)
 
 
+def test_flags_become_a_pace_and_a_database(tmp_path):
+    def arguments(name, *flags):
+        given = vars(cli.build_parser().parse_args([name, "source", *flags]))
+        return cli.job_arguments(JOBS[name], given)
+
+    paced = arguments("stream_submit_jobs", "--target", "out", "--every", "1 minute")
+    assert paced == {"target": "out", "pace": Pace(files_per_step=None, every="1 minute")}
+
+    # A user name made up for the test.
+    (properties := tmp_path / "properties.json").write_text('{"user": "nobody"}')
+    flags = ["--url", "jdbc:none", "--properties", str(properties), "--connections", "3"]
+    database = arguments("sync_catalog_database", *flags)["database"]
+    assert database == Database("jdbc:none", {"user": "nobody"}, connections=3)
+
+
 def test_a_repair_takes_its_options_from_flags(spark, source, target, tmp_path, capsys):
     (tmp_path / "one").write_bytes(PNG)
     (tmp_path / "two").write_bytes(b"text")

@@ -6,12 +6,12 @@ import pytest
 
 from dotmend.jobs import JOBS
 from dotmend.plans.queue import close_finished_jobs
-from dotmend.schema import CATALOG, QUEUE
+from dotmend.schema import CATALOG, QUEUE, REQUESTS
 from dotmend.sources.warehouse import Target
 from dotmend.statements import result_sql
 from dotmend.streaming import monitors, repair
 from dotmend.streaming.queue import start_submit_jobs
-from dotmend.streaming.steps import Pace
+from dotmend.streaming.steps import Pace, publish_steps
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_table,
@@ -104,6 +104,20 @@ def test_a_running_stream_accepts_a_purged_key_again(spark, source, target):
         stream.stop()
 
 
+def test_a_step_starts_over_if_another_job_publishes_first(spark, source, target):
+    tables = Target(spark, write_source(source, job_requests=[request(1, 1)]), target)
+    attempts = []
+
+    def handle(step):
+        attempts.append(step.number)
+        if len(attempts) == 1:
+            tables.publish(marks={"rival": True})
+        step.publish(replace={REQUESTS: step.rows})
+
+    publish_steps("copy", tables.stream(REQUESTS), tables, handle).awaitTermination()
+    assert attempts == [0, 0] and tables.reopened().marks == {"rival": True, "copy": 0}
+
+
 def test_a_catalog_in_workspace_folders_can_be_streamed(spark, source):
     files = frame(spark, CATALOG, [file(1, "a", workspace_id=n, added_on=at(0)) for n in (4, 5)])
     files.write.parquet(f"{source}/file_catalog.parquet", partitionBy="workspace_id")

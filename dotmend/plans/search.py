@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import is_dotless_image
-from dotmend.operators.joins import lookup
+from dotmend.operators.joins import lookup, not_matching
 from dotmend.operators.search import predicate_search, saved_search, with_attachments
-from dotmend.schema import CATALOG, DOCUMENT, DOCUMENTS, HITS, SAVED_SEARCHES
-from dotmend.sources.warehouse import Warehouse
+from dotmend.schema import CATALOG, DOCUMENT, DOCUMENTS, HITS, SAVED_SEARCHES, SEARCH
+from dotmend.sources.warehouse import Target, Warehouse
 
 # Searches that are useful in every workspace.
 STANDARD_SEARCHES = {
@@ -25,6 +25,21 @@ def evaluate_saved_searches(spark: SparkSession, source: str) -> DataFrame:
     return saved_search(tables.read(DOCUMENTS), tables.read(SAVED_SEARCHES))
 
 
+def refresh_saved_search_hits(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Add the present results of stored searches to the hits, so that every job can use them.
+
+    They replace any earlier results of those searches and have no ``fetched_at``. Returns all hits.
+    """
+    tables = Target(spark, source, target)
+    searches = tables.read(SAVED_SEARCHES)
+    fetched = not_matching(tables.read(HITS), searches, SEARCH)
+    evaluated = saved_search(tables.read(DOCUMENTS), searches)
+    tables.publish({HITS: fetched.unionByName(evaluated, allowMissingColumns=True)})
+    return tables.read(HITS)
+
+
 def search_by_predicates(
     spark: SparkSession, source: str, conditions: Mapping[str, Column | str] = STANDARD_SEARCHES
 ) -> DataFrame:

@@ -126,6 +126,25 @@ class Warehouse:
         path = self.folder.child(f"{table.name}.parquet")
         return stream_table(self.spark, path, table, files_per_step)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that earlier versions or stopped runs left and this version does not read.
+
+        They can be deleted once no run is reading an earlier version. Those of a publication that
+        may still be under way are not listed.
+        """
+        obsolete = []
+        for name, stored in self._tables.items():
+            used = {*stored.folders(None), *stored.upserts}
+            for part in self.folder.names(f"{name}/{_PART}=*"):
+                if part in used or part >= _part_prefix(self.version + 1):
+                    continue
+                folders = [part]
+                if part in stored.parts:
+                    inner = self.folder.names(f"{name}/{part}/{_WORKSPACE_FOLDER}*")
+                    folders = [f"{part}/{workspace}" for workspace in inner]
+                obsolete += [self.folder.child(f"{name}/{f}") for f in folders if f not in used]
+        return obsolete
+
     def _lies_by_workspace(self, table: Table) -> bool:
         if self.holds(table):
             return table.by_workspace and not self._tables[table.name].upserts
@@ -261,4 +280,8 @@ class Target(Warehouse):
         return old if old and len(old.parts) + len(old.upserts) < MAX_FOLDERS else None
 
     def _new_part(self) -> str:
-        return f"{_PART}={self.version + 1:09d}-{uuid.uuid4().hex[:12]}"
+        return _part_prefix(self.version + 1) + uuid.uuid4().hex[:12]
+
+
+def _part_prefix(version: int) -> str:
+    return f"{_PART}={version:09d}-"

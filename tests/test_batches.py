@@ -3,6 +3,7 @@
 import pytest
 
 from dotmend.plans import batches
+from dotmend.plans.search import refresh_saved_search_hits
 from dotmend.schema import CATALOG, QUARANTINE, QUEUE, WORKLIST
 from tests.support import deliver, file, hit, item, job, published, stopped, values, write_source
 
@@ -81,6 +82,20 @@ def test_staging_creates_an_absent_worklist(spark, source, target):
     assert values(batches.populate_worklist(spark, source, target), "status") == [0] * 4
 
 
+def test_a_stored_search_feeds_the_worklist_as_last_refreshed(spark, source, target):
+    write_source(
+        source,
+        file_catalog=[file(1, "a"), file(2, "b", document_id=2)],
+        case_documents=[{"workspace_id": 1, "document_id": 1, "doc_kind": "scan"}],
+        saved_searches=[{"workspace_id": 1, "search_id": 1, "doc_kind": "scan"}],
+        job_queue=[job()],
+    )
+    refresh_saved_search_hits(spark, source, target)
+    deliver(source, case_documents=[{"workspace_id": 1, "document_id": 2, "doc_kind": "scan"}])
+    assert values(batches.populate_worklist(spark, source, target), "file_id") == [1]
+    assert values(refresh_saved_search_hits(spark, source, target), "document_id") == [1, 2]
+
+
 def test_resuming_twice_extends_no_name_twice(spark, source, target, state):
     abandoned = [item(1, "a.jpg", 3), item(2, "b", 1, "gone"), item(3, "c", 1, "tiff")]
     with_jobs(source, *abandoned, item(3, "z", 0, job_id=2), item(4, "d", 0, job_id=4))

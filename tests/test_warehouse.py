@@ -8,8 +8,8 @@ from dotmend.operators.keyed import REMOVED
 from dotmend.schema import CATALOG, HITS
 from dotmend.sources import scratch, warehouse
 from dotmend.sources.tables import SchemaError
-from dotmend.sources.warehouse import Target, Warehouse
-from tests.support import file, frame, hit, published, values, write_source
+from dotmend.sources.warehouse import Rewrite, Target, Warehouse
+from tests.support import file, frame, hit, published, stopped, values, write_source
 
 
 @pytest.fixture
@@ -72,6 +72,24 @@ def test_merges_and_appends_survive_being_folded(spark, tables, monkeypatch):
     assert values(tables.read(CATALOG), "filename") == ["b", "d", "f"]
 
 
+def test_obsolete_folders_are_exactly_those_that_no_longer_count(spark, tables, target):
+    def data_files(folder):
+        return set(Path(folder.removeprefix("file:")).glob("**/*.parquet"))
+
+    tables.publish({CATALOG: tables.read(CATALOG), HITS: tables.read(HITS)})
+    unchanged = Rewrite(lambda rows: rows, F.lit(True), workspaces=[1])
+    tables.publish({HITS: tables.read(HITS)}, rewrite={CATALOG: unchanged})
+    tables.publish(merge={CATALOG: frame(spark, CATALOG, [file(2, "c")])})
+    written = data_files(target)
+    with stopped():
+        tables.publish({HITS: tables.read(HITS)})
+
+    read = [*tables.read(CATALOG).inputFiles(), *tables.read(HITS).inputFiles()]
+    obsolete = set().union(*map(data_files, tables.obsolete_folders()))
+    assert obsolete == written - {Path(uri.removeprefix("file://")) for uri in read}
+    assert len(obsolete) == 2
+
+
 @pytest.mark.parametrize("place", ["source", "source/out", ".", "link/out", "other/../source"])
 def test_a_target_must_not_overlap_its_input(spark, source, tmp_path, place):
     (tmp_path / "link").symlink_to(write_source(source))

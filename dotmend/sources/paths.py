@@ -51,13 +51,21 @@ class Folder:
         finally:
             stream.close()
 
+    def make(self, name: str) -> None:
+        """Create a folder inside this one."""
+        self._fs.mkdirs(self._path(name))
+
     def create_text(self, name: str, text: str) -> None:
+        """Like ``create_bytes``, for UTF-8 text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a small file appear all at once. Raises ``FileExistsError`` if the name is taken."""
         jvm = self._gateway.jvm
         final, draft = self._path(name), self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         # FileContext refuses to rename over a file, whereas FileSystem does so on local disks.

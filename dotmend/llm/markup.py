@@ -3,7 +3,8 @@
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache
 
 from xxhash import xxh3_64
 
@@ -16,10 +17,8 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
-FURNITURE = frozenset(
-    "aside audio button canvas datalist dialog footer menu nav object search select svg template "
-    "video".split()
-)
+WIDGETS = frozenset("audio button canvas datalist object select svg template video".split())
+FURNITURE = WIDGETS | frozenset("aside dialog footer menu nav search".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Words in a class, id or role that mark what surrounds an article, and values that mark an article.
@@ -57,6 +56,9 @@ _HUGE_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
 # How surely the markup says that a block belongs to the article.
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
 
+# An element wraps the article if it holds the main part, or both a title and a paragraph.
+_SIGNS = {"h1": 0b01, "p": 0b10, "main": 0b11}
+
 
 @dataclass(slots=True)
 class Block:
@@ -85,9 +87,9 @@ class _Open:
     first: int
     mark: int
     unseen: bool
-    role: str = ""
-    holds_article: bool = False
-    content: xxh3_64 = field(default_factory=xxh3_64)
+    role: str
+    content: xxh3_64
+    signs: int = 0
 
 
 class Page:
@@ -100,7 +102,7 @@ class Page:
     def __init__(self, markup: str):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Open("", 0, UNMARKED, False)]
+        self._open = [_Open("", 0, UNMARKED, False, "", xxh3_64())]
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._unlinked = False
@@ -114,8 +116,10 @@ class Page:
             if not tag:
                 continue
             tag = tag.lower()
-            if tag in BLOCKS and self._pieces and not self._open[-1].unseen:
+            if tag in BLOCKS and not (self._open[-1].unseen and self._depth(WIDGETS)):
                 self._end_block()
+                if not closing and tag != "br":
+                    self._close_from(self._depth({"p"}))
             if closing:
                 if tag not in ("body", "html"):
                     self._close_from(self._depth({tag}))
@@ -130,7 +134,7 @@ class Page:
 
     def _depth(self, tags) -> int:
         """How deep the innermost open element with one of these tags is; 0 if there is none."""
-        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
+        return max([0, *[depths[-1] for tag in tags if (depths := self._depths.get(tag))]])
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
@@ -141,7 +145,7 @@ class Page:
                 self._unlinked = any(map(str.isalnum, text))
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
             holder = self._open[-1]
             holder.content.update(text.encode(errors="replace") + b"\n")
             linked = not self._unlinked and any(map(str.isalnum, text))
@@ -149,17 +153,16 @@ class Page:
         self._pieces, self._unlinked = [], False
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in BLOCKS and self._depths.get("p") and not self._open[-1].unseen:
-            self._close_from(self._depths["p"][-1])
         if tag in _IMPLIED_ENDS:
             ended, limits = map(self._depth, _IMPLIED_ENDS[tag])
             self._close_from(ended if ended > limits else 0)
         parent, role = self._open[-1], _role(tag, attributes)
-        mark = max(parent.mark, {"article": IN_ARTICLE, "main": IN_MAIN}.get(role, UNMARKED))
+        own_mark = IN_ARTICLE if "article" in (tag, role) else IN_MAIN * (role == "main")
+        mark = max(parent.mark, own_mark)
         unseen = parent.unseen or role == "unseen" or (role == "furniture" and tag not in BLOCKS)
         content = xxh3_64(tag.encode()) if tag in BLOCKS else parent.content
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Open(tag, len(self.blocks), mark, unseen, role, False, content))
+        self._open.append(_Open(tag, len(self.blocks), mark, unseen, role, content))
 
     def _close_from(self, depth: int) -> None:
         while 0 < depth < len(self._open):
@@ -168,23 +171,20 @@ class Page:
             element, parent, end = self._open.pop(), self._open[-1], len(self.blocks)
             self._depths[element.tag].pop()
             # A wrapper named after its sidebar, or a form around the whole page, holds the article.
-            wraps_page = element.holds_article and element.tag not in FURNITURE
-            if element.role in self._dropped and not wraps_page:
-                kind = element.role if element.mark else "furniture"
-                self._dropped[kind].update({element.first: 1})
-                self._dropped[kind].update({end: -1})
-            elif element.holds_article or element.role == "main" or self._is_story(element):
-                parent.holds_article = True
+            is_wrapper = element.signs == _SIGNS["main"] and parent.mark != IN_ARTICLE
+            always = element.tag in FURNITURE or element.tag == "header"
+            if element.role in self._dropped and (always or not is_wrapper):
+                dropped = self._dropped[element.role if element.mark else "furniture"]
+                dropped[element.first] += 1
+                dropped[end] -= 1
+            else:
+                parent.signs |= element.signs | _SIGNS.get(element.role or element.tag, 0)
             if element.tag in BLOCKS and end > element.first:
                 digest = element.content.digest()
                 parent.content.update(digest)
                 number = int.from_bytes(digest, signed=True)
                 self.subtrees.append(Subtree(number, element.first, end, element.mark))
 
-    def _is_story(self, element: _Open) -> bool:
-        """Whether this is an article's title, which teasers and readers' comments lack."""
-        return element.tag == "h1" and element.mark == IN_ARTICLE
-
     def _mark_furniture(self) -> None:
         furniture = header = 0
         for number, block in enumerate(self.blocks):
@@ -194,6 +194,7 @@ class Page:
             block.furniture = furniture > 0 or (header > 0 and not block.heading)
 
 
+@lru_cache(maxsize=4096)
 def _role(tag: str, attributes: str) -> str:
     """What an element is: unseen, furniture, header, article, main, or nothing in particular."""
     given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
@@ -203,9 +204,9 @@ def _role(tag: str, attributes: str) -> str:
         return ""
     if tag == "main" or given.get("role") == "main":
         return "main"
-    names = [name for key in ("class", "id", "role", "itemprop") for name in given.get(key, "").split()]
+    names = " ".join([given.get(key, "") for key in ("class", "id", "role", "itemprop")]).split()
     # A name such as has-sidebar or tag-cookies describes the page and not the element.
-    own = [name for name in names if not name.startswith(("has", "with", "no-", "tag-", "category"))]
+    own = [n for n in names if not n.startswith(("has", "with", "no-", "tag-", "category"))]
     words = _LETTERS.findall(" ".join(own))
     if tag in FURNITURE or tag == "form" or not FURNITURE_WORDS.isdisjoint(words):
         return "furniture"

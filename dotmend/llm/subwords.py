@@ -63,9 +63,9 @@ class Training:
 
     max_examples: int = 4_000
     max_features: int = 12_000_000
-    steps: int = 20_000
+    steps: int = 12_000
     dimensions: int = 8
-    rate: float = 0.1
+    rate: float = 1.0
     seed: int = 0
 
 

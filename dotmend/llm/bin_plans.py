@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# More groups waste less by rounding, but the time to plan grows with about their third power.
+GROUPS = 400
+
 # The linear program stops once no plan can be better by more than this share.
 TOLERANCE = 1e-5
 
@@ -28,7 +31,7 @@ class Run:
 
 
 def plan_sequences(
-    histogram: dict[int, int], capacity: int, groups: int = 256, small_share: float = 1 / 16
+    histogram: dict[int, int], capacity: int, groups: int = GROUPS, small_share: float = 0.25
 ) -> list[Run]:
     """Place all pieces of a histogram into few sequences.
 

@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dotmend.llm.bin_plans import Run, plan_sequences
+from dotmend.llm.bin_plans import GROUPS, Run, plan_sequences
 from dotmend.llm.runtime import Scratch
 from dotmend.operators.ordered import OrderedGroups, sum_before
 
 _PLAN = ("slot_length", "first_rank", "end_rank", "first_sequence", "first_offset", "side_by_side")
 
 
-def pack(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, groups: int = GROUPS) -> DataFrame:
     """Give each piece a place in a sequence of at most ``capacity`` tokens. See ``bin_plans``.
 
     Every row is a piece, repeated or not, whose ``length`` must lie between 1 and the capacity, as

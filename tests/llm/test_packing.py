@@ -98,7 +98,7 @@ def test_any_histogram_is_placed_whole(histogram, groups):
 
 def test_plans_beat_best_fit_decreasing_where_it_is_weak():
     histogram = {510: 600, 270: 600, 260: 600, 230: 1200}
-    assert sequences_of(histogram, 1000, groups=5) == 900
+    assert sequences_of(histogram, 1000, groups=5, small_share=1 / 16) == 900
     assert sum(run.count for run in bin_plans.best_fit([], histogram, 1000)) == 1100
 
 

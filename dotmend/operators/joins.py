@@ -4,8 +4,8 @@ A placeholder location, a huge document, a broad search or a long job may each h
 of a table's rows. Joins on a file's or a worklist item's own key are even by nature.
 
 A repair may concern a thousand files or a third of the catalog, and Spark cannot tell which
-before it has shuffled both sides. Beside a large table, the other side is therefore measured, and
-is broadcast if it is within a fixed bound.
+before it has shuffled both sides. Beside a large table, the other side is therefore measured if
+that takes only a scan, and is broadcast if it is within a fixed bound. Sizes choose nothing else.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dotmend.sources.scratch import materialize
-
 # A table that is estimated to be smaller than this is cheaper to shuffle than to plan around.
 LARGE_TABLE_BYTES = 512 << 20
 
@@ -26,9 +24,12 @@ MAX_BROADCAST_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 56
 
 # About how many left rows of a key ``tiled_join`` puts into one tile.
-TILE_ROWS = 256
+TILE_ROWS = 32
+
+_HASH, _SIZE = "_key_hash", "_key_size"
 
-_HASH = "_key_hash"
+# The steps of a logical plan that only pass stored rows along.
+_SCAN_STEPS = ("Project", "Filter", "Union")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,12 +43,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     A side that is small enough is still broadcast.
     """
-    hashed = f"xxhash64({', '.join(on)}) AS {_HASH}"
+    hashed = f"{_key_hash(rows, table, on)} AS {_HASH}"
     joined = rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), [_HASH, *on], how)
     added = [] if how in ("left_semi", "left_anti") else [c for c in table.columns if c not in on]
     return joined.selectExpr(*(f"`{name}`" for name in [*rows.columns, *added]))
 
 
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
+    """SQL that hashes equal keys alike on both sides, even if one is, say, int and one bigint."""
+    ours, theirs = dict(left.dtypes), dict(right.dtypes)
+    if all(ours.get(name) == theirs.get(name) for name in on):
+        return f"xxhash64({', '.join(on)})"
+    common = left.select(*on).union(right.select(*on)).dtypes
+    return f"xxhash64({', '.join(f'CAST({name} AS {kind})' for name, kind in common)})"
+
+
 def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the table, however often."""
     return lookup(rows, _keys_of(table, on, beside=rows), on, "left_semi")
@@ -70,17 +80,6 @@ def _keys_of(table: DataFrame, on: Sequence[str], beside: DataFrame) -> DataFram
     return F.broadcast(keys.distinct()) if _worth_broadcasting(keys, beside) else keys.distinct()
 
 
-def pick(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Like ``matching``, but what a few keys pick from many rows is stored.
-
-    Spark would go on estimating the result at the size of all rows; ``probe`` sees its true size.
-    """
-    keys = table.select(*on)
-    if _worth_broadcasting(keys, beside=rows):
-        return materialize(lookup(rows, F.broadcast(keys), on, "left_semi"))
-    return lookup(rows, keys.distinct(), on, "left_semi")
-
-
 def probe(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left ``lookup`` that spares a large table its shuffle if the rows turn out to be few."""
     size = _estimated_bytes(table)
@@ -95,7 +94,7 @@ def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     Only hashes of the keys are broadcast. If even those are too many, the table stays as it is.
     """
-    hashed = F.xxhash64(*on)
+    hashed = F.expr(_key_hash(table, rows, on))
     wanted = rows.select(hashed.alias(_HASH))
     if _worth_broadcasting(wanted, beside=table):
         return table.join(F.broadcast(wanted), hashed == F.col(_HASH), "left_semi")
@@ -113,7 +112,16 @@ def broadcast_or_shuffle(rows: DataFrame) -> DataFrame:
 
 
 def _worth_broadcasting(rows: DataFrame, beside: DataFrame) -> bool:
-    return _estimated_bytes(beside) > LARGE_TABLE_BYTES and _fits_broadcast(rows)
+    large = _estimated_bytes(beside) > LARGE_TABLE_BYTES
+    return large and _is_scan(_plan(rows)) and _fits_broadcast(rows)
+
+
+def _is_scan(plan) -> bool:
+    """Whether a plan only reads stored rows, at most joining them to something broadcast."""
+    if plan.nodeName() == "Join":
+        return "broadcast" in plan.hint().rightHint().toString() and _is_scan(plan.left())
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    return not children or (plan.nodeName() in _SCAN_STEPS and all(map(_is_scan, children)))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -124,7 +132,19 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _plan(frame).stats().sizeInBytes()
+
+
+def _plan(frame: DataFrame):
+    return frame._jdf.queryExecution().optimizedPlan()
+
+
+def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join in which a row may find very many partners in the table; those are tiled."""
+    sizes = table.groupBy(*on).agg(F.count("*").alias(_SIZE))
+    crowded = sizes.where(F.col(_SIZE) > TILE_ROWS)
+    sides = [lookup(side, crowded, on).fillna({_SIZE: 1}) for side in (table, rows)]
+    return tiled_join(*sides, on, _SIZE)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str) -> DataFrame:

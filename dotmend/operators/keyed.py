@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import is_not_true
-from dotmend.operators.joins import broadcast_if_small
+from dotmend.operators.joins import broadcast_if_small, probe
 
 # In the rows given to ``upsert``, an optional flag on those that remove their key.
 REMOVED = "_removed"
@@ -65,10 +65,12 @@ def insert_if_absent(
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert or replace by key; a row flagged ``REMOVED`` deletes instead. One row per key.
 
-    Columns that only the table has become null in inserted and replaced rows.
+    Columns that only the table has keep their values in replaced rows, and are null in new ones.
     """
     replaced = broadcast_if_small(rows.select(*keys), beside=table)
     kept = table.join(replaced, list(keys), "left_anti")
     if REMOVED in rows.columns:
         rows = delete_where(rows, F.col(REMOVED)).drop(REMOVED)
+    if further := [name for name in table.columns if name not in rows.columns]:
+        rows = probe(rows, table.select(*keys, *further), keys)
     return kept.unionByName(rows, allowMissingColumns=True)

@@ -1,21 +1,50 @@
 """Choosing the workspaces, jobs and files that a repair works on."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import has_status, is_dotless, is_image
-from dotmend.operators.joins import matching, pick
-from dotmend.schema import DOCUMENT, SEARCH, JobStatus
+from dotmend.operators.joins import matching
+from dotmend.schema import DOCUMENT, JOB, SEARCH, JobStatus
 
-MAX_LISTED_WORKSPACES = 10_000
 
+@dataclass(frozen=True)
+class Scope:
+    """The jobs that a run may touch: those of whole workspaces, and single ones.
 
-def list_workspaces(rows: DataFrame) -> list[int] | None:
-    """The workspaces that occur in some rows, or None if they are too many to pick one by one."""
-    listed = rows.select("workspace_id").distinct().take(MAX_LISTED_WORKSPACES + 1)
-    return [row.workspace_id for row in listed] if len(listed) <= MAX_LISTED_WORKSPACES else None
+    Attributes:
+        workspaces: Workspace ids.
+        jobs: Pairs of a workspace id and a job id. If neither is given, the scope is everything.
+    """
+
+    workspaces: Collection[int] | None = None
+    jobs: Collection[tuple[int, int]] | None = None
+
+    @property
+    def workspace_ids(self) -> set[int] | None:
+        """The workspaces that the scope reaches into, or None for all."""
+        if self.workspaces is None and self.jobs is None:
+            return None
+        return {*(self.workspaces or ()), *(workspace for workspace, _ in self.jobs or ())}
+
+    def covers(self) -> Column:
+        """Whether a job or worklist row is in the scope."""
+        if self.workspace_ids is None:
+            return F.lit(True)
+        named = [f"{workspace}:{job}" for workspace, job in self.jobs or ()]
+        whole = F.col("workspace_id").isin(list(self.workspaces or ()))
+        return whole | F.concat_ws(":", *JOB).isin(named)
+
+
+EVERYTHING = Scope()
+
+
+def list_workspaces(rows: DataFrame) -> list[int]:
+    """The workspaces that occur in some rows: at most one id for each folder of a table."""
+    return [row.workspace_id for row in rows.select("workspace_id").distinct().collect()]
 
 
 def scope_workspace(rows: DataFrame, workspace_ids: Collection[int] | None) -> DataFrame:
@@ -63,7 +92,7 @@ def hits_of_jobs(hits: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def semi_join_scope(files: DataFrame, hits: DataFrame) -> DataFrame:
     """Keep the files of documents that were hit. A repeated hit does not repeat a file."""
-    return pick(files, hits, DOCUMENT)
+    return matching(files, hits, DOCUMENT)
 
 
 def find_candidates(files: DataFrame, hits: DataFrame, images_only: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.clock import from_micros, to_micros
 from dotmend.functions.rows import is_dotless_image, names_a_job
-from dotmend.operators.joins import lookup, tiled_join
+from dotmend.operators.joins import fan_out, lookup, tiled_join
 from dotmend.operators.selection import hits_of_jobs
 from dotmend.schema import DOCUMENT, HIT, JOB, SEARCH, WORKSPACE
 from dotmend.sources.scratch import materialize
@@ -101,9 +101,9 @@ def concurrent_calls(reports: DataFrame) -> DataFrame:
         F.min(earlier["start"]).alias("since"), F.max(earlier["end"]).alias("until")
     )
     while_held = later["start"].between(F.col("since"), F.col("until") - 1)
-    aimed = lookup(probes, holders, slot, "inner")
+    aimed = fan_out(probes, holders, slot)
     aimed = aimed.where((F.col("holder") != later["worker_id"]) & while_held)
-    pairs = lookup(aimed, filed, [*slot, "holder"], "inner")
+    pairs = fan_out(aimed, filed, [*slot, "holder"])
     pairs = pairs.where((earlier < later) & (later["start"] < earlier["end"]))
 
     in_order = earlier["report_id"] < later["report_id"]

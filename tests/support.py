@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dotmend.schema import PLATFORM_TABLES, Table
@@ -121,6 +122,17 @@ def published(spark: SparkSession, folder: str, table: Table, *columns: str) ->
     return values(Warehouse(spark, folder).read(table), *columns)
 
 
+def data_files(folder: str, pattern: str = "*") -> set[Path]:
+    """The Parquet files that have ever been written to some tables of a target."""
+    return set(Path(folder).glob(f"{pattern}/**/*.parquet"))
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task makes."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def bag(table: pa.Table) -> Counter:
     """A table's rows regardless of their order, with fractions cut to twelve digits."""
     rows = zip(*(column.to_pylist() for column in table.columns))

@@ -40,6 +40,24 @@ def test_upsert(spark, table):
     assert values(keyed.upsert(table, rows, ["id"])) == [(1, None), (3, None), (9, 1)]
 
 
+def test_upsert_keeps_the_columns_that_the_changes_lack(spark, table):
+    noted = table.withColumn("note", F.col("id") * 10)
+    rows = spark.createDataFrame([(1, 7), (9, 7)], "id int, status int")
+    assert values(keyed.upsert(noted, rows, ["id"]))[::3] == [(1, 7, 10), (9, 7, None)]
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti", "left", "inner"])
+def test_keys_of_different_widths_join_as_in_a_plain_join(spark, table, how):
+    wide = spark.createDataFrame([(2, "b"), (2**40, "c"), (None, "d")], "id long, name string")
+    for left, right in (table, wide), (wide, table):
+        assert values(joins.lookup(left, right, ["id"], how)) == values(left.join(right, "id", how))
+
+
+def test_narrowing_by_keys_of_another_width_loses_no_match(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    assert values(joins.narrow(spark.range(9), table, ["id"]), "id") == [1, 2, 3]
+
+
 def test_an_ungrouped_count_of_nothing_is_zero(table):
     assert values(count_rows(table.limit(0)), "n_rows") == [0]
 
@@ -63,6 +81,8 @@ def test_broadcasts_are_made_only_beside_large_tables_and_within_the_bound(spark
     assert joins.narrow(table, many, ["id"]) is table
     assert joins.broadcast_if_small(few, beside=table) is not few
     assert joins.broadcast_if_small(wide, beside=table) is wide
+    costly = few.groupBy("id").count()
+    assert joins.broadcast_if_small(costly, beside=table) is costly
 
 
 def test_a_tiled_join_gives_each_pair_once(spark, monkeypatch):

@@ -117,6 +117,8 @@ CATALOG = Table(
 
 STORE = Table("file_store", columns(location=TEXT, content=T.BinaryType(), size_bytes=LONG))
 
+SHARE_SCAN = Table("share_scan", columns(entry_id=LONG, location=TEXT, size_bytes=LONG))
+
 DOCUMENTS = Table(
     "case_documents",
     columns(
@@ -148,6 +150,11 @@ HITS = Table(
     "search_hits", columns(workspace_id=LONG, search_id=LONG, document_id=LONG, fetched_at=TIME)
 )
 
+# The results of the stored searches when they were last evaluated.
+SAVED_HITS = Table(
+    "saved_search_hits", columns(workspace_id=LONG, search_id=LONG, document_id=LONG)
+)
+
 QUEUE = Table(
     "job_queue",
     columns(
@@ -172,6 +179,7 @@ WORKLIST = Table(
         status=INT,
         error=TEXT,
     ),
+    by_workspace=True,
 )
 
 REQUESTS = Table(
@@ -203,18 +211,21 @@ QUARANTINE = Table(
     "quarantine",
     columns(workspace_id=LONG, file_id=LONG, filename=TEXT, location=TEXT, error=TEXT),
     key=FILE,
+    by_workspace=True,
 )
 
 RENAMES = Table(
     "renames",
     columns(workspace_id=LONG, file_id=LONG, old_filename=TEXT, new_filename=TEXT),
     key=FILE,
+    by_workspace=True,
 )
 
 PLATFORM_TABLES = (
     WORKSPACES,
     CATALOG,
     STORE,
+    SHARE_SCAN,
     DOCUMENTS,
     SAVED_SEARCHES,
     HITS,

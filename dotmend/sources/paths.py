@@ -29,6 +29,10 @@ class Folder:
         """Whether the path is in fact that of a single file."""
         return self._fs.isFile(self._new_path(self.uri))
 
+    def is_same(self, other: "Folder") -> bool:
+        """Whether the two paths lead to one folder."""
+        return self._real_uri() == other._real_uri()
+
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two folders are the same or one lies inside the other."""
         mine, theirs = self._real_uri() + "/", other._real_uri() + "/"

@@ -1,5 +1,7 @@
 """Reading and writing single tables under their declared schemas."""
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +48,20 @@ def _fits(found: T.DataType | None, declared: T.DataType) -> bool:
     return found == declared
 
 
-def scan_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a table from a Parquet file or folder.
+def scan_table(
+    spark: SparkSession, path: str, table: Table, folders: Collection[str] | None = None
+) -> DataFrame:
+    """Read a table from a Parquet file or folder, or from just some of the folders inside that.
 
     The files' own schema is checked rather than overridden, because Spark would fill a missing
     column with nulls, and a repair would then find nothing to do without saying why.
     """
-    return conform(spark.read.parquet(path), table)
+    if folders is None:
+        return conform(spark.read.parquet(path), table)
+    if not folders:
+        return empty_table(spark, table.schema)
+    paths = [f"{path}/{folder}" for folder in folders]
+    return conform(spark.read.option("basePath", path).parquet(*paths), table)
 
 
 def stream_table(

@@ -1,8 +1,9 @@
 """Data folders: the source that a job reads and the target that it publishes to.
 
 A *source* holds the platform's tables as ``<table>.parquet`` and is never written to. A *target*
-lies over a source: a table that has been published there hides the source's table of that name,
-so each job starts from what the last one left. A target can in turn be the source of another job.
+lies over one source: a table that has been published there hides the source's table of that name,
+so each job starts from what the last one left. Of a table that the source keeps as one folder per
+workspace, only the replaced workspaces are hidden. A target can be the source of another job.
 
 Parquet files cannot be updated, and a job usually changes several tables that must agree. A
 publication therefore writes its rows to new folders and then adds one small file to
@@ -14,22 +15,20 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dotmend.operators.keyed import REMOVED, delete_where, latest, upsert
-from dotmend.operators.selection import scope_workspace
+from dotmend.operators.keyed import delete_where, upsert
+from dotmend.operators.selection import list_workspaces, scope_workspace
 from dotmend.schema import TEXT, Table, columns
 from dotmend.sources.paths import Folder
 from dotmend.sources.scratch import new_folder
 from dotmend.sources.tables import conform, empty_table, scan_table, stream_table, write_table
 
-# A table that has gathered this many appended or upserted folders is rewritten as one.
-MAX_FOLDERS = 32
-
 _VERSIONS = "_versions"
 _WORKSPACE_FOLDER = "workspace_id="
 
@@ -59,13 +58,13 @@ class _Stored:
     """Where one version of a table lies, relative to the table's folder.
 
     ``parts`` maps each folder to the workspaces that are still read from it, or to None for a
-    table that is not kept by workspace. ``upserts`` are folders of rows that replace others.
+    table that is not kept by workspace. ``hidden`` lists the workspaces whose rows in the source
+    no longer count; None stands for all.
     """
 
     schema: dict
-    key: list[str]
     parts: dict[str, list[int] | None]
-    upserts: list[str] = field(default_factory=list)
+    hidden: list[int] | None = None
 
     def folders(self, workspaces: Collection[int] | None) -> list[str]:
         """The folders of ``parts`` to read for some workspaces, or for all."""
@@ -90,7 +89,7 @@ class Warehouse:
         self.version: int = state.get("version", 0)
         self.marks: dict = state.get("marks", {})
         self._tables = {name: _Stored(**entry) for name, entry in state.get("tables", {}).items()}
-        self._source = Warehouse(spark, state["source"]) if state else None
+        self.source = Warehouse(spark, state["source"]) if state else None
         self._scans: dict[str, DataFrame] = {}
 
     def holds(self, table: Table) -> bool:
@@ -99,98 +98,101 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table can be read, from here or from the source."""
-        if self._source:
-            return self.holds(table) or self._source.has(table)
+        if self.source:
+            return self.holds(table) or self.source.has(table)
         return self.folder.has(f"{table.name}.parquet")
 
     def read(self, table: Table, workspaces: Collection[int] | None = None) -> DataFrame:
         """The table's rows. If workspaces are given, the folders of all others stay unread."""
         if self.holds(table):
-            return conform(self._read_stored(table.name, workspaces), table)
-        if self._source:
-            return self._source.read(table, workspaces)
+            return self._read_stored(table, workspaces)
+        if self.source:
+            return self.source.read(table, workspaces)
+        path = self.folder.child(f"{table.name}.parquet")
+        if workspaces is not None and (present := self._workspaces_of(table)):
+            chosen = [f"{_WORKSPACE_FOLDER}{n}" for n in sorted(present.intersection(workspaces))]
+            return scan_table(self.spark, path, table, chosen)
         # Files are listed once, so all reads agree even while the platform is adding more.
         if table.name not in self._scans:
-            path = self.folder.child(f"{table.name}.parquet")
             self._scans[table.name] = scan_table(self.spark, path, table)
         return scope_workspace(self._scans[table.name], workspaces)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
+    def read_or_empty(self, table: Table, workspaces: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or none if it does not exist yet."""
-        return self.read(table) if self.has(table) else empty_table(self.spark, table.schema)
+        if self.has(table):
+            return self.read(table, workspaces)
+        return empty_table(self.spark, table.schema)
 
     def stream(self, table: Table, files_per_step: int | None = None) -> DataFrame:
         """Follow the files that the platform adds to one of its tables."""
-        if self._source:
-            return self._source.stream(table, files_per_step)
+        if self.source:
+            return self.source.stream(table, files_per_step)
         path = self.folder.child(f"{table.name}.parquet")
         return stream_table(self.spark, path, table, files_per_step)
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that earlier versions or stopped runs left and this version does not read.
-
-        They can be deleted once no run is reading an earlier version. Those of a publication that
-        may still be under way are not listed.
-        """
-        obsolete = []
-        for name, stored in self._tables.items():
-            used = {*stored.folders(None), *stored.upserts}
-            for part in self.folder.names(f"{name}/{_PART}=*"):
-                if part in used or part >= _part_prefix(self.version + 1):
-                    continue
-                folders = [part]
-                if part in stored.parts:
-                    inner = self.folder.names(f"{name}/{part}/{_WORKSPACE_FOLDER}*")
-                    folders = [f"{part}/{workspace}" for workspace in inner]
-                obsolete += [self.folder.child(f"{name}/{f}") for f in folders if f not in used]
-        return obsolete
-
-    def _lies_by_workspace(self, table: Table) -> bool:
-        if self.holds(table):
-            return table.by_workspace and not self._tables[table.name].upserts
-        if self._source:
-            return self._source._lies_by_workspace(table)
-        return self.folder.last_name(f"{table.name}.parquet/{_WORKSPACE_FOLDER}*") is not None
+    def _workspaces_of(self, table: Table) -> set[int] | None:
+        """The workspaces that have a folder of the table, or None if it does not lie that way."""
+        if not self.source:
+            return self._workspaces_in(f"{table.name}.parquet") or None
+        if not self.holds(table):
+            return self.source._workspaces_of(table)
+        if not table.by_workspace:
+            return None
+        return self._showing_through(table).union(*self._tables[table.name].parts.values())
+
+    def _workspaces_in(self, folder: str) -> set[int]:
+        names = self.folder.names(f"{folder}/{_WORKSPACE_FOLDER}*")
+        return {int(name.removeprefix(_WORKSPACE_FOLDER)) for name in names}
+
+    def _showing_through(self, table: Table) -> set[int]:
+        """The workspaces of a published table that are still read from the source."""
+        hidden = self._tables[table.name].hidden
+        if hidden is None:
+            return set()
+        return (self.source._workspaces_of(table) or set()).difference(hidden)
 
     def _folders(self) -> list[Folder]:
-        return [self.folder, *(self._source._folders() if self._source else [])]
-
-    def _read_stored(self, name: str, workspaces: Collection[int] | None) -> DataFrame:
-        stored, base = self._tables[name], self.folder.child(name)
-        schema = T.StructType.fromJson(stored.schema)
+        return [self.folder, *(self.source._folders() if self.source else [])]
 
-        def scan(folders: list[str], **more: T.DataType) -> DataFrame:
-            whole = T.StructType([*schema, *columns(**more, **{_PART: TEXT})])
-            if not folders:
-                return empty_table(self.spark, whole)
-            paths = [f"{base}/{folder}" for folder in folders]
-            return self.spark.read.load(paths, "parquet", whole, basePath=base)
-
-        rows = scan(stored.folders(workspaces)).drop(_PART)
-        if stored.upserts:
-            changes = scan(stored.upserts, **{REMOVED: T.BooleanType()})
-            rows = upsert(rows, latest(changes, stored.key, [_PART]).drop(_PART), stored.key)
-        return scope_workspace(rows, workspaces)
+    def _read_stored(self, table: Table, workspaces: Collection[int] | None) -> DataFrame:
+        stored, base = self._tables[table.name], self.folder.child(table.name)
+        schema = T.StructType([*T.StructType.fromJson(stored.schema), *columns(**{_PART: TEXT})])
+        if paths := [f"{base}/{folder}" for folder in stored.folders(workspaces)]:
+            rows = self.spark.read.load(paths, "parquet", schema, basePath=base)
+        else:
+            rows = empty_table(self.spark, schema)
+        rows = scope_workspace(conform(rows.drop(_PART), table), workspaces)
+        unhidden = self._showing_through(table)
+        if unhidden := unhidden if workspaces is None else unhidden.intersection(workspaces):
+            return rows.unionByName(self.source.read(table, unhidden), allowMissingColumns=True)
+        return rows
 
 
 class Target(Warehouse):
     """A folder to publish to, lying over a source.
 
     Args:
-        source: The folder of the job's inputs.
+        source: The folder of the job's inputs. It must be the same for all jobs on one target.
         folder: Where to publish. By default, a new folder in the cluster's shared one.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str | None = None):
         super().__init__(spark, folder or new_folder(spark, "output"))
-        self._source = Warehouse(spark, source)
-        for used in self._source._folders():
+        if self.source is None:
+            self.source = Warehouse(spark, source)
+        elif not self.source.folder.is_same(Folder(spark, source)):
+            raise ValueError(f"{self.folder.uri} belongs to the source {self.source.folder.uri}")
+        for used in self.source._folders():
             if self.folder.overlaps(used):
                 raise ValueError(f"the target {self.folder.uri} overlaps the input {used.uri}")
 
     def reopened(self) -> "Target":
         """The same target with whatever has been published since it was opened."""
-        return Target(self.spark, self._source.folder.uri, self.folder.uri)
+        return Target(self.spark, self.source.folder.uri, self.folder.uri)
+
+    def touched(self, table: Table, rows: DataFrame) -> list[int] | None:
+        """The workspaces of these rows, or None if the table is not yet laid out by workspace."""
+        return None if self._workspaces_of(table) is None else list_workspaces(rows)
 
     def publish(
         self,
@@ -205,8 +207,8 @@ class Target(Warehouse):
 
         Args:
             replace: All rows that a table is to have.
-            append: Rows to add to a table.
-            merge: Rows to insert or update by the table's key, as in ``upsert``.
+            append: Rows to add to a table. No row that the target has is written again.
+            merge: Rows to ``upsert`` by the table's key. Only their workspaces are written again.
             rewrite: A change to some of a table's rows.
             marks: Small facts to keep with the version, such as how far a stream has come.
 
@@ -229,7 +231,7 @@ class Target(Warehouse):
         tables = self._tables | {name: write.result() for name, write in writes.items()}
         state = {
             "version": self.version + 1,
-            "source": self._source.folder.uri,
+            "source": self.source.folder.uri,
             "marks": self.marks | dict(marks or {}),
             "tables": {name: asdict(stored) for name, stored in tables.items()},
         }
@@ -239,45 +241,36 @@ class Target(Warehouse):
     def _replace(self, table: Table, rows: DataFrame, in_place: DataFrame | None = None) -> _Stored:
         rows, part = conform(rows, table), self._new_part()
         write_table(rows, self.folder.child(f"{table.name}/{part}"), table, in_place)
-        held = None
-        if table.by_workspace:
-            names = self.folder.names(f"{table.name}/{part}/{_WORKSPACE_FOLDER}*")
-            held = [int(name.removeprefix(_WORKSPACE_FOLDER)) for name in names]
-        return _Stored(rows.schema.jsonValue(), list(table.key), {part: held})
+        held = sorted(self._workspaces_in(f"{table.name}/{part}")) if table.by_workspace else None
+        return _Stored(rows.schema.jsonValue(), {part: held})
 
     def _append(self, table: Table, rows: DataFrame) -> _Stored:
-        old = self._extensible(table)
-        if old is None or old.upserts:
+        if not self.holds(table):
             return self._replace(table, self.read_or_empty(table).unionByName(conform(rows, table)))
-        return _Stored(old.schema, old.key, old.parts | self._replace(table, rows).parts)
+        old = self._tables[table.name]
+        return _Stored(old.schema, old.parts | self._replace(table, rows).parts, old.hidden)
 
     def _merge(self, table: Table, rows: DataFrame) -> _Stored:
-        old = self._extensible(table)
-        if old is None:
-            return self._replace(table, upsert(self.read_or_empty(table), rows, table.key))
-        part = self._new_part()
-        rows.write.parquet(self.folder.child(f"{table.name}/{part}"))
-        return _Stored(old.schema, old.key, old.parts, [*old.upserts, part])
+        workspaces = self.touched(table, rows)
+        change = Rewrite(lambda old: upsert(old, rows, table.key), F.lit(True), workspaces)
+        return self._rewrite(table, change)
 
     def _rewrite(self, table: Table, change: Rewrite) -> _Stored:
-        old = self._tables.get(table.name)
-        # Workspaces can keep their folders only if this target has them, and without upserts.
-        workspaces = change.workspaces if old and not old.upserts else None
-        before = self.read(table, workspaces)
+        # A table that does not lie by workspace yet is laid out whole, along with its first change.
+        laid_out = table.by_workspace and self._workspaces_of(table) is not None
+        workspaces = change.workspaces if laid_out else None
+        before = self.read_or_empty(table, workspaces)
         rows, rest = change.apply(before.where(change.where)), delete_where(before, change.where)
-        if self._lies_by_workspace(table):
-            new = self._replace(table, rows, in_place=rest)
-        else:
-            new = self._replace(table, rows.unionByName(rest))
+        if not laid_out:
+            return self._replace(table, rows.unionByName(rest))
+        new = self._replace(table, rows, in_place=rest)
         if workspaces is None:
             return new
+        old = self._tables.get(table.name, _Stored(new.schema, {}, hidden=[]))
         kept = {part: sorted(set(held).difference(workspaces)) for part, held in old.parts.items()}
         parts = {part: held for part, held in (kept | new.parts).items() if held}
-        return _Stored(new.schema, new.key, parts)
-
-    def _extensible(self, table: Table) -> _Stored | None:
-        old = self._tables.get(table.name)
-        return old if old and len(old.parts) + len(old.upserts) < MAX_FOLDERS else None
+        hidden = None if old.hidden is None else sorted({*old.hidden, *workspaces})
+        return _Stored(new.schema, parts, hidden)
 
     def _new_part(self) -> str:
         return _part_prefix(self.version + 1) + uuid.uuid4().hex[:12]

@@ -1,4 +1,4 @@
-"""Tables that are kept current for watching loads and jobs. A step writes only changed rows."""
+"""Tables that are kept current for watching loads and jobs. A step writes only its workspaces."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +13,7 @@ DAILY_ARRIVALS = Table(
     "daily_arrivals",
     columns(workspace_id=LONG, added_day=DATE, n_files=LONG, n_images=LONG, n_dotless=LONG),
     key=[*WORKSPACE, "added_day"],
+    by_workspace=True,
 )
 
 JOB_PROGRESS = Table(
@@ -28,6 +29,7 @@ JOB_PROGRESS = Table(
         last_report_at=TIME,
     ),
     key=JOB,
+    by_workspace=True,
 )
 
 

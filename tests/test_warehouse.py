@@ -1,15 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dotmend.operators.keyed import REMOVED
 from dotmend.schema import CATALOG, HITS
-from dotmend.sources import scratch, warehouse
+from dotmend.sources import scratch
 from dotmend.sources.tables import SchemaError
 from dotmend.sources.warehouse import Rewrite, Target, Warehouse
-from tests.support import file, frame, hit, published, stopped, values, write_source
+from tests.support import data_files, file, frame, hit, published, values, write_source
 
 
 @pytest.fixture
@@ -55,9 +56,7 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, tables, target):
     assert values(reader.read(HITS), "document_id") == [2]
 
 
-def test_merges_and_appends_survive_being_folded(spark, tables, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_FOLDERS", 3)
-
+def test_merges_and_appends_build_on_each_other(spark, tables, target):
     def merge(row, removed=False):
         changes = frame(spark, CATALOG, [row]).withColumn(REMOVED, F.lit(removed))
         tables.publish(merge={CATALOG: changes})
@@ -70,24 +69,22 @@ def test_merges_and_appends_survive_being_folded(spark, tables, monkeypatch):
     assert merge(file(2, "e"), removed=True) == ["b", "d"]
     tables.publish(append={CATALOG: frame(spark, CATALOG, [file(2, "f")])})
     assert values(tables.read(CATALOG), "filename") == ["b", "d", "f"]
+    assert len(data_files(target, "file_catalog/*/workspace_id=2")) == 1
 
 
-def test_obsolete_folders_are_exactly_those_that_no_longer_count(spark, tables, target):
-    def data_files(folder):
-        return set(Path(folder.removeprefix("file:")).glob("**/*.parquet"))
+def test_forty_appends_write_each_row_once(spark, tables, target):
+    for document in range(2, 42):
+        tables.publish(append={HITS: frame(spark, HITS, [hit(document)])})
+    assert published(spark, target, HITS, "document_id") == list(range(1, 42))
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(target)) == 41
 
-    tables.publish({CATALOG: tables.read(CATALOG), HITS: tables.read(HITS)})
-    unchanged = Rewrite(lambda rows: rows, F.lit(True), workspaces=[1])
-    tables.publish({HITS: tables.read(HITS)}, rewrite={CATALOG: unchanged})
-    tables.publish(merge={CATALOG: frame(spark, CATALOG, [file(2, "c")])})
-    written = data_files(target)
-    with stopped():
-        tables.publish({HITS: tables.read(HITS)})
 
-    read = [*tables.read(CATALOG).inputFiles(), *tables.read(HITS).inputFiles()]
-    obsolete = set().union(*map(data_files, tables.obsolete_folders()))
-    assert obsolete == written - {Path(uri.removeprefix("file://")) for uri in read}
-    assert len(obsolete) == 2
+def test_a_target_refuses_another_source(spark, tables, source, target, tmp_path):
+    tables.publish()
+    (tmp_path / "link").symlink_to(source)
+    Target(spark, str(tmp_path / "link"), target)
+    with pytest.raises(ValueError, match="belongs to the source"):
+        Target(spark, write_source(f"{source}2"), target)
 
 
 @pytest.mark.parametrize("place", ["source", "source/out", ".", "link/out", "other/../source"])

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from dotmend.functions.locations import mounted_at
 from dotmend.jobs import JOBS
+from dotmend.operators.selection import Scope
 from dotmend.options import RepairOptions
 from dotmend.session import build_session
 from dotmend.sources.database import Database
@@ -25,6 +26,11 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _job_key(text: str) -> tuple[int, int]:
+    workspace, _, job = text.partition(":")
+    return int(workspace), int(job)
+
+
 def _pairs(metavar: str, meaning: str) -> dict:
     return {"type": _pair, "action": "append", "metavar": metavar, "help": f"{meaning}; repeatable"}
 
@@ -40,6 +46,10 @@ _FLAGS: dict[str, dict[str, dict]] = {
         "--signature": _pairs("HEX=EXTENSION", "a further signature"),
         "--mount": _pairs("SHARE=FOLDER", "open real files, with this share mounted here"),
     },
+    "scope": {
+        "--workspaces": {"type": int, "nargs": "+", "help": "serve the jobs of these tenants"},
+        "--jobs": {"type": _job_key, "nargs": "+", "metavar": "WORKSPACE:JOB", "help": "serve these"},
+    },
     "pace": {
         "--files-per-step": {"type": int, "help": "the most input files in one step"},
         "--every": {"help": "keep running, and look for new files this often, as in '5 minutes'"},
@@ -122,6 +132,8 @@ def job_arguments(job: Callable, given: dict) -> dict:
                 text = given["properties"].read_text() if "properties" in given else "{}"
                 settings = _only(given, "connections", "name_type")
                 arguments["database"] = Database(given["url"], json.loads(text), **settings)
+            case "scope" if chosen := _only(given, "workspaces", "jobs"):
+                arguments["scope"] = Scope(**chosen)
             case "conditions" if "condition" in given:
                 arguments["conditions"] = dict(given["condition"])
             case name:

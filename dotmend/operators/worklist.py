@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.names import has_dot, strip_extension
 from dotmend.functions.rows import has_status, is_dotless
-from dotmend.operators.joins import flag_matching, lookup, matching, pick, probe
+from dotmend.operators.joins import fan_out, lookup, matching, not_matching, probe
 from dotmend.operators.keyed import latest, update_where
-from dotmend.operators.ordered import OrderedGroups, sum_after, sum_before
+from dotmend.operators.ordered import OrderedGroups, sum_before, top_per_group
 from dotmend.operators.renames import examine
-from dotmend.operators.selection import eligible_files, filter_status
+from dotmend.operators.selection import eligible_files, filter_status, hits_of_jobs
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
 from dotmend.schema import DOCUMENT, FILE, HIT, ITEM, JOB, SEARCH, WORKLIST, FileStatus, JobStatus
 from dotmend.sources.scratch import materialize
@@ -32,8 +32,23 @@ def split_by_jobs(worklist: DataFrame, jobs: DataFrame) -> tuple[DataFrame, Data
 
 def files_of_jobs(files: DataFrame, hits: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each file once for every job whose search hit its document, with that ``job_id``."""
-    wanted = lookup(hits.select(*HIT).distinct(), jobs.select(*JOB, "search_id"), SEARCH, "inner")
-    return lookup(files, wanted.drop("search_id"), DOCUMENT, "inner")
+    searched = fan_out(files, hits_of_jobs(hits, jobs).select(*HIT).distinct(), DOCUMENT)
+    return fan_out(searched, jobs.select(*JOB, "search_id"), SEARCH).drop("search_id")
+
+
+def after_outcomes(
+    held: DataFrame, outcomes: DataFrame, hits: DataFrame, jobs: DataFrame
+) -> DataFrame:
+    """What some jobs hold after their searches were repaired in one pass.
+
+    Applied items and those of examined files are gone; each failed file is quarantined in every job
+    that wanted it.
+    """
+    failed = outcomes.where(F.col("error").isNotNull())
+    failed = failed.select(*FILE, "document_id", "filename", "location", "error")
+    failed = files_of_jobs(failed, hits, jobs).withColumn("status", F.lit(FileStatus.QUARANTINED))
+    unapplied = filter_status(held, exclude=[FileStatus.APPLIED])
+    return not_matching(unapplied, outcomes, FILE).unionByName(failed.select(WORKLIST.columns))
 
 
 def project_worklist(files: DataFrame) -> DataFrame:
@@ -67,8 +82,12 @@ def populate_worklist(
     jobs: DataFrame,
     images_only: bool = True,
 ) -> DataFrame:
-    """The worklist with every job's candidates staged. A second call adds nothing."""
-    return worklist.unionByName(unstaged_items(worklist, files, hits, jobs, images_only))
+    """The worklist with every job's candidates staged. A second call adds nothing.
+
+    The new items are stored, so that the searches run once however often the result is read.
+    """
+    new = unstaged_items(worklist, files, hits, jobs, images_only)
+    return worklist.unionByName(materialize(new))
 
 
 def pending_items(worklist: DataFrame) -> DataFrame:
@@ -90,20 +109,26 @@ def _batch_number(n: int) -> Column:
 
 
 def next_batch(worklist: DataFrame, n: int = BATCH_SIZE) -> DataFrame:
-    """The keys of each job's ``n`` pending items with the lowest file ids."""
-    numbered = number_batches(pending_items(worklist).select(*ITEM), n)
-    return numbered.where(F.col("batch_no") == 1).select(*ITEM)
+    """For each job with pending items, the ``last_file_id`` of the ``n`` lowest among them."""
+    lowest = top_per_group(pending_items(worklist).select(*ITEM), JOB, ["file_id"], n, "place")
+    return lowest.groupBy(*JOB).agg(F.max("file_id").alias("last_file_id"))
+
+
+def _in_batch() -> Column:
+    reached = F.coalesce(F.col("file_id") <= F.col("last_file_id"), F.lit(False))
+    return has_status(FileStatus.PENDING) & reached
 
 
-def fetch_batch(worklist: DataFrame, keys: DataFrame) -> DataFrame:
-    """The full items for a batch's keys."""
-    return pick(worklist, keys, ITEM)
+def fetch_batch(worklist: DataFrame, batch: DataFrame) -> DataFrame:
+    """The items of a batch that ``next_batch`` has chosen."""
+    reached = lookup(pending_items(worklist), batch, JOB, "inner")
+    return reached.where(_in_batch()).drop("last_file_id")
 
 
-def mark_batch(worklist: DataFrame, keys: DataFrame) -> DataFrame:
+def mark_batch(worklist: DataFrame, batch: DataFrame) -> DataFrame:
     """The worklist with a batch's items marked as taken."""
-    flagged = worklist.join(keys.withColumn("_taken", F.lit(True)), ITEM, "left")
-    return update_where(flagged, {"status": FileStatus.TAKEN}, F.col("_taken")).drop("_taken")
+    taken = update_where(lookup(worklist, batch, JOB), {"status": FileStatus.TAKEN}, _in_batch())
+    return taken.drop("last_file_id")
 
 
 def settle_items(
@@ -116,12 +141,10 @@ def settle_items(
     return outcomes.withColumns(settled).select(WORKLIST.columns)
 
 
-def record_results(worklist: DataFrame, results: DataFrame) -> DataFrame:
-    """The worklist with the name, status and error of settled items, whatever they were before."""
-    changing = ["filename", "status", "error"]
-    joined = worklist.join(results.select(*ITEM, F.struct(*changing).alias("_new")), ITEM, "left")
-    values = {name: F.col("_new")[name] for name in changing}
-    return update_where(joined, values, F.col("_new").isNotNull()).drop("_new")
+def record_results(worklist: DataFrame, batch: DataFrame, results: DataFrame) -> DataFrame:
+    """The worklist with a batch's settled items in place of its pending ones."""
+    untaken = lookup(worklist, batch, JOB).where(~_in_batch())
+    return untaken.drop("last_file_id").unionByName(results)
 
 
 def ready_names(worklist: DataFrame) -> DataFrame:
@@ -132,8 +155,15 @@ def ready_names(worklist: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BatchResult:
-    """The names for ``apply_renames``, and the worklist with their items applied but not purged."""
+    """What one batch of every job came to.
 
+    Attributes:
+        jobs: The jobs that took a batch.
+        renames: The names for ``apply_renames``.
+        worklist: The worklist with the items of those names applied but not purged.
+    """
+
+    jobs: DataFrame
     renames: DataFrame
     worklist: DataFrame
 
@@ -147,15 +177,17 @@ def repair_batch(
     """Repair at most ``n`` pending files of each job.
 
     A job that takes a batch applies all its ready names, including those that an earlier worker
-    computed but never applied. A job with nothing pending changes nothing.
+    computed but never applied. A job with nothing pending changes nothing. Only the batch is
+    stored, never the backlog behind it.
     """
-    results = settle_items(fetch_batch(worklist, next_batch(worklist, n)), store, options)
-    recorded = record_results(worklist, results)
-    recorded = materialize(flag_matching(recorded, pending_items(worklist), JOB, "_took_batch"))
-    applied = F.col("_took_batch") & has_status(FileStatus.READY)
+    batch = materialize(next_batch(worklist, n))
+    results = materialize(settle_items(fetch_batch(worklist, batch), store, options))
+    recorded = lookup(record_results(worklist, batch, results), batch, JOB)
+    applied = F.col("last_file_id").isNotNull() & has_status(FileStatus.READY)
     return BatchResult(
+        batch.select(*JOB),
         ready_names(recorded.where(applied)),
-        update_where(recorded, {"status": FileStatus.APPLIED}, applied).drop("_took_batch"),
+        update_where(recorded, {"status": FileStatus.APPLIED}, applied).drop("last_file_id"),
     )
 
 
@@ -168,17 +200,18 @@ def batch_log(
     to loop. Jobs on one search have the same log, so ranks are computed once per search. Each job
     ends with a call that finds nothing and completes it.
     """
-    failed, one = F.col("failed"), F.lit(1)
+    failed = F.col("failed")
     files = outcomes.select(*FILE, "document_id", F.col("error").isNotNull().alias("failed"))
-    wanted = lookup(files, hits.select(*HIT).distinct(), DOCUMENT, "inner").drop("document_id")
-    ranked = OrderedGroups.of(wanted, SEARCH, ["file_id"]).scan(
-        earlier=sum_before(one), later=sum_after(one)
-    )
-    calls = ranked.rows.groupBy(*SEARCH, _batch_number(n).alias("round_no")).agg(
+    wanted = fan_out(files, hits.select(*HIT).distinct(), DOCUMENT).drop("document_id")
+    ordered = OrderedGroups.of(wanted, SEARCH, ["file_id"])
+    ranked = ordered.scan(earlier=sum_before(F.lit(1))).rows
+    calls = ranked.groupBy(*SEARCH, _batch_number(n).alias("round_no")).agg(
         F.count_if(~failed).alias("n_renamed"),
         F.count_if(failed).alias("n_failed"),
-        F.min("later").alias("n_pending"),
+        (F.max("earlier") + 1).alias("n_taken"),
     )
+    calls = lookup(calls, ordered.rows.groupBy(*SEARCH).count(), SEARCH)
+    calls = calls.withColumn("n_pending", F.col("count") - F.col("n_taken"))
 
     counts = ["n_renamed", "n_failed", "n_pending"]
     working = F.struct("round_no", *counts, F.lit(JobStatus.RUNNING).alias("status"))

@@ -1,138 +1,189 @@
-"""Jobs that repair through the worklist, for rollouts that go step by step or were interrupted."""
+"""Jobs that repair through the worklist, for rollouts that go step by step or were interrupted.
+
+Each takes a ``scope`` of workspaces or single jobs. It then leaves the items of all other jobs as
+they are, and neither reads nor writes the folders of other workspaces.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import has_status, is_dotless, is_open
 from dotmend.operators import worklist as items
-from dotmend.operators.joins import broadcast_if_small, flag_matching, probe
-from dotmend.operators.keyed import delete_where
+from dotmend.operators.joins import broadcast_if_small, matching, not_matching, probe
+from dotmend.operators.keyed import delete_where, earliest
 from dotmend.operators.queue import purge_completed, settle_jobs
-from dotmend.operators.renames import Repair, examine, plan_renames, repair_catalog
-from dotmend.operators.selection import filter_status, hits_of_jobs, open_jobs
+from dotmend.operators.renames import examine, plan_renames, quarantine_changes, repair_catalog
+from dotmend.operators.selection import EVERYTHING, Scope, filter_status, open_jobs
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
 from dotmend.plans.common import (
+    admit_new_files,
     old_and_new_names,
-    publish_repair,
+    read_hits,
     read_store,
     read_worklist,
     renaming,
+    replacing_items,
+    resolve_searches,
 )
 from dotmend.schema import (
     CATALOG,
     FILE,
-    HITS,
+    INT,
     ITEM,
     JOB,
     LONG,
+    QUARANTINE,
     QUEUE,
     WORKLIST,
+    WORKSPACE,
     FileStatus,
+    JobStatus,
     Table,
     columns,
 )
-from dotmend.sources.scratch import materialize
-from dotmend.sources.warehouse import Target
+from dotmend.sources.scratch import materialize, scratch_scope
+from dotmend.sources.warehouse import Rewrite, Target
 
 PILOT_SIZE = 10
 
-DRAIN_LOG = Table("drain_log")
+DRAIN_LOG = Table(
+    "drain_log",
+    columns(
+        workspace_id=LONG,
+        job_id=LONG,
+        round_no=INT,
+        n_renamed=LONG,
+        n_failed=LONG,
+        n_pending=LONG,
+        status=INT,
+    ),
+)
+
+# The items that the latest step purged from the worklist.
+LAST_APPLIED = Table("last_applied_items", WORKLIST.schema)
 
 # Which job named each file when interrupted jobs were resumed; it outlives the purge.
 RESUMED = Table(
-    "resumed_renames", columns(workspace_id=LONG, file_id=LONG, applied_job_id=LONG), key=FILE
+    "resumed_renames",
+    columns(workspace_id=LONG, file_id=LONG, applied_job_id=LONG),
+    key=FILE,
+    by_workspace=True,
 )
 
 
 def populate_worklist(
-    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = DEFAULTS,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Stage the candidates of every open job that are not yet staged, and return the worklist."""
-    tables = Target(spark, source, target)
-    files, hits, jobs = tables.read(CATALOG), tables.read(HITS), open_jobs(tables.read(QUEUE))
-    if not tables.holds(WORKLIST):
-        tables.publish({WORKLIST: read_worklist(tables, required=False)})
-    new = items.unstaged_items(tables.read(WORKLIST), files, hits, jobs, options.images_only)
-    tables.publish(append={WORKLIST: new})
-    return tables.read(WORKLIST)
+    tables, workspaces = Target(spark, source, target), scope.workspace_ids
+    admit_new_files(tables, workspaces)
+    files, hits = tables.read(CATALOG, workspaces), read_hits(tables, workspaces)
+    staged = tables.read_or_empty(WORKLIST, workspaces)
+    new = items.unstaged_items(staged, files, hits, _open_jobs(tables, scope), options.images_only)
+    if tables.holds(WORKLIST):
+        tables.publish(append={WORKLIST: new})
+    else:
+        first = read_worklist(tables, scope, required=False).unionByName(new)
+        tables.publish(rewrite={WORKLIST: _replacing(scope, first)})
+    return tables.read(WORKLIST, workspaces)
 
 
 def claim_next_batch(
-    spark: SparkSession, source: str, target: str | None = None, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Mark each job's next pending files, lowest ids first, as taken, and return them."""
     tables = Target(spark, source, target)
-    worklist = read_worklist(tables)
-    keys = materialize(items.next_batch(worklist, batch_size))
-    tables.publish({WORKLIST: items.mark_batch(worklist, keys)})
-    return items.fetch_batch(tables.read(WORKLIST), keys).drop("error")
+    worklist = read_worklist(tables, scope)
+    batch = materialize(items.next_batch(worklist, batch_size))
+    tables.publish(rewrite={WORKLIST: _replacing(scope, items.mark_batch(worklist, batch))})
+    taken = items.fetch_batch(worklist, batch).withColumn("status", F.lit(FileStatus.TAKEN))
+    return taken.drop("error")
 
 
 def record_batch_results(
-    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = DEFAULTS,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Compute the new name of every taken file, or quarantine it, and return the worklist."""
     tables = Target(spark, source, target)
-    worklist, taken = read_worklist(tables), has_status(FileStatus.TAKEN)
+    worklist, taken = read_worklist(tables, scope), has_status(FileStatus.TAKEN)
     results = items.settle_items(worklist.where(taken), read_store(tables, options), options)
-    tables.publish({WORKLIST: delete_where(worklist, taken).unionByName(results)})
-    return tables.read(WORKLIST)
+    recorded = delete_where(worklist, taken).unionByName(results)
+    tables.publish(rewrite={WORKLIST: _replacing(scope, recorded)})
+    return tables.read(WORKLIST, scope.workspace_ids)
 
 
-def commit_ready_renames(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def commit_ready_renames(
+    spark: SparkSession, source: str, target: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Write all ready names to the catalog, purge their items, and return the catalog.
 
     A ready name replaces even one that was edited since staging; ``commit_unchanged_renames``
     spares those.
     """
     tables = Target(spark, source, target)
-    worklist = tables.read(WORKLIST)
+    worklist = tables.read(WORKLIST, scope.workspace_ids).where(scope.covers())
     done = has_status(FileStatus.READY, FileStatus.APPLIED)
     tables.publish(
-        {WORKLIST: delete_where(worklist, done).distinct()},
-        rewrite={CATALOG: renaming(tables, items.ready_names(worklist))},
+        rewrite={
+            WORKLIST: _replacing(scope, delete_where(worklist, done).distinct()),
+            CATALOG: renaming(tables, items.ready_names(worklist)),
+        }
     )
-    return tables.read(CATALOG)
+    return tables.read(CATALOG, scope.workspace_ids)
 
 
 def commit_unchanged_renames(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Commit only the ready names whose file is still as it was staged, so that no edit is lost.
 
-    The other ready items go back to their staged name and into quarantine, from where
-    ``retry_quarantined`` tries them as they now are. Returns each ready item with its outcome:
-    ``applied``, ``superseded`` by a higher job id, ``deleted``, ``renamed`` or ``moved``.
+    Returns each ready item with its outcome. One that is ``applied``, or ``superseded`` by a higher
+    job id, is purged. One that is ``already_applied``, as after a worker stopped between its two
+    writes, is marked so and awaits the next purge. One whose file was ``deleted``, ``renamed`` or
+    ``moved`` goes back to its staged name and into quarantine, for ``retry_quarantined``.
     """
     tables = Target(spark, source, target)
-    files, worklist = tables.read(CATALOG), read_worklist(tables)
-    ready = filter_status(worklist, include=[FileStatus.READY])
-    ready = materialize(items.compare_with_catalog(ready, files))
-    stale = F.col("finding").isNotNull()
-    names = items.ready_names(ready.where(~stale))
-    refused = ready.where(stale).withColumns(
-        {
-            "filename": F.col("staged_name"),
-            "status": F.lit(FileStatus.QUARANTINED),
-            "error": F.col("finding"),
-        }
+    files, worklist = tables.read(CATALOG, scope.workspace_ids), read_worklist(tables, scope)
+    ready = items.compare_with_catalog(filter_status(worklist, include=[FileStatus.READY]), files)
+    finding = F.col("finding")
+    in_place = (finding == "renamed") & F.col("catalog_name").eqNullSafe(F.col("filename"))
+    ready = materialize(
+        ready.withColumn("finding", F.when(in_place, "already_applied").otherwise(finding))
     )
-    remaining = filter_status(worklist, exclude=[FileStatus.READY, FileStatus.APPLIED])
-    tables.publish(
-        {WORKLIST: remaining.unionByName(refused.select(WORKLIST.columns))},
-        rewrite={CATALOG: renaming(tables, names)},
+    names = items.ready_names(ready.where(finding.isNull()))
+    done = ready.where(finding == "already_applied").withColumn("status", F.lit(FileStatus.APPLIED))
+    refused = ready.where(finding != "already_applied").withColumns(
+        {"filename": F.col("staged_name"), "status": F.lit(FileStatus.QUARANTINED), "error": finding}
     )
+    remaining = filter_status(worklist, exclude=[FileStatus.READY, FileStatus.APPLIED])
+    remaining = remaining.unionByName(done.unionByName(refused).select(WORKLIST.columns))
+    tables.publish(rewrite={WORKLIST: _replacing(scope, remaining), CATALOG: renaming(tables, names)})
 
     decided = ready.join(names.select(*ITEM, F.lit("applied").alias("won")), ITEM, "left")
     outcome = F.coalesce("finding", "won", F.lit("superseded")).alias("outcome")
     return decided.select(*ITEM, "filename", outcome)
 
 
-def purge_worklist(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def purge_worklist(
+    spark: SparkSession, source: str, target: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Remove applied items and repeated copies, and return the worklist."""
     tables = Target(spark, source, target)
-    tables.publish({WORKLIST: _purged(read_worklist(tables))})
-    return tables.read(WORKLIST)
+    purged = delete_where(read_worklist(tables, scope), has_status(FileStatus.APPLIED))
+    tables.publish(rewrite={WORKLIST: _replacing(scope, purged)})
+    return tables.read(WORKLIST, scope.workspace_ids)
 
 
 def run_repair_step(
@@ -141,27 +192,33 @@ def run_repair_step(
     target: str | None = None,
     options: RepairOptions = DEFAULTS,
     batch_size: int = BATCH_SIZE,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Take every open job one batch further: stage, take, name, apply and purge.
 
-    A job that finds nothing to take is complete and leaves the queue. Returns the open jobs' items
-    as they were just before the purge. Call it again with the same target for the next step.
+    Every step looks at the files and searches as they are now. A job that finds nothing to take is
+    complete and leaves the queue. Returns the open jobs' items as they were just before the purge.
+    Call it again with the same target for the next step.
     """
-    tables = Target(spark, source, target)
-    files, queue = tables.read(CATALOG), tables.read(QUEUE)
-    jobs = open_jobs(queue)
-    held, others = items.split_by_jobs(read_worklist(tables, required=False), jobs)
-    staged = items.populate_worklist(held, files, tables.read(HITS), jobs, options.images_only)
-    staged = materialize(staged)
-    step = items.repair_batch(staged, read_store(tables, options), batch_size, options)
-    tables.publish(
-        {
-            WORKLIST: _purged(step.worklist).unionByName(others),
-            QUEUE: purge_completed(settle_jobs(queue, staged, among=is_open())),
-        },
-        rewrite={CATALOG: renaming(tables, step.renames)},
-    )
-    return step.worklist
+    tables, workspaces = Target(spark, source, target), scope.workspace_ids
+    admit_new_files(tables, workspaces)
+    files, jobs = tables.read(CATALOG, workspaces), _open_jobs(tables, scope)
+    hits = resolve_searches(tables, jobs, workspaces)
+    held, _ = items.split_by_jobs(read_worklist(tables, scope, required=False), jobs)
+    applied = has_status(FileStatus.APPLIED)
+    with scratch_scope():
+        staged = items.populate_worklist(held, files, hits, jobs, options.images_only)
+        step = items.repair_batch(staged, read_store(tables, options), batch_size, options)
+        queue = settle_jobs(tables.read(QUEUE), step.jobs, among=is_open() & scope.covers())
+        tables.publish(
+            {QUEUE: purge_completed(queue, scope), LAST_APPLIED: step.worklist.where(applied)},
+            rewrite={
+                WORKLIST: replacing_items(tables, jobs, delete_where(step.worklist, applied)),
+                CATALOG: renaming(tables, step.renames),
+            },
+        )
+    left = matching(tables.read(WORKLIST, workspaces), jobs, JOB)
+    return left.unionByName(tables.read(LAST_APPLIED))
 
 
 def pilot_repair(
@@ -170,19 +227,24 @@ def pilot_repair(
     target: str | None = None,
     options: RepairOptions = DEFAULTS,
     batch_size: int = PILOT_SIZE,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Repair only the first few pending files of each job, to be checked before the rest.
 
     Returns each file's outcome, whether it reached the catalog, and how many the job has left.
     """
     tables = Target(spark, source, target)
-    files, worklist = tables.read(CATALOG), materialize(read_worklist(tables))
-    batch = items.fetch_batch(worklist, items.next_batch(worklist, batch_size))
-    results = materialize(items.settle_items(batch, read_store(tables, options), options))
+    files, worklist = tables.read(CATALOG, scope.workspace_ids), read_worklist(tables, scope)
+    batch = materialize(items.next_batch(worklist, batch_size))
+    taken = items.fetch_batch(worklist, batch)
+    results = materialize(items.settle_items(taken, read_store(tables, options), options))
     ready = has_status(FileStatus.READY)
+    remaining = items.record_results(worklist, batch, results.where(~ready))
     tables.publish(
-        {WORKLIST: items.anti_join_staged(worklist, results).unionByName(results.where(~ready))},
-        rewrite={CATALOG: renaming(tables, items.ready_names(results))},
+        rewrite={
+            WORKLIST: _replacing(scope, remaining),
+            CATALOG: renaming(tables, items.ready_names(results)),
+        }
     )
 
     left = F.greatest(F.count("*") - batch_size, F.lit(0)).alias("n_left")
@@ -203,38 +265,74 @@ def drain_job_queue(
     target: str | None = None,
     options: RepairOptions = DEFAULTS,
     batch_size: int = BATCH_SIZE,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Run every open job to its end, and return a log with one row per batch of each.
 
     Each file is read and renamed once, however many jobs want it, so the catalog is the same for
     any batch size. Failed files stay in the worklist of each such job; the jobs leave the queue.
+    The log grows with every run, and a run that finds no job to serve or purge changes nothing.
+    """
+    tables, workspaces = Target(spark, source, target), scope.workspace_ids
+    queue, leaving = tables.read(QUEUE), scope.covers() & ~has_status(JobStatus.ERROR)
+    if tables.holds(DRAIN_LOG) and queue.where(leaving).isEmpty():
+        return tables.read(DRAIN_LOG)
+    admit_new_files(tables, workspaces)
+    files, jobs = tables.read(CATALOG, workspaces), _open_jobs(tables, scope)
+    held, _ = items.split_by_jobs(read_worklist(tables, scope, required=False), jobs)
+    with scratch_scope():
+        hits = materialize(resolve_searches(tables, jobs, workspaces))
+        repair = repair_catalog(files, hits, read_store(tables, options), options)
+        left = items.after_outcomes(held, repair.outcomes, hits, jobs)
+        tables.publish(
+            {QUEUE: delete_where(queue, leaving)},
+            append={DRAIN_LOG: items.batch_log(repair.outcomes, hits, jobs, batch_size)},
+            rewrite={
+                WORKLIST: replacing_items(tables, jobs, left),
+                CATALOG: renaming(tables, plan_renames(repair.outcomes), repair.among),
+            },
+        )
+    return tables.read(DRAIN_LOG)
+
+
+def run_chosen_jobs(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = DEFAULTS,
+    scope: Scope | None = None,
+) -> DataFrame:
+    """Run some open jobs from staging to purge; without a scope, the oldest of each workspace.
+
+    What a job holds already is finished as it was staged, and a name that is already computed is
+    not extended again. Returns every file's name and the job that gave it in this run, if any.
     """
     tables = Target(spark, source, target)
-    queue = tables.read(QUEUE)
-    jobs = open_jobs(queue)
-    hits = materialize(hits_of_jobs(tables.read(HITS).drop("fetched_at"), jobs))
-    repair = repair_catalog(tables.read(CATALOG), hits, read_store(tables, options), options)
-    log = items.batch_log(repair.outcomes, hits, jobs, batch_size)
-
-    failed = items.files_of_jobs(repair.outcomes.where(F.col("error").isNotNull()), hits, jobs)
-    failed = failed.withColumn("status", F.lit(FileStatus.QUARANTINED)).select(WORKLIST.columns)
-    earlier = flag_matching(read_worklist(tables, required=False), jobs, JOB, "drained")
-    earlier = flag_matching(earlier, repair.outcomes, FILE, "examined")
-    superseded = F.col("drained") & (F.col("examined") | has_status(FileStatus.APPLIED))
-    kept = delete_where(earlier, superseded).select(WORKLIST.columns)
+    jobs = _open_jobs(tables, scope or EVERYTHING)
+    if scope is None:
+        scope, jobs = EVERYTHING, materialize(earliest(jobs, WORKSPACE, ["created_on", "job_id"]))
+    workspaces = scope.workspace_ids
+    admit_new_files(tables, workspaces)
+    files, hits = tables.read(CATALOG, workspaces), resolve_searches(tables, jobs, workspaces)
+    held, _ = items.split_by_jobs(read_worklist(tables, scope, required=False), jobs)
+    staged = items.populate_worklist(held, files, hits, jobs, options.images_only)
+    names, remaining = _finish(tables, staged, options)
     tables.publish(
-        {
-            WORKLIST: kept.unionByName(failed),
-            QUEUE: purge_completed(delete_where(queue, is_open())),
-            DRAIN_LOG: log,
+        {QUEUE: not_matching(tables.read(QUEUE), jobs, JOB)},
+        rewrite={
+            WORKLIST: replacing_items(tables, jobs, remaining),
+            CATALOG: renaming(tables, names),
         },
-        rewrite={CATALOG: renaming(tables, plan_renames(repair.outcomes), repair.among)},
     )
-    return tables.read(DRAIN_LOG)
+    return _published_names(tables, scope, names.drop("new_filename"))
 
 
 def resume_interrupted_jobs(
-    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = DEFAULTS,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Finish open jobs from their stored worklists, including batches that a worker abandoned.
 
@@ -242,31 +340,32 @@ def resume_interrupted_jobs(
     file's name and the job that gave it, if any; a second run returns the same.
     """
     tables = Target(spark, source, target)
-    worklist, jobs = read_worklist(tables), open_jobs(tables.read(QUEUE))
-    held, others = items.split_by_jobs(worklist, jobs)
-    unnamed = has_status(FileStatus.PENDING, FileStatus.TAKEN)
-    results = items.settle_items(held.where(unnamed), read_store(tables, options), options)
-    held = materialize(delete_where(held, unnamed).unionByName(results))
-
-    names = items.ready_names(held)
-    remaining = filter_status(held, exclude=[FileStatus.READY, FileStatus.APPLIED])
+    jobs = _open_jobs(tables, scope)
+    held, _ = items.split_by_jobs(read_worklist(tables, scope), jobs)
+    names, remaining = _finish(tables, held, options)
     tables.publish(
-        {WORKLIST: remaining.unionByName(others)},
-        rewrite={CATALOG: renaming(tables, names)},
-        merge={RESUMED: names.select(*FILE, F.col("job_id").alias("applied_job_id"))},
+        rewrite={
+            WORKLIST: replacing_items(tables, jobs, remaining),
+            CATALOG: renaming(tables, names),
+        },
+        merge={RESUMED: names.select(RESUMED.columns)},
     )
-    return _published_names(tables, tables.read(RESUMED))
+    return _published_names(tables, scope, tables.read(RESUMED))
 
 
 def retry_quarantined(
-    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = DEFAULTS,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Try quarantined items again after storage or names were fixed, and return each outcome.
 
     Only the items that fail again stay in the worklist, with their new reason.
     """
     tables = Target(spark, source, target)
-    files, worklist = tables.read(CATALOG), read_worklist(tables)
+    files, worklist = tables.read(CATALOG, scope.workspace_ids), read_worklist(tables, scope)
     retried = items.reexamine_quarantined(worklist, files, read_store(tables, options), options)
     retried = materialize(retried)
 
@@ -274,52 +373,83 @@ def retry_quarantined(
     quarantined = has_status(FileStatus.QUARANTINED)
     reasons = retried.select(*ITEM, "error").dropna()
     failed_again = worklist.where(quarantined).drop("error").join(reasons, ITEM)
+    remaining = delete_where(worklist, quarantined).unionByName(failed_again)
     tables.publish(
-        {WORKLIST: delete_where(worklist, quarantined).unionByName(failed_again)},
-        rewrite={CATALOG: renaming(tables, names, among=is_dotless())},
+        rewrite={
+            WORKLIST: _replacing(scope, remaining),
+            CATALOG: renaming(tables, names, among=is_dotless()),
+        }
     )
     return retried.drop("error")
 
 
 def repair_stranded_files(
-    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    options: RepairOptions = DEFAULTS,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Repair the files that closed or purged jobs left unfinished, and clear away those items.
 
     A file is skipped if it no longer lacks an extension or an open job holds it too. The others
     are examined under the catalog's present name and location. Returns their outcomes.
     """
-    tables = Target(spark, source, target)
-    files, unfinished = tables.read(CATALOG), has_status(*FileStatus.UNFINISHED)
-    attended, others = items.split_by_jobs(read_worklist(tables), open_jobs(tables.read(QUEUE)))
-    stranded = others.where(unfinished).select(*FILE).distinct()
+    tables, workspaces = Target(spark, source, target), scope.workspace_ids
+    worklist, unfinished = read_worklist(tables, Scope(workspaces)), has_status(*FileStatus.UNFINISHED)
+    attended, others = items.split_by_jobs(worklist, open_jobs(tables.read(QUEUE)))
+    stranded = others.where(unfinished & scope.covers()).select(*FILE).distinct()
     stranded = stranded.join(attended.where(unfinished).select(*FILE).distinct(), FILE, "left_anti")
-    dotless = files.where(is_dotless()).select(*FILE, "filename", "location")
-    due = dotless.join(broadcast_if_small(stranded, beside=dotless), FILE)
+    dotless = tables.read(CATALOG, workspaces).where(is_dotless())
+    dotless = dotless.select(*FILE, "filename", "location")
+    due = dotless.join(broadcast_if_small(materialize(stranded), beside=dotless), FILE)
 
     outcomes = materialize(examine(due, read_store(tables, options), options))
-    cleared = attended.unionByName(delete_where(others, unfinished))
-    publish_repair(tables, Repair(files, is_dotless(), outcomes), {WORKLIST: cleared})
+    cleared = attended.unionByName(delete_where(others, unfinished)).where(scope.covers())
+    tables.publish(
+        rewrite={
+            WORKLIST: _replacing(scope, cleared),
+            CATALOG: renaming(tables, plan_renames(outcomes), among=is_dotless()),
+        },
+        merge={QUARANTINE: quarantine_changes(outcomes)},
+    )
     return old_and_new_names(outcomes)
 
 
-def rollback_renames(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def rollback_renames(
+    spark: SparkSession, source: str, target: str | None = None, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Undo the renames that the worklist still records, sparing names that were edited since.
 
     Returns every file's name and whether it was restored.
     """
-    tables = Target(spark, source, target)
-    names = materialize(items.reverse_renames(tables.read(CATALOG), tables.read(WORKLIST)))
+    tables, workspaces = Target(spark, source, target), scope.workspace_ids
+    worklist = tables.read(WORKLIST, workspaces).where(scope.covers())
+    names = materialize(items.reverse_renames(tables.read(CATALOG, workspaces), worklist))
     tables.publish(rewrite={CATALOG: renaming(tables, names)})
     restored = names.select(*FILE, F.lit(True).alias("restored"))
-    return _published_names(tables, restored).fillna({"restored": False})
+    return _published_names(tables, scope, restored).fillna({"restored": False})
 
 
-def _published_names(tables: Target, notes: DataFrame) -> DataFrame:
-    """Every file's present name, with the columns that ``notes`` has for some files."""
-    names = tables.read(CATALOG).select(*FILE, "filename")
-    return names.join(broadcast_if_small(notes, beside=names), FILE, "left")
+def _open_jobs(tables: Target, scope: Scope) -> DataFrame:
+    return open_jobs(tables.read(QUEUE)).where(scope.covers())
+
+
+def _finish(tables: Target, held: DataFrame, options: RepairOptions) -> tuple[DataFrame, DataFrame]:
+    """Name all unfinished items. Gives the names to apply, and the items that outlast the purge."""
+    unnamed = has_status(FileStatus.PENDING, FileStatus.TAKEN)
+    results = items.settle_items(held.where(unnamed), read_store(tables, options), options)
+    held = delete_where(held, unnamed).unionByName(materialize(results))
+    names = items.ready_names(held).withColumnRenamed("job_id", "applied_job_id")
+    return materialize(names), filter_status(held, exclude=[FileStatus.READY, FileStatus.APPLIED])
 
 
-def _purged(worklist: DataFrame) -> DataFrame:
-    return delete_where(worklist, has_status(FileStatus.APPLIED))
+def _replacing(scope: Scope, worklist: DataFrame) -> Rewrite:
+    """The change to the worklist after which a scope has just these items."""
+    return Rewrite(lambda _: worklist, scope.covers(), scope.workspace_ids)
+
+
+def _published_names(tables: Target, scope: Scope, notes: DataFrame) -> DataFrame:
+    """Every file's present name, with the columns that ``notes`` has for some files."""
+    names = tables.read(CATALOG, scope.workspace_ids).select(*FILE, "filename")
+    return names.join(broadcast_if_small(notes, beside=names), FILE, "left")

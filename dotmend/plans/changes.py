@@ -1,5 +1,7 @@
 """Jobs that follow the platform's edits to the catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,12 @@ from dotmend.operators.keyed import REMOVED
 from dotmend.operators.renames import examine, quarantine_changes
 from dotmend.operators.selection import find_candidates
 from dotmend.options import DEFAULTS, RepairOptions
-from dotmend.plans.common import read_store
+from dotmend.plans.common import read_hits, read_store
 from dotmend.schema import (
     CATALOG,
     CHANGE_ORDER,
     CHANGES,
     FILE,
-    HITS,
     LONG,
     QUARANTINE,
     RENAMES,
@@ -25,7 +26,7 @@ from dotmend.schema import (
     columns,
 )
 from dotmend.sources.scratch import materialize
-from dotmend.sources.warehouse import Target, Warehouse
+from dotmend.sources.warehouse import Rewrite, Target, Warehouse
 
 HISTORY = Table("filename_history")
 
@@ -42,13 +43,16 @@ HANDLED = Table(
         error=TEXT,
     ),
     key=FILE,
+    by_workspace=True,
 )
 
 
 def merge_catalog_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the catalog up to date with all inserts, updates and deletes, and return it."""
     tables = Target(spark, source, target)
-    tables.publish({CATALOG: merge_changes(tables.read(CATALOG), tables.read(CHANGES))})
+    changes = tables.read(CHANGES)
+    merge = partial(merge_changes, changes=changes)
+    tables.publish(rewrite={CATALOG: Rewrite(merge, F.lit(True), tables.touched(CATALOG, changes))})
     return tables.read(CATALOG)
 
 
@@ -80,7 +84,7 @@ def incremental_repair(
     news = winning_changes(tables.read(CHANGES)).join(earlier, FILE, "left")
     news = news.where(handled.isNull() | (order > handled))
 
-    candidates = find_candidates(news.where(~is_delete()), tables.read(HITS), options.images_only)
+    candidates = find_candidates(news.where(~is_delete()), read_hits(tables), options.images_only)
     candidates = candidates.select(*FILE, *CHANGE_ORDER, "filename", "location")
     withdrawn = news.where(handled.isNotNull()).join(candidates, FILE, "left_anti")
     outcomes = materialize(

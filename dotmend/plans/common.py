@@ -1,12 +1,33 @@
 """Reading and publishing steps that several jobs share."""
 
+import hashlib
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dotmend.functions.rows import is_delete
+from dotmend.operators.changes import winning_changes
+from dotmend.operators.joins import matching, not_matching
 from dotmend.operators.renames import Repair, apply_renames, plan_renames, quarantine_changes
-from dotmend.operators.selection import list_workspaces
+from dotmend.operators.search import saved_search
+from dotmend.operators.selection import EVERYTHING, Scope, hits_of_jobs
 from dotmend.options import RepairOptions
-from dotmend.schema import CATALOG, FILE, QUARANTINE, STORE, WORKLIST
+from dotmend.schema import (
+    CATALOG,
+    CHANGES,
+    DOCUMENTS,
+    FILE,
+    HIT,
+    HITS,
+    JOB,
+    QUARANTINE,
+    SAVED_HITS,
+    SAVED_SEARCHES,
+    SEARCH,
+    STORE,
+    WORKLIST,
+)
 from dotmend.sources.warehouse import Frames, Rewrite, Target, Warehouse
 
 
@@ -15,22 +36,70 @@ def read_store(tables: Warehouse, options: RepairOptions) -> DataFrame | None:
     return None if options.locate else tables.read(STORE)
 
 
-def read_worklist(tables: Warehouse, required: bool = True) -> DataFrame:
-    """The worklist without the copies that stopped workers left."""
-    return (tables.read(WORKLIST) if required else tables.read_or_empty(WORKLIST)).distinct()
+def read_hits(tables: Warehouse, workspaces: Collection[int] | None = None) -> DataFrame:
+    """The platform's present hits, and those of the stored searches if they have been refreshed."""
+    hits = tables.read(HITS, workspaces)
+    if tables.has(SAVED_HITS):
+        return hits.unionByName(tables.read(SAVED_HITS, workspaces), allowMissingColumns=True)
+    return hits
+
+
+def resolve_searches(
+    tables: Warehouse, jobs: DataFrame, workspaces: Collection[int] | None = None
+) -> DataFrame:
+    """The documents that these jobs' searches have now: the platform's hits, and stored criteria."""
+    fetched = hits_of_jobs(tables.read(HITS, workspaces).select(*HIT), jobs)
+    if not tables.has(SAVED_SEARCHES):
+        return fetched
+    searches = matching(tables.read(SAVED_SEARCHES, workspaces), jobs, SEARCH)
+    return fetched.unionByName(saved_search(tables.read(DOCUMENTS, workspaces), searches))
+
+
+def read_worklist(tables: Warehouse, scope: Scope = EVERYTHING, required: bool = True) -> DataFrame:
+    """The worklist, or a scope's part of it, without the copies that stopped workers left."""
+    read = tables.read if required else tables.read_or_empty
+    return read(WORKLIST, scope.workspace_ids).where(scope.covers()).distinct()
+
+
+def new_files(target: Target, workspaces: Collection[int] | None = None) -> DataFrame:
+    """The source's files that the target's catalog lacks, unless the platform has deleted them."""
+    known = target.read(CATALOG, workspaces).select(*FILE)
+    deleted = winning_changes(target.read_or_empty(CHANGES, workspaces)).where(is_delete())
+    files = target.source.read(CATALOG, workspaces)
+    return files.join(known.union(deleted.select(*FILE)), FILE, "left_anti")
+
+
+def admit_new_files(target: Target, workspaces: Collection[int] | None = None) -> None:
+    """Append ``new_files`` to the target's catalog, if the source's has grown since the last look."""
+    if not target.holds(CATALOG) or not target.source.has(CATALOG):
+        return
+    listing = "\n".join(sorted(target.source.read(CATALOG, workspaces).inputFiles()))
+    digest = hashlib.sha256(listing.encode()).hexdigest()
+    if target.marks.get("admitted_files") != digest:
+        arrivals = new_files(target, workspaces)
+        target.publish(append={CATALOG: arrivals}, marks={"admitted_files": digest})
 
 
 def renaming(target: Target, renames: DataFrame, among: Column | None = None) -> Rewrite:
     """The change to a target's catalog that gives files their ``new_filename``.
 
-    Once the target has a catalog, only workspaces with a rename are written anew. ``among`` is a
+    Once the catalog lies by workspace, only those with a rename are written anew. ``among`` is a
     condition that all renamed files are known to meet; other rows then skip the join.
     """
-    workspaces = list_workspaces(renames) if target.holds(CATALOG) else None
+    workspaces = target.touched(CATALOG, renames)
     where = F.lit(True) if among is None else among
     return Rewrite(lambda files: apply_renames(files, renames), where, workspaces)
 
 
+def replacing_items(target: Target, jobs: DataFrame, items: DataFrame) -> Rewrite:
+    """The change to a target's worklist after which these jobs hold just these items."""
+
+    def replace(worklist: DataFrame) -> DataFrame:
+        return not_matching(worklist, jobs, JOB).unionByName(items)
+
+    return Rewrite(replace, F.lit(True), target.touched(WORKLIST, jobs))
+
+
 def publish_repair(
     target: Target, repair: Repair, also: Frames | None = None, **marks: object
 ) -> None:

@@ -16,20 +16,11 @@ from dotmend.operators.queue import (
 )
 from dotmend.operators.renames import repair_catalog
 from dotmend.operators.selection import hits_of_jobs
+from dotmend.operators.worklist import pending_items
 from dotmend.options import DEFAULTS, RepairOptions
-from dotmend.plans.common import publish_repair, read_store
+from dotmend.plans.common import publish_repair, read_hits, read_store
 from dotmend.reports.preview import outcomes_by_job
-from dotmend.schema import (
-    CATALOG,
-    HITS,
-    JOB,
-    QUEUE,
-    REPORTS,
-    REQUEST_ORDER,
-    REQUESTS,
-    WORKLIST,
-    Table,
-)
+from dotmend.schema import CATALOG, JOB, QUEUE, REPORTS, REQUEST_ORDER, REQUESTS, WORKLIST, Table
 from dotmend.sources.warehouse import Target, Warehouse
 
 # The UTC time with which a backfill stamps its jobs unless it is given another.
@@ -81,7 +72,7 @@ def submit_and_repair(
     before they run, so a run that finds some left unfinished by a stop finishes those.
     """
     tables = Target(spark, source, target)
-    files, hits, store = tables.read(CATALOG), tables.read(HITS), read_store(tables, options)
+    files, hits, store = tables.read(CATALOG), read_hits(tables), read_store(tables, options)
     if not tables.marks.get("accepted_jobs_unfinished"):
         queue = purge_completed(tables.read_or_empty(QUEUE))
         requested = requested_jobs(tables.read(REQUESTS), now)
@@ -110,6 +101,6 @@ def close_finished_jobs(spark: SparkSession, source: str, target: str | None = N
     """Complete claimed jobs with nothing pending, purge all completed ones; return the queue."""
     tables = Target(spark, source, target)
     claimed = is_open() & F.col("owner_id").isNotNull()
-    settled = settle_jobs(tables.read(QUEUE), tables.read(WORKLIST), among=claimed)
+    settled = settle_jobs(tables.read(QUEUE), pending_items(tables.read(WORKLIST)), among=claimed)
     tables.publish({QUEUE: purge_completed(settled)})
     return tables.read(QUEUE)

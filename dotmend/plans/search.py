@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import is_dotless_image
-from dotmend.operators.joins import lookup, not_matching
+from dotmend.operators.joins import lookup
 from dotmend.operators.search import predicate_search, saved_search, with_attachments
-from dotmend.schema import CATALOG, DOCUMENT, DOCUMENTS, HITS, SAVED_SEARCHES, SEARCH
+from dotmend.plans.common import read_hits
+from dotmend.schema import CATALOG, DOCUMENT, DOCUMENTS, SAVED_HITS, SAVED_SEARCHES
 from dotmend.sources.warehouse import Target, Warehouse
 
 # Searches that are useful in every workspace.
@@ -30,14 +31,13 @@ def refresh_saved_search_hits(
 ) -> DataFrame:
     """Add the present results of stored searches to the hits, so that every job can use them.
 
-    They replace any earlier results of those searches and have no ``fetched_at``. Returns all hits.
+    They are kept apart from the platform's hits, which therefore stay live, and replace the results
+    of an earlier refresh. Returns the hits of both kinds; these have no ``fetched_at``.
     """
     tables = Target(spark, source, target)
-    searches = tables.read(SAVED_SEARCHES)
-    fetched = not_matching(tables.read(HITS), searches, SEARCH)
-    evaluated = saved_search(tables.read(DOCUMENTS), searches)
-    tables.publish({HITS: fetched.unionByName(evaluated, allowMissingColumns=True)})
-    return tables.read(HITS)
+    evaluated = saved_search(tables.read(DOCUMENTS), tables.read(SAVED_SEARCHES))
+    tables.publish({SAVED_HITS: evaluated}, marks={SAVED_HITS.name: tables.version + 1})
+    return read_hits(tables)
 
 
 def search_by_predicates(
@@ -52,5 +52,5 @@ def scope_with_attachments(spark: SparkSession, source: str) -> DataFrame:
     tables = Warehouse(spark, source)
     images = tables.read(CATALOG).where(is_dotless_image())
     counts = images.groupBy(*DOCUMENT).agg(F.count("*").alias("n_dotless"))
-    reached = with_attachments(tables.read(HITS), tables.read(DOCUMENTS))
+    reached = with_attachments(read_hits(tables), tables.read(DOCUMENTS))
     return lookup(reached, counts, DOCUMENT).fillna({"n_dotless": 0})

@@ -1,6 +1,7 @@
 WITH compared AS (
     SELECT i.workspace_id, job_id, i.file_id, i.filename,
         CASE WHEN f.file_id IS NULL THEN 'deleted'
+             WHEN f.filename = i.filename AND contains(i.filename, '.') THEN 'already_applied'
              WHEN f.filename IS DISTINCT FROM regexp_replace(i.filename, '\.[^.]*$', '')
              THEN 'renamed'
              WHEN f.location IS DISTINCT FROM i.location THEN 'moved' END AS finding

@@ -1,7 +1,7 @@
 WITH placed AS (
     SELECT *, row_number() OVER (PARTITION BY workspace_id, job_id ORDER BY file_id) AS place,
         count(*) OVER (PARTITION BY workspace_id, job_id) AS n
-    FROM job_files
+    FROM served_files
 ),
 working AS (
     SELECT workspace_id, job_id, ((place + 4999) // 5000)::INTEGER AS round_no,

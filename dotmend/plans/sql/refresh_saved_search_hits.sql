@@ -1,3 +1,3 @@
-SELECT * FROM search_hits ANTI JOIN saved_searches USING (workspace_id, search_id)
+SELECT * FROM search_hits
 UNION ALL
 SELECT *, NULL FROM saved_hits

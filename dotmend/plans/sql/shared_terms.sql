@@ -64,6 +64,18 @@ saved_hits AS (
       AND (s.dated_from IS NULL OR d.doc_date >= s.dated_from)
       AND (s.dated_to IS NULL OR d.doc_date <= s.dated_to)
 ),
+-- The documents of each open job, whichever kind its search is, and their candidates.
+job_documents AS (
+    SELECT workspace_id, job_id, document_id
+    FROM open_jobs JOIN (FROM hits UNION FROM saved_hits) USING (workspace_id, search_id)
+),
+served_files AS (
+    SELECT d.job_id, f.*, v.failure, v.new_filename
+    FROM job_documents d
+    JOIN files f USING (workspace_id, document_id)
+    JOIN verdicts v ON v.filename = f.filename AND v.location IS NOT DISTINCT FROM f.location
+    WHERE dotless AND is_image
+),
 first_requests AS (
     SELECT * FROM job_requests
     QUALIFY row_number() OVER (

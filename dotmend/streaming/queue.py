@@ -8,22 +8,21 @@ from dotmend.operators.keyed import absent_rows
 from dotmend.operators.queue import purge_completed, requested_jobs
 from dotmend.schema import JOB, LONG, QUEUE, REQUESTS, Table, columns
 from dotmend.sources.warehouse import Target
-from dotmend.streaming.steps import Pace, Step, publish_steps
-
-# Requests are ordered by id within a step but only by file time between steps. Taking all that
-# wait in one step keeps their order even for a copied log, whose file times mean nothing.
-WHOLE_BACKLOG = Pace(files_per_step=None)
+from dotmend.streaming.steps import CATCH_UP, Pace, Step, publish_steps
 
 SEEN_REQUESTS = Table("seen_requests", columns(request_id=LONG))
 
 _REQUEST = ["request_id"]
 
 
-def start_submit_jobs(target: Target, pace: Pace = WHOLE_BACKLOG) -> StreamingQuery:
+def start_submit_jobs(target: Target, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append a job to the queue for the first arriving request of each key that is not queued.
 
     Each step is checked against the queue as it is then, so a key that has been purged meanwhile
     is accepted again. A request that is merely delivered twice is not a new one.
+
+    Within a step the lowest id has arrived first, and between steps the older file. A copied log,
+    whose file times mean nothing, should be read with ``files_per_step=None``.
     """
 
     def handle(step: Step) -> None:
@@ -38,7 +37,7 @@ def start_submit_jobs(target: Target, pace: Pace = WHOLE_BACKLOG) -> StreamingQu
 
 
 def stream_submit_jobs(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = WHOLE_BACKLOG
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Add jobs to the queue as requests arrive, and return the queue.
 

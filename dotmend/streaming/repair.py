@@ -10,10 +10,22 @@ from dotmend.operators.keyed import REMOVED
 from dotmend.operators.renames import apply_renames, examine, plan_renames
 from dotmend.operators.selection import eligible_files, hits_of_jobs, open_jobs, semi_join_scope
 from dotmend.options import DEFAULTS, RepairOptions
-from dotmend.plans.common import old_and_new_names, read_store
-from dotmend.schema import CATALOG, CHANGES, DOCUMENT, FILE, HITS, LONG, QUEUE, TEXT, Table, columns
+from dotmend.plans.common import old_and_new_names, read_hits, read_store
+from dotmend.schema import (
+    CATALOG,
+    CHANGES,
+    DOCUMENT,
+    FILE,
+    HITS,
+    LONG,
+    QUEUE,
+    SAVED_HITS,
+    TEXT,
+    Table,
+    columns,
+)
 from dotmend.sources.scratch import materialize
-from dotmend.sources.warehouse import Target
+from dotmend.sources.warehouse import Frames, Target
 from dotmend.streaming.steps import CATCH_UP, Pace, Step, publish_steps
 
 _OUTCOME = columns(
@@ -23,12 +35,11 @@ _OUTCOME = columns(
 ARRIVAL_OUTCOMES = Table("arrival_outcomes", _OUTCOME)
 PAIRED_OUTCOMES = Table("paired_outcomes", _OUTCOME)
 
-# What pairing files with hits remembers: documents that were hit, and files that wait for a hit.
+# What pairing files with hits remembers: documents that were hit, and files that came before that.
 HIT_DOCUMENTS = Table("hit_documents", columns(workspace_id=LONG, document_id=LONG))
-WAITING_FILES = Table(
-    "waiting_files",
+EARLY_FILES = Table(
+    "early_files",
     columns(workspace_id=LONG, file_id=LONG, document_id=LONG, filename=TEXT, location=TEXT),
-    key=FILE,
 )
 
 
@@ -42,7 +53,7 @@ def start_repair(
     """
 
     def handle(step: Step) -> None:
-        hits = narrow(step.tables.read(HITS), step.rows, DOCUMENT)
+        hits = narrow(read_hits(step.tables), step.rows, DOCUMENT)
         hits = hits_of_jobs(hits, open_jobs(step.tables.read(QUEUE)))
         candidates = semi_join_scope(step.rows, hits)
         outcomes = examine(candidates, read_store(step.tables, options), options)
@@ -69,36 +80,47 @@ def start_repair_late_hits(
 ) -> StreamingQuery:
     """Append each file's outcome once both it and a hit on its document have arrived.
 
-    Either may come any time after the other. What still waits is kept in tables of the target
-    rather than in a stream-stream join, whose state could neither let go of a finished file nor
-    spread one huge document over several tasks.
+    Either may come any time after the other. What has come is appended to tables of the target
+    rather than kept in a stream-stream join, whose state could not spread one huge document over
+    several tasks. The results of stored searches count from their refresh on, and are taken in at
+    the start of the stream or with its next step.
     """
     hits = target.stream(HITS, pace.files_per_step).select(*DOCUMENT)
     arrivals = _arriving_files(target, options, pace).unionByName(hits, allowMissingColumns=True)
 
     def handle(step: Step) -> None:
-        is_file = F.col("file_id").isNotNull()
-        files, hit_now = step.rows.where(is_file), step.rows.where(~is_file).select(*DOCUMENT)
-        hit_before = step.related(HIT_DOCUMENTS, DOCUMENT)
-        hit = hit_before.unionByName(hit_now)
-        waiting = step.related(WAITING_FILES, DOCUMENT)
-        released = matching(waiting, hit_now, DOCUMENT)
-        waiting_changes = not_matching(files, hit, DOCUMENT).unionByName(
-            released.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
-        )
-        due = matching(files, hit, DOCUMENT).unionByName(released)
-        outcomes = examine(due, read_store(step.tables, options), options)
-        step.publish(
-            append={
-                PAIRED_OUTCOMES: old_and_new_names(outcomes),
-                HIT_DOCUMENTS: hit_now.distinct().join(hit_before, DOCUMENT, "left_anti"),
-            },
-            merge={WAITING_FILES: waiting_changes},
-        )
+        _pair_saved_hits(step.tables, options)
+        step.publish(append=_pair(step.tables, step.rows, options))
 
+    _pair_saved_hits(target.reopened(), options)
     return publish_steps("repair_late_hits", arrivals, target, handle, pace)
 
 
+def _pair(tables: Target, arrivals: DataFrame, options: RepairOptions) -> Frames:
+    """The rows to append for some arriving files, and hits, which have no ``file_id``."""
+    is_file = F.col("file_id").isNotNull()
+    hit_before, early = (
+        narrow(tables.read_or_empty(table), arrivals, DOCUMENT)
+        for table in (HIT_DOCUMENTS, EARLY_FILES)
+    )
+    files, hit_now = arrivals.where(is_file), arrivals.where(~is_file).select(*DOCUMENT)
+    first_hit = hit_now.distinct().join(hit_before, DOCUMENT, "left_anti")
+    hit = hit_before.unionByName(hit_now)
+    due = matching(files, hit, DOCUMENT).unionByName(matching(early, first_hit, DOCUMENT))
+    return {
+        PAIRED_OUTCOMES: old_and_new_names(examine(due, read_store(tables, options), options)),
+        HIT_DOCUMENTS: first_hit,
+        EARLY_FILES: not_matching(files, hit, DOCUMENT),
+    }
+
+
+def _pair_saved_hits(tables: Target, options: RepairOptions) -> None:
+    refresh = tables.marks.get(SAVED_HITS.name)
+    if refresh != tables.marks.get("paired_refresh"):
+        hits = tables.read(SAVED_HITS).select(*DOCUMENT).to(EARLY_FILES.schema)
+        tables.publish(append=_pair(tables, hits, options), marks={"paired_refresh": refresh})
+
+
 def stream_repair_late_hits(
     spark: SparkSession,
     source: str,
@@ -118,7 +140,7 @@ def start_catalog_upsert(
     """Merge arriving changes into the target's catalog, repairing names on their way in.
 
     The stream's state holds each file's winning change, deletes included, so a late and older
-    change never revives a file. A step writes only the files that it touches.
+    change never revives a file. A step writes only the workspaces that it touches.
     """
 
     def handle(step: Step) -> None:
@@ -146,4 +168,4 @@ def stream_catalog_upsert(
 
 def _arriving_files(target: Target, options: RepairOptions, pace: Pace) -> DataFrame:
     files = eligible_files(target.stream(CATALOG, pace.files_per_step), options.images_only)
-    return files.where(F.col("document_id").isNotNull()).select(WAITING_FILES.columns)
+    return files.where(F.col("document_id").isNotNull()).select(EARLY_FILES.columns)

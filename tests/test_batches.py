@@ -1,11 +1,28 @@
 """What the worklist jobs leave in their target, and how they carry on from it."""
 
+from pathlib import Path
+
 import pytest
 
+from dotmend.operators.selection import Scope
 from dotmend.plans import batches
+from dotmend.plans.queue import submit_jobs
 from dotmend.plans.search import refresh_saved_search_hits
 from dotmend.schema import CATALOG, QUARANTINE, QUEUE, WORKLIST
-from tests.support import deliver, file, hit, item, job, published, stopped, values, write_source
+from tests.support import (
+    at,
+    data_files,
+    deliver,
+    file,
+    hit,
+    item,
+    job,
+    published,
+    request,
+    stopped,
+    values,
+    write_source,
+)
 
 FILES = [file(1, "a"), file(2, "b", "gone"), file(3, "c", "tiff"), file(4, "d", "png")]
 REPAIRED = ["a.jpg", "b", "c.tif", "d."]
@@ -144,3 +161,90 @@ def test_a_rollback_publishes_the_restored_names(spark, source, target):
     batches.rollback_renames(spark, source, target)
     restored = published(spark, target, CATALOG, "filename", "size_bytes")
     assert restored == [("a", 7), ("edited.jpg", None)]
+
+
+def test_a_name_that_a_stopped_worker_applied_is_no_edit(spark, source, target, state):
+    write_source(source, file_catalog=[file(1, "a.jpg")], job_worklist=[item(1, "a.jpg", 3)])
+    result = batches.commit_unchanged_renames(spark, source, target)
+    assert values(result, "outcome") == ["already_applied"]
+    assert state() == (["a.jpg"], [(1, 1, 4, None)])
+    assert values(batches.rollback_renames(spark, source, target), "filename") == ["a"]
+
+
+def test_a_step_takes_five_thousand_files_and_leaves_no_scratch_table(spark, source, target):
+    files = [file(n, "a") for n in range(5001)]
+    write_source(source, file_catalog=files, search_hits=[hit()], job_queue=[job()])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    step = batches.run_repair_step(spark, source, target)
+    assert values(step, "file_id", "status") == [*((n, 4) for n in range(5000)), (5000, 0)]
+    assert values(batches.run_repair_step(spark, source, target), "file_id", "status") == [(5000, 4)]
+    assert set(shared.iterdir()) == before
+
+
+def test_each_step_sees_new_files_hits_and_documents(spark, source, target, state):
+    def document(document_id):
+        return {"workspace_id": 1, "document_id": document_id, "doc_kind": "scan"}
+
+    write_source(
+        source,
+        file_catalog=[file(1, "a"), file(2, "b", document_id=2), file(3, "c", document_id=3)],
+        case_documents=[document(1)],
+        saved_searches=[{"workspace_id": 1, "search_id": 1, "doc_kind": "scan"}],
+        job_queue=[job()],
+    )
+    refresh_saved_search_hits(spark, source, target)
+    assert values(batches.run_repair_step(spark, source, target), "filename") == ["a.jpg"]
+    deliver(source, search_hits=[hit(2)])
+    assert values(batches.populate_worklist(spark, source, target), "filename") == ["b"]
+    deliver(source, case_documents=[document(3)], file_catalog=[file(4, "d")])
+    batches.run_repair_step(spark, source, target)
+    assert state() == (["a.jpg", "b.jpg", "c.jpg", "d.jpg"], [])
+
+
+def test_the_drain_log_survives_a_stop_and_grows_with_later_jobs(spark, source, target):
+    write_source(source, file_catalog=FILES, search_hits=[hit()], job_queue=[job()])
+    with stopped(just_after=True):
+        batches.drain_job_queue(spark, source, target, scope=Scope(jobs=[(1, 1)]))
+    written, log = data_files(target), [(1, 1, 1, 3, 1, 0, 2), (1, 1, 2, 0, 0, 0, 4)]
+    assert values(batches.drain_job_queue(spark, source, target)) == log
+    assert data_files(target) == written
+
+    deliver(source, job_requests=[request(1, 2, search_id=9)])
+    submit_jobs(spark, source, target)
+    assert values(batches.drain_job_queue(spark, source, target)) == [*log, (1, 2, 1, 0, 0, 0, 4)]
+
+
+def two_tenants(source):
+    """In workspace 1, job 2 is the older one; job 1 is under way in both workspaces."""
+    return write_source(
+        source,
+        file_catalog=[*FILES, file(1, "z", workspace_id=2)],
+        search_hits=[hit(), hit(workspace_id=2)],
+        job_queue=[job(1, created_on=at(5)), job(2), job(3, 4), job(1, workspace_id=2)],
+        job_worklist=[item(1, "a"), item(3, "old.tif", 3, job_id=2), item(1, "z", workspace_id=2)],
+    )
+
+
+def test_chosen_jobs_run_to_their_end_and_leave_the_others_alone(spark, source, target, state):
+    chosen = Scope(jobs=[(1, 2)])
+    with stopped():
+        batches.run_chosen_jobs(spark, two_tenants(source), target, scope=chosen)
+    result = batches.run_chosen_jobs(spark, source, target, scope=chosen)
+    named = [("a.jpg", 2), ("b", None), ("d.", 2), ("old.tif", 2)]
+    assert values(result, "filename", "applied_job_id") == named
+    assert state()[1] == [(1, 1, 0, None), (1, 1, 0, None), (2, 2, 5, "unreadable")]
+    assert published(spark, target, QUEUE, "workspace_id", "job_id") == [(1, 1), (1, 3), (2, 1)]
+
+    first_tenant = data_files(target, "*/*/workspace_id=1")
+    batches.run_chosen_jobs(spark, source, target, scope=Scope(workspaces=[2]))
+    assert state()[0] == ["a.jpg", "b", "d.", "old.tif", "z.jpg"]
+    assert data_files(target, "*/*/workspace_id=1") == first_tenant
+
+
+def test_a_pilot_or_a_step_can_be_kept_to_one_job(spark, source, target, state):
+    batches.pilot_repair(spark, two_tenants(source), target, scope=Scope(workspaces=[2]))
+    assert state() == (["a", "b", "c", "d", "z.jpg"], [(1, 1, 0, None), (2, 3, 3, None)])
+    batches.run_repair_step(spark, source, target, batch_size=1, scope=Scope(jobs=[(1, 1)]))
+    assert state()[0] == ["a.jpg", "b", "c", "d", "z.jpg"]
+    assert published(spark, target, QUEUE, "status") == [0, 0, 2, 4]

@@ -24,7 +24,7 @@ def test_flags_become_a_pace_and_a_database(tmp_path):
         return cli.job_arguments(JOBS[name], given)
 
     paced = arguments("stream_submit_jobs", "--target", "out", "--every", "1 minute")
-    assert paced == {"target": "out", "pace": Pace(files_per_step=None, every="1 minute")}
+    assert paced == {"target": "out", "pace": Pace(every="1 minute")}
 
     # A user name made up for the test.
     (properties := tmp_path / "properties.json").write_text('{"user": "nobody"}')

@@ -9,20 +9,31 @@ from dotmend import RepairOptions
 from dotmend.operators import joins
 from dotmend.operators.joins import lookup, matching
 from dotmend.operators.renames import examine
-from dotmend.plans import repair
-from dotmend.schema import CATALOG
-from dotmend.sources import warehouse
+from dotmend.operators.worklist import files_of_jobs
+from dotmend.plans import repair, reporting
+from dotmend.reports.overlaps import concurrent_calls
+from dotmend.schema import CATALOG, HITS, QUEUE, REPORTS
+from dotmend.sources import scratch, warehouse
 from tests.support import (
     AS_IF_LARGE,
     deliver,
     executed_plan,
     file,
+    frame,
     hit,
     job,
+    largest_share,
+    report,
     settings,
     write_source,
 )
 
+UNMERGED_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
+
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
@@ -64,11 +75,34 @@ def test_a_few_candidates_filter_a_large_store_ahead_of_its_shuffle(spark, sourc
 
 
 def test_real_files_are_opened_once_by_many_tasks_after_all_filters(spark, source):
-    write_source(source, file_catalog=[file(1, "a")], search_hits=[hit()])
+    write_source(source, file_catalog=[file(1, "a"), file(2, "b")], search_hits=[hit()])
     plan = executed_plan(repair.plan_renames(spark, source, RepairOptions(locate=F.lower)))
-    above, below = plan.split("ArrowEvalPython")
-    assert "LeftSemi" in below and "Join" not in above
-    assert "REPARTITION_BY_NUM" in below
+    _, below = plan.split("ArrowEvalPython")
+    assert re.search(r"(?s)REPARTITION_BY_NUM.*HashAggregate\(keys=\[_path.*LeftSemi", below)
+
+
+def test_a_dry_run_writes_nothing_at_any_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(scratch, "shared_folder", None)
+    assert repair.plan_renames(spark, str(data_dir / "sf0.001")).count() > 0
+    assert reporting.repair_funnel(spark, str(data_dir / "sf0.001")).count() > 0
+
+
+def test_many_jobs_on_one_large_document_are_staged_by_many_tasks(spark):
+    files = frame(spark, CATALOG, [file(n, "a") for n in range(300)])
+    jobs = frame(spark, QUEUE, [job(n) for n in range(1000)])
+    with settings(spark, UNMERGED_TASKS):
+        staged = files_of_jobs(files, frame(spark, HITS, [hit(), hit()]), jobs)
+        assert staged.distinct().count() == staged.count() == 300_000
+        assert largest_share(staged) <= 0.25
+
+
+def test_many_overlapping_calls_of_one_job_are_paired_by_many_tasks(spark):
+    calls = [report(n, 100, worker_id=n % 2, elapsed_ms=1000) for n in range(1200)]
+    with settings(spark, UNMERGED_TASKS):
+        pairs = concurrent_calls(frame(spark, REPORTS, calls))
+        assert pairs.distinct().count() == pairs.count() == 600 * 600
+        assert largest_share(pairs) <= 0.25
 
 
 def test_a_catalog_kept_by_workspace_is_not_shuffled_whole(spark, source, target, monkeypatch):

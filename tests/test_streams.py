@@ -6,6 +6,7 @@ import pytest
 
 from dotmend.jobs import JOBS
 from dotmend.plans.queue import close_finished_jobs
+from dotmend.plans.search import refresh_saved_search_hits
 from dotmend.schema import CATALOG, QUEUE, REQUESTS
 from dotmend.sources.warehouse import Target
 from dotmend.statements import result_sql
@@ -69,12 +70,30 @@ def test_a_file_waits_for_its_hit_across_restarts_and_is_repaired_once(spark, so
     def run(**arriving):
         deliver(source, **arriving)
         names = values(repair.stream_repair_late_hits(spark, source, target), "new_filename")
-        return names, published(spark, target, repair.WAITING_FILES, "filename")
+        return names, published(spark, target, repair.EARLY_FILES, "filename")
 
     write_source(source)
     assert run(file_catalog=[file(1, "a")], search_hits=[hit(2)]) == ([], ["a"])
     both = run(file_catalog=[file(2, "b", document_id=2)], search_hits=[hit(1)])
-    assert both == run(search_hits=[hit(1, 9), hit(2)]) == (["a.jpg", "b.jpg"], [])
+    assert both == run(search_hits=[hit(1, 9), hit(2)]) == (["a.jpg", "b.jpg"], ["a"])
+
+
+def test_a_refreshed_stored_search_releases_waiting_and_later_files(spark, source, target):
+    def run():
+        return values(repair.stream_repair_late_hits(spark, source, target), "new_filename")
+
+    write_source(
+        source,
+        file_catalog=[file(1, "a"), file(2, "b", document_id=2)],
+        case_documents=[{"workspace_id": 1, "document_id": 1}],
+        saved_searches=[{"workspace_id": 1, "search_id": 1}],
+    )
+    assert run() == []
+    refresh_saved_search_hits(spark, source, target)
+    assert run() == ["a.jpg"]
+    refresh_saved_search_hits(spark, source, target)
+    deliver(source, file_catalog=[file(3, "c")], search_hits=[hit(1, 9), hit(2, 9)])
+    assert run() == ["a.jpg", "b.jpg", "c.jpg"]
 
 
 def test_a_late_older_change_does_not_revive_a_deleted_file(spark, source, target):

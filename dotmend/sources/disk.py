@@ -4,9 +4,11 @@ Spark's ``binaryFile`` source cannot do this: it takes no paths from a column, l
 and skips empty files and those whose names start with ``_`` or ``.``.
 """
 
+import errno
 import os
 import re
 import stat
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -15,25 +17,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.functions.signatures import HEADER_BYTES
+from dotmend.operators.joins import lookup
 from dotmend.session import shuffle_partitions
 
 # Opening a file on a share is mostly waiting, so each task keeps several reads under way.
 READS_IN_FLIGHT = 8
 
+# The seconds to wait before each further try of a read that failed for a passing reason.
+RETRY_SECONDS = (0.1, 0.5, 2)
+
+# Errors that concern the file or its path. Any other may be an outage, and says nothing about it.
+LASTING_ERRORS = frozenset(
+    getattr(errno, name)
+    for name in "EACCES EINVAL EISDIR ELOOP ENAMETOOLONG ENOENT ENOTDIR ENXIO EPERM".split()
+)
+
 
 def read_headers(
     rows: DataFrame, path: Column, n: int = HEADER_BYTES, reads_in_flight: int = READS_IN_FLIGHT
 ) -> DataFrame:
     """Add ``head``: at most ``n`` leading bytes of each row's file, or null if it can't be read.
 
-    ``path`` is a mounted path or a URI that Arrow supports. Files are opened read-only.
+    ``path`` is a mounted path or a URI that Arrow supports. Files are opened read-only, and each
+    distinct path once. A path that is missing, forbidden or malformed fails only its own rows. A
+    timeout or other outage is tried again and then fails the task, so that no sound file is blamed.
 
-    The time goes into opening files, not into the few bytes of the rows, so rows are spread
-    evenly over a fixed number of tasks, which Spark would otherwise merge for being small. A path
-    that many rows share is opened once per batch of rows.
+    The time goes into opening files, not into the few bytes of the paths, so paths are spread
+    evenly over a fixed number of tasks, which Spark would otherwise merge for being small.
     """
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
-    return spread.withColumn("head", _header_reader(n, reads_in_flight)(path))
+    located = rows.withColumn("_path", path)
+    paths = located.select("_path").dropna().distinct()
+    spread = paths.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64("_path"))
+    heads = spread.withColumn("head", _header_reader(n, reads_in_flight)("_path"))
+    return lookup(located, heads.hint("merge"), ["_path"]).drop("_path")
 
 
 def _header_reader(n: int, reads_in_flight: int):
@@ -53,30 +69,41 @@ def _header_reader(n: int, reads_in_flight: int):
         if (scheme, host) not in systems:
             systems[scheme, host] = fs.FileSystem.from_uri(f"{scheme}://{host}/")
         system, root = systems[scheme, host]
+        path = f"{root.rstrip('/')}/{inner}"
         try:
-            with system.open_input_file(f"{root.rstrip('/')}/{inner}") as file:
+            with system.open_input_file(path) as file:
                 return file.read(n)
-        except (OSError, ValueError):
-            return None
+        except OSError as error:
+            # Arrow gives no error number for a folder, or for a refusal by an object store.
+            refused = re.search("ACCESS_DENIED|PERMISSION_DENIED", str(error))
+            if error.errno is None and (refused or not system.get_file_info(path).is_file):
+                return None
+            raise
 
     def read(path):
-        if re.match(r"\w+://", path):
-            return read_remote(path)
-        try:
-            return read_mounted(path.removeprefix("file:"))
-        except (OSError, ValueError):
-            return None
+        for pause in (*RETRY_SECONDS, None):
+            try:
+                if re.match(r"\w+://", path):
+                    return read_remote(path)
+                return read_mounted(path.removeprefix("file:"))
+            except ValueError:
+                return None
+            except OSError as error:
+                if error.errno in LASTING_ERRORS:
+                    return None
+                if pause is None:
+                    raise
+                time.sleep(pause)
 
     @F.arrow_udf("binary")
     def read_batch(paths: pa.Array) -> pa.Array:
-        encoded = paths.dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
+        distinct = paths.to_pylist()
         size = len(distinct) // reads_in_flight + 1
         shares = [distinct[start : start + size] for start in range(0, len(distinct), size)]
         with ThreadPoolExecutor(reads_in_flight) as pool:
             done = pool.map(lambda share: [read(path) for path in share], shares)
             heads = [head for share in done for head in share]
-        return pa.array(heads, pa.binary()).take(encoded.indices)
+        return pa.array(heads, pa.binary())
 
     # Keeps the optimizer from repeating the reads or moving them ahead of a filter.
     return read_batch.asNondeterministic()

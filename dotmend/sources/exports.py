@@ -1,20 +1,29 @@
 """Catalog exports as CSV with a header or as JSON lines, with every value kept as it is.
 
 In CSV, an empty field is null and ``""`` is the empty string. A quote inside a field is doubled,
-and a backslash is an ordinary character. An export has either Unix or Windows line ends.
+and a backslash is an ordinary character. Each file may have Unix or Windows line ends.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dotmend.operators.joins import matching, not_matching
 from dotmend.schema import CATALOG, TEXT, TIME, columns
+from dotmend.sources.scratch import materialize
 
 EXPORT_FORMATS = ("csv", "json")
 
-_UNPARSED = "_unparsed"
+_UNPARSED, _FILE = "_unparsed", "_file"
+
+# The time is read as text. A parser that is told of Windows line ends also rewrites those inside
+# names, so the carriage return is left at the end of that last field instead.
+_RAW = T.StructType([*CATALOG.schema[:-1], *columns(**{"added_on": TEXT, _UNPARSED: TEXT})])
+
+_HEADING = r"(?i)\A\uFEFF?" + ",".join(f'"?{name}"?' for name in CATALOG.columns) + r"\s*\z"
+_FURTHER_RECORD = r'\n(?:"?-?\d+"?,){2}(?:"?-?\d*"?,){2}'
 
 _CSV = {
     "header": "true",
@@ -40,22 +49,20 @@ def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
     Adds ``reject``, which is ``malformed``, ``no_key`` or null for a sound record, and for a
     rejected one its text as ``record``. Names can hold line breaks, so each CSV file is read by
     one task: export large catalogs as many files.
+
+    A CSV file in which an unclosed quote has swallowed further records is read again line by line.
+    That loads those records, and rejects the lines of any name in that file that has a line break.
+
+    Raises:
+        ValueError: A CSV file lacks the catalog's header.
     """
     options = _options(format) | {"columnNameOfCorruptRecord": _UNPARSED}
-    time_field = "added_on"
     if format == "csv":
-        # Spark reads both an empty field and this text as null. By default the text is empty,
-        # which would turn empty names into nulls, so it is made one that no field can hold.
-        options |= {"nullValue": uuid.uuid4().hex, "multiLine": "true", "enforceSchema": "false"}
-        # A parser that is told of Windows line ends also rewrites those inside names. The carriage
-        # return is therefore left at the end of the last field, and of that field's heading.
-        heading = spark.read.text(path, lineSep="\n").first()
-        if heading and heading.value.endswith(f"{time_field}\r"):
-            time_field += "\r"
-    schema = T.StructType([*CATALOG.schema[:-1], *columns(**{time_field: TEXT, _UNPARSED: TEXT})])
-    parsed = spark.read.load(path, format, schema, **options)
-
-    text = F.nullif(F.btrim(F.col(time_field), F.lit("\r")), F.lit(""))
+        parsed = _read_csv(spark, path, options)
+    else:
+        parsed = materialize(spark.read.load(path, format, _RAW, **options))
+
+    text = F.nullif(F.btrim(F.col("added_on"), F.lit("\r")), F.lit(""))
     time = text.try_cast(TIME)
     malformed = F.col(_UNPARSED).isNotNull() | (text.isNotNull() & time.isNull())
     keyless = F.col("workspace_id").isNull() | F.col("file_id").isNull()
@@ -68,6 +75,43 @@ def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
     )
 
 
+def _read_csv(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
+    # Spark reads both an empty field and the null text as null. By default that text is empty,
+    # which would turn empty names into nulls, so it is made one that no field can hold. Headers are
+    # read as records, because Spark would expect them all to have the same line end.
+    options = options | {"nullValue": uuid.uuid4().hex, "header": "false"}
+    file = F.col("_metadata.file_path").alias(_FILE)
+    parsed = spark.read.load(path, "csv", _RAW, multiLine=True, **options)
+    parsed = materialize(parsed.select("*", file))
+
+    is_heading = F.coalesce(F.col(_UNPARSED).rlike(_HEADING), F.lit(False))
+    files = parsed.groupBy(_FILE).agg(
+        F.bool_or(is_heading).alias("headed"), F.bool_or(_swallowed_records()).alias("damaged")
+    )
+    faulty = files.where("NOT headed OR damaged")
+    worst = faulty.orderBy("headed").first()
+    if worst and not worst.headed:
+        raise ValueError(f"{worst[_FILE]} lacks the header {','.join(CATALOG.columns)}")
+    if worst:
+        lines = spark.read.text(path, lineSep="\n").select("value", file)
+        lines = matching(lines.where(~F.col("value").isin("", "\r")), faulty, [_FILE])
+        unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
+        record = F.from_csv("value", _RAW.toDDL(), options).alias("record")
+        again = lines.select("value", record).select("value", "record.*")
+        again = again.withColumn(_UNPARSED, F.when(unclosed, F.col("value")).otherwise(F.col(_UNPARSED)))
+        parsed = not_matching(parsed, faulty, [_FILE]).drop(_FILE).unionByName(again.drop("value"))
+    return parsed.where(~is_heading)
+
+
+def _swallowed_records() -> Column:
+    """Whether a record has run on into others, whether or not it then happened to parse."""
+    unparsed, texts = F.col(_UNPARSED), [F.col(name) for name in ("filename", "location")]
+    # Where a later quote ends the run, the parser leaves the unclosed one in the value.
+    runs = [text.startswith('"') & text.rlike(_FURTHER_RECORD) for text in texts]
+    broken = F.concat_ws("", F.when(unparsed.isNotNull(), F.concat_ws("", unparsed, *texts)), "added_on")
+    return broken.rlike(_FURTHER_RECORD) | runs[0] | runs[1]
+
+
 def _options(format: str) -> dict[str, str]:
     if format not in EXPORT_FORMATS:
         raise ValueError(f"the export format must be one of {EXPORT_FORMATS}, not {format!r}")

@@ -13,7 +13,9 @@ from dotmend.operators.renames import stored_heads
 from dotmend.schema import FILE
 
 
-def labelled_files(files: DataFrame, store: DataFrame, n_bytes: int = HEADER_BYTES) -> DataFrame:
+def labelled_files(
+    files: DataFrame, store: DataFrame, n_bytes: int | None = HEADER_BYTES
+) -> DataFrame:
     """Each readable catalog row with its ``head``, its ``label`` or null, and ``dotless``."""
     label = short_spelling(F.col("extension")).alias("label")
     rows = files.withColumn("extension", extension_of(F.col("filename")))

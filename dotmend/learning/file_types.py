@@ -4,7 +4,7 @@ The model is a table of rules, so it needs no bound on the number of labels or f
 *stem*, its first four bytes, predicts the commonest label among the examples with that stem; an
 unseen stem falls back on its longest well-known prefix. Container formats share a stem (every
 office document is a ZIP file), so a stem with mixed labels also looks at the one later byte that
-tells them apart best.
+tells them apart best, wherever in the content that is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,6 @@ from dotmend.operators.joins import lookup
 from dotmend.operators.keyed import latest
 from dotmend.sources.scratch import materialize
 
-# How much of each file the classifier may look at.
-WINDOW_BYTES = 48
 STEM_BYTES = 4
 
 # The fewest examples behind a rule for a shorter prefix or for a later byte.
@@ -67,7 +65,8 @@ def train(examples: DataFrame) -> DataFrame:
 def _telling_bytes(examples: DataFrame) -> DataFrame:
     """For each stem, the tallies of the position that corrects the most examples, if any does."""
     cell = ["stem", "position", "value"]
-    positions = F.explode(F.sequence(F.lit(STEM_BYTES + 1), F.lit(WINDOW_BYTES)))
+    past_end = F.greatest(F.octet_length("head"), F.lit(STEM_BYTES)) + 1
+    positions = F.explode(F.sequence(F.lit(STEM_BYTES + 1), past_end))
     votes = (
         examples.groupBy("stem", "usual", "head", "label")
         .count()

@@ -16,8 +16,8 @@ from dotmend.operators.renames import Repair, attach_types, propose_names
 from dotmend.operators.selection import find_candidates, open_jobs
 from dotmend.operators.worklist import pending_items
 from dotmend.options import BATCH_SIZE, RepairOptions
-from dotmend.plans.common import old_and_new_names, publish_repair
-from dotmend.schema import CATALOG, FILE, HITS, ITEM, JOB, QUEUE, REPORTS, STORE, WORKLIST, Table
+from dotmend.plans.common import old_and_new_names, publish_repair, read_hits
+from dotmend.schema import CATALOG, FILE, ITEM, JOB, QUEUE, REPORTS, STORE, WORKLIST, Table
 from dotmend.sources.scratch import materialize
 from dotmend.sources.warehouse import Target
 
@@ -60,7 +60,7 @@ def repair_with_learned_signatures(
     if not tables.has(SIGNATURES):
         tables.publish({SIGNATURES: signatures.discover(files, store)})
 
-    candidates = find_candidates(files, tables.read(HITS), options.images_only)
+    candidates = find_candidates(files, read_hits(tables), options.images_only)
     typed = attach_types(candidates.select(*FILE, "filename", "location"), store, options)
     typed = signatures.fill_unknown_types(materialize(typed), tables.read(SIGNATURES))
     outcomes = materialize(propose_names(typed, options))
@@ -81,7 +81,7 @@ def classify_file_types(
     rules are published too; a later run with the same target and seed uses them without training.
     """
     tables = Target(spark, source, target)
-    rows = labelled_files(tables.read(CATALOG), tables.read(STORE), file_types.WINDOW_BYTES)
+    rows = labelled_files(tables.read(CATALOG), tables.read(STORE), n_bytes=None)
     held_out = drawn(HELD_OUT_PORTION, seed, "location").alias("held_out")
     rows = materialize(rows.select(*FILE, "label", held_out, "head"))
     if retrain or tables.marks.get("file_type_seed") != seed:
@@ -130,12 +130,13 @@ def forecast_job_runtime(
     source: str,
     target: str | None = None,
     batch_size: int = BATCH_SIZE,
-    training_end: datetime = datetime.max,
+    training_end: datetime | None = None,
     retrain: bool = False,
 ) -> DataFrame:
     """Forecast how long its worker will need for the pending files of each open job that has any.
 
-    Uses the model of ``predict_batch_time``, by default learned from all calls so far.
+    Uses the model of ``predict_batch_time``. By default it is learned from all calls so far, and
+    learned again once further calls have been reported.
     """
     tables = Target(spark, source, target)
     calls = batch_time.timed_calls(tables.read(REPORTS))
@@ -147,15 +148,20 @@ def forecast_job_runtime(
 
 
 def _batch_time_model(
-    tables: Target, calls: DataFrame, training_end: datetime, retrain: bool
+    tables: Target, calls: DataFrame, training_end: datetime | None, retrain: bool
 ) -> PipelineModel | None:
-    saved = tables.marks.get("batch_time_model")
-    if saved and saved["training_end"] == training_end.isoformat() and not retrain:
+    """The saved model of a training end, or of all calls for None; it is trained if need be."""
+    if training_end:
+        slot, newest = f"batch_time_model until {training_end.isoformat()}", None
+        calls = calls.where(F.col("reported_at") < utc_time(training_end))
+    else:
+        slot, newest = "batch_time_model of all calls", calls.agg(F.max("report_id")).first()[0]
+    saved = tables.marks.get(slot)
+    if saved and saved["newest_report"] == newest and not retrain:
         return PipelineModel.load(tables.folder.child(saved["folder"]))
-    model = batch_time.train(calls.where(F.col("reported_at") < utc_time(training_end)))
+    model = batch_time.train(calls)
     if model:
         folder = f"batch_time_model/{uuid.uuid4().hex}"
-        saved = {"folder": folder, "training_end": training_end.isoformat()}
         model.save(tables.folder.child(folder))
-        tables.publish(marks={"batch_time_model": saved})
+        tables.publish(marks={slot: {"folder": folder, "newest_report": newest}})
     return model

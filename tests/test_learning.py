@@ -8,7 +8,19 @@ import pytest
 
 from dotmend.learning import batch_time, clusters, file_types
 from dotmend.plans import learning
-from tests.support import JPEG, at, file, item, job, published, query, report, values, write_source
+from tests.support import (
+    JPEG,
+    at,
+    deliver,
+    file,
+    item,
+    job,
+    published,
+    query,
+    report,
+    values,
+    write_source,
+)
 
 
 def write_files(source, named_contents):
@@ -59,7 +71,7 @@ def test_a_later_byte_tells_containers_apart_and_the_rules_are_reused(
 ):
     rng = random.Random(3)
     kinds = [("a.docx", b"word/"), ("a.docx", b"word/"), ("a.XLSX", b"xl/"), ("unnamed", b"xl/")]
-    write_files(source, [(n, b"PK\3\4" + rng.randbytes(26) + part) for n, part in kinds * 40])
+    write_files(source, [(n, b"PK\3\4" + bytes(2000) + part) for n, part in kinds * 40])
 
     def classify():
         return values(learning.classify_file_types(spark, source, target), "file_id", "predicted")
@@ -145,6 +157,24 @@ def test_the_saved_model_predicts_calls_and_forecasts_jobs(spark, source, target
     ]
 
 
+def test_a_forecast_learns_from_new_calls_and_evicts_no_model(spark, source, target, monkeypatch):
+    def calls(ids, elapsed_ms):
+        return [report(n, 0, batch_files=10, elapsed_ms=elapsed_ms) for n in ids]
+
+    def forecast():
+        return learning.forecast_job_runtime(spark, source, target).first().forecast_seconds
+
+    backlog = [item(n, "a") for n in range(10)]
+    write_source(source, worker_reports=calls(range(10), 1000), job_queue=[job()], job_worklist=backlog)
+    learning.predict_batch_time(spark, source, target)
+    assert forecast() == pytest.approx(1, rel=0.1)
+    deliver(source, worker_reports=calls(range(10, 300), 100_000))
+    assert forecast() > 80
+    forbid_training(monkeypatch, batch_time)
+    learning.predict_batch_time(spark, source, target)
+    assert forecast() > 80
+
+
 @pytest.mark.parametrize("n_earlier, expected", [(0, None), (1, pytest.approx(70, rel=0.01))])
 def test_batch_times_with_hardly_any_history(spark, source, n_earlier, expected):
     calls = [report(n, 9 - 9 * n, batch_files=7, elapsed_ms=70) for n in range(n_earlier + 1)]

@@ -23,6 +23,14 @@ def longer_than(text: Column, units: int) -> Column:
     return (F.octet_length(text) > units) & (F.octet_length(F.encode(text, "UTF-16LE")) > 2 * units)
 
 
+def cut_to_units(text: Column, units: Column) -> Column:
+    """The longest start of the text, in whole code points, that takes at most so many UTF-16 units."""
+    start = F.substring(F.encode(text, "UTF-16BE"), 1, 2 * units)
+    splits_pair = F.hex(F.substring(start, -2, 1)).between("D8", "DB")
+    whole = F.when(splits_pair, F.substring(start, 1, 2 * units - 2)).otherwise(start)
+    return F.decode(whole, "UTF-16BE")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other characters as they are."""
     # On pure ASCII, lower gives the same as translate and is several times faster.

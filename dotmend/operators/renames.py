@@ -83,8 +83,9 @@ def repair_misnamed(
 ) -> Repair:
     """Correct the images whose name has a dot but does not end as their bytes demand.
 
-    A wrong page extension or a bare dot is replaced; any other ending stays and is followed by the
-    right extension. Files that can't be read or are of unknown type are left out.
+    A bare dot or a page extension that is wrong, or has white space after it, is taken off; any
+    other ending stays. The right extension follows, unless what remains already ends in it. Files
+    that can't be read or are of unknown type are left out.
     """
     name, extension, claimed = F.col("filename"), F.col("extension"), F.col("claimed")
     dotted = is_image() & has_dot(name)
@@ -92,10 +93,15 @@ def repair_misnamed(
     rows = attach_types(rows, store, options).withColumn("claimed", after_last_dot(name))
     rows = rows.where((extension != "") & (extension != short_spelling(claimed)))
 
-    replaced = short_spelling(claimed).isin("", *PAGE_EXTENSIONS)
-    proposed = append_extension(F.when(replaced, strip_extension(name)).otherwise(name), extension)
+    replaced = short_spelling(F.rtrim(claimed, F.lit(" \t\r\n"))).isin("", *PAGE_EXTENSIONS)
+    rest = F.col("rest")
+    rows = rows.withColumn("rest", F.when(replaced, strip_extension(name)).otherwise(name))
+    rows = rows.withColumn("claimed", after_last_dot(rest))
+    is_right = short_spelling(claimed) == extension
+    proposed = F.when(is_right, rest).otherwise(append_extension(rest, extension))
     error = F.when(longer_than(proposed, options.max_name_length), Failure.NAME_TOO_LONG)
-    return Repair(files, dotted, materialize(_with_outcome(rows, proposed, error).drop("claimed")))
+    outcomes = _with_outcome(rows, proposed, error).drop("claimed", "rest")
+    return Repair(files, dotted, materialize(outcomes))
 
 
 def examine_candidates(
@@ -134,10 +140,11 @@ def attach_types(
     return rows.withColumn("extension", detect_image_type(F.col("head"), options.signatures))
 
 
-def stored_heads(store: DataFrame, n: int = HEADER_BYTES) -> DataFrame:
-    """``location`` and ``head`` of every readable stored file, cut short ahead of any shuffle."""
-    readable = store.where(F.col("content").isNotNull())
-    return readable.select("location", leading_bytes(F.col("content"), n).alias("head"))
+def stored_heads(store: DataFrame, n: int | None = HEADER_BYTES) -> DataFrame:
+    """``location`` and ``head`` of every readable stored file: ``n`` bytes, or all for None."""
+    content = F.col("content")
+    head = content if n is None else leading_bytes(content, n)
+    return store.where(content.isNotNull()).select("location", head.alias("head"))
 
 
 def propose_names(rows: DataFrame, options: RepairOptions = DEFAULTS) -> DataFrame:

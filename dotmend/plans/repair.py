@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.signatures import WIDE_SIGNATURES, header_hex
 from dotmend.operators import renames
+from dotmend.operators.collisions import unique_names
 from dotmend.operators.joins import matching
 from dotmend.operators.search import saved_search
 from dotmend.operators.selection import hits_of_jobs, list_workspaces, open_jobs
 from dotmend.options import DEFAULTS, RepairOptions
-from dotmend.plans.common import old_and_new_names, publish_repair, read_store
+from dotmend.plans.common import old_and_new_names, publish_repair, read_hits, read_store
+from dotmend.reports.preview import name_collisions
 from dotmend.schema import (
     CATALOG,
     DOCUMENTS,
     FILE,
-    HITS,
     QUARANTINE,
     QUEUE,
     SAVED_SEARCHES,
     SEARCH,
-    WORKSPACE,
     WORKSPACES,
-    Table,
 )
 from dotmend.sources.scratch import materialize
 from dotmend.sources.warehouse import Target, Warehouse
@@ -55,7 +54,7 @@ def repair_catalog(
 ) -> DataFrame:
     """Repair the search results of all open jobs, and return the published catalog."""
     tables = Target(spark, source, target)
-    _repair(tables, hits_of_jobs(tables.read(HITS), open_jobs(tables.read(QUEUE))), options)
+    _repair(tables, hits_of_jobs(read_hits(tables), open_jobs(tables.read(QUEUE))), options)
     return tables.read(CATALOG)
 
 
@@ -64,7 +63,7 @@ def repair_all_file_types(
 ) -> DataFrame:
     """Repair every searched file, image or not, and return the published catalog."""
     tables = Target(spark, source, target)
-    _repair(tables, tables.read(HITS), replace(options, images_only=False))
+    _repair(tables, read_hits(tables), replace(options, images_only=False))
     return tables.read(CATALOG)
 
 
@@ -76,7 +75,7 @@ def repair_keep_unknown(
     Returns each candidate's name afterwards and its error, if any.
     """
     tables = Target(spark, source, target)
-    outcomes = _repair(tables, tables.read(HITS), replace(options, on_unknown="keep"))
+    outcomes = _repair(tables, read_hits(tables), replace(options, on_unknown="keep"))
     return outcomes.select(*FILE, F.coalesce("new_filename", "filename").alias("filename"), "error")
 
 
@@ -90,7 +89,7 @@ def repair_from_disk(
     if options.locate is None:
         raise ValueError("reading real files needs the locate option")
     tables = Target(spark, source, target)
-    outcomes = _repair(tables, tables.read(HITS), options)
+    outcomes = _repair(tables, read_hits(tables), options)
     header = header_hex(F.col("head")).alias("header")
     return outcomes.select(*FILE, header, "new_filename", "error")
 
@@ -117,26 +116,37 @@ def repair_active_workspaces(
 ) -> DataFrame:
     """Repair some tenants, by default the active ones, and return their part of the catalog.
 
-    Only their folders are read and replaced. If the target has no catalog yet, it first gets the
-    source's, as one folder per workspace.
+    Only their folders are read and replaced. A catalog that does not lie as one folder per
+    workspace yet is laid out that way once, in the same write that repairs it.
     """
     tables = Target(spark, source, target)
-    if not tables.holds(CATALOG):
-        tables.publish({CATALOG: tables.read(CATALOG)})
-    active = None
     if workspace_ids is None:
-        active = tables.read(WORKSPACES).where("is_active")
-        workspace_ids = list_workspaces(active)
+        workspace_ids = list_workspaces(tables.read(WORKSPACES).where("is_active"))
+    files, hits = tables.read(CATALOG, workspace_ids), read_hits(tables, workspace_ids)
+    publish_repair(tables, renames.repair_catalog(files, hits, read_store(tables, options), options))
+    return tables.read(CATALOG, workspace_ids)
 
-    def chosen(table: Table) -> DataFrame:
-        if workspace_ids is None:
-            # There are too many to list.
-            return matching(tables.read(table), active, WORKSPACE)
-        return tables.read(table, workspace_ids)
 
-    store = read_store(tables, options)
-    publish_repair(tables, renames.repair_catalog(chosen(CATALOG), chosen(HITS), store, options))
-    return chosen(CATALOG)
+def resolve_rename_collisions(
+    spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
+) -> DataFrame:
+    """Repair all searched images so that none gets a name that its document already has.
+
+    A name that would collide gets the file's id, as in ``scan_17.jpg``. Returns those files.
+    """
+    tables = Target(spark, source, target)
+    files = tables.read(CATALOG)
+    plan = renames.repair_catalog(files, read_hits(tables), read_store(tables, options), options)
+    colliding = name_collisions(files, plan.outcomes).select(
+        *FILE, "document_id", F.col("new_filename").alias("planned_filename")
+    )
+    resolved = unique_names(materialize(colliding), plan.catalog, options.max_name_length)
+    resolved = materialize(resolved)
+    unique = resolved.select(*FILE, F.col("new_filename").alias("unique"))
+    outcomes = plan.outcomes.join(unique, FILE, "left")
+    outcomes = outcomes.withColumn("new_filename", F.coalesce("unique", "new_filename"))
+    publish_repair(tables, replace(plan, outcomes=outcomes))
+    return resolved
 
 
 def repair_trailing_dots(
@@ -169,7 +179,7 @@ def repair_wrong_extensions(
 
 
 def _examine_all(tables: Warehouse, options: RepairOptions) -> DataFrame:
-    files, hits = tables.read(CATALOG), tables.read(HITS)
+    files, hits = tables.read(CATALOG), read_hits(tables)
     return renames.examine_candidates(files, hits, read_store(tables, options), options)
 
 

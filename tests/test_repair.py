@@ -1,6 +1,8 @@
+import errno
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 
 from dotmend import RepairOptions
 from dotmend.functions.locations import mounted_at
-from dotmend.operators import renames, selection
+from dotmend.operators import renames
 from dotmend.plans import repair
 from dotmend.plans.changes import diff_catalog_snapshots
 from dotmend.schema import CATALOG, HITS, QUARANTINE, STORE
+from dotmend.sources import disk
 from dotmend.sources.disk import read_headers
 from dotmend.sources.warehouse import Target, Warehouse
 from tests.support import (
@@ -19,6 +22,7 @@ from tests.support import (
     JPEG,
     STORED,
     TIFF,
+    data_files,
     deliver,
     file,
     frame,
@@ -166,13 +170,61 @@ def test_other_tenants_folders_are_neither_read_nor_replaced(spark, source, targ
     assert published(spark, target, CATALOG, "file_id", "filename") == NAMES_FOR_ALL_HITS
 
 
-def test_very_many_active_workspaces_are_chosen_by_a_join(spark, source, target, monkeypatch):
-    monkeypatch.setattr(selection, "MAX_LISTED_WORKSPACES", 0)
-    repaired = repair.repair_active_workspaces(spark, source, target)
-    assert set(values(repaired, "workspace_id")) == {1}
+def test_a_flat_catalog_is_laid_out_and_repaired_in_one_write(spark, source, target):
+    repair.repair_active_workspaces(spark, source, target)
+    assert len(list(Path(target).glob("file_catalog/*"))) == 1
     assert published(spark, target, CATALOG, "file_id", "filename") == NAMES_FOR_ALL_HITS
 
 
+def test_a_first_run_on_workspace_folders_touches_only_the_chosen_ones(spark, tmp_path, target):
+    source = str(tmp_path / "by workspace")
+    files = frame(spark, CATALOG, [file(1, "a"), file(1, "b", workspace_id=0)])
+    files.write.parquet(f"{source}/file_catalog.parquet", partitionBy="workspace_id")
+    hits, active = [hit(), hit(workspace_id=0)], [{"workspace_id": 1, "is_active": True}]
+    deliver(source, workspaces=active, search_hits=hits, file_store=STORED)
+    [others] = data_files(source, "file_catalog.parquet/workspace_id=0")
+    content = others.read_bytes()
+    # Made-up garbage, on which any read of that tenant's folder would fail.
+    others.write_bytes(b"not parquet")
+    repaired = repair.repair_active_workspaces(spark, source, target)
+    assert values(repaired, "filename") == ["a.jpg"] and repaired.dtypes == files.dtypes
+    assert [path.parent.name for path in data_files(target, "file_catalog")] == ["workspace_id=1"]
+
+    others.write_bytes(content)
+    assert published(spark, target, CATALOG, "filename") == ["a.jpg", "b"]
+    repair.repair_active_workspaces(spark, source, target, workspace_ids=[0])
+    assert published(spark, target, CATALOG, "filename") == ["a.jpg", "b.jpg"]
+
+
+def test_a_catalog_whose_folders_give_narrow_workspace_ids_is_repaired(spark, tmp_path):
+    frame(spark, CATALOG, [file(1, "a")]).write.parquet(f"{tmp_path}/c", partitionBy="workspace_id")
+    files, hits = spark.read.parquet(f"{tmp_path}/c"), frame(spark, HITS, [hit()])
+    repaired = renames.repair_catalog(files, hits, frame(spark, STORE, STORED)).catalog
+    assert dict(files.dtypes)["workspace_id"] == "int" and values(repaired, "filename") == ["a.jpg"]
+
+
+def test_correcting_a_name_never_doubles_its_extension(spark, tmp_path):
+    corrected = {"a.jpg.": "a.jpg", "b.JPEG.tif": "b.JPEG", "c.jpg ": "c.jpg", "d.tif\n": "d.jpg"}
+    source = write_source(str(tmp_path / "s"), file_catalog=list(map(file, range(4), corrected)))
+    result = repair.repair_wrong_extensions(spark, source)
+    assert dict(values(result, "old_filename", "new_filename")) == corrected
+
+
+def test_colliding_names_get_their_id_and_the_fewest_underscores(spark, tmp_path, target):
+    names = ["a", "A", "a_1.JPG", "a__1", "b", PAGE * 98, PAGE * 98, "c", "c_", "c_", "c__9.jpg"]
+    files = [*map(file, range(1, 12), names), file(12, "b", document_id=2), file(13, "c", "gone")]
+    source = write_source(str(tmp_path / "s"), file_catalog=files, search_hits=[hit(), hit(2)])
+    resolved = {1: "a___1.jpg", 2: "A_2.jpg", 9: "c___9.jpg", 10: "c__10.jpg"}
+    resolved |= {6: f"{PAGE * 97}_6.jpg", 7: f"{PAGE * 97}_7.jpg"}
+    result = repair.resolve_rename_collisions(spark, source, target)
+    assert dict(values(result, "file_id", "new_filename")) == resolved
+    assert repair.resolve_rename_collisions(spark, source, target).isEmpty()
+    others = {3: "a_1.JPG", 4: "a__1.jpg", 5: "b.jpg", 8: "c.jpg", 11: "c__9.jpg", 12: "b.jpg"}
+    final = dict(published(spark, target, CATALOG, "file_id", "filename"))
+    assert final == resolved | others | {13: "c"}
+    assert published(spark, target, QUARANTINE, "file_id", "error") == [(13, "unreadable")]
+
+
 def test_real_files_give_the_same_repair_and_stay_untouched(spark, source, target, tmp_path):
     share = tmp_path / "share"
     (share / "locked").mkdir(parents=True)
@@ -189,6 +241,15 @@ def test_real_files_give_the_same_repair_and_stay_untouched(spark, source, targe
     assert published(spark, target, QUARANTINE, "file_id", "error") == FAILURES
     assert {path: path.read_bytes() for path in share.iterdir() if path.is_file()} == stored
 
+    found = repair.repair_from_disk(spark, source, options=RepairOptions(locate=locate))
+    assert values(found.where("file_id IN (1, 2, 4, 5, 16, 19)").drop("workspace_id")) == [
+        (1, "FFD8FFE000104A46", "IMG1.jpg", None),
+        (2, "49492A0008000000", "IMG2.tif", None),
+        (4, "0000000000000000", "IMG4.", None),
+        (16, "FFD8FFE000104A46", None, "name_too_long"),
+        (19, None, None, "unreadable"),
+    ]
+
 
 def test_odd_files_fail_only_their_own_rows(spark, tmp_path):
     for name in "_skipped by Spark", ".hidden", "100% odd", "huge":
@@ -201,6 +262,8 @@ def test_odd_files_fail_only_their_own_rows(spark, tmp_path):
         f"file:{tmp_path}/.hidden": JPEG[:8],
         f"file://{tmp_path}/100% odd": JPEG[:8],
         f"file://{tmp_path}/absent": None,
+        f"file://{tmp_path}": None,
+        "gopher://host/file": None,
         f"{tmp_path}/pipe": None,
         f"{tmp_path}/{'x' * 5000}": None,
         f"{tmp_path}/\0": None,
@@ -212,6 +275,29 @@ def test_odd_files_fail_only_their_own_rows(spark, tmp_path):
     assert len(heads) == 2 * len(expected) and dict(heads) == expected
 
 
+@pytest.mark.parametrize("n_failures", [2, 9])
+def test_an_outage_is_tried_again_and_never_blamed_on_the_file(tmp_path, monkeypatch, n_failures):
+    (tmp_path / "scan").write_bytes(JPEG)
+    real_open, failures = os.open, [OSError(errno.ETIMEDOUT, "timed out")] * n_failures
+
+    def open_after_outage(*arguments):
+        if failures:
+            raise failures.pop()
+        return real_open(*arguments)
+
+    def read():
+        with monkeypatch.context() as patch:
+            patch.setattr(disk, "RETRY_SECONDS", (0, 0))
+            reader = disk._header_reader(8, 1).func
+            patch.setattr(os, "open", open_after_outage)
+            return reader(pa.array([f"{tmp_path}/scan"])).to_pylist()
+
+    if n_failures == 2:
+        assert read() == [JPEG[:8]]
+    else:
+        pytest.raises(TimeoutError, read)
+
+
 def test_reading_from_disk_needs_to_know_where(spark, source):
     with pytest.raises(ValueError, match="locate"):
         repair.repair_from_disk(spark, source)

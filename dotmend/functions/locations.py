@@ -14,6 +14,11 @@ def share_of(location: Column) -> Column:
     return F.regexp_substr(location, F.lit(_SHARE))
 
 
+def leaf_of(location: Column) -> Column:
+    """What follows the last backslash of a location, or all of it if it has none."""
+    return F.substring_index(location, "\\", -1)
+
+
 def mounted_at(mounts: Mapping[str, str]) -> Callable[[Column], Column]:
     r"""Build a ``locate`` option from the folders or URIs at which executors find the shares.
 

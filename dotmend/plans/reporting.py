@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dotmend.operators.renames import examine_candidates
 from dotmend.operators.selection import open_jobs
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
-from dotmend.plans.common import read_store
+from dotmend.plans.common import read_hits, read_store
 from dotmend.reports import catalog, estimates, jobs, logs, overlaps, preview, storage
 from dotmend.schema import (
     CATALOG,
@@ -15,6 +15,7 @@ from dotmend.schema import (
     REPORTS,
     REQUESTS,
     SAVED_SEARCHES,
+    SHARE_SCAN,
     STORE,
     WORKLIST,
     WORKSPACES,
@@ -23,11 +24,12 @@ from dotmend.schema import (
 from dotmend.sources.warehouse import Target, Warehouse
 
 FINDINGS = Table("catalog_findings")
+RELOCATIONS = Table("relocations")
 
 
 def _read(spark: SparkSession, source: str, *wanted: Table) -> list[DataFrame]:
     tables = Warehouse(spark, source)
-    return [tables.read(table) for table in wanted]
+    return [read_hits(tables) if table is HITS else tables.read(table) for table in wanted]
 
 
 def validate_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -37,6 +39,19 @@ def validate_catalog(spark: SparkSession, source: str, target: str | None = None
     return tables.read(FINDINGS)
 
 
+def relocate_missing_files(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Propose where each missing file has moved to, from the store and a listing of other shares.
+
+    The proposals are published and returned. Neither the catalog nor any stored file changes.
+    """
+    tables, listed = Target(spark, source, target), ["location", "size_bytes"]
+    stored = tables.read(STORE).select(listed).union(tables.read(SHARE_SCAN).select(listed))
+    tables.publish({RELOCATIONS: storage.propose_relocations(tables.read(CATALOG), stored)})
+    return tables.read(RELOCATIONS)
+
+
 def extension_census(spark: SparkSession, source: str) -> DataFrame:
     """Profile the catalog's names: files and bytes by workspace, image flag and extension."""
     return catalog.extension_census(*_read(spark, source, CATALOG))
@@ -99,7 +114,7 @@ def rename_collisions(
     """Warn where a repaired name would equal that of another file in the same document."""
     tables = Warehouse(spark, source)
     files = tables.read(CATALOG)
-    outcomes = examine_candidates(files, tables.read(HITS), read_store(tables, options), options)
+    outcomes = examine_candidates(files, read_hits(tables), read_store(tables, options), options)
     return preview.name_collisions(files, outcomes)
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dotmend.functions.locations import share_of
+from dotmend.functions.locations import leaf_of, share_of
 from dotmend.functions.names import after_last_dot, has_dot, short_spelling
 from dotmend.functions.rows import is_dotless_image
 from dotmend.functions.signatures import IMAGE_SIGNATURES, detect_image_type, header_hex
-from dotmend.operators.joins import lookup
+from dotmend.operators.joins import lookup, not_matching
 from dotmend.operators.ordered import top_per_group
 from dotmend.schema import FILE, WORKSPACE
+from dotmend.sources.scratch import materialize
 
 # How many leading bytes stand for an unrecognised format.
 SIGNATURE_BYTES = 4
@@ -112,3 +113,51 @@ def unknown_signatures(files: DataFrame, store: DataFrame, places: int = 10) ->
     )
     ranked = top_per_group(counts, WORKSPACE, [F.desc("n_files"), "signature"], places, "place")
     return ranked.select(*WORKSPACE, "signature", "place", "n_files", "example_file_id")
+
+
+def propose_relocations(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each catalog location that is not stored, the orphaned file that it may have become.
+
+    An orphan is a stored file that no catalog row points to. It matches if it has the same last
+    path part and a size that the catalog records there. ``outcome`` is ``not_found``, ``proposed``
+    if the two match only each other, or else ``ambiguous``.
+
+    Orphans with one name and size are counted as one lot, so that thousands of equal thumbnails are
+    never paired with thousands of missing ones.
+    """
+    location, leaf = F.col("location"), leaf_of(F.col("location")).alias("leaf")
+    references = files.where(location != "").groupBy(location, "size_bytes").count()
+    missing = materialize(lookup(references, stored.select(location), ["location"], "left_anti"))
+
+    named = stored.where((leaf_of(location) != "") & F.col("size_bytes").isNotNull())
+    orphans = materialize(not_matching(named, files, ["location"]).distinct())
+    # A file listed with several sizes could match twice, so it is a lot of its own.
+    sizes = orphans.groupBy(location).count()
+    alone = F.col("count") > 1
+    lot = F.struct(leaf, F.when(~alone, F.col("size_bytes")), F.when(alone, location)).alias("lot")
+    lots = (
+        lookup(orphans, sizes, ["location"])
+        .groupBy(leaf, "size_bytes", lot)
+        .agg(F.count("*").alias("n_files"), F.min(location).alias("orphan"))
+    )
+
+    matches = lookup(missing.select(location, leaf, "size_bytes"), lots, ["leaf", "size_bytes"], "inner")
+    matches = matches.select(location, "lot", "n_files", "orphan").distinct()
+    claims = matches.groupBy("lot").agg(F.count("*").alias("n_claims"))
+    found = (
+        lookup(matches, claims, ["lot"])
+        .groupBy(location)
+        .agg(
+            F.sum("n_files").alias("n_matches"),
+            F.min(F.when(F.col("n_claims") == 1, F.col("orphan"))).alias("unclaimed"),
+        )
+    )
+    proposal = F.when(F.col("n_matches") == 1, F.col("unclaimed"))
+    outcome = (
+        F.when(F.col("n_matches") == 0, "not_found")
+        .when(proposal.isNotNull(), "proposed")
+        .otherwise("ambiguous")
+    )
+    totals = missing.groupBy(location).agg(F.sum("count").alias("n_references"))
+    judged = totals.join(found, "location", "left").fillna({"n_matches": 0})
+    return judged.withColumns({"outcome": outcome, "new_location": proposal}).drop("unclaimed")

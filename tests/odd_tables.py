@@ -177,4 +177,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             changed_at=moments,
             **catalog_row | {"file_id": [*range(100, 140), *[100] * 20]},
         ),
+        "share_scan": draw(
+            14,
+            ["entry_id"],
+            entry_id=log_ids,
+            location=["a\\gone", "b\\gone", "a\\GONE", "a\\0", "a\\host", "a\\", "", STORED[0]],
+            size_bytes=sizes,
+        ),
     }

@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dotmend.plans import batches, changes, learning, queue, repair, reporting, search, transfer
+from dotmend.plans import (
+    batches,
+    changes,
+    learning,
+    live,
+    queue,
+    repair,
+    reporting,
+    search,
+    transfer,
+)
 from dotmend.streaming import monitors
 from dotmend.streaming import queue as queue_streams
 from dotmend.streaming import repair as repair_streams
@@ -16,6 +26,7 @@ _MODULES = (
     queue,
     search,
     changes,
+    live,
     transfer,
     reporting,
     learning,

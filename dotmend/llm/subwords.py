@@ -7,7 +7,7 @@ linear, scoring needs only each feature's logits, and each distinct word of a ba
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,8 @@ class Training:
         max_features: The most features that their bags may hold together, at 8 bytes each. If the
             documents are so long that they would have more, fewer are drawn.
         steps: The number of gradient steps, each on one document.
+        excerpt: Three steps in four see only so many features, drawn from the document.
+            Long texts are told apart by a few features, and would leave the others untrained.
         dimensions: The length of an embedding.
         rate: The learning rate at the start, from which it falls to zero.
     """
@@ -64,6 +66,7 @@ class Training:
     max_examples: int = 4_000
     max_features: int = 12_000_000
     steps: int = 12_000
+    excerpt: int = 100
     dimensions: int = 8
     rate: float = 1.0
     seed: int = 0
@@ -78,6 +81,13 @@ class Example:
     shares: np.ndarray
     n_words: int
 
+    def excerpt(self, size: int, random: np.random.Generator) -> "Example":
+        """An example of so many features, each drawn with the chance of its share."""
+        drawn = np.searchsorted(np.cumsum(self.shares)[:-1], np.sort(random.random(size)))
+        starts, counts = runs(changes(drawn))
+        shares = (counts / size).astype(np.float32)
+        return replace(self, features=self.features[drawn[starts]], shares=shares)
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -177,6 +187,8 @@ def fit(
         if step % len(examples) == 0:
             order = random.permutation(len(examples))
         example = examples[order[step % len(examples)]]
+        if step % 4:
+            example = example.excerpt(training.excerpt, random)
         vectors = embeddings.take(example.features, axis=0)
         mean = example.shares @ vectors
         error = softmax(mean @ output)

@@ -62,11 +62,17 @@ _SIGNS = {"h1": 0b01, "p": 0b10, "main": 0b11}
 
 @dataclass(slots=True)
 class Block:
-    """A stretch of text between block tags, with references decoded and white space collapsed."""
+    """A stretch of text between block tags, with references decoded and white space collapsed.
+
+    Attributes:
+        heading: The tag of the heading that it is in, or ''.
+        linked: Whether all its letters and digits are in links.
+        furniture: Whether the markup says that it is no part of an article.
+    """
 
     text: str
     mark: int
-    heading: bool
+    heading: str
     linked: bool
     furniture: bool = False
 
@@ -149,7 +155,8 @@ class Page:
             holder = self._open[-1]
             holder.content.update(text.encode(errors="replace") + b"\n")
             linked = not self._unlinked and any(map(str.isalnum, text))
-            self.blocks.append(Block(text, holder.mark, self._depth(HEADINGS) > 0, linked))
+            heading = self._open[self._depth(HEADINGS)].tag
+            self.blocks.append(Block(text, holder.mark, heading, linked))
         self._pieces, self._unlinked = [], False
 
     def _start(self, tag: str, attributes: str) -> None:

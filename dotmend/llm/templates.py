@@ -7,7 +7,7 @@ What differs from page to page, such as adverts and readers' comments, is recogn
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,9 +42,10 @@ def extract_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> Dat
     """The main text of each row's whole ``html``, without the template of its ``url``'s host.
 
     Blocks are joined in page order by line feeds. If a page marks an article or a main part, only
-    that is taken; else all that is left, but for blocks that are nothing but links. Null or empty
-    HTML gives an empty text. A page without a host has no template. Pages with the same text count
-    once, so copies and repeated rows are not mistaken for a template.
+    that is taken; else the least element with the title and most of the text, or failing that, all.
+    Outside an article, blocks of nothing but links go too. Null or empty HTML gives an empty text.
+    A page without a host has no template. Pages with the same text count once, so copies and
+    repeated rows are not mistaken for a template.
 
     Returns:
         The rows with ``text``, which replaces any column so named.
@@ -106,9 +107,26 @@ def main_text(page: Page, template: dict[int, float], recurrence: Recurrence) ->
         if template.get(subtree.hash, -1) >= needed:
             deleted[subtree.first] += 1
             deleted[subtree.end] -= 1
-    left = [b for b, depth in zip(page.blocks, accumulate(deleted)) if not (depth or b.furniture)]
-    mark = max((block.mark for block in left), default=UNMARKED)
-    return "\n".join(b.text for b in left if b.mark == mark and (mark == IN_ARTICLE or not b.linked))
+    kept = [not (depth or block.furniture) for block, depth in zip(page.blocks, accumulate(deleted))]
+    mark = max((block.mark for block in compress(page.blocks, kept)), default=UNMARKED)
+    texts = [
+        block.text if stays and block.mark == mark and (mark == IN_ARTICLE or not block.linked) else ""
+        for block, stays in zip(page.blocks, kept)
+    ]
+    return "\n".join(filter(None, texts if mark else texts[_titled_part(page, texts)]))
+
+
+def _titled_part(page: Page, texts: list[str]) -> slice:
+    """The blocks of the least subtree that has a title, further text, and most of these texts."""
+    titles = [bool(text) and block.heading == "h1" for block, text in zip(page.blocks, texts)]
+    if any(titles):
+        before = [0, *accumulate(len(text) * (not title) for text, title in zip(texts, titles))]
+        # Subtrees are listed as they end, so an inner one comes before those around it.
+        for subtree in page.subtrees:
+            most = 2 * (before[subtree.end] - before[subtree.first]) > before[-1]
+            if most and any(titles[subtree.first : subtree.end]):
+                return slice(subtree.first, subtree.end)
+    return slice(None)
 
 
 def _pages(markups: pa.Array) -> Iterator[Page]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.llm import decontamination, jaccard, language, queries, substrings
-from dotmend.llm.runtime import keep
+from dotmend.llm.runtime import Scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +65,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's ``documents``, storing what each returns as Parquet."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to a source's ``documents``, and return what the last one gives.
+
+    Args:
+        folder: Where each stage's result is written, as Parquet under the stage's name. By default
+            the results lie in the checkpoint folder until the application ends.
+    """
+    docs, folder = queries.read(spark, sf_dir, "documents"), folder or Scratch(spark).new_path()
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

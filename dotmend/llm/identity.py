@@ -7,7 +7,7 @@ DOCUMENT_KEY = ["doc", "text_hash"]
 
 
 def document_key() -> list[Column]:
-    """The columns of ``DOCUMENT_KEY``. They are never null, and rows that share them share a text."""
+    """The columns of ``DOCUMENT_KEY``. They are never null, and equal only for equal texts."""
     return [doc_number(), F.xxhash64("text").alias("text_hash")]
 
 

@@ -79,7 +79,7 @@ class Block:
 
 @dataclass(slots=True)
 class Subtree:
-    """A block element: a hash of its tags and texts, and the blocks from ``first`` up to ``end``."""
+    """A block element: a hash of its tags and texts, and its blocks from ``first`` to ``end``."""
 
     hash: int
     first: int

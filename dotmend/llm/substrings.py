@@ -91,7 +91,7 @@ def _quoted(name: str) -> str:
 
 
 def _recurring_passages(shards: Shards, window: int, scratch: Scratch) -> DataFrame:
-    """The passages that each shard must look for, with the document and word they start at first."""
+    """The passages that each shard must look for, with the document and word of their origin."""
     counted = scratch.store(shards.count(lambda texts: _windows(Words(texts), window)[1]))
     sight = partial(_sight_windows, window=window, bits=shards.bits)
     sightings = shards.apply(counted, sight, _SIGHTINGS.schema)

@@ -1,8 +1,8 @@
 """A text classifier on averaged embeddings of hashed words and character n-grams.
 
 A document's vector is the mean of the vectors of its features, and a linear softmax turns it into
-label probabilities (Joulin et al., 2017). Executors turn a bounded sample of labelled documents into
-bags of features, and stochastic gradient descent in numpy learns from those. Since the model is
+label probabilities (Joulin et al., 2017). Executors turn a bounded sample of labelled documents
+into bags of features, and stochastic gradient descent in numpy learns from those. As the model is
 linear, scoring needs only each feature's logits, and each distinct word of a batch only once.
 """
 

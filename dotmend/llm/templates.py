@@ -53,7 +53,7 @@ def extract_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> Dat
     ship_library(pages.sparkSession)
     templates = keep(site_templates(pages, recurrence))
     size = templates.agg(F.sum(F.size("template") + 4)).first()[0] or 0
-    templates = F.broadcast(templates) if size <= MAX_BROADCAST_SUBTREES else templates.hint("merge")
+    templates = templates.hint("broadcast" if size <= MAX_BROADCAST_SUBTREES else "merge")
 
     @F.arrow_udf("string")
     def without_template(markups: pa.Array, known: pa.Array) -> pa.Array:
@@ -107,10 +107,11 @@ def main_text(page: Page, template: dict[int, float], recurrence: Recurrence) ->
         if template.get(subtree.hash, -1) >= needed:
             deleted[subtree.first] += 1
             deleted[subtree.end] -= 1
-    kept = [not (depth or block.furniture) for block, depth in zip(page.blocks, accumulate(deleted))]
+    kept = [not (gone or block.furniture) for block, gone in zip(page.blocks, accumulate(deleted))]
     mark = max((block.mark for block in compress(page.blocks, kept)), default=UNMARKED)
+    links_stay = mark == IN_ARTICLE
     texts = [
-        block.text if stays and block.mark == mark and (mark == IN_ARTICLE or not block.linked) else ""
+        block.text if stays and block.mark == mark and (links_stay or not block.linked) else ""
         for block, stays in zip(page.blocks, kept)
     ]
     return "\n".join(filter(None, texts if mark else texts[_titled_part(page, texts)]))

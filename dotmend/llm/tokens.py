@@ -154,7 +154,7 @@ def _cuttable(data: np.ndarray) -> np.ndarray:
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of some texts with their leading spaces, then an empty one; and the texts' bounds."""
+    """The texts' words with their leading spaces, then an empty one; and the texts' bounds."""
     texts = texts.cast(pa.string()).fill_null("")
     try:
         texts.validate(full=True)

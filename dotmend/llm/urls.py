@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dotmend.functions.names import ascii_lower
 from dotmend.llm.runtime import Scratch, broadcast_if_few, keep
 from dotmend.operators.joins import lookup
 
@@ -28,9 +29,8 @@ _ANY_TOKEN = ""
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; or ''."""
-    host = F.coalesce(F.regexp_extract(url, _PARTS, 1), F.lit(""))
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; or ''."""
+    return ascii_lower(F.coalesce(F.regexp_extract(url, _PARTS, 1), F.lit("")))
 
 
 def path_of(url: Column) -> Column:
@@ -65,9 +65,9 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame
 
     index = _index_rules(rules, rows.select(tokens))
     offered = rows.select("target").distinct().select("target", tokens)
-    fitting = lookup(offered, broadcast_if_few(index), ["token"], "inner").where("target RLIKE regex")
+    fetched = lookup(offered, broadcast_if_few(index), ["token"], "inner")
     rank = F.struct("priority", F.length("pattern"), "verdict", "pattern")
-    best = fitting.groupBy("target").agg(F.max(rank).alias("best"))
+    best = fetched.where("target RLIKE regex").groupBy("target").agg(F.max(rank).alias("best"))
 
     judged = (
         F.col("row")

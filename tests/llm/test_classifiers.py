@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from dotmend.llm import language, quality, subwords
-from dotmend.llm.subwords import Features, Training
+from dotmend.llm.subwords import Example, Features, Training
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
 QUICK = Training(steps=3000)
@@ -65,7 +65,7 @@ def test_the_whole_of_a_long_text_decides(spark, language_model):
 def test_scores_of_single_words_are_about_as_high_as_their_accuracy(spark, language_model):
     rng = random.Random(3)
     rows = [(sentence(rng, lang, 1), lang) for lang in list(SYLLABLES) * 300]
-    found = language_model.identify(spark.createDataFrame(rows, "text string, lang string")).collect()
+    found = language_model.identify(spark.createDataFrame(rows, ["text", "lang"])).collect()
     accuracy = np.mean([row.lang_pred == row.lang for row in found])
     assert np.mean([row.score for row in found]) == pytest.approx(accuracy, abs=0.1)
 
@@ -74,7 +74,7 @@ def test_doubtful_examples_raise_the_threshold():
     evidence = np.linspace(0.01, 8, 2000)
     wrong = np.random.default_rng(0).random(2000) > 1 / (1 + np.exp(-evidence))
     classifier = subwords.Classifier(Features(), evidence[:, None], np.array([[1.0, 0.0]]))
-    examples = [subwords.Example(int(wrong[i]), np.array([i]), np.ones(1), 500) for i in range(2000)]
+    examples = [Example(int(wrong[i]), np.array([i]), np.ones(1), 500) for i in range(2000)]
     lax, strict = (language.calibrate(classifier, examples, goal).threshold for goal in (0.8, 0.99))
     assert lax == 0.5 and 0.85 < strict < 0.99
 

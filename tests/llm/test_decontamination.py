@@ -50,7 +50,8 @@ def test_hits_equal_brute_force(spark, monkeypatch, window, broadcast_rows):
     items += [items[0], (3, "É ß"), (90, items[1][1]), (None, "nameless"), (91, None), (92, "?!")]
     texts = [
         rng.choice([" ", ", ", "_\n"]).join(
-            prose(rng, rng.randrange(9), 30) + edited(rng, rng.choice(passages) * 2, rng.randrange(2))
+            prose(rng, rng.randrange(9), 30)
+            + edited(rng, rng.choice(passages) * 2, rng.randrange(2))
         )
         for _ in range(120)
     ]

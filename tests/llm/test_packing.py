@@ -52,7 +52,7 @@ def test_packed_sequences_give_back_every_document(spark, tokenizer, tokenizer_f
         sequence = sequences[row.sequence_id]
         assert row.start == len(rebuilt[row.doc_id]) and (row.piece == 0 or row.length == 64)
         assert sequence.doc_ids[sequence.offsets.index(row.offset)] == row.doc_id
-        rebuilt[row.doc_id] += np.frombuffer(sequence.ids, "<u4")[row.offset :][: row.length].tolist()
+        rebuilt[row.doc_id].extend(np.frombuffer(sequence.ids, "<u4")[row.offset :][: row.length])
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
     assert list(rebuilt.values()) == expected
     assert max(len(row.ids) for row in sequences.values()) <= 4 * 64
@@ -63,13 +63,14 @@ def test_packed_sequences_give_back_every_document(spark, tokenizer, tokenizer_f
 def test_null_and_repeated_rows_are_all_packed(spark, tokenizer_file):
     docs = documents(spark, [(None, "a b"), (None, None)] + [(1, "a b c")] * 6)
     placed = pack(tokens.cut_pieces(docs, tokenizer_file, 2, 8), 8).collect()
-    assert Counter((row.doc_id, row.length) for row in placed) == {(None, 3): 1, (None, 1): 1, (1, 4): 6}
+    lengths = Counter((row.doc_id, row.length) for row in placed)
+    assert lengths == {(None, 3): 1, (None, 1): 1, (1, 4): 6}
     assert len({(row.sequence_id, row.offset) for row in placed}) == 8
     assert len({row.sequence_id for row in placed}) == 4
 
 
 def test_other_columns_of_pieces_survive(spark):
-    pieces = spark.createDataFrame([(3, "r", "d", "o")], "length int, rank string, draw string, offset string")
+    pieces = spark.createDataFrame([(3, "r", "d", "o")], ["length", "rank", "draw", "offset"])
     assert unordered(pack(pieces, 8).collect()) == [(3, "r", "d", 0, 0)]
 
 

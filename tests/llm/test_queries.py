@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from dotmend.llm import queries, tokens
 from tests.support import assert_same_table
 
-STATED = "nearest_vectors url_verdicts similar_documents repeated_passages benchmark_overlap".split()
+STATED = "nearest_vectors url_verdicts similar_documents repeated_passages benchmark_overlap"
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def sample(data_dir):
     return str(data_dir / "sf0.01")
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", STATED.split())
 def test_query_matches_its_sql(spark, sample, name):
     with duckdb.connect() as database:
         for table in ("documents", "embeddings", "pages", "benchmark"):

@@ -20,9 +20,9 @@ from tests.llm.corpora import (
 
 def brute_force(rows, window):
     def windows(doc_id, text):
-        words = split(text)
+        words, order = split(text), math.inf if doc_id is None else doc_id
         for start in range(len(words) - window + 1):
-            yield tuple(words[start : start + window]), (math.inf if doc_id is None else doc_id, start)
+            yield tuple(words[start : start + window]), (order, start)
 
     first = {}
     for row in rows:

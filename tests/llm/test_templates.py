@@ -31,7 +31,7 @@ def texts_of(spark, rows):
         ("<article>a</article><div id=comments><article>first!</article></div>", "a"),
         ("<form><div class=sidebar-left><main>a<div class=cookie-bar>x</div></main></div>", "a"),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>see <a>this</a>", "see this"),
-        ("<div>Buy</div><div><div><h1>T</h1></div><p>a long story</div><p>first!", "T\na long story"),
+        ("<p>Buy<div><div><h1>T</h1></div><p>a long story</div><p>first!", "T\na long story"),
         ("<div><h1>T</h1>lead</div><div>the longer story</div>", "T\nlead\nthe longer story"),
         ("<p class=ad>x<p>a</div></b><script>never closed", "a"),
     ],

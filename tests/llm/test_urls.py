@@ -70,5 +70,6 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
 
 def test_no_rules_and_no_pages(spark):
     none = urls.rule_table(spark, [])
-    assert urls.judge(frame(spark, ["a://b/c"]), none).first() == ("a://b/c", "b", "/c", None, "allow")
+    judged = urls.judge(frame(spark, ["a://b/c"]), none)
+    assert judged.first() == ("a://b/c", "b", "/c", None, "allow")
     assert urls.judge(frame(spark, []), none).collect() == []

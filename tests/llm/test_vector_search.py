@@ -35,7 +35,8 @@ def test_search_equals_brute_force_across_many_blocks(spark, width, spread):
     asking = vectors(spark, rows[::20] * 2 + unusable)
     found = top_k(asking, offered, 10, block_components=width * 40).collect()
     assert unordered(found) == unordered(brute_force(rows[::20], candidates, 10))
-    assert unordered(top_k(asking, offered, 3).collect()) == unordered(r for r in found if r[1] <= 3)
+    best_three = top_k(asking, offered, 3).collect()
+    assert unordered(best_three) == unordered(row for row in found if row.rank <= 3)
 
 
 def test_huge_scores_are_exact_or_saturate(spark):

@@ -36,7 +36,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Repeated rows fare alike.
     """
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    cleaned = substrings.remove_repeats(rows, window=20).where("n_removed = 0 OR n_removed < n_words")
+    cleaned = substrings.remove_repeats(rows, window=20)
+    cleaned = cleaned.where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(row.alias("row")).select("row.*")

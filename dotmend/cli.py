@@ -48,7 +48,7 @@ _FLAGS: dict[str, dict[str, dict]] = {
     },
     "scope": {
         "--workspaces": {"type": int, "nargs": "+", "help": "serve the jobs of these tenants"},
-        "--jobs": {"type": _job_key, "nargs": "+", "metavar": "WORKSPACE:JOB", "help": "serve these"},
+        "--jobs": {"type": _job_key, "nargs": "+", "help": "serve these, each as WORKSPACE:JOB"},
     },
     "pace": {
         "--files-per-step": {"type": int, "help": "the most input files in one step"},

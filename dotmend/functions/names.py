@@ -24,7 +24,7 @@ def longer_than(text: Column, units: int) -> Column:
 
 
 def cut_to_units(text: Column, units: Column) -> Column:
-    """The longest start of the text, in whole code points, that takes at most so many UTF-16 units."""
+    """The longest start of the text, in whole code points, that fits so many UTF-16 units."""
     start = F.substring(F.encode(text, "UTF-16BE"), 1, 2 * units)
     splits_pair = F.hex(F.substring(start, -2, 1)).between("D8", "DB")
     whole = F.when(splits_pair, F.substring(start, 1, 2 * units - 2)).otherwise(start)

@@ -11,7 +11,9 @@ from dotmend.schema import DOCUMENT, FILE, MAX_NAME_UNITS
 _NUMBERED = r"(?<!_)(_++)(-?\d++)\.[^.]*+\z"
 
 
-def unique_names(colliding: DataFrame, planned: DataFrame, max_units: int = MAX_NAME_UNITS) -> DataFrame:
+def unique_names(
+    colliding: DataFrame, planned: DataFrame, max_units: int = MAX_NAME_UNITS
+) -> DataFrame:
     """Add a ``new_filename`` that has underscores and the file's id ahead of its extension.
 
     It takes the fewest underscores with which it equals no other name of its document, ignoring

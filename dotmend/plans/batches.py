@@ -165,11 +165,17 @@ def commit_unchanged_renames(
     names = items.ready_names(ready.where(finding.isNull()))
     done = ready.where(finding == "already_applied").withColumn("status", F.lit(FileStatus.APPLIED))
     refused = ready.where(finding != "already_applied").withColumns(
-        {"filename": F.col("staged_name"), "status": F.lit(FileStatus.QUARANTINED), "error": finding}
+        {
+            "filename": F.col("staged_name"),
+            "status": F.lit(FileStatus.QUARANTINED),
+            "error": finding,
+        }
     )
     remaining = filter_status(worklist, exclude=[FileStatus.READY, FileStatus.APPLIED])
     remaining = remaining.unionByName(done.unionByName(refused).select(WORKLIST.columns))
-    tables.publish(rewrite={WORKLIST: _replacing(scope, remaining), CATALOG: renaming(tables, names)})
+    tables.publish(
+        rewrite={WORKLIST: _replacing(scope, remaining), CATALOG: renaming(tables, names)}
+    )
 
     decided = ready.join(names.select(*ITEM, F.lit("applied").alias("won")), ITEM, "left")
     outcome = F.coalesce("finding", "won", F.lit("superseded")).alias("outcome")
@@ -396,7 +402,8 @@ def repair_stranded_files(
     are examined under the catalog's present name and location. Returns their outcomes.
     """
     tables, workspaces = Target(spark, source, target), scope.workspace_ids
-    worklist, unfinished = read_worklist(tables, Scope(workspaces)), has_status(*FileStatus.UNFINISHED)
+    worklist = read_worklist(tables, Scope(workspaces))
+    unfinished = has_status(*FileStatus.UNFINISHED)
     attended, others = items.split_by_jobs(worklist, open_jobs(tables.read(QUEUE)))
     stranded = others.where(unfinished & scope.covers()).select(*FILE).distinct()
     stranded = stranded.join(attended.where(unfinished).select(*FILE).distinct(), FILE, "left_anti")

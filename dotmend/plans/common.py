@@ -47,7 +47,7 @@ def read_hits(tables: Warehouse, workspaces: Collection[int] | None = None) -> D
 def resolve_searches(
     tables: Warehouse, jobs: DataFrame, workspaces: Collection[int] | None = None
 ) -> DataFrame:
-    """The documents that these jobs' searches have now: the platform's hits, and stored criteria."""
+    """The documents that these jobs' searches have now, by the platform or by stored criteria."""
     fetched = hits_of_jobs(tables.read(HITS, workspaces).select(*HIT), jobs)
     if not tables.has(SAVED_SEARCHES):
         return fetched
@@ -70,7 +70,7 @@ def new_files(target: Target, workspaces: Collection[int] | None = None) -> Data
 
 
 def admit_new_files(target: Target, workspaces: Collection[int] | None = None) -> None:
-    """Append ``new_files`` to the target's catalog, if the source's has grown since the last look."""
+    """Append ``new_files`` to the target's catalog, unless the source's is as it was last seen."""
     if not target.holds(CATALOG) or not target.source.has(CATALOG):
         return
     listing = "\n".join(sorted(target.source.read(CATALOG, workspaces).inputFiles()))

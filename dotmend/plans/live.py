@@ -84,11 +84,11 @@ def repair_new_arrivals(
     arrivals = materialize(new_files(tables)) if known else tables.read(CATALOG)
     hits = resolve_searches(tables, open_jobs(tables.read(QUEUE)))
     repair = repair_catalog(arrivals, hits, read_store(tables, options), options)
-    repaired, failures = {CATALOG: repair.catalog}, {QUARANTINE: quarantine_changes(repair.outcomes)}
+    failures = {QUARANTINE: quarantine_changes(repair.outcomes)}
     if known:
-        tables.publish(append=repaired, merge=failures)
+        tables.publish(append={CATALOG: repair.catalog}, merge=failures)
     else:
-        tables.publish(repaired, merge=failures)
+        tables.publish({CATALOG: repair.catalog}, merge=failures)
     return old_and_new_names(repair.outcomes)
 
 
@@ -166,4 +166,5 @@ def _new_edits(tables: Target, changes: DataFrame, earlier: DataFrame) -> DataFr
     survives = renamed & ~is_delete() & F.col("filename").eqNullSafe(F.col("old_filename"))
     name = F.when(survives, F.col("new_filename")).otherwise(F.col("filename"))
     decided = {"filename": name, REMOVED: is_delete(), "undoes_rename": renamed & ~survives}
-    return edits.withColumns(decided).select(*CATALOG.columns, *CHANGE_ORDER, REMOVED, "undoes_rename")
+    edits = edits.withColumns(decided)
+    return edits.select(*CATALOG.columns, *CHANGE_ORDER, REMOVED, "undoes_rename")

@@ -123,7 +123,8 @@ def repair_active_workspaces(
     if workspace_ids is None:
         workspace_ids = list_workspaces(tables.read(WORKSPACES).where("is_active"))
     files, hits = tables.read(CATALOG, workspace_ids), read_hits(tables, workspace_ids)
-    publish_repair(tables, renames.repair_catalog(files, hits, read_store(tables, options), options))
+    store = read_store(tables, options)
+    publish_repair(tables, renames.repair_catalog(files, hits, store, options))
     return tables.read(CATALOG, workspace_ids)
 
 

@@ -141,7 +141,8 @@ def propose_relocations(files: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_files"), F.min(location).alias("orphan"))
     )
 
-    matches = lookup(missing.select(location, leaf, "size_bytes"), lots, ["leaf", "size_bytes"], "inner")
+    sought = missing.select(location, leaf, "size_bytes")
+    matches = lookup(sought, lots, ["leaf", "size_bytes"], "inner")
     matches = matches.select(location, "lot", "n_files", "orphan").distinct()
     claims = matches.groupBy("lot").agg(F.count("*").alias("n_claims"))
     found = (

@@ -95,10 +95,10 @@ def _read_csv(spark: SparkSession, path: str, options: dict[str, str]) -> DataFr
     if worst:
         lines = spark.read.text(path, lineSep="\n").select("value", file)
         lines = matching(lines.where(~F.col("value").isin("", "\r")), faulty, [_FILE])
-        unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
+        unclosed = F.when(F.regexp_count("value", F.lit('"')) % 2 == 1, F.col("value"))
         record = F.from_csv("value", _RAW.toDDL(), options).alias("record")
         again = lines.select("value", record).select("value", "record.*")
-        again = again.withColumn(_UNPARSED, F.when(unclosed, F.col("value")).otherwise(F.col(_UNPARSED)))
+        again = again.withColumn(_UNPARSED, F.coalesce(unclosed, _UNPARSED))
         parsed = not_matching(parsed, faulty, [_FILE]).drop(_FILE).unionByName(again.drop("value"))
     return parsed.where(~is_heading)
 
@@ -108,8 +108,8 @@ def _swallowed_records() -> Column:
     unparsed, texts = F.col(_UNPARSED), [F.col(name) for name in ("filename", "location")]
     # Where a later quote ends the run, the parser leaves the unclosed one in the value.
     runs = [text.startswith('"') & text.rlike(_FURTHER_RECORD) for text in texts]
-    broken = F.concat_ws("", F.when(unparsed.isNotNull(), F.concat_ws("", unparsed, *texts)), "added_on")
-    return broken.rlike(_FURTHER_RECORD) | runs[0] | runs[1]
+    rejected = F.when(unparsed.isNotNull(), F.concat_ws("", unparsed, *texts))
+    return F.concat_ws("", rejected, "added_on").rlike(_FURTHER_RECORD) | runs[0] | runs[1]
 
 
 def _options(format: str) -> dict[str, str]:

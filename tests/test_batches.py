@@ -178,7 +178,8 @@ def test_a_step_takes_five_thousand_files_and_leaves_no_scratch_table(spark, sou
     before = set(shared.iterdir())
     step = batches.run_repair_step(spark, source, target)
     assert values(step, "file_id", "status") == [*((n, 4) for n in range(5000)), (5000, 0)]
-    assert values(batches.run_repair_step(spark, source, target), "file_id", "status") == [(5000, 4)]
+    step = batches.run_repair_step(spark, source, target)
+    assert values(step, "file_id", "status") == [(5000, 4)]
     assert set(shared.iterdir()) == before
 
 

@@ -165,7 +165,8 @@ def test_a_forecast_learns_from_new_calls_and_evicts_no_model(spark, source, tar
         return learning.forecast_job_runtime(spark, source, target).first().forecast_seconds
 
     backlog = [item(n, "a") for n in range(10)]
-    write_source(source, worker_reports=calls(range(10), 1000), job_queue=[job()], job_worklist=backlog)
+    write_source(source, job_queue=[job()], job_worklist=backlog)
+    deliver(source, worker_reports=calls(range(10), 1000))
     learning.predict_batch_time(spark, source, target)
     assert forecast() == pytest.approx(1, rel=0.1)
     deliver(source, worker_reports=calls(range(10, 300), 100_000))

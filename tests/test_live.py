@@ -54,7 +54,8 @@ def test_renames_survive_only_edits_that_keep_the_original_name(spark, source, t
         (7, "g.jpg", None, 2),
     ]
     assert run() == expected
-    assert published(spark, target, WORKLIST, "file_id", "status", "error") == [(6, 5, "unreadable")]
+    failures = published(spark, target, WORKLIST, "file_id", "status", "error")
+    assert failures == [(6, 5, "unreadable")]
 
     written = data_files(target)
     assert run() == expected and data_files(target) == written

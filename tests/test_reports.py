@@ -61,7 +61,8 @@ def test_calls_that_only_touch_or_share_their_worker_are_no_double_claim(spark,
         call(6, 0, 30, 5, job_id=2),
         call(7, 0, 1, 6),
     ]
-    assert values(reporting.double_claimed_jobs(spark, write_source(source, worker_reports=calls * 2))) == [
+    write_source(source, worker_reports=calls * 2)
+    assert values(reporting.double_claimed_jobs(spark, source)) == [
         (1, 2, 1, 1, 3, 2, at(19.999), at(20)),
         (5, 7, 1, 1, 1, 6, at(0), at(1)),
     ]
@@ -69,9 +70,10 @@ def test_calls_that_only_touch_or_share_their_worker_are_no_double_claim(spark,
 
 def test_open_jobs_overlap_by_their_extensionless_images(spark, source):
     files = [file(n, "a", document_id=document) for n, document in enumerate([1, 1, 2, 3])]
+    files += [file(8, "a.jpg", document_id=4), file(9, "a", document_id=2, file_type=0)]
     write_source(
         source,
-        file_catalog=[*files, file(8, "a.jpg", document_id=4), file(9, "a", document_id=2, file_type=0)],
+        file_catalog=files,
         search_hits=[hit(1), hit(1), hit(2), hit(4), hit(2, 2), hit(3, 2), hit(4, 3)],
         job_queue=[job(1), job(2, 2), job(3, search_id=2), job(4, 5), job(5, search_id=3)],
     )

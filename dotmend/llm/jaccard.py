@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dotmend.llm.arrays import bounds_of, changes, ranges, sums_between
+from dotmend.llm.arrays import bounds_of, changes, sums_between
 from dotmend.llm.components import connected_components
 from dotmend.llm.identity import DOCUMENT_KEY, document_key, keyed_rows
 from dotmend.llm.runtime import Scratch, keep

@@ -5,8 +5,8 @@ fix where it would begin; those places are intersected with the postings of its
 moved by that word's offset, and the few that are left with the postings of all others. A frequent
 word is therefore only ever joined on document and position, never on the word alone.
 
-A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
-Everything here runs in Spark's own operators.
+A word is a run of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. Its
+term is its 64-bit hash. Everything here runs in Spark's own operators.
 """
 
 from dataclasses import dataclass
@@ -14,18 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dotmend.functions.names import ascii_lower
 from dotmend.llm.identity import DOCUMENT_KEY, document_key, keyed_rows
 from dotmend.llm.runtime import Scratch, broadcast_if_few, keep
 from dotmend.operators.joins import lookup
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks single characters up in a table, but tests ranges one after the other.
+_SEPARATORS = "[" + "".join(rf"\x{n:02X}" for n in range(128) if not chr(n).isalnum()) + "]+"
 
 # The size of the bitmaps that narrow a scan of the postings; as a broadcast, 131,072 rows at most.
 BITMAP_BITS = 1 << 23
 
-# Each document has a posting of this term right after its last word, which gives its length.
-_END = ""
-
 _MATCH = [*DOCUMENT_KEY, "phrase_id", "start"]
 
 
@@ -41,18 +40,20 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, scratch: Scratch) -> "PositionalIndex":
-        """Index every word of each row's ``text``."""
-        words = F.array_append(F.coalesce(_words(F.col("text")), F.array()), _END)
-        keyed = docs.select(*document_key(), words.alias("words"))
-        postings = keyed.select(*DOCUMENT_KEY, F.posexplode("words").alias("position", "term"))
-        postings = postings.withColumn("term", _lower(F.col("term")))
-        # Sorting by a number takes a fraction of the time, and brings equal terms together too.
-        return cls(scratch.store(postings.sortWithinPartitions(F.hash("term"))))
+        """Index every word of each row's ``text``, and then the empty word to mark its end."""
+        keyed = docs.select(*document_key(), _padded_words(F.col("text")).alias("words"))
+        words = keyed.select(*DOCUMENT_KEY, F.posexplode("words").alias("place", "word"))
+        postings = words.where("place > 0").select(
+            *DOCUMENT_KEY, F.expr("place - 1 AS position"), _term(F.col("word")).alias("term")
+        )
+        # Three bytes of a term sort in three passes, and tell nearly all terms of a file apart.
+        ordered = postings.sortWithinPartitions(F.shiftrightunsigned("term", 40))
+        return cls(scratch.store(ordered, "orc"))
 
     def lengths(self) -> DataFrame:
         """The ``n_words`` of each document."""
-        ends = self.postings.where(F.col("term") == _END)
-        return ends.select(*DOCUMENT_KEY, F.col("position").cast("long").alias("n_words")).distinct()
+        ends = self.postings.where(F.col("term") == _term(F.lit("")))
+        return ends.selectExpr(*DOCUMENT_KEY, "bigint(position) AS n_words").distinct()
 
     def search(self, phrases: DataFrame, scratch: Scratch, slop: int = 0) -> DataFrame:
         """Find all occurrences of some phrases, each a unique ``phrase_id`` and its ``terms``.
@@ -66,44 +67,40 @@ class PositionalIndex:
             phrase's first) and ``positions`` (of the words that matched).
         """
         slots = scratch.store(self._by_rarity(phrases, scratch))
-        rarest = scratch.store(slots.where("rarity = 1").select("phrase_id", "offset", "term"))
-        anchors = scratch.store(
-            lookup(self.postings, broadcast_if_few(rarest), ["term"], "inner").select(
-                *DOCUMENT_KEY,
-                "phrase_id",
-                (F.col("position") - F.col("offset")).alias("start"),
-                F.array("position").alias("positions"),
-            )
+        rare = self._narrow(slots.where("rarity <= 2"), "term", scratch)
+        rare = PositionalIndex(scratch.store(rare.postings, "orc"))
+        rarest = slots.where("rarity = 1").select("phrase_id", "offset", "term")
+        anchors = lookup(rare.postings, broadcast_if_few(rarest), ["term"], "inner").select(
+            *DOCUMENT_KEY,
+            "phrase_id",
+            (F.col("position") - F.col("offset")).alias("start"),
+            F.array("position").alias("positions"),
         )
-        paired = self._intersect(anchors, slots.where("rarity = 2"), slop, scratch)
-        return self._intersect(paired, slots.where("rarity > 2"), slop, scratch)
+        paired = rare._intersect(anchors, slots.where("rarity = 2"), slop, scratch)
+        rest = self._narrow(paired, "text_hash", scratch)._narrow(slots, "term", scratch)
+        return rest._intersect(paired, slots.where("rarity > 2"), slop, scratch)
 
     def _by_rarity(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
         """Each term of each phrase, with its ``offset`` and its ``rarity``, 1 being the rarest."""
         slots = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-        counts = self._postings_of(slots, "term", scratch).groupBy("term").count()
+        counts = self._narrow(slots, "term", scratch).postings.groupBy("term").count()
         order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return lookup(slots, counts, ["term"]).withColumn("rarity", F.row_number().over(order))
 
-    def _postings_of(self, rows: DataFrame, column: str, scratch: Scratch) -> DataFrame:
-        wanted = scratch.store(rows.select(column).distinct())
-        return lookup(self.postings, broadcast_if_few(wanted), [column], "left_semi")
-
     def _intersect(
         self, matches: DataFrame, slots: DataFrame, slop: int, scratch: Scratch
     ) -> DataFrame:
         """Keep the partial matches whose document also has these terms of their phrase."""
-        asked = slots.groupBy("phrase_id").agg(F.collect_list(F.struct("offset", "term")).alias("s"))
-        matches = lookup(matches, broadcast_if_few(scratch.store(asked)), ["phrase_id"])
+        terms = F.collect_list(F.struct("offset", "term")).alias("terms")
+        asked = scratch.store(slots.groupBy("phrase_id").agg(terms))
+        matches = lookup(matches, broadcast_if_few(asked), ["phrase_id"])
         expected = F.col("start") + F.col("offset")
-        probes = matches.select(*_MATCH, "positions", F.size("s").alias("asked"), F.inline("s"))
-        probes = probes.withColumn("position", F.explode(F.sequence(expected - slop, expected + slop)))
+        probes = matches.select(
+            *_MATCH, "positions", F.size("terms").alias("asked"), F.inline("terms")
+        ).withColumn("position", F.explode(F.sequence(expected - slop, expected + slop)))
 
-        narrowed = self
-        for rows, column in ((matches, "text_hash"), (probes, "term")):
-            narrowed = narrowed._narrow(rows, column, scratch)
         # Neither side is broadcast: both are exploded or filtered beyond what Spark can estimate.
-        postings = narrowed.postings.hint("merge")
+        postings = self.postings.hint("merge")
         found = probes.join(postings, ["text_hash", "position", "doc", "term"], "left_semi")
         complete = (
             found.groupBy(*_MATCH, "positions", "asked")
@@ -111,7 +108,7 @@ class PositionalIndex:
             .where(F.size("met") == F.col("asked"))
             .select(*_MATCH, F.array_sort(F.array_union("positions", "at")).alias("positions"))
         )
-        unasked = matches.where(F.col("s").isNull()).drop("s")
+        unasked = matches.where(F.col("terms").isNull()).drop("terms")
         return scratch.store(complete.unionByName(unasked))
 
     def _narrow(self, rows: DataFrame, column: str, scratch: Scratch) -> "PositionalIndex":
@@ -147,11 +144,11 @@ def contamination(
 ) -> DataFrame:
     """How much of each row's ``text`` is taken from the ``text`` of benchmark items.
 
-    An item's windows are its runs of ``window`` words; a shorter item is one window, and one without
-    words has none. A document's word is hit if it is part of an occurrence of a window. A null text
+    An item's windows are its runs of ``window`` words; a shorter item is one window, and a blank
+    one has none. A document's word is hit if it is part of an occurrence of a window. A null text
     has no words. Each row gets its own result, even if its id is null or repeated. Items that share
-    an ``item_id`` are one item, and one without an id hits words but is not listed. Other columns
-    are ignored, and without items nothing is hit.
+    an ``item_id`` are one item, and one without an id hits words but is not listed. Texts of any
+    length are indexed whole. Other columns are ignored, and without items nothing is hit.
 
     Returns:
         ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` (sorted) and ``contaminated``.
@@ -192,7 +189,8 @@ def _search(
     """The documents' index, the items' windows, and the matches of the distinct ones."""
     if window < 1 or slop < 0:
         raise ValueError("the window must be positive, and the slop not negative")
-    items = benchmark.select("item_id", F.transform(_words(F.col("text")), _lower).alias("words"))
+    words = F.array_remove(_padded_words(F.col("text")), "")
+    items = benchmark.select("item_id", F.transform(words, _term).alias("words"))
     last = F.greatest(F.size("words") - window, F.lit(0))
     cut = F.transform(F.sequence(F.lit(0), last), lambda at: F.slice("words", at + 1, window))
     windows = items.where(F.size("words") > 0).select(
@@ -205,12 +203,10 @@ def _search(
     return index, lookup(windows, phrases, ["terms"], "inner").drop("terms"), matches
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _padded_words(text: Column) -> Column:
+    """The words of a text, with an empty one before and after them."""
+    return F.split(F.concat_ws(" ", F.lit(""), text, F.lit("")), _SEPARATORS)
 
 
-def _lower(word: Column) -> Column:
-    """Lower-case A to Z alone. ``lower`` is much quicker, and does just that to an ASCII word."""
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    is_ascii = F.length(word) == F.octet_length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, letters.upper(), letters))
+def _term(word: Column) -> Column:
+    return F.xxhash64(ascii_lower(word))

@@ -21,6 +21,7 @@ _WRITE_SETTINGS = {
     # Once a table is in the shared folder, the shuffles that led to it only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.orc.compression.codec": "zstd",
     # Rows are wide, and a reader holds up to a whole row group in memory.
     "parquet.block.size": str(16 << 20),
 }
@@ -51,12 +52,12 @@ class Scratch:
         """The URI of a child that has not been handed out yet."""
         return self._shared.child(f"{self._name}/{next(self._numbers)}")
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Compute a frame once, and return it as read from a table."""
         path = self.new_path()
         with _write_settings(self._spark):
-            frame.write.parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+            frame.write.save(path, format)
+        return self._spark.read.load(path, format, frame.schema)
 
     def store_bucketed(self, frame: DataFrame, key: str, buckets: int) -> DataFrame:
         """Like ``store``, but grouping the result by ``key`` needs no further shuffle."""

@@ -11,7 +11,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn edges ``(node, root)`` into one row per node, whose root is its component's least node.
 
     The least nodes themselves get no row. This alternates the large-star and small-star steps of
-    Kiveris et al. (2014), which need few rounds even for long chains. Both are an aggregate and a
+    Kiveris et al. (2014), which need few passes even for long chains. Both are an aggregate and a
     join that Spark can split, so a node may have any number of neighbours.
     """
     downward = edges.select(

@@ -1,8 +1,7 @@
 """Packing pieces of documents into as few training sequences as possible.
 
-Only the histogram of the pieces' lengths reaches the driver program. The plan that it makes says
-where the n-th piece of each length goes, and each piece finds its n without a length ever being
-gathered in one task.
+Only the histogram of the pieces' lengths is collected. The plan that is made from it says where the
+n-th piece of each length goes, and each piece finds its n without a length gathering in one task.
 """
 
 import pyarrow as pa

@@ -50,8 +50,7 @@ def extract_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> Dat
     Returns:
         The rows with ``text``, which replaces any column so named.
     """
-    ship_library(pages.sparkSession)
-    templates = keep(site_templates(pages, recurrence))
+    templates = site_templates(pages, recurrence)
     size = templates.agg(F.sum(F.size("template") + 4)).first()[0] or 0
     templates = templates.hint("broadcast" if size <= MAX_BROADCAST_SUBTREES else "merge")
 
@@ -86,17 +85,19 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host != ''")
     listed = hosted.mapInArrow(list_subtrees, "host string, content long, subtrees array<long>")
-    different = keep(listed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
-    sites = different.groupBy("host").agg(F.count("*").alias("site_pages"))
-    counts = different.select("host", F.explode("subtrees").alias("hash")).groupBy("host", "hash")
-    recurring = counts.count().where(F.col("count") >= recurrence.pages)
-    return (
-        lookup(recurring, sites, ["host"], "inner")
-        .withColumn("share", F.col("count") / F.col("site_pages"))
-        .where(F.col("share") >= recurrence.share)
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("hash", "share")).alias("template"))
-    )
+    different = listed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
+    with Scratch(pages.sparkSession) as scratch:
+        different = scratch.store(different)
+        sites = different.groupBy("host").agg(F.count("*").alias("site_pages"))
+        subtrees = different.select("host", F.explode("subtrees").alias("hash"))
+        recurring = subtrees.groupBy("host", "hash").count()
+        return keep(
+            lookup(recurring.where(F.col("count") >= recurrence.pages), sites, ["host"], "inner")
+            .withColumn("share", F.col("count") / F.col("site_pages"))
+            .where(F.col("share") >= recurrence.share)
+            .groupBy("host")
+            .agg(F.collect_list(F.struct("hash", "share")).alias("template"))
+        )
 
 
 def main_text(page: Page, template: dict[int, float], recurrence: Recurrence) -> str:

@@ -37,8 +37,11 @@ SITE_RULES = {
     "com/de/": urls.BLOCK,
 }
 
-# Words that mark gambling, adult, piracy and spam sites.
-BLOCKED_WORDS = "betting casino casinos jackpot poker porn spam torrent viagra warez xxx".split()
+# Words that mark adult, advertising, gambling, pill, piracy and spam sites.
+BLOCKED_WORDS = (
+    "ads adserver adult bets betting casino casinos gambling jackpot pills poker porn spam torrent "
+    "viagra warez xxx"
+).split()
 
 
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:

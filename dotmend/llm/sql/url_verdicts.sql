@@ -13,8 +13,9 @@ WITH rules(site, folder, verdict) AS (
             FROM rules
             WHERE ends_with('.' || host, '.' || site) AND starts_with(path, folder)) AS best,
            (SELECT arg_max(word, (length(word), word))
-            FROM unnest(['betting', 'casino', 'casinos', 'jackpot', 'poker', 'porn', 'spam',
-                         'torrent', 'viagra', 'warez', 'xxx']) AS blocked(word)
+            FROM unnest(['ads', 'adserver', 'adult', 'bets', 'betting', 'casino', 'casinos',
+                         'gambling', 'jackpot', 'pills', 'poker', 'porn', 'spam', 'torrent',
+                         'viagra', 'warez', 'xxx']) AS blocked(word)
             WHERE list_contains(regexp_extract_all(host || path, '[A-Za-z0-9]+'), word)) AS word
     FROM parts
 )

@@ -8,6 +8,7 @@ linear, scoring needs only each feature's logits, and each distinct word of a ba
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from dotmend.llm.arrays import GOLDEN, changes, mix, runs, sums_between
 from dotmend.llm.runtime import Scratch, ship_library
 from dotmend.llm.words import SPACE, Texts, Words, slices
-from dotmend.operators.ordered import top_per_group
 
 # Together with the number of buckets, this bounds the table that is broadcast for scoring.
 MAX_LABELS = 256
@@ -131,43 +131,59 @@ class Classifier:
 
 
 def draw_sample(labelled: DataFrame, features: Features, training: Training) -> Sample:
-    """Draw examples from the rows that have a ``label``, by their ``text``."""
+    """Draw examples from the rows that have a ``label``: those whose ``text`` hashes lowest."""
     spark = labelled.sparkSession
     ship_library(spark)
-    draw = F.xxhash64(F.lit(training.seed), "label", "text").alias("draw")
+    draw = (F.xxhash64(F.lit(training.seed), "label", "text") / 2.0**64 + 0.5).alias("draw")
     rows = labelled.where(F.col("label").isNotNull()).select("label", "text", draw)
-    counted = rows.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
+    counted = rows.groupBy("label").agg(F.count("*"), F.approx_count_distinct("draw"))
+    counted = counted.orderBy("label").take(MAX_LABELS + 1)
     if len(counted) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} labels")
-    labels = [label for label, _ in counted]
+    if not counted:
+        return Sample([], np.zeros(0), [])
+    labels, counts, n_texts = map(list, zip(*counted))
 
     def fill_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in batches:
             bags = [_Hashed(batch["text"][i : i + 1], features).bag() for i in range(len(batch))]
             yield batch.drop_columns("text").append_column("bag", pa.array(bags, _BAG))
 
-    per_label = max(1, training.max_examples // max(1, len(labels)))
-    bag = "bag struct<features:binary, shares:binary, n_words:long>"
+    def drawn_up_to(limits: list[float]) -> Column:
+        return F.col("draw") <= F.lit(limits)[F.col("label")]
+
+    # Each task can tell by itself which of its rows have a chance, so no label is ever gathered.
+    per_label = max(1, training.max_examples // len(labels))
+    numbered = rows.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
+    drawn = numbered.where(drawn_up_to([(1.25 * per_label + 20) / n for n in n_texts])).distinct()
+    schema = "label long, draw double, bag struct<features:binary, shares:binary, n_words:long>"
     with Scratch(spark) as scratch:
-        draws = top_per_group(rows.drop("text").distinct(), ["label"], ["draw"], per_label, "turn")
-        drawn = rows.join(F.broadcast(scratch.store(draws)), ["label", "draw"])
-        drawn = drawn.drop("draw").distinct().repartition(spark.sparkContext.defaultParallelism)
-        schema = f"{drawn.drop('text').schema.toNullable().toDDL()}, {bag}"
-        bags = scratch.store(drawn.mapInArrow(fill_bags, schema))
-        # The labels take turns, so that a sample cut short for its size stays balanced.
-        sizes = bags.groupBy("turn").agg(F.sum(F.octet_length("bag.features") / 4)).collect()
-        turns = np.sum(np.cumsum([size for _, size in sorted(sizes)]) <= training.max_features)
-        fitting = bags.where(F.col("turn") <= max(1, int(turns))).toLocalIterator()
-        examples = [
-            Example(
-                labels.index(row.label),
-                np.frombuffer(row.bag.features, np.int32),
-                np.frombuffer(row.bag.shares, np.float32),
-                row.bag.n_words,
+        spread = drawn.repartition(spark.sparkContext.defaultParallelism, "draw")
+        bags = scratch.store(spread.mapInArrow(fill_bags, schema))
+        sizes = bags.select("label", "draw", F.octet_length("bag.features") / 4).collect()
+        chosen = _take_turns(sizes, per_label, training.max_features)
+        last = dict(sorted(chosen))
+        fitting = bags.where(drawn_up_to([last.get(label, -1.0) for label in range(len(labels))]))
+        examples = {
+            (label, draw): Example(
+                label, np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32), n_words
             )
-            for row in sorted(fitting, key=lambda row: (row.turn, row.label))
-        ]
-    return Sample(labels, np.array([count for _, count in counted]), examples)
+            for label, draw, (buckets, shares, n_words) in fitting.toLocalIterator()
+        }
+    return Sample(labels, np.array(counts), [examples[key] for key in chosen])
+
+
+def _take_turns(sizes: list[tuple], per_label: int, max_features: int) -> list[tuple[int, float]]:
+    """Let the labels pick their lowest draws in turns, so that a sample cut short is balanced."""
+    by_label = [list(own) for _, own in groupby(sorted(sizes), key=lambda row: row[0])]
+    chosen = []
+    for turn in islice(zip_longest(*by_label), per_label):
+        picks = list(filter(None, turn))
+        max_features -= sum(size for _, _, size in picks)
+        if chosen and max_features < 0:
+            break
+        chosen += [(label, draw) for label, draw, _ in picks]
+    return chosen
 
 
 def fit(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from dotmend.llm.markup import IN_ARTICLE, UNMARKED, Page
-from dotmend.llm.runtime import keep, ship_library
+from dotmend.llm.runtime import Scratch, keep, ship_library
 from dotmend.llm.urls import host_of
 from dotmend.operators.joins import lookup
 

@@ -26,6 +26,9 @@ _ROW_OVERHEAD_BYTES = 56
 # About how many left rows of a key ``tiled_join`` puts into one tile.
 TILE_ROWS = 32
 
+# With up to this many partners for a row, the bytes going into a join still show its skew.
+MAX_UNTILED_PARTNERS = 128
+
 _HASH, _SIZE = "_key_hash", "_key_size"
 
 # The steps of a logical plan that only pass stored rows along.
@@ -140,11 +143,16 @@ def _plan(frame: DataFrame):
 
 
 def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join in which a row may find very many partners in the table; those are tiled."""
-    sizes = table.groupBy(*on).agg(F.count("*").alias(_SIZE))
-    crowded = sizes.where(F.col(_SIZE) > TILE_ROWS)
+    """Inner join in which a row may find very many partners in the table; those are tiled.
+
+    The table's keys are counted first, which spares the rows a shuffle if none is crowded.
+    """
+    sizes = table.groupBy(*on).agg(F.count("*").alias(_SIZE)).dropna()
+    crowded = sizes.where(F.col(_SIZE) > MAX_UNTILED_PARTNERS)
+    if crowded.isEmpty():
+        return lookup(rows, table, on, "inner")
     sides = [lookup(side, crowded, on).fillna({_SIZE: 1}) for side in (table, rows)]
-    return tiled_join(*sides, on, _SIZE)
+    return tiled_join(*sides, on, _SIZE).select(*rows.columns, *table.drop(*on).columns)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dotmend.operators.joins import fan_out, lookup, matching, not_matching, pro
 from dotmend.operators.keyed import latest, update_where
 from dotmend.operators.ordered import OrderedGroups, sum_before, top_per_group
 from dotmend.operators.renames import examine
-from dotmend.operators.selection import eligible_files, filter_status, hits_of_jobs
+from dotmend.operators.selection import eligible_files, filter_status
 from dotmend.options import BATCH_SIZE, DEFAULTS, RepairOptions
 from dotmend.schema import DOCUMENT, FILE, HIT, ITEM, JOB, SEARCH, WORKLIST, FileStatus, JobStatus
 from dotmend.sources.scratch import materialize
@@ -32,8 +32,8 @@ def split_by_jobs(worklist: DataFrame, jobs: DataFrame) -> tuple[DataFrame, Data
 
 def files_of_jobs(files: DataFrame, hits: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each file once for every job whose search hit its document, with that ``job_id``."""
-    searched = fan_out(files, hits_of_jobs(hits, jobs).select(*HIT).distinct(), DOCUMENT)
-    return fan_out(searched, jobs.select(*JOB, "search_id"), SEARCH).drop("search_id")
+    wanted = fan_out(hits.select(*HIT).distinct(), jobs.select(*JOB, "search_id"), SEARCH)
+    return fan_out(files, wanted.drop("search_id"), DOCUMENT)
 
 
 def after_outcomes(
@@ -160,12 +160,14 @@ class BatchResult:
     Attributes:
         jobs: The jobs that took a batch.
         renames: The names for ``apply_renames``.
-        worklist: The worklist with the items of those names applied but not purged.
+        applied: The items that are applied, now or earlier, and are to be purged.
+        remaining: The worklist after that purge.
     """
 
     jobs: DataFrame
     renames: DataFrame
-    worklist: DataFrame
+    applied: DataFrame
+    remaining: DataFrame
 
 
 def repair_batch(
@@ -182,12 +184,16 @@ def repair_batch(
     """
     batch = materialize(next_batch(worklist, n))
     results = materialize(settle_items(fetch_batch(worklist, batch), store, options))
-    recorded = lookup(record_results(worklist, batch, results), batch, JOB)
-    applied = F.col("last_file_id").isNotNull() & has_status(FileStatus.READY)
+    ready = has_status(FileStatus.READY)
+    due = results.where(ready).unionByName(lookup(worklist.where(ready), batch, JOB, "left_semi"))
+    left = lookup(filter_status(worklist, exclude=[FileStatus.APPLIED]), batch, JOB)
+    left = left.where(~_in_batch() & ~(ready & F.col("last_file_id").isNotNull()))
+    applied = due.unionByName(filter_status(worklist, include=[FileStatus.APPLIED]))
     return BatchResult(
         batch.select(*JOB),
-        ready_names(recorded.where(applied)),
-        update_where(recorded, {"status": FileStatus.APPLIED}, applied).drop("last_file_id"),
+        ready_names(due),
+        applied.withColumn("status", F.lit(FileStatus.APPLIED)),
+        left.drop("last_file_id").unionByName(results.where(~ready)),
     )
 
 

@@ -209,17 +209,16 @@ def run_repair_step(
     tables, workspaces = Target(spark, source, target), scope.workspace_ids
     admit_new_files(tables, workspaces)
     files, jobs = tables.read(CATALOG, workspaces), _open_jobs(tables, scope)
-    hits = resolve_searches(tables, jobs, workspaces)
     held, _ = items.split_by_jobs(read_worklist(tables, scope, required=False), jobs)
-    applied = has_status(FileStatus.APPLIED)
     with scratch_scope():
+        hits = resolve_searches(tables, jobs, workspaces)
         staged = items.populate_worklist(held, files, hits, jobs, options.images_only)
         step = items.repair_batch(staged, read_store(tables, options), batch_size, options)
         queue = settle_jobs(tables.read(QUEUE), step.jobs, among=is_open() & scope.covers())
         tables.publish(
-            {QUEUE: purge_completed(queue, scope), LAST_APPLIED: step.worklist.where(applied)},
+            {QUEUE: purge_completed(queue, scope), LAST_APPLIED: step.applied},
             rewrite={
-                WORKLIST: replacing_items(tables, jobs, delete_where(step.worklist, applied)),
+                WORKLIST: replacing_items(tables, jobs, step.remaining),
                 CATALOG: renaming(tables, step.renames),
             },
         )
@@ -287,7 +286,7 @@ def drain_job_queue(
     files, jobs = tables.read(CATALOG, workspaces), _open_jobs(tables, scope)
     held, _ = items.split_by_jobs(read_worklist(tables, scope, required=False), jobs)
     with scratch_scope():
-        hits = materialize(resolve_searches(tables, jobs, workspaces))
+        hits = resolve_searches(tables, jobs, workspaces)
         repair = repair_catalog(files, hits, read_store(tables, options), options)
         left = items.after_outcomes(held, repair.outcomes, hits, jobs)
         tables.publish(

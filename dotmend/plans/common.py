@@ -28,6 +28,7 @@ from dotmend.schema import (
     STORE,
     WORKLIST,
 )
+from dotmend.sources.scratch import materialize
 from dotmend.sources.warehouse import Frames, Rewrite, Target, Warehouse
 
 
@@ -47,12 +48,12 @@ def read_hits(tables: Warehouse, workspaces: Collection[int] | None = None) -> D
 def resolve_searches(
     tables: Warehouse, jobs: DataFrame, workspaces: Collection[int] | None = None
 ) -> DataFrame:
-    """The documents that these jobs' searches have now, by the platform or by stored criteria."""
-    fetched = hits_of_jobs(tables.read(HITS, workspaces).select(*HIT), jobs)
-    if not tables.has(SAVED_SEARCHES):
-        return fetched
-    searches = matching(tables.read(SAVED_SEARCHES, workspaces), jobs, SEARCH)
-    return fetched.unionByName(saved_search(tables.read(DOCUMENTS, workspaces), searches))
+    """Store the documents that these jobs' searches have now, by the platform or by criteria."""
+    hits = hits_of_jobs(tables.read(HITS, workspaces).select(*HIT), jobs)
+    if tables.has(SAVED_SEARCHES):
+        searches = matching(tables.read(SAVED_SEARCHES, workspaces), jobs, SEARCH)
+        hits = hits.unionByName(saved_search(tables.read(DOCUMENTS, workspaces), searches))
+    return materialize(hits)
 
 
 def read_worklist(tables: Warehouse, scope: Scope = EVERYTHING, required: bool = True) -> DataFrame:

@@ -126,7 +126,7 @@ def _run_pass(tables: Target, changes: DataFrame, options: RepairOptions, close_
     def edited(files: DataFrame) -> DataFrame:
         return upsert(files, edits.select(*CATALOG.columns, REMOVED), FILE)
 
-    hits = materialize(resolve_searches(tables, jobs))
+    hits = resolve_searches(tables, jobs)
     candidates = find_candidates(edited(tables.read(CATALOG)), hits, options.images_only)
     untried = candidates.join(earlier.where(F.col("error").isNotNull()), FILE, "left_anti")
     untried = untried.select(*FILE, "document_id", "filename", "location")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide those partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A small change still has a folder to write per workspace, which one task would do in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Lets each task keep only its best rows of a job ahead of the shuffle, even for a whole batch.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # The streams never forget a key, however late its rows come, so their state outgrows the heap.

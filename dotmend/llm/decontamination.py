@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from dotmend.functions.names import ascii_lower
 from dotmend.llm.identity import DOCUMENT_KEY, document_key, keyed_rows
+from dotmend.llm.parcels import address_bits
 from dotmend.llm.runtime import Scratch, broadcast_if_few, keep
 from dotmend.operators.joins import lookup
 
 # Java looks single characters up in a table, but tests ranges one after the other.
 _SEPARATORS = "[" + "".join(rf"\x{n:02X}" for n in range(128) if not chr(n).isalnum()) + "]+"
 
+# The most text that one file of the index covers on average. Its postings are sorted in memory.
+SEGMENT_BYTES = 6 << 20
+
 # The size of the bitmaps that narrow a scan of the postings; as a broadcast, 131,072 rows at most.
 BITMAP_BITS = 1 << 23
 
@@ -33,7 +37,7 @@ class PositionalIndex:
     """Stored ``postings`` of a ``term`` in a document at a ``position``, counted from 0.
 
     Like the index of a search engine it is partitioned by document and ordered by term within each
-    file. Building it takes no shuffle, and the most frequent word is spread over all files.
+    file. No posting is shuffled to build it, and the most frequent word is spread over all files.
     """
 
     postings: DataFrame
@@ -41,8 +45,10 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, scratch: Scratch) -> "PositionalIndex":
         """Index every word of each row's ``text``, and then the empty word to mark its end."""
-        keyed = docs.select(*document_key(), _padded_words(F.col("text")).alias("words"))
-        words = keyed.select(*DOCUMENT_KEY, F.posexplode("words").alias("place", "word"))
+        n_segments = 1 << address_bits(docs, SEGMENT_BYTES)
+        segments = docs.select(*document_key(), "text").repartition(n_segments, *DOCUMENT_KEY)
+        placed = F.posexplode(_padded_words(F.col("text"))).alias("place", "word")
+        words = segments.select(*DOCUMENT_KEY, placed)
         postings = words.where("place > 0").select(
             *DOCUMENT_KEY, F.expr("place - 1 AS position"), _term(F.col("word")).alias("term")
         )

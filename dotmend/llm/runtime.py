@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,12 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
 
 
+def release_memory() -> None:
+    """Give a Python worker's freed memory back, which it would otherwise hold on to while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import the library, whether or not their machines have it installed."""
     context = spark.sparkContext

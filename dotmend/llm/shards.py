@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dotmend.llm.arrays import changes, runs
 from dotmend.llm.parcels import ADDRESS, Parcels, address_bits
-from dotmend.llm.runtime import Scratch, ship_library
+from dotmend.llm.runtime import Scratch, release_memory, ship_library
 from dotmend.llm.words import Texts
 from dotmend.session import shuffle_partitions
 
@@ -50,7 +50,9 @@ class Shards:
 
         def in_order(key: tuple, docs: pa.Table, received: pa.Table) -> pa.Table:
             ordered = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            return function(key[0].as_py(), ordered, received)
+            result = function(key[0].as_py(), ordered, received)
+            release_memory()
+            return result
 
         grouped = self._rows.groupBy(ADDRESS).cogroup(parcels.groupBy(ADDRESS))
         return grouped.applyInArrow(in_order, schema)

@@ -35,7 +35,7 @@ from dotmend.llm.words import SPACE, Words, slices, window_hashes
 from dotmend.operators.joins import lookup
 
 # The passage text of one automaton, which takes about 70 times as much memory.
-AUTOMATON_BYTES = 3 << 19
+AUTOMATON_BYTES = 1 << 20
 
 # An automaton is freed recursively, so it may not be deep. A longer passage becomes several, and
 # a longer word stands in the automata as its digest.

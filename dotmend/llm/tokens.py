@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from dotmend.llm.arrays import bounds_of, ranges, sums_between
 from dotmend.llm.parcels import binary_column
-from dotmend.llm.runtime import ship_library
+from dotmend.llm.runtime import release_memory, ship_library
 from dotmend.llm.words import SPACE, slices
 
 # The text whose distinct words are tokenized together, and the text whose ids are held at once.
@@ -112,10 +112,12 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one stretch of texts after the other: all their ids, and how many each text has."""
         for wide in slices(texts, VOCABULARY_BYTES):
-            parts = [_split(texts[wide][part]) for part in slices(texts[wide], SLICE_BYTES)]
-            words = pa.chunked_array([words for words, _ in parts]).dictionary_encode()
+            parts = (_split(texts[wide][part]) for part in slices(texts[wide], SLICE_BYTES))
+            words, text_bounds = zip(*parts)
+            words = pa.chunked_array(words).dictionary_encode()
+            release_memory()
             ids, starts, sizes = self._encode_words(words.chunk(0).dictionary)
-            for chunk, (_, bounds) in zip(words.chunks, parts):
+            for chunk, bounds in zip(words.chunks, text_bounds):
                 word = chunk.indices.to_numpy()[:-1]
                 counts = sizes.take(word)
                 yield ids.take(ranges(starts.take(word), counts)), sums_between(counts, bounds)

@@ -8,8 +8,8 @@ raises the matches it requires, as far as that lowers its estimated cost (Wang,
 2. Documents with equal sets become one node.
 3. Nodes that share prefix shingles are gathered in cells of bounded size, so a large group of near
    copies fills many. Two cells with a prefix shingle in common make a tile.
-4. A task counts the prefix matches of a tile and verifies the pairs that have enough. It returns a
-   row per node and none per pair.
+4. A task counts the prefix matches of some tiles of one cell, and verifies the pairs that have
+   enough. It returns a row per node and none per pair.
 5. The tiles' groups are merged into connected components.
 
 Shingles are compared by their 64-bit hashes.
@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -203,8 +203,8 @@ def _fill_cells(
     lists = entries.groupBy("shingle").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
     entries = scratch.store(lookup(entries, lists.where("n > 1").drop("n"), ["shingle"], "inner"))
 
-    weight = F.greatest(F.max("n_shingles"), F.lit(CELL_SHINGLES // CELL_NODES))
-    anchored = entries.groupBy("node").agg(F.min("anchor").alias("anchor"), weight.alias("weight"))
+    weight = F.max(_weight()).alias("weight")
+    anchored = entries.groupBy("node").agg(F.min("anchor").alias("anchor"), weight)
     needed = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / CELL_SHINGLES).alias("cells"))
     hand = F.pmod(F.xxhash64("node"), F.col("cells"))
     cells = lookup(anchored, needed, ["anchor"], "inner").select(
@@ -217,6 +217,11 @@ def _fill_cells(
     return members, entries.select("node", "shingle").join(members.select("node", "cell"), "node")
 
 
+def _weight() -> Column:
+    """How much of a cell's ``CELL_SHINGLES`` a node takes up."""
+    return F.greatest("n_shingles", F.lit(CELL_SHINGLES // CELL_NODES))
+
+
 def _compare_all(
     members: DataFrame, postings: DataFrame, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
@@ -279,27 +284,48 @@ def _tiles_between_parties(holders: DataFrame) -> DataFrame:
 
 
 def _compare(members: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
+    """Compare tiles. The heavier cell of each is its host, and the other its guest.
+
+    A host meets about a full cell's weight of guests at a time, so that it is not copied once for
+    each of many tiny cells.
+    """
 
-    sides = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
-    filled = lookup(sides, members.hint("merge"), ["cell"], "inner")
-    return filled.groupBy("low", "high").applyInArrow(compare, "node long, root long, n_links long")
+    def compare(meeting: pa.Table) -> pa.Table:
+        return _compare_with_guests(meeting, threshold)
+
+    weights = members.groupBy("cell").agg(F.sum(_weight()))
+    for side in ("low", "high"):
+        tiles = lookup(tiles, weights.toDF(side, f"{side}_weight"), [side], "inner")
+    visits = tiles.selectExpr(
+        "if(low_weight >= high_weight, low, high) AS host",
+        "if(low_weight >= high_weight, high, low) AS guest",
+        "least(low_weight, high_weight) AS weight",
+    )
+    needed = visits.groupBy("host").agg(F.ceil(F.sum("weight") / CELL_SHINGLES).alias("meetings"))
+    attending = (
+        lookup(visits, needed, ["host"], "inner")
+        .withColumn("cell", F.explode(F.array("host", "guest")))
+        .groupBy("host", F.pmod(F.xxhash64("guest"), F.col("meetings")).alias("meeting"), "cell")
+        .agg(F.bool_or(F.col("cell") == F.col("guest")).alias("is_guest"))
+    )
+    filled = lookup(attending, members.hint("merge"), ["cell"], "inner")
+    meetings = filled.groupBy("host", "meeting")
+    return meetings.applyInArrow(compare, "node long, root long, n_links long")
 
 
-def _compare_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked node of a tile: a node of its group there, and the rows it is linked with."""
-    node, cell, copies, size, matches, prefix_size = (
-        tile[name].to_numpy()
-        for name in ("node", "cell", "copies", "n_shingles", "matches", "prefix_size")
+def _compare_with_guests(meeting: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each linked node: a node of its group in this meeting, and the rows it is linked with."""
+    node, copies, size, matches, prefix_size = (
+        meeting[name].to_numpy()
+        for name in ("node", "copies", "n_shingles", "matches", "prefix_size")
     )
-    sets = [np.frombuffer(shared, np.int64) for shared in tile["shared"].to_pylist()]
+    sets = [np.frombuffer(shared, np.int64) for shared in meeting["shared"].to_pylist()]
     prefixes = [shingles[:length] for shingles, length in zip(sets, prefix_size)]
-    left, right = np.flatnonzero(cell == cell.min()), np.flatnonzero(cell == cell.max())
+    at_home = meeting["cell"].to_numpy() == meeting["host"].to_numpy()
+    left, right = np.flatnonzero(at_home), np.flatnonzero(meeting["is_guest"].to_numpy())
 
     candidate = _overlaps(prefixes, left, right) >= np.minimum.outer(matches[left], matches[right])
-    if cell.min() == cell.max():
-        candidate = np.triu(candidate, 1)
+    candidate &= ~at_home[right] | np.less.outer(left, right)
     rows, columns = candidate.any(axis=1), candidate.any(axis=0)
     left, right, candidate = left[rows], right[columns], candidate[np.ix_(rows, columns)]
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,13 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from dotmend.llm.arrays import GOLDEN, Groups, changes, mix, runs
+from dotmend.llm.arrays import GOLDEN, Groups, bounds_of, changes, mix, runs
 from dotmend.llm.parcels import address_of
 
 _MOUNTED = "file:"
 
+_ENTRIES_PER_SLOT = 16
+
 
 def offer_to_workers(spark: SparkSession, folder: str) -> None:
     """Make a finished folder of tables mappable: Spark fetches it unless it is mounted."""
@@ -25,15 +28,15 @@ class HashArrays:
     """One table, with an Arrow file for each value of its hashes' leading ``bits``.
 
     An entry is the hash's next 32 bits, by which the file is sorted, its last bits as a ``check``,
-    and the number of its row among the file's distinct rows, which are few.
+    and the number of its row among the file's distinct rows, which are few. A directory tells where
+    each narrow range of those 32 bits starts, so that a search touches little memory.
     """
 
     def __init__(self, folder: str, name: str, bits: int, check: type):
         self._folder, self._name, self._bits, self._check = folder, name, bits, check
-        self._mapped: dict[int, list[np.ndarray]] = {}
 
     def write(self, address: int, hashes: np.ndarray, columns: list[np.ndarray]) -> None:
-        """Store the sorted hashes of an address. The file appears whole, however often it is tried."""
+        """Store the sorted hashes of an address. The file appears whole, even if tasks repeat."""
         row_hashes = np.zeros(len(hashes), np.uint64)
         for column in columns:
             row_hashes = mix(row_hashes + GOLDEN) + column.astype(np.uint64)
@@ -41,8 +44,12 @@ class HashArrays:
         codes = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[codes] = np.arange(len(codes))
+        fingerprints, n_slots = self._fingerprints(hashes), len(hashes) // _ENTRIES_PER_SLOT + 1
+        filled = np.bincount(_slots(fingerprints, n_slots), minlength=n_slots)
         arrays = {
-            "fingerprints": self._fingerprints(hashes),
+            "directory": bounds_of(filled)[:-1].astype(np.uint32),
+            "steps": 1 << np.arange(int(filled.max()).bit_length())[::-1],
+            "fingerprints": fingerprints,
             "checks": hashes.astype(self._check),
             "codes": codes.astype(np.min_scalar_type(len(examples))),
         } | {f"column_{i}": column[examples] for i, column in enumerate(columns)}
@@ -62,30 +69,32 @@ class HashArrays:
 
     def rows(self, address: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The columns of an address's distinct rows, and how many entries have each row."""
-        _, _, codes, *columns = self._map(address)
-        return columns, np.bincount(codes, minlength=len(columns[0]))
-
-    def look_up(self, hashes: np.ndarray, derive: Callable[..., np.ndarray]) -> np.ndarray:
-        """For each hash, its row of the matrix ``derive(*columns)``, or zeros if it is absent."""
-        asked = Groups(hashes)
-        addresses = address_of(asked.keys, self._bits)
-        wanted, wanted_checks = self._fingerprints(asked.keys), asked.keys.astype(self._check)
-        values = [np.zeros((1, derive(*self._map(0)[3:]).shape[1]))]
-        found, taken = np.zeros(len(wanted), np.int64), 1
-        for start, size in zip(*runs(changes(addresses))):
-            fingerprints, checks, codes, *columns = self._map(int(addresses[start]))
-            query = np.arange(start, start + size)
-            at = np.searchsorted(fingerprints, wanted[query])
-            while len(query):
-                inside = at < len(fingerprints)
-                query, at = query[inside], at[inside]
-                close = fingerprints[at] == wanted[query]
-                hit = close & (checks[at] == wanted_checks[query])
-                found[query[hit]] = codes[at[hit]].astype(np.int64) + taken
-                query, at = query[close & ~hit], at[close & ~hit] + 1
-            values.append(derive(*columns))
-            taken += len(columns[0])
-        return np.concatenate(values).take(found[asked.numbers()], axis=0)
+        file = self._map(address)
+        return file.columns, np.bincount(file.codes, minlength=len(file.columns[0]))
+
+    def reader(self, derive: Callable[..., np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives each hash its row of the matrix ``derive(*columns)``, or zeros.
+
+        It maps a file when it first needs it, and keeps it mapped.
+        """
+
+        @cache
+        def mapped(address: int) -> tuple[_File, np.ndarray]:
+            file = self._map(address)
+            values = derive(*file.columns)
+            return file, np.vstack([values, np.zeros(values.shape[1])])
+
+        def look_up(hashes: np.ndarray) -> np.ndarray:
+            asked = Groups(hashes)
+            addresses = address_of(asked.keys, self._bits)
+            fingerprints, checks = self._fingerprints(asked.keys), asked.keys.astype(self._check)
+            found = np.empty((len(addresses), mapped(0)[1].shape[1]))
+            for start, size in zip(*runs(changes(addresses))):
+                (file, values), part = mapped(int(addresses[start])), slice(start, start + size)
+                found[part] = values.take(file.find(fingerprints[part], checks[part]), axis=0)
+            return found.take(asked.numbers(), axis=0)
+
+        return look_up
 
     def _fingerprints(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (32 - self._bits)).astype(np.uint32)
@@ -93,13 +102,41 @@ class HashArrays:
     def _file_name(self, address: int) -> str:
         return f"{self._name}-{address}.arrow"
 
-    def _map(self, address: int) -> list[np.ndarray]:
-        if address not in self._mapped:
-            if self._folder.startswith(_MOUNTED):
-                folder = self._folder.removeprefix(_MOUNTED)
-            else:
-                folder = SparkFiles.get(self._folder.rsplit("/", 1)[1])
-            with pa.memory_map(f"{folder}/{self._file_name(address)}") as file:
-                batch = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[address] = [column.values.to_numpy() for column in batch.columns]
-        return self._mapped[address]
+    def _map(self, address: int) -> "_File":
+        if self._folder.startswith(_MOUNTED):
+            folder = self._folder.removeprefix(_MOUNTED)
+        else:
+            folder = SparkFiles.get(self._folder.rsplit("/", 1)[1])
+        return _File(f"{folder}/{self._file_name(address)}")
+
+
+class _File:
+    def __init__(self, path: str):
+        with pa.memory_map(path) as file:
+            batch = pa.ipc.open_file(file).get_batch(0)
+        arrays = [column.values.to_numpy() for column in batch.columns]
+        self._directory, self._steps, self._fingerprints, self._checks = arrays[:4]
+        self.codes, *self.columns = arrays[4:]
+
+    def find(self, fingerprints: np.ndarray, checks: np.ndarray) -> np.ndarray:
+        """The number of the row of each entry, or -1 if there is no such entry."""
+        rows = np.full(len(fingerprints), -1)
+        if not len(self.codes):
+            return rows
+        at = self._directory.take(_slots(fingerprints, len(self._directory))).astype(np.int64)
+        # All searches take each step together, so that their waits for memory overlap.
+        for step in self._steps.tolist():
+            at += step * (self._fingerprints.take(at + (step - 1), mode="clip") < fingerprints)
+        asked = np.arange(len(at))
+        while len(asked):
+            close = self._fingerprints.take(at, mode="clip") == fingerprints.take(asked)
+            close = np.flatnonzero(close & (at < len(self.codes)))
+            asked, at = asked.take(close), at.take(close)
+            other = self._checks.take(at) != checks.take(asked)
+            rows[asked] = np.where(other, np.int64(-1), self.codes.take(at))
+            asked, at = asked[other], at[other] + 1
+        return rows
+
+
+def _slots(fingerprints: np.ndarray, n_slots: int) -> np.ndarray:
+    return fingerprints.astype(np.int64) * n_slots >> 32

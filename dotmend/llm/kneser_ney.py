@@ -12,7 +12,7 @@ a million is taken for one that was.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -84,20 +84,23 @@ class KneserNeyModel:
 
         @F.arrow_udf(_SCORES)
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tables = [_table(self.folder, n + 1, self.bits) for n in range(len(self.discounts))]
+            orders = [
+                _table(self.folder, n, self.bits).reader(partial(self._weights, n))
+                for n in range(1, len(self.discounts) + 1)
+            ]
             for texts in batches:
                 parts = slices(texts, SLICE_BYTES)
-                yield pa.concat_arrays([self._score(tables, texts[part]) for part in parts])
+                yield pa.concat_arrays([self._score(orders, texts[part]) for part in parts])
 
         scores = score_texts("text")
         columns = {name: scores[name] for name in ("n_tokens", "n_known", "base_score", "score")}
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return docs.withColumns(columns).withColumn("perplexity", perplexity)
 
-    def _score(self, tables: list[HashArrays], texts: Texts) -> pa.StructArray:
+    def _score(self, orders: list[Callable], texts: Texts) -> pa.StructArray:
         tokens, depth, bounds = _tokens(texts)
         keys = _word_keys(tokens)
-        count, kept, total, reserve = tables[0].look_up(keys, partial(self._weights, 1)).T
+        count, kept, total, reserve = orders[0](keys).T.copy()
         base = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
         seen = count > 0
         known = sums_between(seen & (depth > 0), bounds)
@@ -106,10 +109,10 @@ class KneserNeyModel:
         if self.total:
             chance = (kept + self.reserve * chance) / self.total
 
-        for n, table in enumerate(tables[1:], 2):
+        for n, look_up in enumerate(orders[1:], 2):
             keys = pair_hashes(np.roll(keys, 1), keys)
             at = np.flatnonzero(np.roll(seen, 1) & (depth >= n - 1))
-            found = table.look_up(keys[at], partial(self._weights, n))
+            found = look_up(keys[at])
             mixed = (found[:, 1] + reserve[at - 1] * chance[at]) / total[at - 1]
             chance[at] = np.minimum(mixed, 1)
             seen = np.zeros(len(keys), bool)
@@ -121,7 +124,7 @@ class KneserNeyModel:
         )
 
     def _weights(self, n: int, count, adjusted, total, once, twice, often) -> np.ndarray:
-        """Of each n-gram: its count and discounted count, and its total and reserve as a context."""
+        """Per n-gram: its count, whole and discounted, and as a context its total and reserve."""
         kept = adjusted - np.array([0, *self.discounts[n - 1]]).take(adjusted, mode="clip")
         above = self.discounts[n] if n < len(self.discounts) else FALLBACK_DISCOUNTS
         reserve = above[0] * once + above[1] * twice + above[2] * often

@@ -59,9 +59,10 @@ class TextbookModel:
 def babble(rng, n_texts):
     """Texts in which a word depends on the one before it."""
     for _ in range(n_texts):
-        word = 0
-        steps = range(rng.randrange(40))
-        yield " ".join(f"W{(word := (word * 7 + int(rng.paretovariate(0.8))) % 300)}" for _ in steps)
+        words = [0]
+        for _ in range(rng.randrange(40)):
+            words.append((words[-1] * 7 + int(rng.paretovariate(0.8))) % 300)
+        yield " ".join(f"W{word}" for word in words[1:])
 
 
 @pytest.mark.parametrize("order, sweeps", [(1, 1), (3, 3), (4, 1)])
@@ -98,7 +99,8 @@ def test_a_stored_model_scores_a_very_long_text_and_is_not_overwritten(spark, tm
     taught = documents(spark, list(enumerate(babble(rng, 2000))))
     kneser_ney.train(taught, 2, folder, sweeps=1)
     long = " ".join(babble(rng, 50_000))
-    scored = kneser_ney.KneserNeyModel.load(spark, folder).score(documents(spark, [(1, long)])).first()
+    model = kneser_ney.KneserNeyModel.load(spark, folder)
+    scored = model.score(documents(spark, [(1, long)])).first()
     assert scored.n_tokens == len(split(long)) + 1
     assert scored.base_score * 0.7 < scored.score < 0
     with pytest.raises(FileExistsError):
@@ -115,4 +117,4 @@ def test_hashes_that_share_a_fingerprint_are_told_apart(tmp_path):
     table = HashArrays(f"file:{tmp_path}", "words", bits=1, check=np.uint8)
     table.write(0, np.array([1, 2, 3, 1 << 40], np.uint64), [np.array([10, 20, 10, 40])])
     asked = np.array([3, 4, 2, 1 << 40, 1 << 41, 3], np.uint64)
-    assert table.look_up(asked, lambda n: n[:, None]).ravel().tolist() == [10, 0, 20, 40, 0, 10]
+    assert table.reader(lambda n: n[:, None])(asked).ravel().tolist() == [10, 0, 20, 40, 0, 10]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dotmend.functions.names import ascii_lower
-from dotmend.llm.identity import DOCUMENT_KEY, document_key, keyed_rows
+from dotmend.llm.identity import DOCUMENT_KEY, document_key, keyed_rows, spreading_hash
 from dotmend.llm.parcels import address_bits
 from dotmend.llm.runtime import Scratch, broadcast_if_few, keep
 from dotmend.operators.joins import lookup
@@ -46,7 +46,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, scratch: Scratch) -> "PositionalIndex":
         """Index every word of each row's ``text``, and then the empty word to mark its end."""
         n_segments = 1 << address_bits(docs, SEGMENT_BYTES)
-        segments = docs.select(*document_key(), "text").repartition(n_segments, *DOCUMENT_KEY)
+        texts = docs.select(*document_key(), "text")
+        segments = texts.repartition(n_segments, spreading_hash(*DOCUMENT_KEY))
         placed = F.posexplode(_padded_words(F.col("text"))).alias("place", "word")
         words = segments.select(*DOCUMENT_KEY, placed)
         postings = words.where("place > 0").select(
@@ -114,7 +115,7 @@ class PositionalIndex:
             .where(F.size("met") == F.col("asked"))
             .select(*_MATCH, F.array_sort(F.array_union("positions", "at")).alias("positions"))
         )
-        unasked = matches.where(F.col("terms").isNull()).drop("terms")
+        unasked = matches.where(F.col("terms").isNull()).drop("terms").distinct()
         return scratch.store(complete.unionByName(unasked))
 
     def _narrow(self, rows: DataFrame, column: str, scratch: Scratch) -> "PositionalIndex":

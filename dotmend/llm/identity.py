@@ -16,6 +16,15 @@ def doc_number() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")
 
 
+def spreading_hash(*columns: str) -> Column:
+    """A hash by which to deal rows evenly, even if a large share of them agree in these columns.
+
+    Equal rows go apart if they come from different partitions. Unlike a random number or a row's
+    position, its partition is the same when a lost task is run again.
+    """
+    return F.xxhash64(*columns, F.spark_partition_id())
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The key beside each whole ``row``, whose columns then cannot clash with those of a join."""
     return docs.select(*document_key(), F.struct("*").alias("row"))

@@ -92,8 +92,9 @@ def drop_near_duplicates(
         found = _group(docs, width, threshold, shard_bytes, scratch, count_links=False)
         first = found.groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("key"))
         kept = keep(first.select("key.*"))
-    rows = keyed_rows(docs).join(kept, DOCUMENT_KEY, "left_semi")
-    return rows.dropDuplicates(DOCUMENT_KEY).select("row.*")
+    # Each task drops its own repeats first, and the join then needs no shuffle of its own.
+    rows = keyed_rows(docs).dropDuplicates(DOCUMENT_KEY)
+    return rows.join(kept, DOCUMENT_KEY, "left_semi").select("row.*")
 
 
 def _group(

@@ -29,12 +29,14 @@ def pack(pieces: DataFrame, capacity: int, groups: int = GROUPS) -> DataFrame:
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
     with Scratch(spark) as scratch:
-        rows = scratch.store(rows.withColumn("draw", F.xxhash64("row")))
+        # Repeated rows draw alike; their numbers only let a long run of them be cut into ranges.
+        order = {"draw": F.xxhash64("row"), "number": F.monotonically_increasing_id()}
+        rows = scratch.store(rows.withColumns(order))
         fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
         histogram = dict(rows.groupBy(fitting).count().collect())
         if None in histogram:
             raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-        ordered = OrderedGroups.of(rows, ["length"], ["draw"])
+        ordered = OrderedGroups.of(rows, ["length"], list(order))
     ranked = ordered.scan(rank=sum_before(F.lit(1))).rows
 
     plan = spark.createDataFrame(_slots(plan_sequences(histogram, capacity, groups)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.llm.arrays import changes, runs
+from dotmend.llm.identity import spreading_hash
 from dotmend.llm.parcels import ADDRESS, Parcels, address_bits
 from dotmend.llm.runtime import Scratch, release_memory, ship_library
 from dotmend.llm.words import Texts
@@ -27,8 +28,8 @@ _TOTALS = Parcels(key=np.uint64, total=np.uint32)
 class Shards:
     """Documents, stored once in shards, over which any number of passes run without a shuffle.
 
-    Documents are dealt by a hash of id and text, so a source or a group of copies is spread over
-    all shards, and each shard speaks of a frequent word sequence just once.
+    A source, a group of copies and a much repeated row are each spread over the shards, and each
+    shard speaks of a frequent word sequence just once.
 
     Attributes:
         bits: There are ``2 ** bits`` shards, and as many ranges of hashes.
@@ -39,7 +40,7 @@ class Shards:
         self.bits = address_bits(docs, shard_bytes)
         shards = 1 << self.bits
         files = max(shuffle_partitions(docs.sparkSession), shards // _SHARDS_PER_FILE)
-        dealt = docs.withColumn(ADDRESS, F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+        dealt = docs.withColumn(ADDRESS, F.pmod(spreading_hash("doc_id", "text"), F.lit(shards)))
         self._rows = scratch.store_bucketed(dealt, ADDRESS, min(files, shards, _MAX_FILES))
 
     def apply(self, parcels: DataFrame, function: Callable, schema) -> DataFrame:

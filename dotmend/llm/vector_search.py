@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dotmend.llm.arrays import changes, ranges, runs
+from dotmend.llm.identity import spreading_hash
 from dotmend.llm.runtime import ship_library
 from dotmend.operators.ordered import top_per_group
 
@@ -60,7 +61,8 @@ def top_k(
     down = max(down, spark.sparkContext.defaultParallelism // across)
 
     def deal(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int):
-        dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)))
+        block = F.pmod(spreading_hash("vec_id", "vector"), F.lit(blocks)).cast("int")
+        dealt = rows.withColumn(own, block)
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         return copied.groupBy("across", "down")
 

@@ -47,11 +47,22 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def stamp(self, name: str) -> list:
+        """The URI, date, files and bytes of a child, which tell cheaply whether it has changed."""
+        path = self._path(name)
+        summary, status = self._fs.getContentSummary(path), self._fs.getFileStatus(path)
+        uri = f"{self._real_uri()}/{name}"
+        return [uri, status.getModificationTime(), summary.getFileCount(), summary.getLength()]
+
     def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+        """Like ``read_bytes``, for UTF-8 text."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

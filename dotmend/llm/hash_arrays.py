@@ -1,5 +1,6 @@
 """Tables from hashes to rows of counts, as sorted arrays that workers map into memory."""
 
+import os
 import uuid
 from collections.abc import Callable
 from functools import cache
@@ -8,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
 from dotmend.llm.arrays import GOLDEN, Groups, bounds_of, changes, mix, runs
 from dotmend.llm.parcels import address_of
@@ -18,12 +18,6 @@ _MOUNTED = "file:"
 _ENTRIES_PER_SLOT = 16
 
 
-def offer_to_workers(spark: SparkSession, folder: str) -> None:
-    """Make a finished folder of tables mappable: Spark fetches it unless it is mounted."""
-    if not folder.startswith(_MOUNTED):
-        spark.sparkContext.addFile(folder, recursive=True)
-
-
 class HashArrays:
     """One table, with an Arrow file for each value of its hashes' leading ``bits``.
 
@@ -103,11 +97,24 @@ class HashArrays:
         return f"{self._name}-{address}.arrow"
 
     def _map(self, address: int) -> "_File":
-        if self._folder.startswith(_MOUNTED):
-            folder = self._folder.removeprefix(_MOUNTED)
-        else:
-            folder = SparkFiles.get(self._folder.rsplit("/", 1)[1])
-        return _File(f"{folder}/{self._file_name(address)}")
+        uri = f"{self._folder}/{self._file_name(address)}"
+        return _File(uri.removeprefix(_MOUNTED) if uri.startswith(_MOUNTED) else _fetched(uri))
+
+
+def _fetched(uri: str) -> str:
+    """The executor's copy of a file that is not mounted, which all its workers can map.
+
+    The copy lies with the files that Spark fetches for the application, and goes when those do.
+    """
+    system, path = fs.FileSystem.from_uri(uri)
+    stored = system.get_file_info(path)
+    version = uuid.uuid5(uuid.NAMESPACE_URL, f"{uri}#{stored.size}-{stored.mtime_ns}")
+    copy = os.path.join(SparkFiles.getRootDirectory(), f"{version.hex}.arrow")
+    if not os.path.exists(copy):
+        draft = f"{copy}.{uuid.uuid4().hex}"
+        fs.copy_files(path, os.path.abspath(draft), source_filesystem=system)
+        os.replace(draft, copy)
+    return copy
 
 
 class _File:

@@ -11,7 +11,6 @@ a million is taken for one that was.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.llm.arrays import Groups, bounds_of, ranges, sums_between
-from dotmend.llm.hash_arrays import HashArrays, offer_to_workers
+from dotmend.llm.hash_arrays import HashArrays
 from dotmend.llm.parcels import ADDRESS, Parcels, address_bits, address_of
 from dotmend.llm.runtime import Scratch, ship_library
 from dotmend.llm.words import Texts, Words, pair_hashes, slices
@@ -69,7 +68,6 @@ class KneserNeyModel:
     def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
         """The model that ``train`` left in a folder."""
         place = Folder(spark, folder)
-        offer_to_workers(spark, place.uri)
         return cls(**json.loads(place.read_text(_SUMMARY)) | {"folder": place.uri})
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def train(
     if order < 1 or sweeps < 1:
         raise ValueError("the order and the number of sweeps must be positive")
     spark, texts = docs.sparkSession, docs.select("text")
-    place = Folder(spark, folder or f"{Scratch(spark).new_path()}-{uuid.uuid4().hex}")
+    place = Folder(spark, folder or Scratch(spark).new_path())
     if place.has(_SUMMARY):
         raise FileExistsError(f"{place.uri} already holds a model")
     ship_library(spark)
@@ -166,7 +164,6 @@ def train(
             steps = [_count_order(texts, corrections, n, place.uri, bits, span) for span in spans]
             corrections = reduce(DataFrame.union, map(scratch.store, steps), everywhere)
 
-    offer_to_workers(spark, place.uri)
     model = _summarize(spark, place.uri, order, bits)
     place.create_text(_SUMMARY, json.dumps(asdict(model)))
     return model

@@ -1,9 +1,11 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
 from dotmend.llm import kneser_ney
 from dotmend.llm.hash_arrays import HashArrays
@@ -118,3 +120,19 @@ def test_hashes_that_share_a_fingerprint_are_told_apart(tmp_path):
     table.write(0, np.array([1, 2, 3, 1 << 40], np.uint64), [np.array([10, 20, 10, 40])])
     asked = np.array([3, 4, 2, 1 << 40, 1 << 41, 3], np.uint64)
     assert table.reader(lambda n: n[:, None])(asked).ravel().tolist() == [10, 0, 20, 40, 0, 10]
+
+
+def test_a_worker_fetches_just_the_unmounted_files_that_it_maps_and_each_once(spark, tmp_path):
+    def copies():
+        return set(Path(SparkFiles.getRootDirectory()).glob("*.arrow"))
+
+    # Without a scheme the folder is reached through Arrow, as a remote one is.
+    table, before = HashArrays(str(tmp_path), "words", bits=1, check=np.uint8), copies()
+    table.write(0, np.array([5], np.uint64), [np.array([7])])
+    table.write(1, np.array([1 << 63], np.uint64), [np.array([8])])
+    assert [table.rows(1)[0][0].tolist() for _ in range(2)] == [[8], [8]]
+    assert len(copies() - before) == 1
+
+    table.write(1, np.array([1 << 63, 3 << 62], np.uint64), [np.array([1, 2])])
+    look_up = table.reader(lambda count: count[:, None])
+    assert look_up(np.array([5, 3 << 62, 6], np.uint64)).tolist() == [[7], [2], [0]]

@@ -1,13 +1,14 @@
 """Language identification from subword embeddings, with calibrated rejection."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.llm.subwords import Classifier, Example, Features, Training, draw_sample, fit, softmax
+from dotmend.sources.paths import Folder
 
 UNDETERMINED = "und"
 
@@ -19,6 +20,8 @@ CALIBRATE_EVERY = 5
 # A language that is less likely than all others together is never accepted.
 MIN_THRESHOLD = 0.5
 
+_FILE = "language.npz"
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -45,6 +48,17 @@ class LanguageModel:
     classifier: Classifier
     calibration: Calibration
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a folder. Raises ``FileExistsError`` if that holds one already."""
+        facts = {"languages": self.languages, "calibration": asdict(self.calibration)}
+        self.classifier.save(Folder(spark, folder), _FILE, **facts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was saved in a folder."""
+        classifier, facts = Classifier.load(Folder(spark, folder), _FILE)
+        return cls(facts["languages"], classifier, Calibration(**facts["calibration"]))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Name the language of each row by its whole ``text`` alone.
 

@@ -3,14 +3,17 @@
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.llm.subwords import Classifier, Features, Training, draw_sample, fit
+from dotmend.sources.paths import Folder
 
 # Shouting, stray symbols and stammering all mark junk, so case and word pairs are kept.
 FEATURES = Features(longest=3, word_pairs=True)
 
+_FILE = "quality.npz"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -23,6 +26,16 @@ class QualityModel:
     classifier: Classifier
     offset: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a folder. Raises ``FileExistsError`` if that holds one already."""
+        self.classifier.save(Folder(spark, folder), _FILE, offset=self.offset)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that was saved in a folder."""
+        classifier, facts = Classifier.load(Folder(spark, folder), _FILE)
+        return cls(classifier, facts["offset"])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Judge each row by its whole ``text`` alone, where null counts as empty.
 

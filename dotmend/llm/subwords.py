@@ -6,8 +6,10 @@ into bags of features, and stochastic gradient descent in numpy learns from thos
 linear, scoring needs only each feature's logits, and each distinct word of a batch only once.
 """
 
+import io
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby, islice, zip_longest
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from dotmend.llm.arrays import GOLDEN, changes, mix, runs, sums_between
 from dotmend.llm.runtime import Scratch, ship_library
 from dotmend.llm.words import SPACE, Texts, Words, slices
+from dotmend.sources.paths import Folder
 
 # Together with the number of buckets, this bounds the table that is broadcast for scoring.
 MAX_LABELS = 256
@@ -106,6 +109,19 @@ class Classifier:
     embeddings: np.ndarray
     output: np.ndarray
 
+    def save(self, folder: Folder, name: str, **facts: object) -> None:
+        """Write a new file with the weights and some facts that JSON can hold."""
+        content, notes = io.BytesIO(), json.dumps([asdict(self.features), facts])
+        np.savez_compressed(content, embeddings=self.embeddings, output=self.output, notes=notes)
+        folder.create_bytes(name, content.getvalue())
+
+    @classmethod
+    def load(cls, folder: Folder, name: str) -> tuple["Classifier", dict]:
+        """The classifier and the facts that ``save`` wrote."""
+        with np.load(io.BytesIO(folder.read_bytes(name))) as stored:
+            features, facts = json.loads(stored["notes"].item())
+            return cls(Features(**features), stored["embeddings"], stored["output"]), facts
+
     def logits_of(self, example: Example) -> np.ndarray:
         """The logits of one example."""
         return example.shares @ self.embeddings[example.features] @ self.output

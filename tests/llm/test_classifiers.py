@@ -70,6 +70,18 @@ def test_scores_of_single_words_are_about_as_high_as_their_accuracy(spark, langu
     assert np.mean([row.score for row in found]) == pytest.approx(accuracy, abs=0.1)
 
 
+def test_saved_models_judge_as_before_and_are_not_overwritten(spark, language_model, tmp_path):
+    docs, folder = documents(spark, list(enumerate([*ODD_TEXTS, "kari eau"]))), str(tmp_path)
+    taught = spark.createDataFrame([("kari", 1), ("mi", 1), ("!!", 0)], "text string, quality int")
+    quality_model = quality.train(taught, QUICK)
+    for model, judge in [(language_model, "identify"), (quality_model, "score")]:
+        model.save(spark, folder)
+        loaded = type(model).load(spark, folder)
+        assert getattr(loaded, judge)(docs).collect() == getattr(model, judge)(docs).collect()
+        with pytest.raises(FileExistsError):
+            model.save(spark, folder)
+
+
 def test_doubtful_examples_raise_the_threshold():
     evidence = np.linspace(0.01, 8, 2000)
     wrong = np.random.default_rng(0).random(2000) > 1 / (1 + np.exp(-evidence))

@@ -11,13 +11,13 @@ term is its 64-bit hash. Everything here runs in Spark's own operators.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dotmend.functions.names import ascii_lower
 from dotmend.llm.identity import DOCUMENT_KEY, document_key, keyed_rows, spreading_hash
 from dotmend.llm.parcels import address_bits
-from dotmend.llm.runtime import Scratch, broadcast_if_few, keep
+from dotmend.llm.runtime import Scratch, broadcast_if_few, keep, store_at
 from dotmend.operators.joins import lookup
 
 # Java looks single characters up in a table, but tests ranges one after the other.
@@ -43,8 +43,8 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, scratch: Scratch) -> "PositionalIndex":
-        """Index every word of each row's ``text``, and then the empty word to mark its end."""
+    def build(cls, docs: DataFrame, folder: str) -> "PositionalIndex":
+        """Index, in a new folder, every word of each ``text`` and then an empty one as its end."""
         n_segments = 1 << address_bits(docs, SEGMENT_BYTES)
         texts = docs.select(*document_key(), "text")
         segments = texts.repartition(n_segments, spreading_hash(*DOCUMENT_KEY))
@@ -55,13 +55,23 @@ class PositionalIndex:
         )
         # Three bytes of a term sort in three passes, and tell nearly all terms of a file apart.
         ordered = postings.sortWithinPartitions(F.shiftrightunsigned("term", 40))
-        return cls(scratch.store(ordered, "orc"))
+        return cls(store_at(ordered, folder, "orc"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PositionalIndex":
+        """The index that ``build`` left in a folder."""
+        return cls(spark.read.orc(folder))
 
     def lengths(self) -> DataFrame:
         """The ``n_words`` of each document."""
         ends = self.postings.where(F.col("term") == _term(F.lit("")))
         return ends.selectExpr(*DOCUMENT_KEY, "bigint(position) AS n_words").distinct()
 
+    def covers(self, docs: DataFrame) -> bool:
+        """Whether every row is indexed with its present text. Any other would pass for clean."""
+        keys = docs.select(*document_key())
+        return lookup(keys, self.lengths(), DOCUMENT_KEY, "left_anti").isEmpty()
+
     def search(self, phrases: DataFrame, scratch: Scratch, slop: int = 0) -> DataFrame:
         """Find all occurrences of some phrases, each a unique ``phrase_id`` and its ``terms``.
 
@@ -131,7 +141,11 @@ class PositionalIndex:
 
 
 def find_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    slop: int = 0,
+    index: PositionalIndex | None = None,
 ) -> DataFrame:
     """Every occurrence of a benchmark window in a document. See ``contamination`` for the terms.
 
@@ -140,14 +154,18 @@ def find_matches(
         (in the document) and ``positions`` (of the document's words that matched).
     """
     with Scratch(docs.sparkSession) as scratch:
-        _, windows, matches = _search(docs, benchmark, window, slop, scratch)
+        _, windows, matches = _search(docs, benchmark, window, slop, index, scratch)
         named = docs.select("doc_id", *document_key()).join(matches, DOCUMENT_KEY)
         found = lookup(named, windows, ["phrase_id"], "inner")
         return keep(found.select("doc_id", "item_id", "item_start", "start", "positions"))
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    slop: int = 0,
+    index: PositionalIndex | None = None,
 ) -> DataFrame:
     """How much of each row's ``text`` is taken from the ``text`` of benchmark items.
 
@@ -157,11 +175,15 @@ def contamination(
     an ``item_id`` are one item, and one without an id hits words but is not listed. Texts of any
     length are indexed whole. Other columns are ignored, and without items nothing is hit.
 
+    Args:
+        index: One that was built over all of these rows, and maybe more. By default the texts are
+            indexed anew, which is most of the work.
+
     Returns:
         ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` (sorted) and ``contaminated``.
     """
     with Scratch(docs.sparkSession) as scratch:
-        index, windows, matches = _search(docs, benchmark, window, slop, scratch)
+        index, windows, matches = _search(docs, benchmark, window, slop, index, scratch)
         hit = matches.select(*DOCUMENT_KEY, F.explode("positions")).distinct()
         hits = hit.groupBy(DOCUMENT_KEY).agg(F.count("*").alias("n_hit"))
         occurring = matches.select(*DOCUMENT_KEY, "phrase_id").distinct()
@@ -181,17 +203,26 @@ def contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    slop: int = 0,
+    index: PositionalIndex | None = None,
 ) -> DataFrame:
     """The rows, as they are, that ``contamination`` finds clean."""
     with Scratch(docs.sparkSession) as scratch:
-        _, _, matches = _search(docs, benchmark, window, slop, scratch)
+        _, _, matches = _search(docs, benchmark, window, slop, index, scratch)
         contaminated = broadcast_if_few(keep(matches.select(DOCUMENT_KEY).distinct()))
     return keyed_rows(docs).join(contaminated, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, window: int, slop: int, scratch: Scratch
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int,
+    slop: int,
+    index: PositionalIndex | None,
+    scratch: Scratch,
 ) -> tuple[PositionalIndex, DataFrame, DataFrame]:
     """The documents' index, the items' windows, and the matches of the distinct ones."""
     if window < 1 or slop < 0:
@@ -205,7 +236,10 @@ def _search(
     )
     distinct = windows.select("terms").distinct()
     phrases = scratch.store(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
-    index = PositionalIndex.build(docs, scratch)
+    if index is None:
+        index = PositionalIndex.build(docs, scratch.new_path())
+    elif not index.covers(docs):
+        raise ValueError("some documents are new or changed since the index was built")
     matches = index.search(phrases, scratch, slop)
     return index, lookup(windows, phrases, ["terms"], "inner").drop("terms"), matches
 

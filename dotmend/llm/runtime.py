@@ -55,10 +55,7 @@ class Scratch:
 
     def store(self, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Compute a frame once, and return it as read from a table."""
-        path = self.new_path()
-        with _write_settings(self._spark):
-            frame.write.save(path, format)
-        return self._spark.read.load(path, format, frame.schema)
+        return store_at(frame, self.new_path(), format)
 
     def store_bucketed(self, frame: DataFrame, key: str, buckets: int) -> DataFrame:
         """Like ``store``, but grouping the result by ``key`` needs no further shuffle."""
@@ -87,6 +84,13 @@ def _write_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def store_at(frame: DataFrame, path: str, format: str = "parquet") -> DataFrame:
+    """Write a frame to a folder that does not exist yet, and return it as read from there."""
+    with _write_settings(frame.sparkSession):
+        frame.write.save(path, format)
+    return frame.sparkSession.read.load(path, format, frame.schema)
+
+
 def keep(frame: DataFrame) -> DataFrame:
     """Store a result for the rest of the application, so that the tables behind it can go."""
     return Scratch(frame.sparkSession).store(frame)

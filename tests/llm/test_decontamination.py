@@ -4,7 +4,12 @@ import re
 import pytest
 
 from dotmend.llm import runtime
-from dotmend.llm.decontamination import contamination, drop_contaminated, find_matches
+from dotmend.llm.decontamination import (
+    PositionalIndex,
+    contamination,
+    drop_contaminated,
+    find_matches,
+)
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -81,3 +86,14 @@ def test_no_items_hit_nothing_and_no_rows_give_no_rows(spark):
     found = contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert unordered(found.collect()) == [(1, 2, 0, [], False)]
     assert contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
+
+
+def test_a_kept_index_serves_later_searches_but_no_changed_text(spark, tmp_path):
+    docs = documents(spark, [(1, "a b c"), (2, "c b a"), (3, "a b"), (None, None)])
+    PositionalIndex.build(docs, f"{tmp_path}/index")
+    index = PositionalIndex.load(spark, f"{tmp_path}/index")
+    items = spark.createDataFrame([(1, "A, b")], "item_id long, text string")
+    clean = drop_contaminated(docs.where("NOT doc_id <=> 3"), items, index=index)
+    assert {row.doc_id for row in clean.collect()} == {2, None}
+    with pytest.raises(ValueError, match="new or changed"):
+        contamination(documents(spark, [(2, "a b")]), items, index=index)

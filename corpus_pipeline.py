@@ -5,11 +5,17 @@ the last return the columns of ``documents``, with any further ones untouched. N
 rows. What a stage does with nulls, ties and repeated rows is told with it.
 """
 
+import argparse
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dotmend import build_session
 from dotmend.llm import decontamination, jaccard, language, queries, substrings
 from dotmend.llm.runtime import Scratch
+from dotmend.sources.paths import Folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +76,48 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     """Apply all stages to a source's ``documents``, and return what the last one gives.
 
     Args:
-        folder: Where each stage's result is written, as Parquet under the stage's name. By default
+        folder: Where each stage's result is written as Parquet, for ``stage_result`` to read. After
+            a stop, a run with the same folder carries on behind the last finished stage. By default
             the results lie in the checkpoint folder until the application ends.
+
+    Raises:
+        ValueError: The folder holds results that were made from other input files.
     """
-    docs, folder = queries.read(spark, sf_dir, "documents"), folder or Scratch(spark).new_path()
+    docs = queries.read(spark, sf_dir, "documents")
+    place, source = Folder(spark, folder or Scratch(spark).new_path()), Folder(spark, sf_dir)
+    inputs = [source.stamp(f"{table}.parquet") for table in ("documents", "benchmark")]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not place.has(f"{name}.json"):
+            # Each attempt writes a folder of its own, so what a stopped one left is never read.
+            receipt = {"result": f"{name}/{uuid.uuid4().hex}", "inputs": inputs}
+            stage(spark, docs, sf_dir).write.parquet(place.child(receipt["result"]))
+            place.create_text(f"{name}.json", json.dumps(receipt))
+        elif _receipt(place, name)["inputs"] != inputs:
+            raise ValueError(f"{place.uri} holds results of other input files")
+        docs = stage_result(spark, place.uri, name)
     return docs
+
+
+def stage_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What a finished stage of a ``run`` has left in a folder."""
+    place = Folder(spark, folder)
+    return spark.read.parquet(place.child(_receipt(place, name)["result"]))
+
+
+def _receipt(place: Folder, name: str) -> dict:
+    return json.loads(place.read_text(f"{name}.json"))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line, and print each stage's number of rows."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where the stages' results go; give it again after a stop")
+    given, spark = parser.parse_args(arguments), build_session()
+    run(spark, given.source, given.folder)
+    for name, _ in STAGES:
+        print(f"{name}: {stage_result(spark, given.folder, name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()

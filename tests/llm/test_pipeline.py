@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import with_clashing_columns
 from tests.llm.test_classifiers import SYLLABLES, sentence
+from tests.support import stopped
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -58,3 +59,27 @@ def test_a_run_over_no_documents(spark, tmp_path):
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert "sequence_id" in packed.columns and packed.collect() == []
+
+
+def test_a_stopped_run_carries_on_unless_its_input_has_changed(spark, planted, monkeypatch):
+    (source, _), ran = planted, []
+
+    def keeping(limit):
+        def stage(spark, docs, sf_dir):
+            ran.append(limit)
+            return docs.where(f"doc_id < {limit}")
+
+        return f"below_{limit}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keeping(4), keeping(3), keeping(2)])
+    folder = f"{source}/results"
+    with stopped(at_publication=2):
+        corpus_pipeline.run(spark, source, folder)
+    assert corpus_pipeline.run(spark, source, folder).count() == 2
+    assert corpus_pipeline.stage_result(spark, folder, "below_3").count() == 3
+    assert ran == [4, 3, 3, 2]
+
+    item = spark.createDataFrame([(2, "new")], "item_id long, text string")
+    item.write.parquet(f"{source}/benchmark.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, source, folder)

@@ -32,6 +32,9 @@ TILE_ROWS = 32
 # With up to this many partners for a row, the bytes going into a join still show its skew.
 MAX_UNTILED_PARTNERS = 128
 
+# The 64-bit words in the filter that ``sieve`` broadcasts; enough for some ten million keys.
+SIEVE_WORDS = 1 << 20
+
 # ``multiply`` sets a key apart if it makes this many more rows than it is given.
 MIN_BULK_ROWS = 100_000
 
@@ -113,6 +116,21 @@ def narrow(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table
 
 
+def sieve(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a table, while scanning it, into the part that some rows may match, and the rest.
+
+    The rows' keys are broadcast as a Bloom filter of bounded size. The more there are, the more
+    rows without a match come into the first part; none with a match ever comes into the second.
+    """
+    hashed = _key_hash(table, rows, on)
+    word = F.expr(f"pmod({hashed} >> 18, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {n}) & 63))" for n in (0, 6, 12)))
+    masks = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask"))
+    masked = table.join(F.broadcast(masks), word == F.col("_word"), "left")
+    passes = F.col("_mask").bitwiseAND(bits).eqNullSafe(bits)
+    return masked.where(passes).drop("_word", "_mask"), masked.where(~passes).drop("_word", "_mask")
+
+
 def broadcast_if_small(rows: DataFrame, beside: DataFrame) -> DataFrame:
     """Mark rows for broadcast if they are measured to fit and the table beside them is large."""
     return F.broadcast(rows) if _worth_broadcasting(rows, beside) else rows

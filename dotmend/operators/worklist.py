@@ -55,7 +55,7 @@ def files_of_jobs(files: DataFrame, hits: DataFrame, jobs: DataFrame) -> DataFra
 
 def after_outcomes(
     held: DataFrame, outcomes: DataFrame, hits: DataFrame, jobs: DataFrame
-) -> DataFrame:
+) -> Product:
     """What some jobs hold after their searches were repaired in one pass.
 
     Applied items and those of examined files are gone; each failed file is quarantined in every job
@@ -63,9 +63,11 @@ def after_outcomes(
     """
     failed = outcomes.where(F.col("error").isNotNull())
     failed = failed.select(*FILE, "document_id", "filename", "location", "error")
-    failed = files_of_jobs(failed, hits, jobs).withColumn("status", F.lit(FileStatus.QUARANTINED))
+    failed = files_of_searches(failed, hits).withColumn("status", F.lit(FileStatus.QUARANTINED))
+    jobs = jobs.select(*JOB, "search_id")
+    new = multiply(materialize(failed), jobs, SEARCH, F.lit(True), WORKLIST.columns)
     unapplied = filter_status(held, exclude=[FileStatus.APPLIED])
-    return not_matching(unapplied, outcomes, FILE).unionByName(failed.select(WORKLIST.columns))
+    return Product(not_matching(unapplied, outcomes, FILE).unionByName(new.ordinary), new.bulk)
 
 
 def project_worklist(files: DataFrame) -> DataFrame:

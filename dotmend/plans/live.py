@@ -1,11 +1,13 @@
 """Jobs that keep a repaired catalog in step with the platform's, which goes on changing."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dotmend.functions.rows import has_status, is_delete
 from dotmend.operators.changes import winning_changes
-from dotmend.operators.joins import broadcast_if_small
+from dotmend.operators.joins import broadcast_if_small, broadcast_or_shuffle, sieve
 from dotmend.operators.keyed import REMOVED, upsert
 from dotmend.operators.renames import (
     apply_renames,
@@ -22,7 +24,6 @@ from dotmend.plans.common import (
     new_files,
     old_and_new_names,
     read_store,
-    read_worklist,
     replacing_items,
     resolve_searches,
 )
@@ -32,6 +33,7 @@ from dotmend.schema import (
     CHANGES,
     FILE,
     INT,
+    JOB,
     LONG,
     QUARANTINE,
     QUEUE,
@@ -70,6 +72,9 @@ LIVE_EDITS = Table(
 
 _PASSES = "live_passes"
 
+# A failed file is never tried again, so later passes leave the bulk of its items where they lie.
+_FAILURES = "live_failures"
+
 
 def repair_new_arrivals(
     spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
@@ -110,7 +115,9 @@ def repair_live_catalog(
 
     files = tables.read(CATALOG)
     passes = tables.read(LIVE_OUTCOMES).select(*FILE, "repaired_in").dropna()
-    return files.join(broadcast_if_small(passes, beside=files), FILE, "left")
+    renamed, others = sieve(files, passes, FILE)
+    renamed = renamed.join(broadcast_if_small(passes, beside=files), FILE, "left")
+    return renamed.unionByName(others, allowMissingColumns=True)
 
 
 @scratch_scope()
@@ -129,8 +136,10 @@ def _run_pass(tables: Target, changes: DataFrame, options: RepairOptions, close_
     hits = resolve_searches(tables, jobs)
     candidates = find_candidates(edited(tables.read(CATALOG)), hits, options.images_only)
     untried = candidates.join(earlier.where(F.col("error").isNotNull()), FILE, "left_anti")
-    untried = untried.select(*FILE, "document_id", "filename", "location")
-    outcomes = materialize(examine(untried, read_store(tables, options), options))
+    untried = materialize(untried.select(*FILE, "document_id", "filename", "location"))
+    if (store := read_store(tables, options)) is not None:
+        store, _ = sieve(store, untried, ["location"])
+    outcomes = materialize(examine(untried, store, options))
 
     def repaired(files: DataFrame) -> DataFrame:
         return apply_renames(edited(files), plan_renames(outcomes))
@@ -138,13 +147,17 @@ def _run_pass(tables: Target, changes: DataFrame, options: RepairOptions, close_
     made = old_and_new_names(outcomes).withColumn("repaired_in", F.when(F.isnull("error"), number))
     undone = edits.where("undoes_rename").join(outcomes.select(*FILE), FILE, "left_anti")
     undone = undone.select(*FILE, F.lit(True).alias(REMOVED))
-    touched = tables.touched(CATALOG, edits.select(*FILE).union(outcomes.select(*FILE)))
-    held, _ = split_by_jobs(read_worklist(tables, required=False), jobs)
+    changed = edits.select(*FILE).union(outcomes.select(*FILE))
+    served = broadcast_or_shuffle(jobs.select(*JOB))
+    _, worklist = tables.read_apart(WORKLIST, _FAILURES)
+    held, _ = split_by_jobs(worklist.distinct(), served)
+    left = after_outcomes(held, outcomes, hits, jobs)
+    quarantining = replacing_items(tables, served, left.ordinary, left.bulk)
     tables.publish(
         {QUEUE: queue.where(has_status(JobStatus.ERROR))} if close_jobs else None,
         rewrite={
-            CATALOG: Rewrite(repaired, F.lit(True), touched),
-            WORKLIST: replacing_items(tables, jobs, after_outcomes(held, outcomes, hits, jobs)),
+            CATALOG: Rewrite(repaired, F.lit(True), tables.touched(CATALOG, changed), keys=changed),
+            WORKLIST: replace(quarantining, label=_FAILURES),
         },
         merge={
             LIVE_OUTCOMES: made.unionByName(undone, allowMissingColumns=True),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dotmend.operators.joins import sieve
 from dotmend.operators.keyed import delete_where, upsert
 from dotmend.operators.selection import list_workspaces, scope_workspace
 from dotmend.schema import TEXT, Table, columns
@@ -56,6 +57,7 @@ class Rewrite:
         bulk: Further rows, too many to shuffle. They go into a folder of their own as they come.
         label: Names that folder. What earlier changes have added under the same label is neither
             passed through ``apply`` nor written again.
+        keys: If ``apply`` changes only rows with these keys, most others are copied as they are.
     """
 
     apply: Callable[[DataFrame], DataFrame]
@@ -63,6 +65,7 @@ class Rewrite:
     workspaces: Collection[int] | None = None
     bulk: DataFrame | None = None
     label: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    keys: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -299,7 +302,11 @@ class Target(Warehouse):
         laid_out = table.by_workspace and self._workspaces_of(table) is not None
         workspaces = change.workspaces if laid_out else None
         _, before = self.read_apart(table, change.label, workspaces)
-        rows, rest = change.apply(before.where(change.where)), delete_where(before, change.where)
+        rows, rest = before.where(change.where), delete_where(before, change.where)
+        if change.keys is not None:
+            rows, unchanged = sieve(rows, change.keys, table.key)
+            rest = rest.unionByName(unchanged)
+        rows = change.apply(rows)
         if not laid_out:
             return self._replace(table, rows.unionByName(rest))
         new = self._replace(table, rows, in_place=rest)

@@ -5,10 +5,10 @@ import random
 import pytest
 
 from dotmend.operators import joins, worklist
-from dotmend.plans import batches
+from dotmend.plans import batches, live
 from dotmend.schema import CATALOG, HITS, QUEUE, WORKLIST
 from dotmend.sources import warehouse
-from tests.support import file, frame, hit, item, job, published, values, write_source
+from tests.support import change, file, frame, hit, item, job, published, values, write_source
 
 JOBS = range(1, 21)
 
@@ -73,3 +73,28 @@ def test_staged_batches_take_the_lowest_pending_files_whatever_jobs_hold(spark):
     lowest = [row for j in range(150) for row in [row for row in pending if row[0] == j][:4]]
     taken = worklist.fetch_batch(items, worklist.next_staged_batch(staged, 4))
     assert values(taken, "job_id", "file_id") == lowest
+
+
+def with_failures(source, **tables):
+    """Files 0 to 9 can't be read, file 10 can, and all jobs want them."""
+    files = [*(file(n, "a", "gone") for n in range(10)), file(10, "b")]
+    jobs = [*map(job, JOBS)]
+    return write_source(source, file_catalog=files, search_hits=[hit()], job_queue=jobs, **tables)
+
+
+def test_live_passes_write_the_failures_of_many_jobs_once(spark, source, target, handled):
+    edits = [change(1, 1, 0, "readable now"), change(2, 1, 11, "c", "insert", location="gone")]
+    files = live.repair_live_catalog(spark, with_failures(source, catalog_changes=edits), target)
+    assert values(files.dropna(subset="repaired_in"), "filename", "repaired_in") == [("b.jpg", 1)]
+    failures = [(j, n, 5, "unreadable") for j in JOBS for n in (*range(10), 11)]
+    assert published(spark, target, WORKLIST, "job_id", "file_id", "status", "error") == failures
+    assert spark.read.parquet(f"{target}/{WORKLIST.name}").count() == len(failures)
+    assert max(handled) <= 11
+
+
+def test_a_crowded_sieve_loses_no_row_and_no_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 4)
+    keys = spark.range(0, 1000, 10).selectExpr("int(id) AS id")
+    passed, rest = (values(part, "id") for part in joins.sieve(spark.range(1000), keys, ["id"]))
+    assert sorted(passed + rest) == list(range(1000))
+    assert set(range(0, 1000, 10)) < set(passed) and len(rest) > 300

@@ -315,7 +315,7 @@ def batch_log(
     """
     failed = F.col("failed")
     files = outcomes.select(*FILE, "document_id", F.col("error").isNotNull().alias("failed"))
-    wanted = fan_out(files, hits.select(*HIT).distinct(), DOCUMENT).drop("document_id")
+    wanted = files_of_searches(files, hits).drop("document_id")
     ordered = OrderedGroups.of(wanted, SEARCH, ["file_id"])
     ranked = ordered.scan(earlier=sum_before(F.lit(1))).rows
     calls = ranked.groupBy(*SEARCH, _batch_number(n).alias("round_no")).agg(

@@ -293,7 +293,7 @@ def drain_job_queue(
             {QUEUE: delete_where(queue, leaving)},
             append={DRAIN_LOG: items.batch_log(repair.outcomes, hits, jobs, batch_size)},
             rewrite={
-                WORKLIST: replacing_items(tables, jobs, left.rows),
+                WORKLIST: replacing_items(tables, jobs, left.ordinary, left.bulk),
                 CATALOG: renaming(tables, plan_renames(repair.outcomes), repair.among),
             },
         )

@@ -98,3 +98,12 @@ def test_a_crowded_sieve_loses_no_row_and_no_match(spark, monkeypatch):
     passed, rest = (values(part, "id") for part in joins.sieve(spark.range(1000), keys, ["id"]))
     assert sorted(passed + rest) == list(range(1000))
     assert set(range(0, 1000, 10)) < set(passed) and len(rest) > 300
+
+
+def test_draining_copies_failures_to_their_jobs_only_as_it_writes(spark, source, target, handled):
+    log = batches.drain_job_queue(spark, with_failures(source), target)
+    rounds = [(1, 1, 10, 0, 2), (2, 0, 0, 0, 4)]
+    assert values(log) == [(1, j, *entry) for j in JOBS for entry in rounds]
+    failures = [(j, n, 5, "unreadable") for j in JOBS for n in range(10)]
+    assert published(spark, target, WORKLIST, "job_id", "file_id", "status", "error") == failures
+    assert max(handled) <= 11

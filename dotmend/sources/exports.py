@@ -16,6 +16,9 @@ from dotmend.sources.scratch import materialize
 
 EXPORT_FORMATS = ("csv", "json")
 
+# A CSV file or a compressed one is read by a single task, so none may grow with the catalog.
+FILE_RECORDS = 250_000
+
 _UNPARSED, _FILE = "_unparsed", "_file"
 
 # The time is read as text. A parser that is told of Windows line ends also rewrites those inside
@@ -36,15 +39,19 @@ _CSV = {
 }
 
 
-def write_export(files: DataFrame, path: str, format: str) -> None:
-    """Export a catalog to a new folder."""
+def write_export(files: DataFrame, path: str, format: str, compression: str = "gzip") -> None:
+    """Export a catalog to a new folder, as files of at most ``FILE_RECORDS`` records.
+
+    As plain text, which the compression ``"none"`` gives, it takes several times the room.
+    """
     # By default Spark writes only milliseconds.
     rows = files.select(CATALOG.columns).withColumn("added_on", F.col("added_on").cast("string"))
-    rows.write.format(format).options(**_options(format)).save(path)
+    options = _options(format) | {"compression": compression, "maxRecordsPerFile": FILE_RECORDS}
+    rows.write.format(format).options(**options).save(path)
 
 
 def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
-    """Parse an export under the catalog's schema.
+    """Parse an export, compressed or not, under the catalog's schema.
 
     Adds ``reject``, which is ``malformed``, ``no_key`` or null for a sound record, and for a
     rejected one its text as ``record``. Names can hold line breaks, so each CSV file is read by
@@ -60,7 +67,7 @@ def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
     if format == "csv":
         parsed = _read_csv(spark, path, options)
     else:
-        parsed = materialize(spark.read.load(path, format, _RAW, **options))
+        parsed = materialize(spark.read.load(path, format, _RAW, **options), compression="zstd")
 
     text = F.nullif(F.btrim(F.col("added_on"), F.lit("\r")), F.lit(""))
     time = text.try_cast(TIME)
@@ -82,7 +89,7 @@ def _read_csv(spark: SparkSession, path: str, options: dict[str, str]) -> DataFr
     options = options | {"nullValue": uuid.uuid4().hex, "header": "false"}
     file = F.col("_metadata.file_path").alias(_FILE)
     parsed = spark.read.load(path, "csv", _RAW, multiLine=True, **options)
-    parsed = materialize(parsed.select("*", file))
+    parsed = materialize(parsed.select("*", file), compression="zstd")
 
     is_heading = F.coalesce(F.col(_UNPARSED).rlike(_HEADING), F.lit(False))
     files = parsed.groupBy(_FILE).agg(

@@ -36,7 +36,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).child(_unused_name(purpose))
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute a frame once, and return it as read from a table in the shared folder.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
@@ -45,10 +47,11 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
     Args:
         spark: The session to read the table in, if not the frame's own.
+        compression: The table's codec, if not the session's.
     """
     spark = spark or frame.sparkSession
     shared, name = Folder(spark, shared_folder(spark)), _unused_name("stage")
-    frame.write.parquet(shared.child(name))
+    frame.write.parquet(shared.child(name), compression=compression)
     if scope := _scope.get():
         scope.callback(shared.remove, name)
     else:

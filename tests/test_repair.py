@@ -1,5 +1,7 @@
 import errno
 import os
+import threading
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -298,6 +300,27 @@ def test_an_outage_is_tried_again_and_never_blamed_on_the_file(tmp_path, monkeyp
         pytest.raises(TimeoutError, read)
 
 
+@pytest.mark.parametrize("wait", [0, 0.05])
+def test_threads_take_over_only_if_reads_have_to_wait(tmp_path, monkeypatch, wait):
+    contents = {tmp_path / str(n): bytes([n]) for n in range(60)}
+    for path, content in contents.items():
+        path.write_bytes(content)
+    real_open, threads = os.open, set()
+
+    def open_after_waiting(*arguments):
+        threads.add(threading.get_ident())
+        time.sleep(wait)
+        return real_open(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(disk, "PATIENCE_SECONDS", 1, raising=False)
+        reader = disk._header_reader(8, 4).func
+        patch.setattr(os, "open", open_after_waiting)
+        heads = reader(pa.array([str(path) for path in contents]))
+    assert heads.to_pylist() == list(contents.values())
+    assert (threads == {threading.get_ident()}) == (wait == 0)
+
+
 def test_reading_from_disk_needs_to_know_where(spark, source):
     with pytest.raises(ValueError, match="locate"):
         repair.repair_from_disk(spark, source)

op3 language model: shuffle one hash per n-gram, not two

Symptom: Training the language model shuffled 7.12 times the size of its input.
Evidence: On 0.51 GB, 3,229 of 3,627 MB were trigrams and bigrams, each sent as the hashes of both its shorter parts, which only the repeated ones need.
Fix: Send an n-gram's own hash and count, and report repeats back to one slice of text that holds them; the slices are stored once in buckets, without a shuffle. The model files are byte for byte the same on 0.10 GB.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 690 -> 807 s, shuffle 4.00 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 4.88 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 6600 -> 6821 s, shuffle 39.97 -> 25.85 GB, spill 0.00 -> 0.00 GB, read 62.31 -> 48.33 GB, longest task 75 -> 58 s, peak JVM execution memory of a task 208 -> 206 MB; with hot keys, at 0.6 GB of input CPU 356 -> 354 s, shuffle 1.10 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -3,13 +3,17 @@
 Orders are counted from the highest down, with n-grams dealt by their own hash, so that no frequent
 word or context gathers in one task. An n-gram needs to know in how many ways it is extended to the
 left and to the right. Were all longer n-grams different, both numbers would be its own count; so
-only the few longer n-grams that repeat send corrections to the order below.
+only the few longer n-grams that repeat lead to corrections in the order below.
+
+An n-gram therefore travels as just its hash and count. One that repeats is reported back to one of
+the slices of text that it came from, which knows its two shorter parts and corrects those.
 
 No n-gram is pruned. Each order is stored as sorted hash arrays that the scoring workers map into
 memory. Words keep their whole 64-bit hash; of the longer n-grams that were never seen, about one in
 a million is taken for one that was.
 """
 
+import itertools
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
@@ -17,6 +21,8 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +37,20 @@ from dotmend.sources.paths import Folder
 SLICE_BYTES = 3 << 20
 FILE_TEXT_BYTES = 6 << 20
 
+# One task reads a bucket of slices, with the text of so many files. Spark limits the buckets.
+_FILES_PER_BUCKET = 4
+_MAX_BUCKETS = 100_000
+
 # For counts of 1, 2 and more, where an order has too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 # Stand-ins for the hashes of the marks before and after a text.
 _BEGIN, _END = 1, 2
 
-_GRAMS = Parcels(prefix=np.uint64, suffix=np.uint64, count=np.uint32)
-_CORRECTED = ("left_repeats", "right_repeats", "lost", "twice", "often")
-_CORRECTIONS = Parcels(key=np.uint64, **dict.fromkeys(_CORRECTED, np.int64))
+_CORRECTIONS = ("left_repeats", "right_repeats", "lost", "twice", "often")
+_GRAMS = Parcels(key=np.uint64, count=np.uint32)
+_CORRECTED_GRAMS = Parcels(key=np.uint64, count=np.uint32, **dict.fromkeys(_CORRECTIONS, np.int64))
+_REPEATS = Parcels(key=np.uint64, count=np.int64, adjusted=np.int64)
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _SUMMARY = "model.json"
 
@@ -152,17 +163,20 @@ def train(
         raise FileExistsError(f"{place.uri} already holds a model")
     ship_library(spark)
     bits = address_bits(texts, FILE_TEXT_BYTES)
+    cores = spark.sparkContext.defaultParallelism
+    buckets = min(max((1 << bits) // _FILES_PER_BUCKET, cores), _MAX_BUCKETS)
 
-    # An empty parcel to every address gives each its file, whether or not it has n-grams.
-    blank = [F.lit(b"").alias(name) for name in ("key", *_CORRECTED)]
-    everywhere = spark.range(1 << bits).select(F.col("id").alias(ADDRESS), *blank)
-    corrections = everywhere
     with Scratch(spark) as scratch:
+        sliced = scratch.store_bucketed(_number_slices(texts), ADDRESS, buckets, shuffle=False)
+        repeats = spark.createDataFrame([], _REPEATS.schema).limit(0)
         for n in range(order, 0, -1):
             shares = np.array_split(np.arange(1 << bits), min(sweeps if n > 1 else 1, 1 << bits))
             spans = [range(share[0], share[-1] + 1) for share in shares]
-            steps = [_count_order(texts, corrections, n, place.uri, bits, span) for span in spans]
-            corrections = reduce(DataFrame.union, map(scratch.store, steps), everywhere)
+            steps = [_count_order(sliced, repeats, n, place.uri, bits, span) for span in spans]
+            repeats = reduce(DataFrame.union, map(scratch.store, steps))
+            if n > 2:
+                # Every sweep of the next order needs them all, and they are shuffled just once.
+                repeats = scratch.store_bucketed(repeats, ADDRESS, buckets)
 
     model = _summarize(spark, place.uri, order, bits)
     place.create_text(_SUMMARY, json.dumps(asdict(model)))
@@ -198,43 +212,96 @@ def _word_keys(tokens: np.ndarray) -> np.ndarray:
     return pair_hashes(np.zeros_like(tokens), tokens)
 
 
-def _count_order(
-    texts: DataFrame, corrections: DataFrame, n: int, folder: str, bits: int, span: range
-) -> DataFrame:
-    """Write the files of some addresses of an order, and return corrections for the next lower."""
+def _number_slices(texts: DataFrame) -> DataFrame:
+    """Cut each partition's texts into slices, each with an address of its own."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        addresses = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
-                yield from _count_grams(batch["text"][part], n, bits, span).to_batches()
+                rows = batch[part]
+                yield rows.append_column(ADDRESS, pa.repeat(next(addresses), len(rows)))
+
+    return texts.mapInArrow(number, f"{texts.schema.toDDL()}, {ADDRESS} long")
+
+
+def _count_order(
+    sliced: DataFrame, repeats: DataFrame, n: int, folder: str, bits: int, span: range
+) -> DataFrame:
+    """Write the files of some addresses of an order, and return the n-grams there that repeat.
 
-    def settle(key: tuple, grams: pa.Table, received: pa.Table) -> pa.Table:
-        return _settle(_table(folder, n, bits), key[0].as_py(), grams, received, n, bits)
+    ``repeats`` is what all addresses of the order above have returned.
+    """
+
+    def count(key: tuple, texts: pa.Table, received: pa.Table) -> pa.Table:
+        parcels = _count_grams(texts["text"], received, n, bits, span)
+        return parcels.append_column("sender", pa.repeat(key[0], len(parcels)))
 
-    grams = texts.mapInArrow(count, _GRAMS.schema).groupBy(ADDRESS)
-    received = corrections.where(F.col(ADDRESS).between(span[0], span[-1])).groupBy(ADDRESS)
-    return grams.cogroup(received).applyInArrow(settle, _CORRECTIONS.schema)
+    def settle(key: tuple, parcels: pa.Table) -> pa.Table:
+        return _settle(_table(folder, n, bits), key[0].as_py(), parcels, n)
 
+    paired = sliced.groupBy(ADDRESS).cogroup(repeats.groupBy(ADDRESS))
+    grams = paired.applyInArrow(count, f"{_CORRECTED_GRAMS.schema}, sender long")
+    # An empty parcel to every address gives each its file, whether or not it has n-grams.
+    blank = {"key": F.lit(b""), "count": F.lit(b""), "sender": F.lit(0)}
+    everywhere = sliced.sparkSession.range(span.start, span.stop).toDF(ADDRESS).withColumns(blank)
+    grams = grams.unionByName(everywhere, allowMissingColumns=True)
+    return grams.groupBy(ADDRESS).applyInArrow(settle, _REPEATS.schema)
 
-def _count_grams(texts: Texts, n: int, bits: int, span: range) -> pa.Table:
-    """Count n-grams, each given by the keys of its first and of its last ``n - 1`` tokens."""
-    suffix, depth, _ = _tokens(texts)
-    prefix, keys = np.zeros_like(suffix), _word_keys(suffix)
+
+def _count_grams(texts: Texts, repeats: pa.Table, n: int, bits: int, span: range) -> pa.Table:
+    """Count a slice's n-grams. Those that are part of longer ``repeats`` carry corrections."""
+    tokens, depth, _ = _tokens(texts)
+    keys = _word_keys(tokens)
     for _ in range(n - 1):
-        prefix, suffix = np.roll(keys, 1), keys
-        keys = pair_hashes(prefix, suffix)
+        keys = pair_hashes(np.roll(keys, 1), keys)
     address = address_of(keys, bits)
-    chosen = np.flatnonzero((address >= span.start) & (address < span.stop) & (depth >= n - 1))
-    groups = Groups(keys[chosen])
-    one = chosen[groups.any_place()]
-    return _GRAMS.pack(address[one], prefix=prefix[one], suffix=suffix[one], count=groups.sizes)
+    chosen = (address >= span.start) & (address < span.stop) & (depth >= n - 1)
+    grams, counts = np.unique(keys[chosen], return_counts=True)
+    fields = {ADDRESS: address_of(grams, bits), "key": grams, "count": counts}
+
+    places, corrections = _correct(keys, depth >= n, repeats)
+    due = chosen[places]
+    at = np.searchsorted(grams, keys[places[due]])
+    corrected = _CORRECTED_GRAMS.pack(
+        **{name: values[at] for name, values in fields.items()},
+        **{name: values[due] for name, values in corrections.items()},
+    )
+    others = _GRAMS.pack(**{name: np.delete(values, at) for name, values in fields.items()})
+    return pa.concat_tables([corrected, others], promote_options="default")
+
+
+def _correct(
+    keys: np.ndarray, preceded: np.ndarray, received: pa.Table
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """What the repeats of longer n-grams take from the variety around their two shorter parts.
+
+    ``keys`` are the shorter n-grams in the order of the text; a longer one ends wherever they are
+    ``preceded``. Returns one place in ``keys`` for each such part, and its corrections.
+    """
+    repeats = _REPEATS.unpack(received)
+    ends = np.zeros(len(repeats.key), np.int64)
+    if len(ends):
+        longer = pair_hashes(np.roll(keys, 1), keys)
+        which = pc.index_in(longer, pa.array(repeats.key)).fill_null(-1).to_numpy()
+        found = np.flatnonzero(preceded & (which >= 0))
+        ends[which[found]] = found
+    places, count, adjusted = np.concatenate([ends - 1, ends]), repeats.count, repeats.adjusted
+    none, groups = np.zeros_like(count), Groups(keys[places])
+    to_prefix_and_suffix = {
+        "left_repeats": (none, count - 1),
+        "right_repeats": (count - 1, none),
+        "lost": (count - adjusted, none),
+        "twice": (adjusted == 2, none),
+        "often": (adjusted > 2, none),
+    }
+    sums = {name: groups.reduce(np.concatenate(two)) for name, two in to_prefix_and_suffix.items()}
+    return places[groups.any_place()], sums
 
 
-def _settle(
-    table: HashArrays, address: int, parcels: pa.Table, received: pa.Table, n: int, bits: int
-) -> pa.Table:
-    grams, told = _GRAMS.unpack(parcels), _CORRECTIONS.unpack(received)
-    groups, corrected = Groups(pair_hashes(grams.prefix, grams.suffix)), Groups(told.key)
+def _settle(table: HashArrays, address: int, parcels: pa.Table, n: int) -> pa.Table:
+    grams, told = _GRAMS.unpack(parcels), _CORRECTED_GRAMS.unpack(parcels.drop_null())
+    groups, corrected = Groups(grams.key), Groups(told.key)
     count = groups.reduce(grams.count).astype(np.int64)
     at = np.searchsorted(groups.keys, corrected.keys)
 
@@ -253,23 +320,10 @@ def _settle(
 
     repeated = np.flatnonzero((count > 1) & (n > 1))
     one = groups.any_place()[repeated]
-    return _correct(grams.prefix[one], grams.suffix[one], count[repeated], adjusted[repeated], bits)
-
-
-def _correct(
-    prefix: np.ndarray, suffix: np.ndarray, count: np.ndarray, adjusted: np.ndarray, bits: int
-) -> pa.Table:
-    """What the repeats of some n-grams take from the variety around their two shorter parts."""
-    none, groups = np.zeros_like(count), Groups(np.concatenate([prefix, suffix]))
-    to_prefix_and_suffix = {
-        "left_repeats": (none, count - 1),
-        "right_repeats": (count - 1, none),
-        "lost": (count - adjusted, none),
-        "twice": (adjusted == 2, none),
-        "often": (adjusted > 2, none),
-    }
-    sums = {name: groups.reduce(np.concatenate(two)) for name, two in to_prefix_and_suffix.items()}
-    return _CORRECTIONS.pack(address_of(groups.keys, bits), key=groups.keys, **sums)
+    senders = np.repeat(parcels["sender"].to_numpy(), _GRAMS.sizes(parcels))
+    return _REPEATS.pack(
+        senders[one], key=grams.key[one], count=count[repeated], adjusted=adjusted[repeated]
+    )
 
 
 def _summarize(spark: SparkSession, folder: str, order: int, bits: int) -> KneserNeyModel:

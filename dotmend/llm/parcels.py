@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,11 @@ class Parcels:
             **{name: np.frombuffer(joined[name], kind) for name, kind in self._fields.items()}
         )
 
+    def sizes(self, parcels: pa.Table) -> np.ndarray:
+        """The number of records in each of these parcels."""
+        name, kind = next(iter(self._fields.items()))
+        return pc.binary_length(parcels[name]).to_numpy() // np.dtype(kind).itemsize
+
 
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of each part of a ragged array."""

@@ -57,10 +57,16 @@ class Scratch:
         """Compute a frame once, and return it as read from a table."""
         return store_at(frame, self.new_path(), format)
 
-    def store_bucketed(self, frame: DataFrame, key: str, buckets: int) -> DataFrame:
-        """Like ``store``, but grouping the result by ``key`` needs no further shuffle."""
+    def store_bucketed(
+        self, frame: DataFrame, key: str, buckets: int, shuffle: bool = True
+    ) -> DataFrame:
+        """Like ``store``, but grouping the result by ``key`` needs no further shuffle.
+
+        Without ``shuffle`` a task writes up to a file per key, which suits tasks with few keys.
+        """
         name = f"dotmend_{uuid.uuid4().hex}"
-        writer = frame.repartition(buckets, key).write.bucketBy(buckets, key)
+        dealt = frame.repartition(buckets, key) if shuffle else frame
+        writer = dealt.write.bucketBy(buckets, key)
         with _write_settings(self._spark):
             writer.saveAsTable(name, format="parquet", path=self.new_path())
         stored = self._spark.table(name)

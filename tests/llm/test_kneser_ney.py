@@ -9,7 +9,9 @@ from pyspark import SparkFiles
 
 from dotmend.llm import kneser_ney
 from dotmend.llm.hash_arrays import HashArrays
-from tests.llm.corpora import ODD_TEXTS, documents, lower, split, with_clashing_columns
+from dotmend.llm.runtime import Scratch
+from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, split, with_clashing_columns
+from tests.support import plan_metric, settings
 
 BEGIN, END = 0, 1
 
@@ -84,6 +86,32 @@ def test_scores_equal_the_textbook_model(spark, order, sweeps):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_repeats_in_many_slices_are_corrected_once(spark):
+    taught = [*babble(random.Random(7), 30), *ODD_TEXTS, "a a a a a", *[None] * 8] * 3
+    docs = documents(spark, [(n % 2 or None, text) for n, text in enumerate(taught)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        model = kneser_ney.train(docs, sweeps=2)
+    textbook = TextbookModel(taught, 3)
+    assert len(rows := model.score(docs).collect()) == len(taught)
+    for row in rows:
+        found = (row.n_tokens, row.n_known, row.base_score, row.score)
+        assert found == pytest.approx(textbook.scores(row.text), rel=1e-9)
+
+
+def test_training_shuffles_one_hash_per_gram_and_no_text(spark, monkeypatch):
+    shuffled, store = [], Scratch.store
+
+    def measure_and_store(scratch, frame):
+        shuffled.append(plan_metric(frame, "Exchange", "shuffleBytesWritten"))
+        return store(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "store", measure_and_store)
+    rng, n_words = random.Random(3), 200_000
+    texts = [(n, " ".join(prose(rng, n_words // 4))) for n in range(4)]
+    kneser_ney.train(documents(spark, texts), sweeps=1)
+    assert len(shuffled) == 3 and max(shuffled) < 10 * n_words
+
+
 def test_the_textbook_model_sums_to_one():
     textbook = TextbookModel(list(babble(random.Random(0), 100)), 3)
     for context in [(BEGIN,), (BEGIN, "w1"), ("w1", "w8"), ("new", "w1"), ("new", "new")]:

@@ -214,3 +214,16 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_metric(rows: DataFrame, operator: str, metric: str) -> int:
+    """Run a frame, and add up a metric of the operators whose name starts with ``operator``."""
+
+    def total(plan) -> int:
+        own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(operator) else 0
+        return own + sum(total(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+        return total(rows._jdf.queryExecution().executedPlan())

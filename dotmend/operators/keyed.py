@@ -63,8 +63,9 @@ def insert_if_absent(
 
 
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert or replace by key; a row flagged ``REMOVED`` deletes instead. One row per key.
+    """Insert or replace by key; a row flagged ``REMOVED`` deletes instead.
 
+    A key has at most one row without that flag, and it wins over any that have it.
     Columns that only the table has keep their values in replaced rows, and are null in new ones.
     """
     replaced = broadcast_if_small(rows.select(*keys), beside=table)

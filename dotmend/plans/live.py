@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dotmend.functions.rows import has_status, is_delete
 from dotmend.operators.changes import winning_changes
 from dotmend.operators.joins import broadcast_if_small, broadcast_or_shuffle, sieve
-from dotmend.operators.keyed import REMOVED, upsert
+from dotmend.operators.keyed import REMOVED, delete_where, upsert
 from dotmend.operators.renames import (
     apply_renames,
     examine,
@@ -16,7 +16,7 @@ from dotmend.operators.renames import (
     quarantine_changes,
     repair_catalog,
 )
-from dotmend.operators.selection import find_candidates, open_jobs
+from dotmend.operators.selection import eligible_files, find_candidates, open_jobs
 from dotmend.operators.worklist import after_outcomes, split_by_jobs
 from dotmend.options import DEFAULTS, RepairOptions
 from dotmend.plans.common import (
@@ -31,12 +31,16 @@ from dotmend.schema import (
     CATALOG,
     CHANGE_ORDER,
     CHANGES,
+    DOCUMENT,
+    DOCUMENTS,
     FILE,
+    HITS,
     INT,
     JOB,
     LONG,
     QUARANTINE,
     QUEUE,
+    SAVED_SEARCHES,
     TEXT,
     TIME,
     WORKLIST,
@@ -75,6 +79,9 @@ _PASSES = "live_passes"
 # A failed file is never tried again, so later passes leave the bulk of its items where they lie.
 _FAILURES = "live_failures"
 
+# The tables that decide, besides the edits, which files a pass has to examine.
+_SEARCH_INPUTS = (CATALOG, QUEUE, HITS, SAVED_SEARCHES, DOCUMENTS)
+
 
 def repair_new_arrivals(
     spark: SparkSession, source: str, target: str | None = None, options: RepairOptions = DEFAULTS
@@ -107,11 +114,14 @@ def repair_live_catalog(
     new edits or jobs. Returns the catalog, with the pass that each surviving rename was made in.
     """
     tables = Target(spark, source, target)
-    changes = tables.read(CHANGES)
-    if _PASSES not in tables.marks:
-        _run_pass(tables, changes.limit(0), options, close_jobs=False)
-    tables = tables.reopened()
-    _run_pass(tables, changes, options, close_jobs=True)
+    changes, stamp = tables.read(CHANGES), tables.source.stamp(_SEARCH_INPUTS)
+    with scratch_scope():
+        hits = None if _PASSES in tables.marks else _first_pass(tables, changes, options)
+        version, tables = tables.version, tables.reopened()
+        # The queue is listed before the stamps are compared, so that no new job goes unnoticed.
+        queue = tables.read(QUEUE)
+        unchanged = tables.version == version and tables.source.stamp(_SEARCH_INPUTS) == stamp
+        _closing_pass(tables, queue, changes, hits if unchanged else None, options)
 
     files = tables.read(CATALOG)
     passes = tables.read(LIVE_OUTCOMES).select(*FILE, "repaired_in").dropna()
@@ -120,33 +130,67 @@ def repair_live_catalog(
     return renamed.unionByName(others, allowMissingColumns=True)
 
 
-@scratch_scope()
-def _run_pass(tables: Target, changes: DataFrame, options: RepairOptions, close_jobs: bool) -> None:
-    queue, earlier = tables.read(QUEUE), tables.read_or_empty(LIVE_OUTCOMES)
-    jobs, edits = open_jobs(queue), materialize(_new_edits(tables, changes, earlier))
-    number = tables.marks.get(_PASSES, 0) + 1
-    if number > 2:
+def _first_pass(tables: Target, changes: DataFrame, options: RepairOptions) -> DataFrame:
+    """Serve the open jobs from the catalog without any edits, and return their stored hits."""
+    jobs, earlier = open_jobs(tables.read(QUEUE)), tables.read_or_empty(LIVE_OUTCOMES)
+    # Not stored, so that Spark knows there are none and plans no joins with them.
+    edits = _new_edits(tables, changes.limit(0), earlier)
+    hits = resolve_searches(tables, jobs)
+    _run_pass(tables, tables.read(CATALOG), hits, edits, earlier, options)
+    return hits
+
+
+def _closing_pass(
+    tables: Target,
+    queue: DataFrame,
+    changes: DataFrame,
+    served_hits: DataFrame | None,
+    options: RepairOptions,
+) -> None:
+    """Bring in the new edits, serve the open jobs from the edited catalog, and close them.
+
+    ``served_hits`` are those of the pass just made, if its ``_SEARCH_INPUTS`` still stand.
+    """
+    jobs, earlier = open_jobs(queue), tables.read_or_empty(LIVE_OUTCOMES)
+    edits = materialize(_new_edits(tables, changes, earlier))
+    if tables.marks[_PASSES] > 1:
         if edits.isEmpty() and jobs.isEmpty():
             return
         admit_new_files(tables)
 
-    def edited(files: DataFrame) -> DataFrame:
-        return upsert(files, edits.select(*CATALOG.columns, REMOVED), FILE)
+    if served_hits is None:
+        files, hits = _edited(tables.read(CATALOG), edits), resolve_searches(tables, jobs)
+    else:
+        # Every file with such a hit now has a dot or has failed, unless it has been edited since.
+        files = eligible_files(delete_where(edits, F.col(REMOVED)), options.images_only)
+        hits = materialize(sieve(served_hits, files, DOCUMENT)[0])
+    _run_pass(tables, files, hits, edits, earlier, options)
 
-    hits = resolve_searches(tables, jobs)
-    candidates = find_candidates(edited(tables.read(CATALOG)), hits, options.images_only)
+
+@scratch_scope()
+def _run_pass(
+    tables: Target,
+    files: DataFrame,
+    hits: DataFrame,
+    edits: DataFrame,
+    earlier: DataFrame,
+    options: RepairOptions,
+) -> None:
+    """Repair the candidates among ``files``, and publish their outcomes along with the edits."""
+    queue, number = tables.read(QUEUE), tables.marks.get(_PASSES, 0) + 1
+    jobs, close_jobs = open_jobs(queue), number > 1
+    candidates = find_candidates(files, hits, options.images_only)
     untried = candidates.join(earlier.where(F.col("error").isNotNull()), FILE, "left_anti")
     untried = materialize(untried.select(*FILE, "document_id", "filename", "location"))
     if (store := read_store(tables, options)) is not None:
         store, _ = sieve(store, untried, ["location"])
     outcomes = materialize(examine(untried, store, options))
 
-    def repaired(files: DataFrame) -> DataFrame:
-        return apply_renames(edited(files), plan_renames(outcomes))
+    def repaired(rows: DataFrame) -> DataFrame:
+        return apply_renames(_edited(rows, edits), plan_renames(outcomes))
 
     made = old_and_new_names(outcomes).withColumn("repaired_in", F.when(F.isnull("error"), number))
-    undone = edits.where("undoes_rename").join(outcomes.select(*FILE), FILE, "left_anti")
-    undone = undone.select(*FILE, F.lit(True).alias(REMOVED))
+    undone = edits.where("undoes_rename").select(*FILE, F.lit(True).alias(REMOVED))
     changed = edits.select(*FILE).union(outcomes.select(*FILE))
     served = broadcast_or_shuffle(jobs.select(*JOB))
     _, worklist = tables.read_apart(WORKLIST, _FAILURES)
@@ -167,6 +211,10 @@ def _run_pass(tables: Target, changes: DataFrame, options: RepairOptions, close_
     )
 
 
+def _edited(files: DataFrame, edits: DataFrame) -> DataFrame:
+    return upsert(files, edits.select(*CATALOG.columns, REMOVED), FILE)
+
+
 def _new_edits(tables: Target, changes: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each file's last change unless it is in already, under its repaired name if that survives."""
     order, handled = F.struct(*CHANGE_ORDER), F.col("handled")

@@ -123,6 +123,12 @@ class Warehouse:
             return self.holds(table) or self.source.has(table)
         return self.folder.has(f"{table.name}.parquet")
 
+    def stamp(self, tables: Collection[Table]) -> list:
+        """A value that tells, without reading them, whether any of some tables may have changed."""
+        if self.source:
+            return [self.version, *self.source.stamp(tables)]
+        return [self.folder.stamp(f"{table.name}.parquet") for table in tables if self.has(table)]
+
     def read(self, table: Table, workspaces: Collection[int] | None = None) -> DataFrame:
         """The table's rows. If workspaces are given, the folders of all others stay unread."""
         if self.holds(table):

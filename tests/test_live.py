@@ -1,11 +1,13 @@
 """Repairing while the platform goes on adding, editing and deleting files."""
 
+from pathlib import Path
+
 import pytest
 
 from dotmend.plans import live
 from dotmend.plans.changes import merge_catalog_changes
 from dotmend.schema import CATALOG, QUARANTINE, QUEUE, WORKLIST
-from dotmend.sources.warehouse import Warehouse
+from dotmend.sources.warehouse import Target, Warehouse
 from tests.support import (
     change,
     data_files,
@@ -63,6 +65,84 @@ def test_renames_survive_only_edits_that_keep_the_original_name(spark, source, t
     assert run() == [*expected[:-1], (7, "g.jpg", 1, 2)]
 
 
+def test_a_run_searches_the_hits_and_the_catalog_once(spark, source, target, monkeypatch):
+    searched, resolved = [], []
+    find_candidates, resolve_searches = live.find_candidates, live.resolve_searches
+
+    def note_and_find(files, *arguments):
+        searched.append(values(files, "file_id"))
+        return find_candidates(files, *arguments)
+
+    def note_and_resolve(tables, jobs):
+        resolved.append(jobs)
+        return resolve_searches(tables, jobs)
+
+    monkeypatch.setattr(live, "find_candidates", note_and_find)
+    monkeypatch.setattr(live, "resolve_searches", note_and_resolve)
+    write_source(
+        source,
+        file_catalog=[file(1, "a"), file(2, "b"), file(3, "c", document_id=2)],
+        search_hits=[hit()],
+        job_queue=[job()],
+        catalog_changes=[change(1, 1, 2, "new")],
+    )
+    files = live.repair_live_catalog(spark, source, target)
+    assert values(files, "filename", "repaired_in") == [("a.jpg", 1), ("c", None), ("new.jpg", 2)]
+    assert searched == [[1, 2, 3], [2]] and len(resolved) == 1
+
+
+@pytest.mark.parametrize(
+    "late, replaces",
+    [
+        ({"search_hits": [hit(2)]}, False),
+        ({"search_hits": [hit(2)]}, True),
+        ({"job_queue": [job(2, search_id=2)]}, False),
+    ],
+)
+def test_what_arrives_between_the_passes_is_served(
+    spark, source, target, monkeypatch, late, replaces
+):
+    reopened = Target.reopened
+
+    def deliver_and_reopen(tables):
+        deliver(source, **late)
+        if replaces:
+            home = Path(source, "search_hits.parquet")
+            (home / "1.parquet").replace(home / "0.parquet")
+        return reopened(tables)
+
+    monkeypatch.setattr(Target, "reopened", deliver_and_reopen)
+    catalog = [file(1, "a"), file(2, "b", document_id=2)]
+    write_source(source, file_catalog=catalog, search_hits=[hit(), hit(2, 2)], job_queue=[job()])
+    files = live.repair_live_catalog(spark, source, target)
+    assert values(files, "filename", "repaired_in") == [("a.jpg", 1), ("b.jpg", 2)]
+
+
+def test_null_and_repeated_rows_pass_through_both_passes(spark, source, target):
+    write_source(
+        source,
+        file_catalog=[file(None, "a"), file(1, None), *[file(2, "b.jpg")] * 2, file(3, "c", None)],
+        search_hits=[hit(), hit(), hit(None)],
+        job_queue=[job(), job(2, search_id=None)],
+        catalog_changes=[
+            *[change(1, 1, 4, "")] * 2,
+            change(2, 1, 3, "c"),
+            change(3, 1, 5, "e", document_id=None),
+            change(4, 1, 6, "f", kind=None),
+        ],
+    )
+    files = live.repair_live_catalog(spark, source, target)
+    assert values(files, "file_id", "filename", "repaired_in") == [
+        (None, "a", None),
+        (1, None, None),
+        *[(2, "b.jpg", None)] * 2,
+        (3, "c", None),
+        (4, ".jpg", 2),
+        (5, "e", None),
+        (6, "f.jpg", 2),
+    ]
+
+
 def test_arrivals_are_appended_and_deleted_files_stay_away(spark, source, target):
     def run():
         return values(live.repair_new_arrivals(spark, source, target), "file_id", "new_filename")

@@ -6,7 +6,7 @@ and a backslash is an ordinary character. Each file may have Unix or Windows lin
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ EXPORT_FORMATS = ("csv", "json")
 # A CSV file or a compressed one is read by a single task, so none may grow with the catalog.
 FILE_RECORDS = 250_000
 
-_UNPARSED, _FILE = "_unparsed", "_file"
+_UNPARSED, _FILE, _DAMAGED = "_unparsed", "_file", "_damaged"
 
 # The time is read as text. A parser that is told of Windows line ends also rewrites those inside
 # names, so the carriage return is left at the end of that last field instead.
@@ -57,6 +57,9 @@ def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
     rejected one its text as ``record``. Names can hold line breaks, so each CSV file is read by
     one task: export large catalogs as many files.
 
+    Records are stored with their ``reject``, so a filter for the rejected ones skips the stretches
+    that have none.
+
     A CSV file in which an unclosed quote has swallowed further records is read again line by line.
     That loads those records, and rejects the lines of any name in that file that has a line break.
 
@@ -65,10 +68,12 @@ def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
     """
     options = _options(format) | {"columnNameOfCorruptRecord": _UNPARSED}
     if format == "csv":
-        parsed = _read_csv(spark, path, options)
-    else:
-        parsed = materialize(spark.read.load(path, format, _RAW, **options), compression="zstd")
+        return _read_csv(spark, path, options)
+    return materialize(_judge(spark.read.load(path, format, _RAW, **options)), compression="zstd")
+
 
+def _judge(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Give raw records the catalog's columns, ``reject`` and ``record``, and those to ``keep``."""
     text = F.nullif(F.btrim(F.col("added_on"), F.lit("\r")), F.lit(""))
     time = text.try_cast(TIME)
     malformed = F.col(_UNPARSED).isNotNull() | (text.isNotNull() & time.isNull())
@@ -79,6 +84,7 @@ def read_export(spark: SparkSession, path: str, format: str) -> DataFrame:
         time.alias("added_on"),
         F.when(malformed, "malformed").when(keyless, "no_key").alias("reject"),
         F.when(malformed | keyless, F.coalesce(_UNPARSED, fields)).alias("record"),
+        *keep,
     )
 
 
@@ -89,25 +95,31 @@ def _read_csv(spark: SparkSession, path: str, options: dict[str, str]) -> DataFr
     options = options | {"nullValue": uuid.uuid4().hex, "header": "false"}
     file = F.col("_metadata.file_path").alias(_FILE)
     parsed = spark.read.load(path, "csv", _RAW, multiLine=True, **options)
-    parsed = materialize(parsed.select("*", file), compression="zstd")
+    parsed = parsed.select("*", file, _swallowed_records().alias(_DAMAGED))
 
+    # Files are checked while they are parsed. Only their names reach the driver, which lists them.
     is_heading = F.coalesce(F.col(_UNPARSED).rlike(_HEADING), F.lit(False))
-    files = parsed.groupBy(_FILE).agg(
-        F.bool_or(is_heading).alias("headed"), F.bool_or(_swallowed_records()).alias("damaged")
+    headless = F.array_except(F.collect_set(_FILE), F.collect_set(F.when(is_heading, F.col(_FILE))))
+    faults = Observation()
+    parsed = parsed.observe(
+        faults, F.array_min(headless).alias("headless"), F.bool_or(_DAMAGED).alias("damaged")
     )
-    faulty = files.where("NOT headed OR damaged")
-    worst = faulty.orderBy("headed").first()
-    if worst and not worst.headed:
-        raise ValueError(f"{worst[_FILE]} lacks the header {','.join(CATALOG.columns)}")
-    if worst:
-        lines = spark.read.text(path, lineSep="\n").select("value", file)
-        lines = matching(lines.where(~F.col("value").isin("", "\r")), faulty, [_FILE])
-        unclosed = F.when(F.regexp_count("value", F.lit('"')) % 2 == 1, F.col("value"))
-        record = F.from_csv("value", _RAW.toDDL(), options).alias("record")
-        again = lines.select("value", record).select("value", "record.*")
-        again = again.withColumn(_UNPARSED, F.coalesce(unclosed, _UNPARSED))
-        parsed = not_matching(parsed, faulty, [_FILE]).drop(_FILE).unionByName(again.drop("value"))
-    return parsed.where(~is_heading)
+    records = _judge(parsed.where(~is_heading | F.col(_DAMAGED)), _FILE, _DAMAGED)
+    records = materialize(records, compression="zstd")
+    if faults.get["headless"]:
+        raise ValueError(f"{faults.get['headless']} lacks the header {','.join(CATALOG.columns)}")
+    if not faults.get["damaged"]:
+        return records.drop(_FILE, _DAMAGED)
+
+    faulty = records.where(_DAMAGED)
+    lines = spark.read.text(path, lineSep="\n").select("value", file)
+    lines = matching(lines.where(~F.col("value").isin("", "\r")), faulty, [_FILE])
+    unclosed = F.when(F.regexp_count("value", F.lit('"')) % 2 == 1, F.col("value"))
+    record = F.from_csv("value", _RAW.toDDL(), options).alias("record")
+    again = lines.select("value", record).select("value", "record.*")
+    again = again.withColumn(_UNPARSED, F.coalesce(unclosed, _UNPARSED)).where(~is_heading)
+    again = materialize(_judge(again), compression="zstd")
+    return not_matching(records, faulty, [_FILE]).drop(_FILE, _DAMAGED).unionByName(again)
 
 
 def _swallowed_records() -> Column:

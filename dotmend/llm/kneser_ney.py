op3 language model: free each sweep's table once it is bucketed

Symptom: Training kept scratch tables that it no longer needed while its disk use peaked.
Evidence: On 0.51 GB it took 1.93 GB of disk; repeated trigrams lay there twice, and repeated bigrams were shuffled at the same time as all words.
Fix: Bucket the repeats of every order before the next one is counted, and remove the sweeps' own tables straight away.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 690 -> 807 s, shuffle 4.00 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 4.88 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 6600 -> 6821 s, shuffle 39.97 -> 25.85 GB, spill 0.00 -> 0.00 GB, read 62.31 -> 48.33 GB, longest task 75 -> 58 s, peak JVM execution memory of a task 208 -> 206 MB; with hot keys, at 0.6 GB of input CPU 356 -> 354 s, shuffle 1.10 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -173,10 +173,11 @@ def train(
             shares = np.array_split(np.arange(1 << bits), min(sweeps if n > 1 else 1, 1 << bits))
             spans = [range(share[0], share[-1] + 1) for share in shares]
             steps = [_count_order(sliced, repeats, n, place.uri, bits, span) for span in spans]
-            repeats = reduce(DataFrame.union, map(scratch.store, steps))
-            if n > 2:
-                # Every sweep of the next order needs them all, and they are shuffled just once.
-                repeats = scratch.store_bucketed(repeats, ADDRESS, buckets)
+            with Scratch(spark) as swept:
+                repeats = reduce(DataFrame.union, map(swept.store, steps))
+                if n > 1:
+                    # Every sweep of the next order needs them all, and they are shuffled just once.
+                    repeats = scratch.store_bucketed(repeats, ADDRESS, buckets)
 
     model = _summarize(spark, place.uri, order, bits)
     place.create_text(_SUMMARY, json.dumps(asdict(model)))
